@@ -8,7 +8,7 @@ import numpy as np
 
 from tallywell.operators.vectors import chunks
 
-_WALK_CELLS = 2**15
+_WALK_CELLS = 2**14
 
 
 @dataclass(frozen=True)
@@ -69,13 +69,14 @@ class TreeEnsemble:
     def walk(self, x: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray]]]:
         """For one chunk of rows after the other: the nodes they are at on every level, as trees by rows."""
         children = np.stack([self.left, self.right, self.default], axis=1).ravel()
+        cells, column_starts = x.ravel(order="F"), self.feature.astype(np.intp) * len(x)
+        has_gaps = x.dtype.kind == "f" and np.isnan(cells).any()
         for rows in chunks(len(x), _WALK_CELLS // len(self.roots)):
-            cells = np.ascontiguousarray(x[rows]).ravel()
-            starts, has_gaps = np.arange(0, len(cells), x.shape[1]), np.isnan(cells).any()
-            path = [np.broadcast_to(self.roots[:, None], (len(self.roots), len(starts)))]
+            numbers = np.arange(*rows.indices(len(x)))
+            path = [self.roots[:, None].repeat(len(numbers), axis=1)]
             for _ in self.levels:
                 nodes = path[-1]
-                tested = cells.take(self.feature.take(nodes) + starts)
+                tested = cells.take(column_starts.take(nodes) + numbers)
                 branch = 3 * nodes + (tested > self.threshold.take(nodes))
                 path.append(children.take(branch + 2 * np.isnan(tested) if has_gaps else branch))
             yield rows, path

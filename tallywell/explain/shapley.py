@@ -21,6 +21,7 @@ MAX_PATH_FEATURES = 16
 MAX_PATH_FEATURES_WITH_BACKGROUND = 10
 _TABLE_CELLS = 2**22
 _PATTERN_CELLS = 2**22
+_LOOKUPS_AT_ONCE = 2**15
 
 
 class _Credits(NamedTuple):
@@ -62,9 +63,10 @@ class TreeExplainer:
             values = self.trees.value[part.leaf].T
             for rows in chunks(len(x), _PATTERN_CELLS // len(self.slots)):
                 patterns = self._patterns(x[rows])
-                for entries in runs(part.target):
-                    shares = part.table.take(part.start[entries, None] + patterns[part.leaf[entries]])
-                    credit[part.target[entries.start], :, rows] += values[:, entries] @ shares
+                for entries in runs(part.target, longest=_LOOKUPS_AT_ONCE // patterns.shape[1]):
+                    cells = patterns.take(part.leaf[entries], axis=0).astype(np.intp)
+                    cells += part.start[entries, None]
+                    credit[part.target[entries.start], :, rows] += values[:, entries] @ part.table.take(cells, mode="clip")
         return credit.transpose(2, 0, 1)
 
     def pattern_counts(self, x: np.ndarray) -> np.ndarray:

@@ -57,8 +57,8 @@ def is_finite(value: str) -> str:
 
 
 def all_finite(columns: Iterable[str]) -> str:
-    """True where every named column holds a finite number: zero times anything else isn't zero."""
-    return "(" + " + ".join(["0D", *(f"{quote(name)} * 0D" for name in columns)]) + " <=> 0D)"
+    """A filter for the rows in which every named column holds a finite number."""
+    return "(" + " AND ".join(["true", *(is_finite(quote(name)) for name in columns)]) + ")"
 
 
 def finite_or_null(value: str) -> str:

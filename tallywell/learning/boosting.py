@@ -14,12 +14,15 @@ from itertools import count
 import numpy as np
 
 from tallywell.explain.ensemble import TreeEnsemble
-from tallywell.learning.growth import Bins, Growth, TreeModel, binned
+from tallywell.learning.growth import Bins, Growth, Options, TreeModel, binned
 from tallywell.learning.matrices import Block, Matrices, Name
 from tallywell.learning.moments import class_weights, log_shares, softmax
+from tallywell.operators.vectors import chunks
 
-PASSES_PER_REFRESH = 16
+PASSES_PER_REFRESH = 12
 REFRESHES_PER_CHECKPOINT = 8
+_NODES_AT_ONCE = 32
+_TEST_CELLS = 2**17
 
 
 @dataclass(frozen=True)
@@ -70,14 +73,14 @@ def fit_boosters(matrices: Matrices, settings: Mapping[Name, BoostSettings | Ada
     current, stored = coded.persist(held_out=False)
     in_memory, models = [stored], {}
     try:
-        sizes = current.aggregate(dict.fromkeys(bins, coded.classes), lambda k, block: np.bincount(block.label, minlength=k))
+        sizes = current.aggregate(dict.fromkeys(bins, coded.classes), lambda k, block: np.bincount(block.label, block.copies, k))
         kinds = {BoostSettings: _GradientBooster, AdaptiveSettings: _AdaptiveBooster}
         boosters = {name: kinds[type(settings[name])](settings[name], bins[name], sizes[name]) for name in bins}
         settled = {name: [] for name in boosters}
         for refresh in count(1):
             for _ in range(PASSES_PER_REFRESH):
                 if active := {name: booster for name, booster in boosters.items() if not booster.finished}:
-                    boosters |= current.aggregate(active, _histogram, _advance)
+                    boosters |= current.aggregate(active, _sum_statistics, _advance)
             updates = {}
             for name, booster in list(boosters.items()):
                 recent, booster.recent = booster.recent, None
@@ -103,25 +106,32 @@ def _with_margins(trees: TreeEnsemble | None, classes: int, block: Block) -> Blo
     return block._replace(margins=margins + trees.output(block.x).T if trees else margins)
 
 
-def _histogram(booster: "_Booster", block: Block) -> np.ndarray:
-    """Per bin, batch node and candidate: the sums of the booster's row statistics."""
-    growth, x = booster.growth, np.ascontiguousarray(block.x)
-    drawn, statistics = booster.row_statistics(_with_margins(booster.recent, len(booster.base), block))
-    sums = np.empty((statistics.shape[1], growth.bins, *growth.candidates.shape))
-    for tree, run in growth.trees_in_batch():
-        rows, cells = growth.cells(x, drawn, tree, run)
-        for total, values in zip(sums[:, :, run], statistics[tree]):
-            found = np.bincount(cells.ravel(), values.take(rows).repeat(growth.tries), total.size)
-            total[:] = found.reshape(-1, growth.tries, growth.bins).transpose(2, 0, 1)
-    return sums
+def _sum_statistics(booster: "_Booster", block: Block) -> np.ndarray:
+    """Statistics by options: their sums over the block's rows that reach the node and pass the test.
 
-
-def _advance(booster: "_Booster", histogram: np.ndarray) -> "_Booster":
-    booster.split(histogram)
+    For a group of nodes, that is one matrix product of the rows' masked statistics with their test results.
+    """
+    growth, options, tests = booster.growth, booster.growth.options(), len(booster.growth.test_cut)
+    is_drawn, statistics = booster.row_statistics(_with_margins(booster.recent, len(booster.base), block))
+    reached, statistics = growth.reached_nodes(block.x), (statistics * block.copies).astype(np.float32)
+    sums = np.zeros((len(growth.batch), statistics.shape[1], tests))
+    for group in chunks(len(sums), _NODES_AT_ONCE):
+        trees = growth.tree[growth.batch[group]]
+        is_member = (reached[trees] == growth.batch[group, None]) & is_drawn
+        members = np.flatnonzero(is_member.any(axis=0))
+        for rows in (members[part] for part in chunks(len(members), _TEST_CELLS // tests)):
+            masked = statistics.take(rows, axis=2)[trees] * is_member.take(rows, axis=1)[:, None].astype(np.float32)
+            passes = growth.passed_tests(block.x.T.take(rows, axis=1)).view(np.uint8).astype(np.float32)
+            sums[group] += (masked.reshape(-1, len(rows)) @ passes.T).reshape(len(trees), -1, tests)
+    return sums[options.position, :, options.test].T
+
+
+def _advance(booster: "_Booster", sums: np.ndarray) -> "_Booster":
+    booster.split(sums)
     if booster.growth.finished:
         trees = booster.grown_trees()
         booster.recent = TreeEnsemble.join([booster.recent, trees]) if booster.recent else trees
-        booster.gains = booster.gains + booster.growth.gains_by_feature(booster.features).sum(axis=0)
+        booster.gains = booster.gains + booster.growth.gains_by_feature().sum(axis=0)
         booster.iteration += 1
         booster.growth = booster.new_growth()
     return booster
@@ -131,7 +141,7 @@ class _Booster:
     """One fit in progress. ``recent`` holds the trees that the rows' stored margins don't include yet."""
 
     def __init__(self, settings: BoostSettings | AdaptiveSettings, bins: Bins, base: np.ndarray):
-        self.settings, self.base, (self.features, self.bins) = settings, base, bins.edges.shape
+        self.settings, self.base, self.features, self.cuts = settings, base, len(bins.edges), bins.cuts_per_feature
         self.iteration, self.recent, self.gains = 0, None, np.zeros(self.features)
         self.growth = self.new_growth()
 
@@ -146,10 +156,10 @@ class _Booster:
         raise NotImplementedError
 
     def row_statistics(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that take part in this iteration, and an array of trees by statistics by all rows."""
+        """Which rows take part in this iteration, and an array of trees by statistics by all rows."""
         raise NotImplementedError
 
-    def split(self, histogram: np.ndarray) -> None:
+    def split(self, sums: np.ndarray) -> None:
         raise NotImplementedError
 
     def grown_trees(self) -> TreeEnsemble:
@@ -167,24 +177,25 @@ class _GradientBooster(_Booster):
         settings, seed = self.settings, [self.settings.seed, self.iteration]
         pool = np.random.default_rng([*seed, 1]).permutation(self.features)[: math.ceil(settings.column_share * self.features)]
         tries = math.isqrt(self.features) if settings.subset_features else len(pool)
-        return Growth(len(self.base), 3, self.bins, pool, tries, settings.depth, seed)
+        return Growth(len(self.base), 3, self.cuts, pool, tries, settings.depth, seed)
 
     def row_statistics(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         p, weight = softmax(self.base[:, None] + block.margins, axis=0), self.weights[block.label]
         is_class = np.arange(len(p))[:, None] == block.label
-        drawn = np.flatnonzero(block.uniform(self.settings.seed, self.iteration) < self.settings.row_share)
-        return drawn, np.stack([(p - is_class) * weight, p * (1 - p) * weight, np.ones(p.shape)], axis=1)
-
-    def split(self, histogram: np.ndarray) -> None:
-        growth, settings = self.growth, self.settings
-        left, right = sides = growth.sides(histogram)
-        gains = self._score(left) + self._score(right) - self._score(left[:, :1] + right[:, :1])
+        is_drawn = block.uniform(self.settings.seed, self.iteration) < self.settings.row_share
+        return is_drawn, np.stack([(p - is_class) * weight, p * (1 - p) * weight, np.ones(p.shape)], axis=1)
+
+    def split(self, sums: np.ndarray) -> None:
+        growth, settings, options = self.growth, self.settings, self.growth.options()
+        left, right = sides = growth.sides(options, sums)
+        gains = self._score(left) + self._score(right) - self._score(left + right)
+        smaller_side = np.minimum(left[2], right[2])
         if settings.shape == "symmetric":
-            growth.split(self._shared_cut(gains, left[2], right[2]), sides, lambda totals: True)
+            growth.split(options, self._shared_test(options, gains, smaller_side > 0), sides, lambda totals: True)
         else:
-            allowed = np.minimum(left[2], right[2]) >= settings.min_leaf_rows
-            allowed &= (np.minimum(left[1], right[1]) >= settings.min_child_weight) & (gains > settings.min_gain + 1e-12)
-            growth.split(gains * allowed, sides, lambda totals: totals[:, 2] >= 2 * settings.min_leaf_rows)
+            allowed = (smaller_side >= settings.min_leaf_rows) & (gains > settings.min_gain + 1e-9)
+            allowed &= np.minimum(left[1], right[1]) >= settings.min_child_weight
+            growth.split(options, gains * allowed, sides, lambda totals: totals[:, 2] >= 2 * settings.min_leaf_rows)
         if settings.shape == "leafwise":
             growth.keep_splits(_best_first_splits(growth, settings.leaves))
         growth.next_batch(whole_level=settings.shape == "symmetric")
@@ -206,15 +217,12 @@ class _GradientBooster(_Booster):
         gradient, hessian, rows = sums
         return np.square(self._shrunk(gradient)) / ((hessian if self.settings.second_order else rows) + self.settings.l2 + 1e-9)
 
-    def _shared_cut(self, gains: np.ndarray, rows_left: np.ndarray, rows_right: np.ndarray) -> np.ndarray:
-        """Gains that make every node choose the one cut that is best for the level as a whole."""
-        level_gains = gains.sum(axis=1)
-        level_gains += self.settings.split_noise * self.growth.rng.standard_normal(level_gains.shape)
-        divides = (np.minimum(rows_left, rows_right) > 0).any(axis=1)
-        cut, candidate = np.unravel_index(np.where(divides, level_gains, -np.inf).argmax(), level_gains.shape)
-        forced = np.zeros(gains.shape)
-        forced[cut, :, candidate] = np.maximum(gains[cut, :, candidate], 1e-300) * divides.any()
-        return forced
+    def _shared_test(self, options: Options, gains: np.ndarray, divides: np.ndarray) -> np.ndarray:
+        """Gains that make every node choose the one test that is best for the level as a whole."""
+        level_gains = np.bincount(options.test, gains)
+        level_gains += self.settings.split_noise * self.growth.rng.standard_normal(len(level_gains))
+        best = np.where(np.bincount(options.test, divides) > 0, level_gains, -np.inf).argmax()
+        return np.maximum(gains, 1e-300) * (options.test == best)
 
 
 def _best_first_splits(growth: Growth, leaves: int) -> np.ndarray:
@@ -242,18 +250,19 @@ class _AdaptiveBooster(_Booster):
         super().__init__(settings, bins, log_shares(self.is_present))
 
     def new_growth(self) -> Growth:
-        return Growth(1, len(self.base), self.bins, np.arange(self.features), self.features, 1, [self.settings.seed])
+        return Growth(1, len(self.base), self.cuts, np.arange(self.features), self.features, 1, [self.settings.seed])
 
     def row_statistics(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         rows = np.arange(len(block.key))
         weights = np.zeros(block.margins.shape)
         weights[block.label, rows] = np.exp(-self.settings.learning_rate * block.margins[block.label, rows])
-        return rows, weights[None]
+        return np.ones(len(rows), bool), weights[None]
 
-    def split(self, histogram: np.ndarray) -> None:
-        left, right = sides = self.growth.sides(histogram / max(histogram[:, :, 0, 0].sum(), 1e-300))
+    def split(self, sums: np.ndarray) -> None:
+        options = self.growth.options()
+        left, right = sides = np.maximum(self.growth.sides(options, sums / max(sums[:, 0].sum(), 1e-300)), 0)
         purity = [np.square(side).sum(axis=0) / np.maximum(side.sum(axis=0), 1e-12) for side in (*sides, left + right)]
-        self.growth.split(purity[0] + purity[1] - purity[2] - 1e-12, sides, lambda totals: False)
+        self.growth.split(options, purity[0] + purity[1] - purity[2] - 1e-7, sides, lambda totals: False)
         self.growth.next_batch()
 
     def grown_trees(self) -> TreeEnsemble:

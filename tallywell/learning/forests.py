@@ -1,4 +1,8 @@
-"""Gini trees: a single pruned tree, random forests and extremely randomised trees."""
+"""Gini trees: a single pruned tree, random forests and extremely randomised trees.
+
+A Gini split needs only class counts. Tasks hold their rows as bit sets, one per test and per node,
+so that counting the rows of a node that pass a test handles 64 rows in one step.
+"""
 
 import math
 from collections.abc import Mapping
@@ -6,16 +10,17 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from tallywell.learning.growth import Bins, Growth, TreeModel, binned
+from tallywell.learning.growth import Bins, Growth, Options, TreeModel, binned
 from tallywell.learning.matrices import Block, Matrices, Name
 from tallywell.learning.moments import class_weights
+from tallywell.operators.vectors import chunks
 
-# A row's number of copies in a bootstrap sample is Poisson(1); this maps a uniform draw to it.
-_POISSON_STEPS = 2**14
+# A row's number of copies in a bootstrap sample is Poisson(1); this maps a random byte to it.
 _BOOTSTRAP_COPIES = np.searchsorted(
-    np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(10)]),
-    (np.arange(_POISSON_STEPS) + 0.5) / _POISSON_STEPS,
+    np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(8)]), (np.arange(256) + 0.5) / 256
 ).astype(np.uint8)
+_WORD_BITS = 64
+_WORDS_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -54,7 +59,7 @@ def grow_forests(
     growing = {name: _Forest(settings[name], found, coded.classes) for name, found in bins.items()}
     models = {}
     while growing:
-        advanced = coded.aggregate(growing, _Forest.histogram, _Forest.advance)
+        advanced = coded.aggregate(growing, _Forest.count_classes, _Forest.advance)
         growing = {name: state for name, state in advanced.items() if isinstance(state, _Forest)}
         models |= {name: state for name, state in advanced.items() if name not in growing}
     return models
@@ -62,50 +67,70 @@ def grow_forests(
 
 class _Forest:
     def __init__(self, settings: ForestSettings, bins: Bins, classes: int):
-        self.settings, self.classes, self.features = settings, classes, len(bins.edges)
+        self.settings, self.classes, pool = settings, classes, np.arange(len(bins.edges))
         self.centres = bins.centres if settings.random_cuts else None
-        tries = math.isqrt(self.features) if settings.subset_features else self.features
-        pool = np.arange(self.features)
-        self.growth = Growth(settings.trees, classes, bins.edges.shape[1], pool, tries, settings.depth, [settings.seed])
-
-    def histogram(self, block: Block) -> np.ndarray:
-        """The block's rows per class, bin, batch node and candidate."""
-        growth, x, label = self.growth, np.ascontiguousarray(block.x), block.label.astype(np.intp)
-        counts = np.empty((self.classes, growth.bins, *growth.candidates.shape), np.int64)
-        for tree, run in growth.trees_in_batch():
-            rows = np.arange(len(x))
-            if self.settings.bootstrap:
-                draws = (block.uniform(self.settings.seed, tree) * _POISSON_STEPS).astype(np.intp)
-                rows = rows.repeat(_BOOTSTRAP_COPIES.take(draws))
-            rows, cells = growth.cells(x, rows, tree, run)
-            per_class = (run.stop - run.start) * growth.tries * growth.bins
-            cells += (label.take(rows) * per_class)[:, None]
-            found = np.bincount(cells.ravel(), minlength=self.classes * per_class)
-            counts[:, :, run] = found.reshape(self.classes, -1, growth.tries, growth.bins).transpose(0, 3, 1, 2)
-        return counts
-
-    def advance(self, histogram: np.ndarray) -> "_Forest | TreeModel":
+        tries = math.isqrt(len(pool)) if settings.subset_features else len(pool)
+        self.growth = Growth(settings.trees, classes, bins.cuts_per_feature, pool, tries, settings.depth, [settings.seed])
+
+    def count_classes(self, block: Block) -> np.ndarray:
+        """Classes by options: the block's rows that reach the node and pass the test, with their copies."""
+        growth, options = self.growth, self.growth.options()
+        # Every word holds rows of one class; -1 pads a class's last word.
+        members = (np.flatnonzero(block.label == k) for k in range(self.classes))
+        order = np.concatenate([np.pad(rows, (0, -len(rows) % _WORD_BITS), constant_values=-1) for rows in members])
+        passes = _bit_sets(growth.passed_tests(block.x.T.take(order, axis=1)))
+        reaches = np.full((len(growth.left), passes.shape[1]), ~np.uint64(0))
+        for nodes in growth.inner_levels():
+            reaches[growth.left[nodes]] = reaches[nodes] & passes[growth.test[nodes]]
+            reaches[growth.left[nodes] + 1] = reaches[nodes] & ~passes[growth.test[nodes]]
+
+        copies = self._copies(block).take(order, axis=1) * (order >= 0)
+        class_of_word = np.eye(self.classes, dtype=np.float32)[block.label[order[::_WORD_BITS]]]
+        # Copies are counted binary digit by binary digit.
+        digits = [1 << place for place in range(int(copies.max()).bit_length())]
+        in_node = [reaches[growth.batch] & _bit_sets(copies & digit > 0)[growth.tree[growth.batch]] for digit in digits]
+        counts = np.zeros((len(options.test), self.classes))
+        for part in chunks(len(counts), _WORDS_AT_ONCE // passes.shape[1]):
+            passing = passes.take(options.test[part], axis=0)
+            for digit, rows in zip(digits, in_node):
+                both = rows.take(options.position[part], axis=0)
+                both &= passing
+                counts[part] += digit * (np.bitwise_count(both).astype(np.float32) @ class_of_word)
+        return np.ascontiguousarray(counts.T)
+
+    def advance(self, counts: np.ndarray) -> "_Forest | TreeModel":
         """Split the batch; once no node is left to grow, return the model."""
-        growth, smallest = self.growth, self.settings.min_leaf_rows
-        left, right = sides = growth.sides(histogram)
-        weights = self._class_weights()[growth.tree[growth.batch]].T[:, None, :, None]
-        before = _purity(growth.totals[growth.batch].T[:, None, :, None], weights)
-        gains = _purity(left, weights) + _purity(right, weights) - before * (1 + 1e-12)
-        rows_left, rows_right = left.sum(axis=0), right.sum(axis=0)
-        gains *= np.minimum(rows_left, rows_right) >= smallest
+        growth, options, smallest = self.growth, self.growth.options(), self.settings.min_leaf_rows
+        left, right = sides = growth.sides(options, counts)
+        node_weights = self._class_weights()[growth.tree[growth.batch]].T
+        weights, before = node_weights.take(options.position, axis=1), _purity(growth.totals[growth.batch].T, node_weights)
+        gains = _purity(left, weights) + _purity(right, weights) - before[options.position] * (1 + 1e-12)
+        smaller_side = np.minimum(left.sum(axis=0), right.sum(axis=0))
+        gains *= smaller_side >= smallest
         if self.settings.random_cuts:
-            gains *= self._random_cuts(first=(rows_left == 0).sum(axis=0), last=(rows_right > 0).sum(axis=0))
-        growth.split(gains, sides, lambda totals: (totals.sum(axis=1) >= 2 * smallest) & ((totals > 0).sum(axis=1) > 1))
+            gains *= self._random_cuts(options, divides=smaller_side > 0)
+        growth.split(options, gains, sides, lambda totals: (totals.sum(axis=1) >= 2 * smallest) & ((totals > 0).sum(axis=1) > 1))
         growth.next_batch()
         return self._model() if growth.finished else self
 
-    def _random_cuts(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Mark one cut per node and candidate: where a threshold drawn uniformly from the node's range falls."""
-        features = self.growth.candidates
-        low, high = self.centres[features, first], self.centres[features, last]
-        share = self.growth.rng.random(features.shape)
-        cut = (self.centres[features] <= ((1 - share) * low + share * high)[:, :, None]).sum(axis=2) - 1
-        return np.arange(self.growth.bins - 1)[:, None, None] == cut
+    def _copies(self, block: Block) -> np.ndarray:
+        """Trees by rows: how often the row is in the tree's sample. One hash serves eight trees."""
+        trees, copies = self.settings.trees, block.copies.astype(np.min_scalar_type(8 * block.copies.max()))
+        if not self.settings.bootstrap:
+            return np.tile(copies, (trees, 1))
+        draws = [block.hashes(self.settings.seed, tree).view(np.uint8).reshape(-1, 8).T for tree in range(0, trees, 8)]
+        return copies * _BOOTSTRAP_COPIES.take(np.concatenate(draws)[:trees])
+
+    def _random_cuts(self, options: Options, divides: np.ndarray) -> np.ndarray:
+        """Mark one option per node and candidate: where a threshold drawn uniformly from the node's range falls.
+
+        That picks each dividing cut in proportion to the gap between its two bins, as does this race.
+        """
+        feature, cut = (part[options.test[divides]] for part in (self.growth.test_feature, self.growth.test_cut))
+        speed = np.zeros(len(divides))
+        speed[divides] = (self.centres[feature, cut + 1] - self.centres[feature, cut]) / self.growth.rng.exponential(size=len(cut))
+        fastest = np.maximum.reduceat(speed, options.candidate_starts)
+        return speed == fastest.repeat(np.diff(options.candidate_starts, append=len(speed)))
 
     def _class_weights(self) -> np.ndarray:
         """Trees by classes."""
@@ -120,12 +145,16 @@ class _Forest:
         weighted = growth.totals * weights[growth.tree]
         cover = weighted.sum(axis=1)
         shares = weighted / np.maximum(cover, 1e-300)[:, None] / max(np.count_nonzero(cover[: growth.trees]), 1)
-        gains = growth.gains_by_feature(self.features)
+        gains = growth.gains_by_feature()
         gains = gains[gains.any(axis=1)]
         importances = (gains / gains.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(gains), 1)
         return TreeModel(growth.ensemble(cover, shares), importances)
 
 
+def _bit_sets(flags: np.ndarray) -> np.ndarray:
+    return np.packbits(np.ascontiguousarray(flags), axis=1).view(np.uint64)
+
+
 def _purity(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """A node's weight times one minus its Gini impurity; classes run along the first axis."""
     weighted = counts * weights

@@ -1,11 +1,12 @@
-"""Growing trees level by level from histograms that Spark sums over all rows.
+"""Growing trees level by level from statistics that Spark sums over all rows.
 
-Forests and boosters differ only in what the histograms hold and in how a node is scored.
+Forests and boosters differ only in which statistics they sum and in how they score a node.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,10 +14,9 @@ from tallywell.explain.ensemble import TreeEnsemble
 from tallywell.explain.shapley import TreeExplainer
 from tallywell.learning.matrices import Block, Matrices, Name
 from tallywell.learning.moments import softmax
-from tallywell.operators.vectors import runs
 
 BIN_SAMPLE_ROWS = 10_000
-MAX_HISTOGRAM_CELLS = 2**20
+MAX_OPTIONS_PER_PASS = 2**20
 _NO_SPLIT = 255
 
 
@@ -43,7 +43,11 @@ class Bins:
         codes = np.zeros(block.x.shape[::-1], np.uint8)
         for code, column, edges in zip(codes, np.ascontiguousarray(block.x.T), self.edges):
             (column > edges[edges < np.inf, None]).sum(axis=0, dtype=np.uint8, out=code)
-        return block._replace(x=np.ascontiguousarray(codes.T))
+        return block._replace(x=codes.T)
+
+    @property
+    def cuts_per_feature(self) -> np.ndarray:
+        return (self.edges < np.inf).sum(axis=1)
 
     def take(self, features: np.ndarray) -> "Bins":
         return Bins(self.edges[features], self.centres[features])
@@ -82,20 +86,37 @@ class TreeModel:
         return TreeExplainer(self.trees, len(self.importances))
 
 
+class Options(NamedTuple):
+    """The splits that one pass measures: a batch ``position`` and a ``test`` each, listed candidate by candidate.
+
+    Every node's list opens with a test that all rows pass, which measures the node as a whole.
+    """
+
+    position: np.ndarray
+    test: np.ndarray
+    node_starts: np.ndarray
+    candidate_starts: np.ndarray
+
+
 class Growth:
     """Some trees in the making. The first nodes are the roots, and a right child follows its left sibling.
 
-    One pass measures the nodes in ``batch``, each for its ``candidates``: ``tries`` random features of the
-    ``pool``. Histograms are laid out as statistics by bins by nodes by candidates.
+    A test asks whether a feature's bin is at most a cut; all rows pass test 0, which marks leaves. One pass
+    measures the nodes in ``batch``, each for the tests of ``tries`` random features from the ``pool``.
     """
 
-    def __init__(self, trees: int, statistics: int, bins: int, pool: np.ndarray, tries: int, depth: int, seed: list[int]):
-        self.trees, self.bins, self.pool, self.tries, self.max_depth = trees, bins, pool, min(tries, len(pool)), depth
-        self.rng = np.random.default_rng(seed)
+    _PER_NODE = ("left", "tree", "depth", "totals", "test", "gain")
+
+    def __init__(
+        self, trees: int, statistics: int, cuts: np.ndarray, pool: np.ndarray, tries: int, depth: int, seed: list[int]
+    ):
+        self.trees, self.cuts_per_feature, self.max_depth = trees, cuts, depth
+        self.pool, self.tries, self.rng = pool, min(tries, len(pool)), np.random.default_rng(seed)
+        self.test_feature = np.r_[0, np.arange(len(cuts)).repeat(cuts)].astype(np.int32)
+        self.test_cut = np.r_[_NO_SPLIT, _counting_up(cuts)].astype(np.uint8)
         self.tree, self.left = np.arange(trees, dtype=np.int32), np.arange(trees)
-        self.depth, self.feature = np.zeros(trees, np.int8), np.zeros(trees, np.int32)
-        self.cut, self.gain, self.totals = np.full(trees, _NO_SPLIT, np.uint8), np.zeros(trees), np.zeros((trees, statistics))
-        self.waiting = np.arange(trees)
+        self.depth, self.test = np.zeros(trees, np.int8), np.zeros(trees, np.int32)
+        self.gain, self.totals, self.waiting = np.zeros(trees), np.zeros((trees, statistics)), np.arange(trees)
         self.next_batch()
 
     @property
@@ -103,93 +124,83 @@ class Growth:
         return not len(self.batch)
 
     def next_batch(self, whole_level: bool = False) -> None:
-        """Take as many waiting nodes as fit one histogram, and draw their candidate features."""
-        room = len(self.waiting) if whole_level else max(self.trees, MAX_HISTOGRAM_CELLS // (self.tries * self.bins))
-        batch, self.waiting = self.waiting[:room], self.waiting[room:]
-        self.batch = batch[np.argsort(self.tree[batch], kind="stable")]
-        drawn = self.rng.random((len(batch), len(self.pool)), np.float32).argpartition(self.tries - 1, axis=1)
+        """Take as many waiting nodes as one pass can measure, and draw their candidate features."""
+        room = MAX_OPTIONS_PER_PASS // (1 + int(self.tries * self.cuts_per_feature.mean()))
+        self.batch, self.waiting = np.split(self.waiting, [len(self.waiting) if whole_level else max(self.trees, room)])
+        drawn = self.rng.random((len(self.batch), len(self.pool)), np.float32).argpartition(self.tries - 1, axis=1)
         self.candidates = np.sort(self.pool[drawn[:, : self.tries]], axis=1).astype(np.int32)
 
-    def trees_in_batch(self) -> Iterator[tuple[int, slice]]:
-        """Each tree that has nodes in the batch, with their positions."""
-        owners = self.tree[self.batch]
-        return ((int(owners[run.start]), run) for run in runs(owners))
-
-    def cells(self, x: np.ndarray, rows: np.ndarray, tree: int, run: slice) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that reach one of the tree's batch nodes, and per candidate their cell: node, candidate, bin."""
-        codes, nodes, starts = x.ravel(), np.full(len(rows), tree), rows * x.shape[1]
-        for _ in range(self.depth[self.batch[run]].max()):
-            nodes = self.left.take(nodes) + (codes.take(starts + self.feature.take(nodes)) > self.cut.take(nodes))
-        position = np.full(len(self.left), -1, np.int32)
-        position[self.batch[run]] = np.arange(run.stop - run.start)
-        slots = position.take(nodes)
-        rows, slots = rows[slots >= 0], slots[slots >= 0]
-        candidates = self.candidates[run].astype(np.intp)
-        if self.tries == x.shape[1]:
-            found = x.take(rows, axis=0)
-        else:
-            places = candidates.take(slots, axis=0)
-            places += (rows * x.shape[1])[:, None]
-            found = codes.take(places)
-        cells = (np.arange(candidates.size).reshape(candidates.shape) * self.bins).take(slots, axis=0)
-        cells += found
-        return rows, cells
-
-    def sides(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The statistics left and right of every possible cut. This also records the batch nodes' totals."""
-        running = histogram.astype(float)
-        for at in range(1, self.bins):
-            running[:, at] += running[:, at - 1]
-        self.totals[self.batch] = running[:, -1, :, 0].T
-        return running[:, :-1], running[:, -1:] - running[:, :-1]
-
-    def split(self, gains: np.ndarray, sides: tuple[np.ndarray, np.ndarray], can_grow: Callable) -> None:
+    def options(self) -> Options:
+        first_tests = 1 + np.cumsum(self.cuts_per_feature) - self.cuts_per_feature
+        sizes = np.insert(self.cuts_per_feature[self.candidates], 0, 1, axis=1)
+        firsts = np.insert(first_tests[self.candidates], 0, 0, axis=1)
+        starts = np.cumsum(sizes).reshape(sizes.shape) - sizes
+        test = firsts.repeat(sizes.ravel()) + _counting_up(sizes.ravel())
+        return Options(np.arange(len(sizes)).repeat(sizes.sum(axis=1)), test, starts[:, 0], starts[sizes > 0])
+
+    def passed_tests(self, columns: np.ndarray) -> np.ndarray:
+        """Tests by rows, from bin numbers given as features by rows."""
+        return columns.take(self.test_feature, axis=0) <= self.test_cut[:, None]
+
+    def reached_nodes(self, x: np.ndarray) -> np.ndarray:
+        """Trees by rows: the leaf that each row has got to so far."""
+        return np.hstack([path[-1] for _, path in self.ensemble(self.gain, self.totals).walk(x)])
+
+    def sides(self, options: Options, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Statistics by options for both sides, given those of the passing rows. Records the nodes' totals."""
+        whole = left[:, options.node_starts]
+        self.totals[self.batch] = whole.T
+        return left, whole.take(options.position, axis=1) - left
+
+    def split(self, options: Options, gains: np.ndarray, sides: tuple[np.ndarray, np.ndarray], can_grow: Callable) -> None:
         """Split each batch node at its largest gain, if positive; children that ``can_grow`` by their totals wait."""
-        positions = np.arange(len(self.batch))
-        candidate = gains.max(axis=0).argmax(axis=1)
-        cut = gains[:, positions, candidate].argmax(axis=0)
-        chosen = gains[cut, positions, candidate] > 0
-        at = cut[chosen], positions[chosen], candidate[chosen]
-        parents, children = self.batch[chosen], len(self.left) + np.arange(2 * chosen.sum())
-        self.left[parents], self.feature[parents] = children[::2], self.candidates[at[1:]]
-        self.cut[parents], self.gain[parents] = cut[chosen], gains[at]
-
-        totals = np.stack([side[:, *at].T for side in sides], axis=1).reshape(len(children), self.totals.shape[1])
+        gains = gains * (options.test > 0)
+        winners = np.flatnonzero((gains > 0) & (gains == np.maximum.reduceat(gains, options.node_starts)[options.position]))
+        chosen = winners[np.unique(options.position[winners], return_index=True)[1]]
+        parents, children = self.batch[options.position[chosen]], len(self.left) + np.arange(2 * len(chosen))
+        self.left[parents], self.test[parents], self.gain[parents] = children[::2], options.test[chosen], gains[chosen]
+
+        totals = np.stack([side[:, chosen].T for side in sides], axis=1).reshape(len(children), self.totals.shape[1])
         depth = self.depth[parents].repeat(2) + 1
-        new = {"left": children, "tree": self.tree[parents].repeat(2), "depth": depth, "totals": totals}
-        new |= {"feature": 0 * children, "gain": 0 * children, "cut": np.full(len(children), _NO_SPLIT)}
-        for name, values in new.items():
+        added = children, self.tree[parents].repeat(2), depth, totals, 0 * children, 0 * children
+        for name, values in zip(self._PER_NODE, added):
             setattr(self, name, np.concatenate([getattr(self, name), values.astype(getattr(self, name).dtype)]))
         self.waiting = np.r_[self.waiting, children[(depth < self.max_depth) & can_grow(totals)]]
 
     def prune(self, price: np.ndarray) -> None:
         """Cost-complexity pruning: undo every subtree that gains less than its tree's ``price`` per split."""
         profit = np.zeros(len(self.left))
-        for nodes in reversed(self._inner_levels()):
+        for nodes in reversed(self.inner_levels()):
             left = self.left[nodes]
             profit[nodes] = np.maximum(self.gain[nodes] - price[self.tree[nodes]] + profit[left] + profit[left + 1], 0)
         self.keep_splits(profit > 0)
 
     def keep_splits(self, keep: np.ndarray) -> None:
         """Turn all other nodes into leaves and forget the nodes below them."""
-        self.left[~keep], self.cut[~keep], self.gain[~keep] = np.flatnonzero(~keep), _NO_SPLIT, 0
+        self.left[~keep], self.test[~keep], self.gain[~keep] = np.flatnonzero(~keep), 0, 0
         is_reached = self.depth == 0
-        for nodes in self._inner_levels():
+        for nodes in self.inner_levels():
             is_reached[self.left[nodes]] = is_reached[self.left[nodes] + 1] = is_reached[nodes]
         renumbered = np.cumsum(is_reached) - 1
-        for name in ("left", "tree", "depth", "totals", "feature", "gain", "cut"):
+        for name in self._PER_NODE:
             setattr(self, name, getattr(self, name)[is_reached])
         self.left, self.waiting = renumbered[self.left], renumbered[self.waiting[is_reached[self.waiting]]]
 
-    def gains_by_feature(self, features: int) -> np.ndarray:
+    def gains_by_feature(self) -> np.ndarray:
         """Trees by features: the summed gain of the splits."""
-        return np.bincount(self.tree * features + self.feature, self.gain, self.trees * features).reshape(self.trees, -1)
+        gains = np.zeros((self.trees, len(self.cuts_per_feature)))
+        np.add.at(gains, (self.tree, self.test_feature[self.test]), self.gain)
+        return gains
 
     def ensemble(self, cover: np.ndarray, value: np.ndarray) -> TreeEnsemble:
         """The trees, with bin numbers as thresholds. An empty node gets a tiny cover, to keep shares defined."""
-        right = self.left + (self.cut != _NO_SPLIT)
-        pointers = self.left, right, right
-        return TreeEnsemble(np.arange(self.trees), *pointers, self.feature, self.cut, np.maximum(cover, 1e-9), value)
+        right, tests = self.left + (self.test > 0), (self.test_feature[self.test], self.test_cut[self.test])
+        return TreeEnsemble(np.arange(self.trees), self.left, right, right, *tests, np.maximum(cover, 1e-9), value)
+
+    def inner_levels(self) -> list[np.ndarray]:
+        return [np.flatnonzero((self.depth == depth) & (self.test > 0)) for depth in range(self.depth.max())]
+
 
-    def _inner_levels(self) -> list[np.ndarray]:
-        return [np.flatnonzero((self.depth == depth) & (self.cut != _NO_SPLIT)) for depth in range(self.max_depth)]
+def _counting_up(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each length in turn."""
+    return np.arange(lengths.sum()) - (np.cumsum(lengths) - lengths).repeat(lengths)

@@ -85,7 +85,7 @@ class _Descent:
         z[:-1] *= (self.is_varying / self.span)[:, None].astype(z.dtype)
         margins = (self.proposal.astype(z.dtype) @ z).astype(float)
         is_class = np.flatnonzero(self.is_present)[:, None] == block.label
-        weight = self.row_weights[block.label]
+        weight = self.row_weights[block.label] * block.copies
         if self.settings.loss == "logistic":
             p = softmax(margins, axis=0)
             loss, slope = -np.log(np.maximum((p * is_class).sum(axis=0), 1e-300)), p - is_class

@@ -8,13 +8,14 @@ This is the only use of the RDD API: cached blocks go to numpy as they are, wher
 would be converted to Arrow again in every pass.
 """
 
+import gc
 import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import groupby
 from operator import add, itemgetter
 from typing import Any, NamedTuple
@@ -25,11 +26,12 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywell.functions.sql import project, quote
-from tallywell.operators.vectors import as_list_array, runs, stack_columns
+from tallywell.functions.sql import array_of, project, quote
+from tallywell.operators.vectors import as_list_array, as_matrix, runs
 from tallywell.session import shared_folder
 
-MIN_PARTITION_ROWS = 8_000
+BLOCK_ROWS = 10_000
+MIN_PIECE_ROWS = 8_000
 MAX_PARTITION_BYTES = 64 * 2**20
 MERGE_FAN_IN = 16
 
@@ -37,39 +39,61 @@ type Name = Hashable
 
 
 class Block(NamedTuple):
-    """Some rows of one matrix. ``margins`` is the running model output that boosting keeps per row."""
+    """Some rows of one matrix. A row stands for ``copies`` equal ones; boosting keeps its ``margins`` here."""
 
     key: np.ndarray
     label: np.ndarray
+    copies: np.ndarray
     x: np.ndarray
     held_out: bool = False
     margins: np.ndarray | None = None
 
     def rows(self, chosen: np.ndarray) -> "Block":
-        return Block(self.key[chosen], self.label[chosen], self.x[chosen], self.held_out)
+        """The rows at the given positions."""
+        x = self.x.T.take(chosen, axis=1).T
+        return Block(self.key[chosen], self.label[chosen], self.copies[chosen], x, self.held_out)
 
     def columns(self, chosen: Sequence[int]) -> "Block":
         return self._replace(x=self.x[:, chosen])
 
-    def uniform(self, *seeds: int) -> np.ndarray:
-        """A number in [0, 1) per row that depends only on its key and the seeds (SplitMix64)."""
+    def hashes(self, *seeds: int) -> np.ndarray:
+        """64 random bits per row that depend only on its key and the seeds (SplitMix64)."""
         mixed = (self.key.view(np.uint64) + np.uint64(hash(seeds) % 2**64)) * np.uint64(0x9E3779B97F4A7C15)
         for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
             mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-        return (mixed >> np.uint64(11)).view(np.int64) * 2.0**-53
+        return mixed ^ (mixed >> np.uint64(31))
+
+    def uniform(self, *seeds: int) -> np.ndarray:
+        """The ``hashes`` as numbers in [0, 1)."""
+        return (self.hashes(*seeds) >> np.uint64(11)).view(np.int64) * 2.0**-53
+
+
+class Size(NamedTuple):
+    rows: int
+    matrices: int
+    row_bytes: int
+
+    def layout(self, cores: int) -> tuple[int, int]:
+        """The numbers of partitions and of pieces per matrix: split to fit memory, or to occupy idle cores."""
+        for_memory = math.ceil(self.rows * self.row_bytes / MAX_PARTITION_BYTES)
+        for_speed = min(cores, self.rows // self.matrices // MIN_PIECE_ROWS)
+        pieces = max(1, math.ceil(for_memory / self.matrices), for_speed // self.matrices)
+        return min(pieces * self.matrices, max(cores, 2 * for_memory)), pieces
 
 
 @dataclass(frozen=True)
 class Matrices:
     """Each RDD element is a matrix's name and a loader that gives its training or held-out blocks in that partition.
 
-    ``pieces`` is the number of partitions that one matrix can span.
+    ``pieces`` is the number of partitions that one matrix can span. Matrices that come straight from a
+    table also know their ``packed`` blocks, which can be cached without a detour through Python.
     """
 
     spark: SparkSession
     rdd: RDD
     pieces: int
     classes: int
+    packed: RDD | None = None
 
     @classmethod
     def from_frame(
@@ -80,30 +104,31 @@ class Matrices:
         classes: int,
         matrix_no: str = "0",
         held_out: str = "false",
-        precision: str = "double",
         deal: bool = True,
-        size: tuple[int, int] | None = None,
     ) -> "Matrices":
         """Numbered matrices from rows with a ``label``; ``matrix_no`` and ``held_out`` are SQL expressions.
 
         Rows are dealt at random into partitions of bounded size, which is worth its shuffle when many
-        passes follow. Without ``deal`` they stay where they are. ``size`` spares counting the rows and matrices.
+        passes follow. Without ``deal`` the rows of a single matrix stay where they are.
         """
-        columns = {"_matrix": f"int({matrix_no})", "_held_out": held_out, "_key": f"bigint({quote(key)})"}
-        columns["_label"] = "tinyint(label)"
-        columns |= {f"_x{at}": f"{precision}({quote(name)})" for at, name in enumerate(features)}
-        rows, pieces = project(df, derived=columns), None
-        if deal:
-            total, count = size or rows.selectExpr("count(*)", "coalesce(max(_matrix), 0) + 1").first()
-            total_bytes = total * len(features) * (8 if precision == "double" else 4)
-            busy_cores = min(df.sparkSession.sparkContext.defaultParallelism, total // MIN_PARTITION_ROWS)
-            partitions = max(1, busy_cores, math.ceil(total_bytes / MAX_PARTITION_BYTES))
-            pieces = math.ceil(partitions / count)
-            rows = rows.repartitionById(partitions, F.expr(f"int(_matrix * {pieces} + pmod(xxhash64(_key), {pieces}))"))
-        if deal or matrix_no != "0":
-            rows = rows.sortWithinPartitions(F.expr("2 * _matrix + int(_held_out)"), F.xxhash64("_key", F.lit(1)))
-        packed = rows.mapInArrow(_pack_blocks, "matrix int, block binary").rdd
-        return cls(df.sparkSession, packed.mapPartitions(_unpack_blocks), pieces or packed.getNumPartitions(), classes)
+        columns = {"matrix_no": matrix_no, "held_out": held_out, "key": quote(key), "copies": "1"}
+        rows = project(df, ["label"], {**columns, "vector": array_of(features)})
+        if not deal:
+            return cls.from_vectors(rows, classes)
+        total, matrices = rows.selectExpr("count(*)", "coalesce(max(matrix_no), 0) + 1").first()
+        return cls.from_vectors(rows, classes, Size(total, matrices, 8 * len(features)))
+
+    @classmethod
+    def from_vectors(cls, rows: DataFrame, classes: int, deal_for: Size | None = None) -> "Matrices":
+        """The same from the columns ``matrix_no``, ``held_out``, ``key``, ``label``, ``copies`` and ``vector``."""
+        typed = {"key": "bigint(key)", "label": "tinyint(label)", "copies": "bigint(copies)", "matrix_no": "int(matrix_no)"}
+        rows, pieces = project(rows, ["held_out", "vector"], typed), None
+        if deal_for:
+            partitions, pieces = deal_for.layout(rows.sparkSession.sparkContext.defaultParallelism)
+            dealt = rows.repartitionById(partitions, F.expr(f"int(matrix_no * {pieces} + pmod(xxhash64(key), {pieces}))"))
+            rows = dealt.sortWithinPartitions(F.expr("2 * matrix_no + int(held_out)"), F.expr("xxhash64(key, 1)"))
+        packed = rows.mapInArrow(_pack_blocks, "matrix_no int, block binary").rdd
+        return cls(rows.sparkSession, packed.mapPartitions(_unpack_blocks), pieces or packed.getNumPartitions(), classes, packed)
 
     def derive(self, steps: Mapping[Name, tuple[Name, Callable[[Block], Block]]]) -> "Matrices":
         """New matrices, each given by its parent's name and a function of blocks. They are computed on demand."""
@@ -114,20 +139,24 @@ class Matrices:
         def offspring(piece: tuple[Name, Callable]) -> list:
             return [(name, partial(_apply_step, step, piece[1])) for name, step in children.get(piece[0], ())]
 
-        return replace(self, rdd=self.rdd.flatMap(offspring))
+        return replace(self, rdd=self.rdd.flatMap(offspring), packed=None)
 
     def select(self, columns: Mapping[Name, Sequence[int]]) -> "Matrices":
         """The named matrices, each with only the given columns."""
         return self.derive({name: (name, partial(Block.columns, chosen=chosen)) for name, chosen in columns.items()})
 
     def persist(self, held_out: bool = True, checkpoint: bool = False) -> tuple["Matrices", RDD]:
-        """The same matrices kept on the executors, with or without held-out rows, and the RDD to unpersist."""
-        stored = self.rdd.mapValues(lambda load: [*load(False), *(load(True) if held_out else ())])
-        stored.persist(StorageLevel.MEMORY_AND_DISK)
-        if checkpoint:
+        """The same matrices kept on the executors, with or without held-out rows, and the RDD to unpersist.
+
+        Blocks that come straight from a table are always checkpointed, so that losing an executor never
+        repeats the table's preparation and tasks don't carry its plan.
+        """
+        stored = self.packed or self.rdd.mapValues(lambda load: [*load(False), *(load(True) if held_out else ())])
+        stored.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        if checkpoint or self.packed:
             shared_folder(self.spark)
             stored.checkpoint()
-        return replace(self, rdd=stored.mapValues(lambda blocks: partial(_pick_blocks, blocks))), stored
+        return self if self.packed else replace(self, rdd=stored.mapValues(_loader)), stored
 
     @contextmanager
     def cached(self, held_out: bool = True) -> Iterator["Matrices"]:
@@ -152,6 +181,7 @@ class Matrices:
         """
 
         def measure_piece(piece: tuple[Name, Callable]) -> Iterator[tuple[Name, Any]]:
+            _exempt_imports_from_collection()
             name, load = piece
             if name in states:
                 blocks = (block for side in {False, held_out} for block in load(side) if len(block.key))
@@ -187,7 +217,7 @@ class Matrices:
         )
 
     def to_frame(self, names: Sequence[Name], held_out: bool) -> DataFrame:
-        """Training or held-out rows as ``group`` (the name's position), ``id``, ``label`` and ``vector``."""
+        """Training or held-out rows as ``group`` (the name's position), ``id``, ``label``, ``copies`` and ``vector``."""
         numbers = {name: number for number, name in enumerate(names)}
 
         def pack(piece: tuple[Name, Callable]) -> Iterator[tuple[int, bytes]]:
@@ -198,11 +228,11 @@ class Matrices:
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
                 block = pickle.loads(entry["block"])
                 group = np.full(len(block.key), entry["group"], np.int32)
-                columns = [group, block.key, block.label.astype(np.int32), as_list_array(block.x.astype(float))]
-                yield pa.record_batch(columns, ["group", "id", "label", "vector"])
+                columns = [group, block.key, block.label.astype(np.int32), block.copies, as_list_array(block.x.astype(float))]
+                yield pa.record_batch(columns, ["group", "id", "label", "copies", "vector"])
 
         packed = self.spark.createDataFrame(self.rdd.flatMap(pack), "group int, block binary")
-        return packed.mapInArrow(unpack, "group int, id bigint, label int, vector array<double>")
+        return packed.mapInArrow(unpack, "group int, id bigint, label int, copies bigint, vector array<double>")
 
 
 def add_each(a: tuple, b: tuple) -> tuple:
@@ -210,22 +240,28 @@ def add_each(a: tuple, b: tuple) -> tuple:
     return tuple(map(add, a, b))
 
 
+@cache
+def _exempt_imports_from_collection() -> None:
+    """Workers collect garbage after every task, and walking all imported modules takes longer than a short pass."""
+    gc.freeze()
+
+
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        matrix, held_out, key, label = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:4])
-        for run in runs(2 * matrix + held_out):
-            x = stack_columns([column[run] for column in batch.columns[4:]])
-            block = Block(key[run], label[run], x, bool(held_out[run.start]))
-            yield pa.record_batch([matrix[run][:1], [pickle.dumps(block)]], ["matrix", "block"])
+        matrix_no, held_out = (batch[name].to_numpy(zero_copy_only=False) for name in ("matrix_no", "held_out"))
+        for run in runs(2 * matrix_no + held_out, longest=BLOCK_ROWS):
+            per_row = (batch[name][run].to_numpy() for name in ("key", "label", "copies"))
+            block = Block(*per_row, np.asfortranarray(as_matrix(batch["vector"][run])), bool(held_out[run.start]))
+            yield pa.record_batch([matrix_no[run][:1], [pickle.dumps(block, 5)]], ["matrix_no", "block"])
 
 
 def _unpack_blocks(rows: Iterator[tuple[int, bytes]]) -> Iterator[tuple[Name, Callable]]:
     for matrix, packed in groupby(rows, itemgetter(0)):
-        yield matrix, partial(_pick_blocks, [pickle.loads(block) for _, block in packed])
+        yield matrix, _loader([pickle.loads(block) for _, block in packed])
 
 
-def _pick_blocks(blocks: list[Block], held_out: bool) -> list[Block]:
-    return [block for block in blocks if block.held_out == held_out]
+def _loader(blocks: list[Block]) -> Callable[[bool], list[Block]]:
+    return lambda held_out: [block for block in blocks if block.held_out == held_out]
 
 
 def _apply_step(step: Callable[[Block], Block], load: Callable, held_out: bool) -> Iterator[Block]:

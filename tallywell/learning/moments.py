@@ -20,13 +20,15 @@ class ClassMoments(NamedTuple):
     @classmethod
     def of_block(cls, classes: int, block: Block) -> "ClassMoments":
         shape = (classes, block.x.shape[1])
-        counts = np.bincount(block.label, minlength=classes)
+        counts = np.bincount(block.label, block.copies, classes)
         means, scatter, lows, highs = np.zeros(shape), np.zeros(shape), np.full(shape, np.inf), np.full(shape, -np.inf)
         for k in np.flatnonzero(counts):
-            x = block.x[block.label == k]
-            lows[k], highs[k] = x.min(axis=0), x.max(axis=0)
-            means[k] = x.mean(axis=0, dtype=float).clip(lows[k], highs[k])
-            scatter[k] = np.square(x - means[k]).sum(axis=0)
+            members = block.rows(np.flatnonzero(block.label == k))
+            lows[k], highs[k] = members.x.min(axis=0), members.x.max(axis=0)
+            x, copies = members.x.astype(float), members.copies.astype(float)
+            means[k] = (copies @ x / counts[k]).clip(lows[k], highs[k])
+            x -= means[k]
+            scatter[k] = copies @ np.square(x, out=x)
         return cls(counts, means, scatter, lows, highs)
 
     def merge(self, other: "ClassMoments") -> "ClassMoments":
@@ -37,6 +39,9 @@ class ClassMoments(NamedTuple):
         lows, highs = np.minimum(self.lows, other.lows), np.maximum(self.highs, other.highs)
         return ClassMoments(counts, self.means + gap * share, scatter, lows, highs)
 
+    def of_features(self, features: np.ndarray) -> "ClassMoments":
+        return ClassMoments(self.counts, *(part[:, features] for part in self[1:]))
+
     @property
     def mean(self) -> np.ndarray:
         return self.counts @ self.means / self.counts.sum()

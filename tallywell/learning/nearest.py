@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywell.functions.sql import project
+from tallywell.functions.sql import extend, project
 from tallywell.learning.matrices import Matrices, Name
 from tallywell.operators.neighbours import nearest_neighbours, neighbour_votes
 from tallywell.sources.outputs import Table, Workspace
@@ -48,5 +48,8 @@ class NeighbourModel:
 
 def fit_neighbours(matrices: Matrices, settings: Mapping[Name, NeighbourSettings]) -> dict[Name, NeighbourModel]:
     table = Workspace.fresh(matrices.spark, "neighbours").table("training_vectors")
-    table.replace(matrices.to_frame(list(settings), held_out=False))
+    # More copies of a row than there are neighbours can't change any vote.
+    most = max(each.neighbours for each in settings.values())
+    rows = extend(matrices.to_frame(list(settings), held_out=False), {"copy_no": f"explode(sequence(1, least(copies, {most})))"})
+    table.replace(project(rows, ["group", "label", "vector"], {"id": "if(copy_no = 1, id, xxhash64(id, copy_no))"}))
     return {name: NeighbourModel(settings[name], matrices.classes, table.path, group) for group, name in enumerate(settings)}

@@ -6,6 +6,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tallywell.learning.boosting import BoostSettings, fit_boosters
 from tallywell.learning.forests import ForestSettings, fit_forests, grow_forests
@@ -21,6 +22,8 @@ CORRELATION_LIMIT = 0.7
 LASSO = LinearSettings(penalty="l1", class_weight="none", tolerance=1e-4)
 EXTRA_TREES = ForestSettings(bootstrap=False, random_cuts=True, class_weight="none", depth=5)
 SHADOW_FOREST = ForestSettings(class_weight="none", depth=4, bins=16)
+# Inside a search, hundreds of mostly binary features are screened in every training set, with smaller trees.
+SCREENING_FOREST = replace(SHADOW_FOREST, depth=3, bins=8)
 SHADOW_TRIALS = 20
 
 # A short booster ranks each of the shrinking subsets. On noise a split gains about a chi-squared
@@ -37,7 +40,7 @@ def select_features(matrices: Matrices, names: Collection[Name], selector: str)
     """
     moments = class_moments(matrices, names)
     varying = {name: np.flatnonzero(seen.span > 0) for name, seen in moments.items() if seen.span.any()}
-    narrowed = {name: ClassMoments(moments[name].counts, *(part[:, kept] for part in moments[name][1:])) for name, kept in varying.items()}
+    narrowed = {name: moments[name].of_features(kept) for name, kept in varying.items()}
     chosen = SELECTORS[selector](matrices.select(varying), narrowed) if varying else {}
     if selector in RANKERS:
         chosen = {name: np.argsort(-scores, kind="stable") for name, scores in chosen.items()}
@@ -56,7 +59,8 @@ def information_scores(matrices: Matrices, moments: Mapping[Name, ClassMoments])
     def count_pairs(seen: ClassMoments, block: Block) -> np.ndarray:
         first_cell, size = block.label.astype(np.intp) * INFORMATION_BINS, len(seen.counts) * INFORMATION_BINS
         scaled = (INFORMATION_BINS * (x - low) / (span or 1) for x, low, span in zip(block.x.T, seen.low, seen.span))
-        return np.array([np.bincount(first_cell + np.minimum(x, INFORMATION_BINS - 1).astype(int), minlength=size) for x in scaled])
+        bins = (np.minimum(x, INFORMATION_BINS - 1).astype(np.intp) for x in scaled)
+        return np.array([np.bincount(first_cell + found, block.copies, size) for found in bins])
 
     def information(seen: ClassMoments, counts: np.ndarray) -> np.ndarray:
         joint = counts.reshape(len(counts), -1, INFORMATION_BINS) / seen.counts.sum()
@@ -80,7 +84,7 @@ def correlations(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> di
     """The Pearson correlations of all feature pairs; NaN for a constant feature."""
 
     def cross_products(seen: ClassMoments, block: Block) -> np.ndarray:
-        centred = block.x - seen.mean
+        centred = (block.x - seen.mean) * np.sqrt(block.copies)[:, None]
         return centred.T @ centred
 
     def normalise(seen: ClassMoments, products: np.ndarray) -> np.ndarray:
@@ -186,7 +190,8 @@ def shadow_trials(
 
 
 def shadow_choice(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> dict[Name, np.ndarray]:
-    return {name: np.flatnonzero(result.tally.accepted) for name, result in shadow_trials(matrices, moments).items()}
+    results = shadow_trials(matrices, moments, forest=SCREENING_FOREST)
+    return {name: np.flatnonzero(result.tally.accepted) for name, result in results.items()}
 
 
 def _beside_shadows(active: np.ndarray, seed: int, trial_no: int, for_fitting: bool, block: Block) -> Block:
@@ -194,14 +199,16 @@ def _beside_shadows(active: np.ndarray, seed: int, trial_no: int, for_fitting: b
 
     Blocks are random subsets of their matrix, so shuffling and splitting inside them needs no data movement.
     """
-    real = block.x[:, active]
     rng = np.random.default_rng([seed, trial_no, block.key.view(np.uint64)[0]])
-    shadows = rng.permuted(real, axis=0)
-    is_fitted = np.zeros(len(real), bool)
-    for label in np.unique(block.label):
-        members = rng.permutation(np.flatnonzero(block.label == label))
+    mixed = block.columns(active).rows(rng.permutation(len(block.key)))
+    real, is_fitted = mixed.x.T, np.zeros(len(mixed.key), bool)
+    for members in (np.flatnonzero(mixed.label == label) for label in np.unique(mixed.label)):
         is_fitted[members[: int(len(members) * TRAIN_SHARE + rng.random())]] = True
-    return block._replace(x=np.hstack([real, shadows])).rows(is_fitted == for_fitting)
+    # With the rows in random order, rotating each column by its own amount shuffles them independently.
+    rotations = sliding_window_view(np.hstack([real, real]), len(mixed.key), axis=1)
+    amounts = np.resize(1 + rng.permutation(max(len(mixed.key) - 1, 1)), len(real))
+    doubled = mixed._replace(x=np.vstack([real, rotations[np.arange(len(real)), amounts]]).T)
+    return doubled.rows(np.flatnonzero(is_fitted == for_fitting))
 
 
 def _shapley_importances(testing: Matrices, forests: Mapping[Name, TreeModel]) -> dict[Name, np.ndarray]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallywell.functions.sql import aggregate, all_finite, array_of, project, quote
 from tallywell.operators import cells
 from tallywell.operators.neighbours import closest_rows, nearest_neighbours, pair_costs
-from tallywell.operators.partitioning import checkpointed
+from tallywell.operators.partitioning import checkpointed, on_all_cores
 from tallywell.operators.vectors import as_matrix, map_features
 
 DAMPING = 0.7
@@ -44,9 +44,8 @@ def find_exemplars(
         chosen = [subset[propagate_affinity(x[subset], weights[subset], price, damping)] for subset in subsets]
         return shard.select(["id", "vector"]).take(np.concatenate(chosen))
 
-    # Message passing costs much per byte, so Spark must not merge these small partitions.
-    keys, tasks = ["cell", "shard"], int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    exemplars = sharded.repartition(tasks, *keys).groupBy(*keys).applyInArrow(choose, "id bigint, vector array<double>")
+    keys = ["cell", "shard"]
+    exemplars = on_all_cores(sharded, keys).groupBy(*keys).applyInArrow(choose, "id bigint, vector array<double>")
     return project(exemplars, derived={"exemplar_id": "id", **{name: f"vector[{at}]" for at, name in enumerate(features)}})
 
 

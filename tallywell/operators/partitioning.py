@@ -31,6 +31,11 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(tasks, key) if tasks > 1 and size < cores * SPREAD_BELOW_BYTES_PER_CORE else df
 
 
+def on_all_cores(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by the keys into partitions that Spark won't merge, ahead of work that costs much per byte."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch fitted state. More than ``limit`` rows is an error; nothing is ever cut off silently."""
     rows = df.limit(limit + 1).collect()

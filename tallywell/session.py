@@ -16,11 +16,20 @@ from tallywell.sources.files import write_bytes
 RUNTIME_OPTIONS = {
     # The JVM never compiles longer methods, and the wide projections here would exceed the limit.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Inferring constraints takes time that grows steeply with the number of aliased columns.
+    "spark.sql.constraintPropagation.enabled": "false",
     # A JSON object that repeats a key is still well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own lower-casing suffices for keyword search; loading ICU takes seconds per executor.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
+# Tasks allocate and free many mid-sized arrays. These settings make Python workers reuse that
+# memory instead of returning it to the system and faulting it in again.
+WORKER_ENVIRONMENT = {
+    "MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),
+    "MALLOC_TRIM_THRESHOLD_": str(256 * 2**20),
+    "NUMPY_MADVISE_HUGEPAGE": "0",
+}
 MAX_CONCURRENT_JOBS = 16
 
 _applications_with_library: set[str] = set()
@@ -47,6 +56,8 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in RUNTIME_OPTIONS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    for name, value in WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
     application = spark.sparkContext.applicationId
     if application not in _applications_with_library:
         archive = f"{new_run_folder(spark, 'library')}/tallywell-{uuid.uuid4().hex[:8]}.zip"
