@@ -72,8 +72,9 @@ def information_scores(matrices: Matrices, moments: Mapping[Name, ClassMoments])
 
 
 def lasso_scores(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> dict[Name, np.ndarray]:
-    """The size of each feature's weight for the first class in an L1-penalised logistic model."""
-    return {name: np.abs(model.weights[:, 0]) for name, model in fit_linear(matrices, dict.fromkeys(moments, LASSO)).items()}
+    """Each feature's largest absolute weight, over the classes, in an L1-penalised logistic model."""
+    models = fit_linear(matrices, dict.fromkeys(moments, LASSO))
+    return {name: np.abs(model.weights).max(axis=1) for name, model in models.items()}
 
 
 def extra_trees_scores(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> dict[Name, np.ndarray]:

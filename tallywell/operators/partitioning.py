@@ -33,7 +33,8 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 
 def on_all_cores(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by the keys into partitions that Spark won't merge, ahead of work that costs much per byte."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "1"))), *keys)
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
