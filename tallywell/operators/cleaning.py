@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallywell.functions.sql import aggregate, extend, finite_or_null, literal, project, quote
 from tallywell.operators.partitioning import checkpointed, lookup
-from tallywell.operators.profiling import FLOAT_TYPES, count_values, most_frequent
+from tallywell.operators.profiling import FLOAT_TYPES, comparable, count_values, most_frequent
 from tallywell.operators.sketches import per_column
 from tallywell.sources.inputs import small_frame
 
@@ -47,9 +47,12 @@ def distinct_rows(df: DataFrame, key: str) -> DataFrame:
 
 
 def duplicate_audit(df: DataFrame, key: str) -> DataFrame:
-    """The key of every row that ``distinct_rows`` removes, with ``kept_<key>`` and the ``group_size``."""
-    content = ", ".join(quote(name) for name in df.columns if name != key)
-    rows = project(df, [key], {"content": f"struct({content})"})
+    """The key of every row that ``distinct_rows`` removes, with ``kept_<key>`` and the ``group_size``.
+
+    Only keys and SHA-256 digests of the rows are shuffled.
+    """
+    values = ", ".join(f"string({comparable(name, kind)})" for name, kind in df.dtypes if name != key)
+    rows = checkpointed(project(df, [key], {"content": f"unhex(sha2(to_json(array({values})), 256))"}))
     groups = aggregate(rows, ["content"], {f"kept_{key}": f"min({quote(key)})", "group_size": "count(*)"})
     matched = lookup(rows, checkpointed(groups.where("group_size > 1")), ["content"], salt_by=key)
     return matched.where(f"{quote(key)} > {quote(f'kept_{key}')}").drop("content")

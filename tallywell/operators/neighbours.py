@@ -41,7 +41,9 @@ def nearest_neighbours(
     It is exact unless ``slack`` exceeds 1; no distance is more than ``slack`` times the true one at its place.
     """
     # Among equal points only the first k can be anyone's neighbours, however many copies there are.
-    known = checkpointed(first_per_key(known.select("group", "id", "label", "vector"), ["group", "vector"], ["id"], k))
+    # The hash only makes sorting cheaper.
+    hashed = known.selectExpr("group", "id", "label", "vector", "xxhash64(group, vector) AS hash")
+    known = checkpointed(first_per_key(hashed, ["hash", "group", "vector"], ["id"], k).drop("hash"))
     trees = cells.grow_cell_trees(known, cell_rows, min_rows=k)
     placed = cells.with_cells(known, trees)
     sizes, boxes = _measure_cells(placed, trees)

@@ -1,7 +1,7 @@
 """Exact column profiles.
 
 ``count_values`` reduces any number of columns to one long table of counts in a single scan and
-shuffle. The other profiles are computed from that table, so a whole report reads its input once.
+shuffle. The other profiles are computed from that table and don't read the input again.
 """
 
 from collections.abc import Mapping, Sequence

@@ -6,7 +6,7 @@ from tallywell import questionnaire as q
 from tallywell.functions.answers import bucket, whole_number
 from tallywell.functions.sql import extend, literal, project
 from tallywell.operators.cleaning import ModeImputer, distinct_rows, nan_as_null, remove_columns
-from tallywell.operators.partitioning import checkpointed, spread
+from tallywell.operators.partitioning import checkpointed
 from tallywell.plans.features import consenting, with_target, with_times
 from tallywell.sources.outputs import Workspace
 
@@ -31,7 +31,7 @@ PREPARED_COLUMNS = ("response_id", *ANSWER_COLUMNS, "wellbeing_class")
 
 def relevant_answers(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The consenting responses with their class and parsed times, and the audit of the columns left out."""
-    rows, audit = remove_columns(with_times(with_target(spread(consenting(responses), "response_id"))), REMOVED_COLUMNS)
+    rows, audit = remove_columns(with_times(with_target(consenting(responses))), REMOVED_COLUMNS)
     return nan_as_null(project(rows, PREPARED_COLUMNS)), audit
 
 

@@ -50,7 +50,7 @@ def tree_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact path-dependent Shapley values of the saved forest; the classes' expected values are written."""
     forest = _forest(spark, sf_dir)
     expected = small_frame(spark, zip(CLASSES, forest.expected_output), "wellbeing_class string, expected_value double")
-    Workspace.fresh(spark, "attributions").table("expected_values").replace(expected.coalesce(1))
+    Workspace.fresh(spark, "attributions").table("expected_values").replace(expected)
     return trees.shapley_values(*_rows_on_all_cores(spark, sf_dir), forest, "row_id")
 
 

@@ -83,7 +83,7 @@ def uncorrelated_selection(spark: SparkSession, sf_dir: str, limit: float = sele
             visits = selectors.visit_uncorrelated(selectors.information_scores(stored, moments)[0], correlation, limit)
     out = _write_selected(spark, sf_dir, [features[visit.feature] for visit in visits if visit.selected])
     pairs = [(features[a], features[b], correlation[a, b]) for a, b in combinations(sorted(v.feature for v in visits), 2)]
-    out.table("correlations").replace(small_frame(spark, pairs, "feature_a string, feature_b string, correlation double").coalesce(1))
+    out.table("correlations").replace(small_frame(spark, pairs, "feature_a string, feature_b string, correlation double"))
     rows = [
         (features[at], selected, *((None, None) if closest is None else (features[closest], correlation[at, closest])))
         for at, selected, closest in visits
@@ -123,7 +123,7 @@ def shadow_selection(spark: SparkSession, sf_dir: str, trials: int = selectors.S
             history = [(0, trial_no, names[feature], *importances) for trial_no, feature, *importances in tests]
     out = _write_selected(spark, sf_dir, [name for name, *_, decision in rows if decision == "Accepted"])
     schema = "selection_id bigint, trial_no int, feature string, importance double, shadow_importance double"
-    out.table("importance_history").replace(small_frame(spark, history, schema).coalesce(1))
+    out.table("importance_history").replace(small_frame(spark, history, schema))
     return small_frame(spark, rows, "feature string, trials int, hits int, decision string")
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywell import questionnaire as q
 from tallywell.functions.sql import array_of, ddl, project
-from tallywell.operators.partitioning import spread
 from tallywell.plans import ingest
 from tallywell.sources.inputs import read_input
 from tallywell.sources.outputs import Workspace
@@ -31,7 +30,7 @@ def validate_response_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
 def compiled_csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export all responses as CSV and return what reading the files gives."""
     export = Workspace.fresh(spark, "export").csv(ingest.COMPILED)
-    export.replace(project(spread(read_input(spark, sf_dir, "responses"), "response_id"), q.RESPONSE_COLUMNS))
+    export.replace(project(read_input(spark, sf_dir, "responses"), q.RESPONSE_COLUMNS))
     return compact_view(export.read(ddl(q.RESPONSE_TYPES)))
 
 

@@ -8,7 +8,7 @@ from tallywell.operators import profiling, sketches
 from tallywell.operators.encoders import RARE_BELOW_SHARE
 from tallywell.plans import explore
 from tallywell.plans.features import with_target
-from tallywell.queries.tables import consenting_responses, feature_table, spread_responses
+from tallywell.queries.tables import consenting_responses, feature_table
 from tallywell.sources.inputs import read_input
 from tallywell.sources.outputs import Workspace
 
@@ -26,7 +26,7 @@ def numeric_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every value of every column, counted and ranked."""
-    return profiling.ranked_values(profiling.count_values(spread_responses(spark, sf_dir), explore.PROFILED_COLUMNS))
+    return profiling.ranked_values(profiling.count_values(consenting_responses(spark, sf_dir), explore.PROFILED_COLUMNS))
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,13 +37,12 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def answers_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the answers of every column with few values spread over the wellbeing classes."""
     columns = [name for name in explore.PROFILED_COLUMNS if name not in q.ITEMS]
-    counts = profiling.count_values(with_target(spread_responses(spark, sf_dir)), columns, by=["wellbeing_class"])
-    return profiling.crosstab(counts, "wellbeing_class")
+    return profiling.crosstab(explore.count_by_class(consenting_responses(spark, sf_dir), columns), "wellbeing_class")
 
 
 def missing_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the gaps of every incomplete column spread over the wellbeing classes."""
-    return explore.missing_by_class(with_target(consenting_responses(spark, sf_dir)))
+    return explore.missing_by_class(consenting_responses(spark, sf_dir))
 
 
 def wellbeing_by_area(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def wellbeing_by_area(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimated number of distinct values in every column."""
-    return sketches.distinct_estimates(spread_responses(spark, sf_dir), explore.PROFILED_COLUMNS)
+    return sketches.distinct_estimates(consenting_responses(spark, sf_dir), explore.PROFILED_COLUMNS)
 
 
 def approx_feature_quartiles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,4 +80,4 @@ def approx_feature_quartiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_frequent_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The text answers that are common enough to escape rare grouping, found without counting the long tail."""
     columns = [name for name, kind in explore.PROFILED_TYPES.items() if kind == "string"]
-    return sketches.frequent_value_estimates(spread_responses(spark, sf_dir), columns, RARE_BELOW_SHARE)
+    return sketches.frequent_value_estimates(consenting_responses(spark, sf_dir), columns, RARE_BELOW_SHARE)

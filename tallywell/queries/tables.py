@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.functions.sql import all_finite
-from tallywell.operators.partitioning import spread
 from tallywell.plans.features import consenting
 from tallywell.questionnaire import CLASSES
 from tallywell.sources.inputs import read_input
@@ -16,11 +15,6 @@ def consenting_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return consenting(read_input(spark, sf_dir, "responses"))
 
 
-def spread_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The consenting responses on all cores, for queries that do much work per row."""
-    return spread(consenting_responses(spark, sf_dir), "response_id")
-
-
 def feature_table(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, list[str]]:
     """The numeric matrix and the names of its features."""
     rows = read_input(spark, sf_dir, "feature_rows")

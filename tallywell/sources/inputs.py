@@ -28,4 +28,4 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A DataFrame of a few local rows, handed over through Arrow so that no Python task is needed."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)

@@ -5,7 +5,7 @@ job that stops half way changes nothing, a job may replace a table it is reading
 ever deleted. An output consists of its newest ``full`` folder and the ``part`` folders after it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -128,10 +128,17 @@ class Workspace:
     def state(self, name: str) -> SavedState:
         return SavedState(self.spark, f"{self.path}/{name}")
 
-    def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write several tables side by side and return them as read back."""
-        writes = (partial(self.table(name).replace, rows) for name, rows in tables.items())
-        return dict(zip(tables, concurrently(self.spark, writes)))
+    def replace_tables(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Write several tables side by side and return them as read back.
+
+        A table that takes Spark jobs to build can be given as a function, so that those overlap too.
+        """
+
+        def write(name: str) -> DataFrame:
+            rows = tables[name]
+            return self.table(name).replace(rows if isinstance(rows, DataFrame) else rows())
+
+        return dict(zip(tables, concurrently(self.spark, (partial(write, name) for name in tables))))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywell import questionnaire as q
 from tallywell.functions.lists import tokens
 from tallywell.functions.sql import aggregate, extend, literal
-from tallywell.operators.partitioning import checkpointed, spread
+from tallywell.operators.partitioning import checkpointed
 from tallywell.operators.profiling import count_values
 from tallywell.plans.features import TIMES, consenting, with_target
 from tallywell.plans.forms import without_retries
@@ -40,7 +40,7 @@ def start_answer_watch(
 ) -> StreamingQuery:
     """Keep ``unseen_answers`` current: requests per day that give an answer unknown to the training data."""
     is_list = " OR ".join(f"column_name = {literal(name)}" for name in q.LIST_COLUMNS)
-    answered = count_values(spread(consenting(responses), "response_id"), WATCHED_COLUMNS)
+    answered = count_values(consenting(responses), WATCHED_COLUMNS)
     known = answered.selectExpr("column_name", f"explode(if({is_list}, {tokens('answer')}, array(answer))) AS answer")
     known = checkpointed(known.distinct())
 
