@@ -1,12 +1,13 @@
 """Command line: ``python -m tallywell INPUTS OUTPUT [--stage NAME ...]``, or the same file under spark-submit."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from tallywell.learning.families import FAMILIES
-from tallywell.plans.search import TRIALS
+from tallywell.learning.tuning import TRIALS
 from tallywell.plans.stages import STAGES, Flow
 from tallywell.session import configure
 from tallywell.sources.outputs import Workspace
@@ -16,15 +17,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser("tallywell", description="Go from delivered questionnaires to scored requests.")
     parser.add_argument("inputs", help="folder with the Parquet tables response_batches, score_requests and areas")
     parser.add_argument("output", help="folder for all results; run again with the same one to continue")
-    parser.add_argument("--stage", nargs="+", choices=STAGES, default=list(STAGES), help="stages to run (default: all)")
+    parser.add_argument("--stage", nargs="+", choices=STAGES, help="stages to run (default: all)")
+    parser.add_argument("--again", action="store_true", help="run them even if they have finished, as for new data")
     parser.add_argument("--families", nargs="+", choices=FAMILIES, default=Flow.families, help="families to compare")
     parser.add_argument("--final-family", choices=FAMILIES, help="family to train (default: the best compared one)")
     parser.add_argument("--trials", type=int, default=TRIALS, help="trials per search")
     parser.add_argument("--json-files", help="folder of delivered JSON files, in place of response_batches")
     given = parser.parse_args(arguments)
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallywell").setLevel(logging.INFO)
     out = Workspace(configure(SparkSession.builder.appName("tallywell").getOrCreate()), given.output)
-    Flow(given.inputs, out, given.families, given.final_family, given.trials, given.json_files).run(given.stage).show()
+    flow = Flow(given.inputs, out, given.families, given.final_family, given.trials, given.json_files)
+    flow.run(given.stage, given.again).show()
 
 
 if __name__ == "__main__":

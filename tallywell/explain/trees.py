@@ -116,6 +116,26 @@ def mean_interactions(df: DataFrame, features: Sequence[str], trees: TreeEnsembl
     )
 
 
+def strongest_interactions(df: DataFrame, features: Sequence[str], trees: TreeEnsemble, key: str, top: int) -> DataFrame:
+    """Each row's ``top`` pairs of different features by the magnitude of their ``interaction_values``."""
+    width = len(features)
+    singles, pairs = TreeExplainer(trees, width), TreeExplainer(trees, width, order=2)
+    first, second = np.triu_indices(width, 1)
+
+    def of_rows(x: np.ndarray) -> list[np.ndarray]:
+        values = interaction_values(singles, pairs, x)[first, second].T
+        best = np.argsort(-np.abs(values).round(12), axis=1, kind="stable")[:, :top]
+        return [np.indices(best.shape)[1] + 1, first[best], second[best], np.take_along_axis(values, best, axis=1)]
+
+    def of_batch(x: np.ndarray) -> list[np.ndarray]:
+        parts = (of_rows(x[rows]) for rows in chunks(len(x), _INTERACTION_CELLS // width**2))
+        return [np.concatenate(column).ravel() for column in zip(*parts)]
+
+    found = map_features(df, features, of_batch, "place int, a int, b int, value double", [key])
+    names = {f"feature_{side}": name_at(side, features) for side in "ab"}
+    return project(found, [key, "place"], {**names, "value": "value"})
+
+
 def recount_covers(df: DataFrame, features: Sequence[str], nodes: DataFrame, trees: TreeEnsemble) -> DataFrame:
     """Per node of a forest, loaded from ``nodes``: the rows that reach it and their mean leaf class shares."""
     totals = trees.value.sum(axis=1, keepdims=True)

@@ -34,7 +34,7 @@ CALENDAR_PARTS = {
 _HOUR_AND_MINUTE = r"(0?[1-9]|1[0-2]):[0-5][0-9]"
 _TIMESTAMP_12H = rf"\A(?!0000)[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} {_HOUR_AND_MINUTE}:[0-5][0-9] [aApP][mM] CES?T\z"
 _CLOCK_12H = rf"\A{_HOUR_AND_MINUTE}[aApP][mM]\z"
-_CLOCK_24H = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_ISO_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def timestamp_12h(text: str) -> str:
@@ -65,10 +65,10 @@ def minute_of_day_12h(text: str) -> str:
     return f"if({text} RLIKE {literal(_CLOCK_12H)}, {hour} * 60 + {minute}, NULL)"
 
 
-def minute_of_day_24h(text: str) -> str:
-    """The minute of the day of text like '22:30:00'; null for any other form."""
-    hour, minute = _number(f"substr({text}, 1, 2)"), _number(f"substr({text}, 4, 2)")
-    return f"if({text} RLIKE {literal(_CLOCK_24H)}, {hour} * 60 + {minute}, NULL)"
+def minute_of_day_iso(text: str) -> str:
+    """The minute of the day of text like '1900-01-01 22:30:00'; null for any other form."""
+    hour, minute = _number(f"substr({text}, 12, 2)"), _number(f"substr({text}, 15, 2)")
+    return f"if({text} RLIKE {literal(_ISO_TIMESTAMP)}, {hour} * 60 + {minute}, NULL)"
 
 
 def bed_minute(minute_of_day: str) -> str:

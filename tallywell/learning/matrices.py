@@ -145,6 +145,10 @@ class Matrices:
         """The named matrices, each with only the given columns."""
         return self.derive({name: (name, partial(Block.columns, chosen=chosen)) for name, chosen in columns.items()})
 
+    def renamed(self, old_names: Mapping[Name, Name]) -> "Matrices":
+        """The matrices under new names; one may get several."""
+        return self.derive({name: (old, lambda block: block) for name, old in old_names.items()})
+
     def persist(self, held_out: bool = True, checkpoint: bool = False) -> tuple["Matrices", RDD]:
         """The same matrices kept on the executors, with or without held-out rows, and the RDD to unpersist.
 
@@ -173,11 +177,12 @@ class Matrices:
         finish: Callable[[State, Any], Any] = lambda state, total: total,
         merge: Callable[[Any, Any], Any] = add,
         held_out: bool = False,
+        bulky: bool = False,
     ) -> dict[Name, Any]:
         """One pass: ``finish(state, merged measures of all blocks)`` for each named matrix that has rows.
 
         Held-out rows are measured only on request. A measure's size must not depend on the number of
-        rows. Unless there are very few, measures are merged and finished on the executors.
+        rows. Measures are merged and finished on the executors, unless they are very few and not ``bulky``.
         """
 
         def measure_piece(piece: tuple[Name, Callable]) -> Iterator[tuple[Name, Any]]:
@@ -190,7 +195,7 @@ class Matrices:
                     yield name, reduce(merge, measures, first)
 
         partials, pieces = self.rdd.flatMap(measure_piece), self.pieces
-        if pieces > 1 and pieces * len(states) <= MERGE_FAN_IN:
+        if pieces > 1 and pieces * len(states) <= MERGE_FAN_IN and not bulky:
             gathered = defaultdict(list)
             for name, value in partials.collect():
                 gathered[name].append(value)
@@ -214,6 +219,7 @@ class Matrices:
             measure=lambda _, block: luckiest(block.uniform(seed), block.x),
             merge=lambda a, b: luckiest(*map(np.concatenate, zip(a, b))),
             finish=lambda _, sampled: finish(sampled[1]),
+            bulky=True,
         )
 
     def to_frame(self, names: Sequence[Name], held_out: bool) -> DataFrame:
@@ -252,6 +258,8 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(2 * matrix_no + held_out, longest=BLOCK_ROWS):
             per_row = (batch[name][run].to_numpy() for name in ("key", "label", "copies"))
             block = Block(*per_row, np.asfortranarray(as_matrix(batch["vector"][run])), bool(held_out[run.start]))
+            if not np.isfinite(block.x).all():
+                raise ValueError("Training rows must have finite features; cleaning.screen shows where they don't.")
             yield pa.record_batch([matrix_no[run][:1], [pickle.dumps(block, 5)]], ["matrix_no", "block"])
 
 

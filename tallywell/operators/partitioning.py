@@ -135,6 +135,12 @@ def cumulate(
     )
 
 
+def with_median_weight(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``median_weight``. Summing it times the first ``order`` column gives a group's exact median."""
+    is_middle = "int(place = (group_size + 1) div 2) + int(place = group_size div 2 + 1)"
+    return project(with_place(df, by, order), df.columns, {"median_weight": f"({is_middle}) / 2"})
+
+
 def with_place(df: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Add each row's ``place`` in its group, from 1, and the ``group_size``."""
     return cumulate(df, by, order, {"place": ("sum", "1")}, {"group_size": ("sum", "1")})

@@ -77,7 +77,7 @@ def column_profile(counts: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def null_counts(profile: DataFrame) -> DataFrame:
-    """The columns of a ``column_profile`` that have nulls, largest count first."""
+    """From rows of ``column_name`` and ``null_count``: the columns that have nulls, largest count first."""
     with_nulls = profile.where("null_count > 0").select("column_name", "null_count")
     return with_nulls.orderBy(F.desc("null_count"), "column_name")
 

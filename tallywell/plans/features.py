@@ -51,6 +51,8 @@ CODES = {
     "safety_toplay_scale": truncated("safety_toplay_scale"),
 }
 
+RECODED_TEXT_COLUMNS = tuple(name for name in CODES if name not in q.NUMERIC_TYPES)
+
 _CONTACT, _BREAKFAST, _PLAY = q.LIST_COLUMNS
 
 # The options and keywords behind each flag, spelt as children write them.

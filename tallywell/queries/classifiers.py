@@ -11,10 +11,10 @@ from tallywell.functions.answers import first_largest
 from tallywell.functions.sql import all_finite, array_of, extend, project
 from tallywell.learning import validation
 from tallywell.learning.families import fit_classifier, predict
+from tallywell.learning.tuning import TRIALS, search_settings
 from tallywell.operators.neighbours import nearest_neighbours, neighbour_votes
 from tallywell.operators.partitioning import checkpointed
 from tallywell.operators.splits import with_holdout
-from tallywell.plans.search import TRIALS
 from tallywell.queries.tables import HAS_LABEL, LACKS_LABEL, complete_rows, feature_table, training_rows
 from tallywell.questionnaire import CLASSES, SCALE_COLUMNS, SEED
 from tallywell.sources.outputs import Workspace
@@ -100,7 +100,7 @@ def learning_curve(spark: SparkSession, sf_dir: str, family: str = "naive_bayes"
 def hyperparameter_search(spark: SparkSession, sf_dir: str, trials: int = TRIALS) -> DataFrame:
     """The trials of a search over logistic regression's penalty, its strength and the class weights."""
     log = Workspace.fresh(spark, "settings-search").table("trials")
-    searched = validation.search_settings(*training_rows(spark, sf_dir), "row_id", len(CLASSES), "logistic", trials, SEED, log)
+    searched = search_settings(*training_rows(spark, sf_dir), "row_id", len(CLASSES), "logistic", trials, SEED, log)
     settings = "from_json(model_params, 'c double, penalty string, class_weight string')"
     return extend(searched, {"settings": settings}).select("trial_no", "settings.*", "fold_f1", "objective", "is_best")
 

@@ -3,18 +3,21 @@
 from dataclasses import replace
 
 import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.explain import trees
 from tallywell.explain.ensemble import TreeEnsemble
 from tallywell.explain.linear import LinearTerms
-from tallywell.explain.node_tables import load_ensemble
+from tallywell.explain.node_tables import load_ensemble, mllib_node_table
 from tallywell.explain.shapley import TreeExplainer
 from tallywell.functions.answers import first_largest, name_at, softplus
 from tallywell.functions.sql import extend, project
 from tallywell.operators.partitioning import spread
-from tallywell.queries.tables import HAS_LABEL, feature_table
-from tallywell.questionnaire import CLASSES
+from tallywell.operators.splits import with_class_weights
+from tallywell.queries.tables import HAS_LABEL, feature_table, training_rows
+from tallywell.questionnaire import CLASSES, PROBABILITY_COLUMNS, SEED
 from tallywell.sources.inputs import read_input, small_frame
 from tallywell.sources.outputs import Workspace
 
@@ -23,7 +26,7 @@ EARLY_TREES = 10
 
 def forest_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved forest's class and class probabilities."""
-    shares = [f"p_{k}" for k in range(len(CLASSES))]
+    shares = PROBABILITY_COLUMNS
     scored = trees.tree_outputs(*feature_table(spark, sf_dir), _forest(spark, sf_dir), shares, ["row_id"])
     winner = first_largest([f"rint({share} * 1e12)" for share in shares])
     return scored.selectExpr("row_id", f"{name_at(winner, CLASSES)} AS predicted", *shares)
@@ -70,6 +73,12 @@ def feature_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trees.mean_interactions(*_rows_on_all_cores(spark, sf_dir), load_ensemble(_nodes(spark, sf_dir, "boosted")))
 
 
+def strongest_interactions(spark: SparkSession, sf_dir: str, top: int = 3) -> DataFrame:
+    """For every row, the feature pairs that interact most in its margin under the saved booster."""
+    booster = load_ensemble(_nodes(spark, sf_dir, "boosted"))
+    return trees.strongest_interactions(*_rows_on_all_cores(spark, sf_dir), booster, "row_id", top)
+
+
 def class_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features ranked by their mean absolute Shapley value in the saved forest, per class and overall."""
     rows, features = _rows_on_all_cores(spark, sf_dir)
@@ -77,6 +86,20 @@ def class_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trees.mean_absolute_attributions(rows, features, explainer.explain, CLASSES)
 
 
+def mllib_forest_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same ranking for a class-balanced forest that MLlib trains on the complete labelled rows.
+
+    The forest is written as a node table, which every query on saved ensembles can take.
+    """
+    rows, features = training_rows(spark, sf_dir)
+    rows = spread(rows, "row_id")
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(with_class_weights(rows, "label"))
+    fitted = RandomForestClassifier(numTrees=100, weightCol="balanced_weight", seed=SEED).fit(vectors)
+    nodes = Workspace.fresh(spark, "mllib-forest").table("tree_nodes").replace(mllib_node_table(spark, fitted))
+    explainer = TreeExplainer(load_ensemble(nodes, average_class_shares=True), len(features))
+    return trees.mean_absolute_attributions(rows, features, explainer.explain, CLASSES)
+
+
 def recount_node_covers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that reach each node of the saved forest and their class shares; unreached leaves are written."""
     nodes = _nodes(spark, sf_dir, "forest")

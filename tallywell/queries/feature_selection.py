@@ -73,17 +73,18 @@ def lasso_selection(spark: SparkSession, sf_dir: str, keep: int = KEEP) -> DataF
     return listed.join(ranked, "feature", "left").fillna({"selected": False})
 
 
+def feature_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Pearson correlation of every two features; null if one of them is constant."""
+    features, correlation, _ = _correlations_and_information(spark, sf_dir)
+    return _correlation_table(spark, features, correlation)
+
+
 def uncorrelated_selection(spark: SparkSession, sf_dir: str, limit: float = selectors.CORRELATION_LIMIT) -> DataFrame:
     """Of strongly correlated features, the one that tells most about the class; all correlations are written."""
-    matrices, features = _training_matrix(spark, sf_dir, deal=False)
-    visits, correlation = [], None
-    with matrices.cached() as stored:
-        if moments := class_moments(stored, [0]):
-            correlation = selectors.correlations(stored, moments)[0]
-            visits = selectors.visit_uncorrelated(selectors.information_scores(stored, moments)[0], correlation, limit)
+    features, correlation, information = _correlations_and_information(spark, sf_dir)
+    visits = selectors.visit_uncorrelated(information, correlation, limit)
     out = _write_selected(spark, sf_dir, [features[visit.feature] for visit in visits if visit.selected])
-    pairs = [(features[a], features[b], correlation[a, b]) for a, b in combinations(sorted(v.feature for v in visits), 2)]
-    out.table("correlations").replace(small_frame(spark, pairs, "feature_a string, feature_b string, correlation double"))
+    out.table("correlations").replace(_correlation_table(spark, features, correlation))
     rows = [
         (features[at], selected, *((None, None) if closest is None else (features[closest], correlation[at, closest])))
         for at, selected, closest in visits
@@ -111,14 +112,15 @@ def shadow_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_shadows(*training_rows(spark, sf_dir), "row_id", SEED)
 
 
-def shadow_selection(spark: SparkSession, sf_dir: str, trials: int = selectors.SHADOW_TRIALS) -> DataFrame:
+def shadow_selection(spark: SparkSession, sf_dir: str, trials: int = selectors.SHADOW_TRIALS, importance: str = "shapley") -> DataFrame:
     """Which varying features reliably beat shuffled copies; every trial's importances are written."""
     matrices, features = _training_matrix(spark, sf_dir)
     rows, history = [], []
     with matrices.cached() as stored:
         if (seen := class_moments(stored, [0]).get(0)) and seen.span.any():
             names = list(compress(features, seen.span))
-            tally, tests = selectors.shadow_trials(stored.select({0: np.flatnonzero(seen.span)}), [0], trials)[0]
+            varying = stored.select({0: np.flatnonzero(seen.span)})
+            tally, tests = selectors.shadow_trials(varying, [0], trials, importance=importance)[0]
             rows = list(zip(names, tally.trials, tally.hits, tally.decisions()))
             history = [(0, trial_no, names[feature], *importances) for trial_no, feature, *importances in tests]
     out = _write_selected(spark, sf_dir, [name for name, *_, decision in rows if decision == "Accepted"])
@@ -127,11 +129,33 @@ def shadow_selection(spark: SparkSession, sf_dir: str, trials: int = selectors.S
     return small_frame(spark, rows, "feature string, trials int, hits int, decision string")
 
 
+def impurity_shadow_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``shadow_selection`` by the forests' impurity decrease, which is cheaper than Shapley values."""
+    return shadow_selection(spark, sf_dir, importance="impurity")
+
+
 def _training_matrix(spark: SparkSession, sf_dir: str, deal: bool = True) -> tuple[Matrices, list[str]]:
     rows, features = training_rows(spark, sf_dir)
     return Matrices.from_frame(rows, features, "row_id", len(CLASSES), deal=deal), features
 
 
+def _correlations_and_information(spark: SparkSession, sf_dir: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+    matrices, features = _training_matrix(spark, sf_dir, deal=False)
+    with matrices.cached() as stored:
+        if moments := class_moments(stored, [0]):
+            information = selectors.information_scores(stored, moments)[0]
+            return features, selectors.correlations(stored, moments)[0], information
+    return features, np.full((len(features), len(features)), np.nan), np.zeros(len(features))
+
+
+def _correlation_table(spark: SparkSession, features: Sequence[str], correlation: np.ndarray) -> DataFrame:
+    pairs = [
+        (features[a], features[b], None if np.isnan(correlation[a, b]) else correlation[a, b])
+        for a, b in combinations(range(len(features)), 2)
+    ]
+    return small_frame(spark, pairs, "feature_a string, feature_b string, correlation double")
+
+
 def _impurity_importances(spark: SparkSession, sf_dir: str, settings: ForestSettings) -> tuple[np.ndarray, np.ndarray]:
     """Each feature's importance in a forest, and whether it varies."""
     matrices, features = _training_matrix(spark, sf_dir)

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the univariate selectors."""
+"""DuckDB SQL for the univariate selectors and the correlations."""
 
 from tallywell.queries.tables_sql import FEATURE_CELLS
 
@@ -32,3 +32,9 @@ WITH {FEATURE_CELLS}, binned AS (
         FROM binned
     ) GROUP BY feature
 ) {_ranked("mutual_information", "round(mutual_information, 12)")}"""
+
+FEATURE_CORRELATIONS = f"""
+WITH {FEATURE_CELLS}, numbered AS (FROM training_cells JOIN features USING (feature))
+SELECT a.feature AS feature_a, b.feature AS feature_b,
+    CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
+FROM numbered AS a JOIN numbered AS b ON a.row_id = b.row_id AND a.feature_no < b.feature_no GROUP BY ALL"""

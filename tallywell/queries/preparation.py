@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywell.functions.sql import extend, project
 from tallywell.operators.cleaning import duplicate_audit
 from tallywell.operators.encoders import RankCoder
+from tallywell.operators.profiling import count_values
 from tallywell.plans import features, forms, prepare
 from tallywell.queries.tables import consenting_responses
-from tallywell.sources.inputs import read_input
+from tallywell.sources.inputs import read_input, small_frame
 from tallywell.sources.outputs import Workspace
 
 
@@ -22,6 +23,12 @@ def removed_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return duplicate_audit(answers, "response_id")
 
 
+def fill_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The value, as text, that preparation learns for the gaps of each column and that scoring reuses."""
+    _, imputer = prepare.prepared_rows(read_input(spark, sf_dir, "responses"))
+    return small_frame(spark, sorted(imputer.modes.items()), "column_name string, fill_value string")
+
+
 def wellbeing_target(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The emotional and behavioural scores and the class that follows from them."""
     classed = features.with_target(consenting_responses(spark, sf_dir))
@@ -55,6 +62,13 @@ def recode_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return project(consenting_responses(spark, sf_dir), ["response_id"], features.CODES)
 
 
+def unmapped_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stray answers that recoding would silently turn into nulls, with their numbers of responses."""
+    strays = {name: f"if({features.CODES[name]} IS NULL, {name}, NULL)" for name in features.RECODED_TEXT_COLUMNS}
+    counts = count_values(project(consenting_responses(spark, sf_dir), derived=strays), list(strays))
+    return counts.where("answer IS NOT NULL")
+
+
 def contact_play_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and flags for the ways a child keeps in touch and the places where they play."""
     return project(consenting_responses(spark, sf_dir), ["response_id"], features.CONTACT_AND_PLAY_FLAGS)

@@ -1,7 +1,7 @@
 """DuckDB SQL for cleaning and the derived features. The ``*_COLUMNS`` apply to raw and prepared rows alike."""
 
 from tallywell import questionnaire as q
-from tallywell.plans.features import BREAKFAST_KEYWORDS
+from tallywell.plans.features import BREAKFAST_KEYWORDS, RECODED_TEXT_COLUMNS
 from tallywell.plans.prepare import ANSWER_COLUMNS
 from tallywell.queries.tables_sql import ANSWERS, REQUESTS, bucket, each, texts
 
@@ -86,6 +86,13 @@ RECODED_ANSWERS = _per_response(CODE_COLUMNS)
 CONTACT_AND_PLAY_FLAGS = _per_response(CONTACT_AND_PLAY_COLUMNS)
 BREAKFAST_FLAGS = _per_response(BREAKFAST_COLUMNS)
 
+UNMAPPED_ANSWERS = f"""
+WITH {ANSWERS}, recoded AS (SELECT response_id, {CODE_COLUMNS} FROM answers)
+SELECT column_name, raw.answer, count(*) AS n
+FROM ({cells("answers", RECODED_TEXT_COLUMNS, "response_id")}) AS raw
+JOIN ({cells("recoded", RECODED_TEXT_COLUMNS, "response_id")}) AS coded USING (response_id, column_name)
+WHERE raw.answer IS NOT NULL AND coded.answer IS NULL GROUP BY ALL"""
+
 _CONTENT = f"{', '.join(ANSWER_COLUMNS)}, wellbeing_class"
 REMOVED_DUPLICATES = f"""
 WITH {ANSWERS}
@@ -103,6 +110,8 @@ PREPARED = f"""{ANSWERS}, kept AS MATERIALIZED (
     FROM kept
 ), prepared AS MATERIALIZED (SELECT * EXCLUDE (usual_rank) REPLACE ({", ".join(_USUAL_BUCKETS)}) FROM filled)"""
 PREPARED_ROWS = f"WITH {PREPARED} SELECT * FROM prepared"
+_FILL_VALUE = f"SELECT '{{0}}' AS column_name, {{0}}::VARCHAR AS fill_value FROM {_MODE}"
+FILL_VALUES = f"WITH {PREPARED} {each(_FILL_VALUE, ANSWER_COLUMNS, ' UNION ALL ')}"
 
 _FORM_TEXT = {
     "submitted_at": "strftime(requested_at, '%Y-%m-%d %H:%M:%S') AS submitted",

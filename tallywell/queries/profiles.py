@@ -18,6 +18,24 @@ def exploratory_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explore.explore(read_input(spark, sf_dir, "responses"), Workspace.fresh(spark, "explore"))
 
 
+def null_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The columns with unanswered questions, from the most gaps to the fewest."""
+
+    def gaps(name: str) -> str:
+        return f"count_if({profiling.comparable(name, explore.PROFILED_TYPES[name])} IS NULL)"
+
+    counted = sketches.per_column(consenting_responses(spark, sf_dir), explore.PROFILED_COLUMNS, gaps, "column_name")
+    return profiling.null_counts(counted.withColumnRenamed("result", "null_count"))
+
+
+def class_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number and percentage of responses in each wellbeing class, empty classes included."""
+    sizes = ", ".join(f"'{name}', count_if(label = {label}), count(*)" for label, name in enumerate(q.CLASSES))
+    classed = with_target(consenting_responses(spark, sf_dir))
+    counted = classed.selectExpr(f"stack({len(q.CLASSES)}, {sizes}) AS (wellbeing_class, n, total)")
+    return counted.selectExpr("wellbeing_class", "n", "try_divide(100D * n, total) AS pct")
+
+
 def numeric_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Moments and exact quartiles of every numeric column."""
     columns = list(q.NUMERIC_TYPES)

@@ -2,7 +2,7 @@
 
 from tallywell import questionnaire as q
 from tallywell.plans.explore import PROFILED_COLUMNS, PROFILED_TYPES
-from tallywell.queries.tables_sql import ANSWERS, cells, each, texts
+from tallywell.queries.tables_sql import ANSWERS, CLASS_NAMES, cells, each, texts
 
 _CELLS = f"""{ANSWERS}, cells AS ({cells("answers", PROFILED_COLUMNS, "wellbeing_class")}),
 counts AS (SELECT column_name, answer, count(*) AS n FROM cells WHERE answer IS NOT NULL GROUP BY ALL)"""
@@ -18,6 +18,14 @@ SELECT column_name, column_no, data_type, coalesce(sum(n), 0)::BIGINT AS non_nul
 FROM (VALUES {_COLUMNS}) AS listed(column_name, column_no, data_type) LEFT JOIN counts USING (column_name)
 GROUP BY column_name, column_no, data_type"""
 
+NULL_COUNTS = f"SELECT column_name, null_count FROM ({COLUMN_PROFILE}) WHERE null_count > 0"
+
+CLASS_DISTRIBUTION = f"""
+WITH {ANSWERS}
+SELECT wellbeing_class, count(response_id) AS n, 100 * n / nullif({_ROWS}, 0) AS pct
+FROM (SELECT unnest({CLASS_NAMES}) AS wellbeing_class) LEFT JOIN answers USING (wellbeing_class)
+GROUP BY wellbeing_class"""
+
 NUMERIC_SUMMARY = f"WITH {ANSWERS} " + each(
     """SELECT '{0}' AS column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
         quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max_value

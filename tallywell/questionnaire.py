@@ -4,6 +4,7 @@ SEED = 120
 
 # Class names in the order of their numbers.
 CLASSES = ("normal", "emotional_significant", "behaviour_significant", "emotional_and_behaviour_significant")
+PROBABILITY_COLUMNS = tuple(f"p_{number}" for number in range(len(CLASSES)))
 
 # The two wellbeing scales: their items, the item scores and the sums from which a scale is significant.
 EMOTIONAL_ITEMS = (

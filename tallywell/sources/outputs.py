@@ -37,21 +37,24 @@ class _Output:
     path: str
 
     def exists(self) -> bool:
-        return bool(self._finished())
+        return any(map(self._is_finished, reversed(self._started())))
 
     def current_folders(self) -> list[str]:
         """The folders that hold the present content, oldest first."""
-        finished = self._finished()
-        if not finished:
+        folders = []
+        for name in filter(self._is_finished, reversed(self._started())):
+            folders.insert(0, f"{self.path}/{name}")
+            if _kind(name) == "full":
+                break
+        if not folders:
             raise MissingInputError(f"Nothing has been written to {self.path}. Run the stage that makes it first.")
-        start = max((at for at, name in enumerate(finished) if _kind(name) == "full"), default=0)
-        return [f"{self.path}/{name}" for name in finished[start:]]
+        return folders
 
     def _started(self) -> list[str]:
         return [name for name in files.child_names(self.spark, self.path) if name.partition("-")[0].isdigit()]
 
-    def _finished(self) -> list[str]:
-        return [name for name in self._started() if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS")]
+    def _is_finished(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/{name}/_SUCCESS")
 
     def _next_folder(self, kind: str) -> str:
         number = 1 + max((int(name.partition("-")[0]) for name in self._started()), default=0)
@@ -73,7 +76,8 @@ class Table(_Output):
     def append(self, rows: DataFrame, once_as: str | None = None) -> None:
         """Add rows. Appends that share a ``once_as`` name take effect only once, so retries are safe."""
         kind = "part" if once_as is None else f"part-{once_as}"
-        if once_as is None or kind not in map(_kind, self._finished()):
+        attempts = (name for name in self._started() if _kind(name) == kind) if once_as else ()
+        if not any(map(self._is_finished, attempts)):
             rows.write.parquet(self._next_folder(kind))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -1,11 +1,14 @@
-"""Continuous scoring of form submissions."""
+"""Continuous scoring of form submissions.
+
+Each request's result is appended exactly once. There is no watermark, so even a very late retry is recognised.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywell.explain.linear import LinearTerms
-from tallywell.functions.sql import extend
 from tallywell.plans import features, forms
+from tallywell.plans.training import FinalModel
 from tallywell.questionnaire import CLASSES
 from tallywell.sources.outputs import Workspace
 from tallywell.streaming.runner import start
@@ -16,17 +19,22 @@ LIVE_PREDICTIONS = "live_predictions"
 def start_linear_scoring(
     requests: DataFrame, areas: DataFrame, model: LinearTerms, out: Workspace, interval: str | None = None
 ) -> StreamingQuery:
-    """Score a stream of requests with a linear model over the scales, age, sleep and area rank."""
-    answered = extend(forms.with_area_rank(requests, areas), forms.FORM_TIMES)
-    terms = extend(answered, {"age": features.CALENDAR["age"], "hours_slept": features.SLEEP["hours_slept"]})
-    return append_predictions(model.predict(terms, "request_id", CLASSES), out, interval)
+    """Score a stream of requests with a linear model whose terms are derived features, such as age or a scale."""
+    terms = features.with_all_features(forms.parse_text_inputs(forms.as_text_inputs(requests, areas)))
+    return _append(model.predict(terms, "request_id", CLASSES), out, interval)
 
 
-def append_predictions(scored: DataFrame, out: Workspace, interval: str | None = None) -> StreamingQuery:
-    """Append each request's result exactly once. Without a watermark, even a very late retry is recognised."""
-    writer = forms.without_retries(scored).writeStream.format("parquet").option("path", f"{out.path}/{LIVE_PREDICTIONS}")
-    return start(writer, out, LIVE_PREDICTIONS, interval)
+def start_model_scoring(
+    requests: DataFrame, areas: DataFrame, trained_in: Workspace, out: Workspace, interval: str | None = None
+) -> StreamingQuery:
+    """Score a stream of requests with the saved final model, of any family but nearest neighbours."""
+    return _append(FinalModel.load(trained_in).score(requests, areas), out, interval)
 
 
 def read_live_predictions(out: Workspace) -> DataFrame:
     return out.spark.read.parquet(f"{out.path}/{LIVE_PREDICTIONS}")
+
+
+def _append(scored: DataFrame, out: Workspace, interval: str | None) -> StreamingQuery:
+    writer = scored.writeStream.format("parquet").option("path", f"{out.path}/{LIVE_PREDICTIONS}")
+    return start(writer, out, LIVE_PREDICTIONS, interval)

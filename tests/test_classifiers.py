@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallywell.learning import validation
+from tallywell.learning import tuning, validation
 from tallywell.learning.families import fit_classifier, predict
 from tallywell.queries import classifiers
 from tallywell.queries.tables import training_rows
@@ -71,15 +71,18 @@ def test_the_settings_search_finds_a_good_model(spark, medium_tables):
     assert list(trials.index[trials.is_best]) == [trials.objective.idxmax()] and trials.objective.max() >= 0.55
 
 
-def test_a_study_is_extended_without_repeating_trials(spark, small_tables, out):
-    def search(trials: int) -> dict:
-        found = validation.search_settings(*training_rows(spark, small_tables), "row_id", 4, "naive_bayes", trials, 1, log)
+def test_a_study_is_extended_without_repeating_trials_unless_the_rows_change(spark, small_tables, out):
+    rows, features = training_rows(spark, small_tables)
+    log = out.table("trials")
+
+    def search(table, trials: int) -> dict:
+        found = tuning.search_settings(table, features, "row_id", 4, "naive_bayes", trials, 1, log)
         return dict(found.select("trial_no", "objective").collect())
 
-    log = out.table("trials")
-    first, again, extended = search(2), search(2), search(3)
-    assert first == again and first.items() < extended.items()
+    assert search(rows, 2).items() < search(rows, 3).items()
     assert log.read().count() == 3
+    assert len(search(rows.where("garden = 1"), 2)) == 2
+    assert log.read().count() == 5
 
 
 def test_neighbour_models_work_like_any_other_family(spark):

@@ -107,6 +107,12 @@ def test_interactions(ensemble, table):
         pair = values[:, FEATURES.index(a), FEATURES.index(b)]
         np.testing.assert_allclose(means, [pair.mean(), np.abs(pair).mean()], atol=1e-12)
 
+    strongest = trees.strongest_interactions(table, FEATURES, ensemble, "id", top=2).collect()
+    assert len(strongest) == 2 * len(ROWS)
+    for row, place, a, b, value in strongest:
+        assert value == pytest.approx(values[row, FEATURES.index(a), FEATURES.index(b)])
+        assert abs(value) == pytest.approx(np.sort(np.abs(np.triu(values[row], 1)), axis=None)[-place])
+
 
 def test_path_attributions(ensemble, table):
     expected = np.zeros(ROWS.shape)

@@ -38,6 +38,8 @@ SQL_OF = {
     preparation.contact_play_flags: preparation_sql.CONTACT_AND_PLAY_FLAGS,
     preparation.breakfast_flags: preparation_sql.BREAKFAST_FLAGS,
     preparation.assemble_form_inputs: preparation_sql.FORM_INPUTS,
+    preparation.fill_values: preparation_sql.FILL_VALUES,
+    preparation.unmapped_answers: preparation_sql.UNMAPPED_ANSWERS,
     ingestion.ingest_response_batches: ingestion_sql.INGESTED_STORE,
     ingestion.merge_batches_into_store: ingestion_sql.MERGED_STORE,
     ingestion.compiled_csv_round_trip: ingestion_sql.RESPONSES_AFTER_CSV,
@@ -49,6 +51,8 @@ SQL_OF = {
     profiles.answers_by_class: profiles_sql.ANSWERS_BY_CLASS,
     profiles.missing_by_class: profiles_sql.MISSING_BY_CLASS,
     profiles.wellbeing_by_area: profiles_sql.WELLBEING_BY_AREA,
+    profiles.null_counts: profiles_sql.NULL_COUNTS,
+    profiles.class_distribution: profiles_sql.CLASS_DISTRIBUTION,
     encoding.encode_for_linear_models: encoding_sql.LINEAR_MATRIX,
     encoding.encode_for_tree_models: encoding_sql.TREE_MATRIX,
     encoding.rare_label_grouping: encoding_sql.RARE_GROUPED,
@@ -76,6 +80,7 @@ SQL_OF = {
     sampling.cluster_distance: sampling_sql.CLUSTER_DISTANCES,
     feature_selection.anova_selection: feature_selection_sql.ANOVA_RANKING,
     feature_selection.mutual_information_selection: feature_selection_sql.INFORMATION_RANKING,
+    feature_selection.feature_correlations: feature_selection_sql.FEATURE_CORRELATIONS,
     classifiers.naive_bayes_classifier: classifiers_sql.NAIVE_BAYES_PREDICTIONS,
     streams.stream_ingest_batches: ingestion_sql.INGESTED_STORE,
     streams.stream_score_requests: streams_sql.LINEAR_PREDICTIONS,
