@@ -52,7 +52,9 @@ def mllib_node_table(spark: SparkSession, model: JavaMLWritable) -> DataFrame:
     folder = new_run_folder(spark, "mllib-trees")
     model.write().save(folder)
     stored = spark.read.parquet(f"{folder}/data")
-    nodes = stored.select("treeID", "nodeData.*") if "treeID" in stored.columns else stored.selectExpr("0 AS treeID", "*")
+    nodes = stored.select("treeID", "nodeData.*") if "treeID" in stored.columns else stored.selectExpr(
+        "0 AS treeID", "*"
+    )
     if not nodes.where("split.numCategories >= 0").isEmpty():
         raise ValueError("Trees with categorical splits can't be converted to a node table.")
     has_counts = isinstance(model, DecisionTreeClassificationModel | RandomForestClassificationModel)

@@ -66,7 +66,9 @@ class TreeExplainer:
                 for entries in runs(part.target, longest=_LOOKUPS_AT_ONCE // patterns.shape[1]):
                     cells = patterns.take(part.leaf[entries], axis=0).astype(np.intp)
                     cells += part.start[entries, None]
-                    credit[part.target[entries.start], :, rows] += values[:, entries] @ part.table.take(cells, mode="clip")
+                    credit[part.target[entries.start], :, rows] += values[:, entries] @ part.table.take(
+                        cells, mode="clip"
+                    )
         return credit.transpose(2, 0, 1)
 
     def pattern_counts(self, x: np.ndarray) -> np.ndarray:

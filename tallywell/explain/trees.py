@@ -116,7 +116,9 @@ def mean_interactions(df: DataFrame, features: Sequence[str], trees: TreeEnsembl
     )
 
 
-def strongest_interactions(df: DataFrame, features: Sequence[str], trees: TreeEnsemble, key: str, top: int) -> DataFrame:
+def strongest_interactions(
+    df: DataFrame, features: Sequence[str], trees: TreeEnsemble, key: str, top: int
+) -> DataFrame:
     """Each row's ``top`` pairs of different features by the magnitude of their ``interaction_values``."""
     width = len(features)
     singles, pairs = TreeExplainer(trees, width), TreeExplainer(trees, width, order=2)
@@ -159,16 +161,23 @@ def _per_row_and_feature(
     names = [f"phi_{k}" for k in range(outputs)] if outputs > 1 else ["phi"]
 
     def long_columns(x: np.ndarray) -> list[np.ndarray]:
-        return [np.tile(np.arange(x.shape[1], dtype=np.int32), len(x)), *attribute(x).transpose(2, 0, 1).reshape(outputs, -1)]
+        return [
+            np.tile(np.arange(x.shape[1], dtype=np.int32), len(x)),
+            *attribute(x).transpose(2, 0, 1).reshape(outputs, -1),
+        ]
 
     long = map_features(df, features, long_columns, ddl({"feature_no": "int", **dict.fromkeys(names, "double")}), [key])
     return project(long, [key], {"feature": name_at("feature_no", features), **dict(zip(names, names))})
 
 
 def _summed_over_rows(
-    df: DataFrame, features: Sequence[str], batch_sums: Callable[[np.ndarray], np.ndarray], cells: int, names: Sequence[str]
+    df: DataFrame,
+    features: Sequence[str],
+    batch_sums: Callable[[np.ndarray], np.ndarray],
+    cells: int,
+    names: Sequence[str],
 ) -> DataFrame:
-    """Add up a names-by-cells array over all batches: one row per ``cell``, even without rows, with the ``row_count``."""
+    """Add up a names-by-cells array over all batches: always one row per ``cell``, with the ``row_count``."""
     schema = ddl({"cell": "int", "row_count": "bigint", **dict.fromkeys(names, "double")})
     partial_sums = map_features(
         df, features, lambda x: [np.arange(cells, dtype=np.int32), np.full(cells, len(x)), *batch_sums(x)], schema

@@ -66,14 +66,18 @@ class AdaptiveSettings:
     seed: int = 120
 
 
-def fit_boosters(matrices: Matrices, settings: Mapping[Name, BoostSettings | AdaptiveSettings]) -> dict[Name, TreeModel]:
+def fit_boosters(
+    matrices: Matrices, settings: Mapping[Name, BoostSettings | AdaptiveSettings]
+) -> dict[Name, TreeModel]:
     """One model per matrix; all advance by one tree level in the same pass."""
     finest = max(settings.values(), key=lambda each: each.bins)
     coded, bins = binned(matrices, settings, finest.bins, finest.seed)
     current, stored = coded.persist(held_out=False)
     in_memory, models = [stored], {}
     try:
-        sizes = current.aggregate(dict.fromkeys(bins, coded.classes), lambda k, block: np.bincount(block.label, block.copies, k))
+        sizes = current.aggregate(
+            dict.fromkeys(bins, coded.classes), lambda k, block: np.bincount(block.label, block.copies, k)
+        )
         kinds = {BoostSettings: _GradientBooster, AdaptiveSettings: _AdaptiveBooster}
         boosters = {name: kinds[type(settings[name])](settings[name], bins[name], sizes[name]) for name in bins}
         settled = {name: [] for name in boosters}
@@ -175,7 +179,9 @@ class _GradientBooster(_Booster):
 
     def new_growth(self) -> Growth:
         settings, seed = self.settings, [self.settings.seed, self.iteration]
-        pool = np.random.default_rng([*seed, 1]).permutation(self.features)[: math.ceil(settings.column_share * self.features)]
+        pool = np.random.default_rng([*seed, 1]).permutation(self.features)[
+            : math.ceil(settings.column_share * self.features)
+        ]
         tries = math.isqrt(self.features) if settings.subset_features else len(pool)
         return Growth(len(self.base), 3, self.cuts, pool, tries, settings.depth, seed)
 
@@ -215,7 +221,9 @@ class _GradientBooster(_Booster):
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         gradient, hessian, rows = sums
-        return np.square(self._shrunk(gradient)) / ((hessian if self.settings.second_order else rows) + self.settings.l2 + 1e-9)
+        return np.square(self._shrunk(gradient)) / (
+            (hessian if self.settings.second_order else rows) + self.settings.l2 + 1e-9
+        )
 
     def _shared_test(self, options: Options, gains: np.ndarray, divides: np.ndarray) -> np.ndarray:
         """Gains that make every node choose the one test that is best for the level as a whole."""

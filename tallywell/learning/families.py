@@ -107,7 +107,9 @@ FAMILIES = {
     ),
     "leafwise_boosting": Family(
         fit_boosters,
-        BoostSettings("leafwise", learning_rate=0.07, depth=4, leaves=8, l2=10.0, min_leaf_rows=50, row_share=0.8, bins=63),
+        BoostSettings(
+            "leafwise", learning_rate=0.07, depth=4, leaves=8, l2=10.0, min_leaf_rows=50, row_share=0.8, bins=63
+        ),
         {
             "learning_rate": log_uniform(0.01, 0.3),
             "depth": whole(3, 12),
@@ -154,7 +156,7 @@ def fit_classifier(
 def predict(
     df: DataFrame, features: Sequence[str], key: str, classes: int, model: Model | None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The key, the kept columns, the ``prediction`` and the probabilities ``p_0``, ``p_1``, ...; null without a model."""
+    """The key, the kept columns, the ``prediction`` and ``p_0``, ``p_1``, ...; null without a model."""
     kept, shares = [key, *keep], [f"p_{k}" for k in range(classes)]
     if model is None:
         scored = project(df, kept, dict.fromkeys(shares, "double(NULL)"))
@@ -162,5 +164,7 @@ def predict(
         queries = project(df, derived={"group": str(model.group), "id": quote(key), "vector": array_of(features)})
         scored = project(df, kept).join(model.vote(queries, [model.group]).withColumnRenamed("id", key), key, "left")
     else:
-        scored = map_features(df, features, lambda x: model.probabilities(x).T, ddl(dict.fromkeys(shares, "double")), kept)
+        scored = map_features(
+            df, features, lambda x: model.probabilities(x).T, ddl(dict.fromkeys(shares, "double")), kept
+        )
     return project(scored, kept, {"prediction": first_largest(shares), **dict(zip(shares, shares))})

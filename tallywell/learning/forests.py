@@ -70,7 +70,9 @@ class _Forest:
         self.settings, self.classes, pool = settings, classes, np.arange(len(bins.edges))
         self.centres = bins.centres if settings.random_cuts else None
         tries = math.isqrt(len(pool)) if settings.subset_features else len(pool)
-        self.growth = Growth(settings.trees, classes, bins.cuts_per_feature, pool, tries, settings.depth, [settings.seed])
+        self.growth = Growth(
+            settings.trees, classes, bins.cuts_per_feature, pool, tries, settings.depth, [settings.seed]
+        )
 
     def count_classes(self, block: Block) -> np.ndarray:
         """Classes by options: the block's rows that reach the node and pass the test, with their copies."""
@@ -103,13 +105,17 @@ class _Forest:
         growth, options, smallest = self.growth, self.growth.options(), self.settings.min_leaf_rows
         left, right = sides = growth.sides(options, counts)
         node_weights = self._class_weights()[growth.tree[growth.batch]].T
-        weights, before = node_weights.take(options.position, axis=1), _purity(growth.totals[growth.batch].T, node_weights)
+        weights, before = node_weights.take(options.position, axis=1), _purity(
+            growth.totals[growth.batch].T, node_weights
+        )
         gains = _purity(left, weights) + _purity(right, weights) - before[options.position] * (1 + 1e-12)
         smaller_side = np.minimum(left.sum(axis=0), right.sum(axis=0))
         gains *= smaller_side >= smallest
         if self.settings.random_cuts:
             gains *= self._random_cuts(options, divides=smaller_side > 0)
-        growth.split(options, gains, sides, lambda totals: (totals.sum(axis=1) >= 2 * smallest) & ((totals > 0).sum(axis=1) > 1))
+        growth.split(
+            options, gains, sides, lambda totals: (totals.sum(axis=1) >= 2 * smallest) & ((totals > 0).sum(axis=1) > 1)
+        )
         growth.next_batch()
         return self._model() if growth.finished else self
 
@@ -128,7 +134,9 @@ class _Forest:
         """
         feature, cut = (part[options.test[divides]] for part in (self.growth.test_feature, self.growth.test_cut))
         speed = np.zeros(len(divides))
-        speed[divides] = (self.centres[feature, cut + 1] - self.centres[feature, cut]) / self.growth.rng.exponential(size=len(cut))
+        speed[divides] = (
+            self.centres[feature, cut + 1] - self.centres[feature, cut]
+        ) / self.growth.rng.exponential(size=len(cut))
         fastest = np.maximum.reduceat(speed, options.candidate_starts)
         return speed == fastest.repeat(np.diff(options.candidate_starts, append=len(speed)))
 

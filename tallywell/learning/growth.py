@@ -76,7 +76,9 @@ class TreeModel:
 
     def probabilities(self, x: np.ndarray) -> np.ndarray:
         output = self.trees.output(x)
-        return output / output.sum(axis=1, keepdims=True) if self.base_margins is None else softmax(self.base_margins + output)
+        return output / output.sum(axis=1, keepdims=True) if self.base_margins is None else softmax(
+            self.base_margins + output
+        )
 
     def attributions(self, x: np.ndarray) -> np.ndarray:
         return self._explainer.explain(x)
@@ -152,10 +154,14 @@ class Growth:
         self.totals[self.batch] = whole.T
         return left, whole.take(options.position, axis=1) - left
 
-    def split(self, options: Options, gains: np.ndarray, sides: tuple[np.ndarray, np.ndarray], can_grow: Callable) -> None:
+    def split(
+        self, options: Options, gains: np.ndarray, sides: tuple[np.ndarray, np.ndarray], can_grow: Callable
+    ) -> None:
         """Split each batch node at its largest gain, if positive; children that ``can_grow`` by their totals wait."""
         gains = gains * (options.test > 0)
-        winners = np.flatnonzero((gains > 0) & (gains == np.maximum.reduceat(gains, options.node_starts)[options.position]))
+        winners = np.flatnonzero(
+            (gains > 0) & (gains == np.maximum.reduceat(gains, options.node_starts)[options.position])
+        )
         chosen = winners[np.unique(options.position[winners], return_index=True)[1]]
         parents, children = self.batch[options.position[chosen]], len(self.left) + np.arange(2 * len(chosen))
         self.left[parents], self.test[parents], self.gain[parents] = children[::2], options.test[chosen], gains[chosen]

@@ -131,7 +131,9 @@ class _Descent:
     def model(self) -> LinearModel:
         coefficients = np.zeros((len(self.mean) + 1, len(self.is_present)))
         coefficients[:, self.is_present] = self.best.T
-        return LinearModel(self.settings.loss, self.mean, self.span, coefficients[:-1], coefficients[-1], self.is_present)
+        return LinearModel(
+            self.settings.loss, self.mean, self.span, coefficients[:-1], coefficients[-1], self.is_present
+        )
 
     def _class_pairs(self) -> list[tuple[int, int]]:
         pairs = combinations_with_replacement(range(len(self.best)), 2)

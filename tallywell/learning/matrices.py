@@ -121,14 +121,24 @@ class Matrices:
     @classmethod
     def from_vectors(cls, rows: DataFrame, classes: int, deal_for: Size | None = None) -> "Matrices":
         """The same from the columns ``matrix_no``, ``held_out``, ``key``, ``label``, ``copies`` and ``vector``."""
-        typed = {"key": "bigint(key)", "label": "tinyint(label)", "copies": "bigint(copies)", "matrix_no": "int(matrix_no)"}
+        typed = {
+            "key": "bigint(key)", "label": "tinyint(label)", "copies": "bigint(copies)", "matrix_no": "int(matrix_no)"
+        }
         rows, pieces = project(rows, ["held_out", "vector"], typed), None
         if deal_for:
             partitions, pieces = deal_for.layout(rows.sparkSession.sparkContext.defaultParallelism)
-            dealt = rows.repartitionById(partitions, F.expr(f"int(matrix_no * {pieces} + pmod(xxhash64(key), {pieces}))"))
+            dealt = rows.repartitionById(
+                partitions, F.expr(f"int(matrix_no * {pieces} + pmod(xxhash64(key), {pieces}))")
+            )
             rows = dealt.sortWithinPartitions(F.expr("2 * matrix_no + int(held_out)"), F.expr("xxhash64(key, 1)"))
         packed = rows.mapInArrow(_pack_blocks, "matrix_no int, block binary").rdd
-        return cls(rows.sparkSession, packed.mapPartitions(_unpack_blocks), pieces or packed.getNumPartitions(), classes, packed)
+        return cls(
+            rows.sparkSession,
+            packed.mapPartitions(_unpack_blocks),
+            pieces or packed.getNumPartitions(),
+            classes,
+            packed,
+        )
 
     def derive(self, steps: Mapping[Name, tuple[Name, Callable[[Block], Block]]]) -> "Matrices":
         """New matrices, each given by its parent's name and a function of blocks. They are computed on demand."""
@@ -207,7 +217,9 @@ class Matrices:
             partials = merged.map(lambda entry: (entry[0][0], entry[1]))
         return dict(partials.map(lambda entry: (entry[0], finish(states[entry[0]], entry[1]))).collect())
 
-    def sample(self, names: Iterable[Name], rows: int, seed: int, finish: Callable[[np.ndarray], Any]) -> dict[Name, Any]:
+    def sample(
+        self, names: Iterable[Name], rows: int, seed: int, finish: Callable[[np.ndarray], Any]
+    ) -> dict[Name, Any]:
         """``finish`` of a uniform sample of at most ``rows`` training rows of each named matrix."""
 
         def luckiest(draws: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -223,7 +235,7 @@ class Matrices:
         )
 
     def to_frame(self, names: Sequence[Name], held_out: bool) -> DataFrame:
-        """Training or held-out rows as ``group`` (the name's position), ``id``, ``label``, ``copies`` and ``vector``."""
+        """One side's rows as ``group`` (the name's position), ``id``, ``label``, ``copies`` and ``vector``."""
         numbers = {name: number for number, name in enumerate(names)}
 
         def pack(piece: tuple[Name, Callable]) -> Iterator[tuple[int, bytes]]:
@@ -234,7 +246,9 @@ class Matrices:
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
                 block = pickle.loads(entry["block"])
                 group = np.full(len(block.key), entry["group"], np.int32)
-                columns = [group, block.key, block.label.astype(np.int32), block.copies, as_list_array(block.x.astype(float))]
+                columns = [
+                    group, block.key, block.label.astype(np.int32), block.copies, as_list_array(block.x.astype(float))
+                ]
                 yield pa.record_batch(columns, ["group", "id", "label", "copies", "vector"])
 
         packed = self.spark.createDataFrame(self.rdd.flatMap(pack), "group int, block binary")

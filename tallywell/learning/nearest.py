@@ -32,7 +32,9 @@ class NeighbourModel:
     def vote(self, queries: DataFrame, groups: list[int]) -> DataFrame:
         """``group``, ``id`` and the class probabilities of queries against the same groups of this table."""
         known = Table(queries.sparkSession, self.table_path).read()
-        found = nearest_neighbours(known.where(known.group.isin(groups)), queries, self.settings.neighbours, self.settings.power)
+        found = nearest_neighbours(
+            known.where(known.group.isin(groups)), queries, self.settings.neighbours, self.settings.power
+        )
         prefix = {"uniform": "p", "distance": "weighted"}[self.settings.weights]
         shares = {f"p_{k}": f"{prefix}_{k}" for k in range(self.classes)}
         return project(neighbour_votes(found, self.classes), ["group", "id"], shares)
@@ -50,6 +52,10 @@ def fit_neighbours(matrices: Matrices, settings: Mapping[Name, NeighbourSettings
     table = Workspace.fresh(matrices.spark, "neighbours").table("training_vectors")
     # More copies of a row than there are neighbours can't change any vote.
     most = max(each.neighbours for each in settings.values())
-    rows = extend(matrices.to_frame(list(settings), held_out=False), {"copy_no": f"explode(sequence(1, least(copies, {most})))"})
+    rows = extend(
+        matrices.to_frame(list(settings), held_out=False), {"copy_no": f"explode(sequence(1, least(copies, {most})))"}
+    )
     table.replace(project(rows, ["group", "label", "vector"], {"id": "if(copy_no = 1, id, xxhash64(id, copy_no))"}))
-    return {name: NeighbourModel(settings[name], matrices.classes, table.path, group) for group, name in enumerate(settings)}
+    return {
+        name: NeighbourModel(settings[name], matrices.classes, table.path, group) for group, name in enumerate(settings)
+    }

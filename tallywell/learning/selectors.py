@@ -78,7 +78,9 @@ def lasso_scores(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> di
 
 
 def extra_trees_scores(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> dict[Name, np.ndarray]:
-    return {name: model.importances for name, model in fit_forests(matrices, dict.fromkeys(moments, EXTRA_TREES)).items()}
+    return {
+        name: model.importances for name, model in fit_forests(matrices, dict.fromkeys(moments, EXTRA_TREES)).items()
+    }
 
 
 def correlations(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> dict[Name, np.ndarray]:
@@ -103,7 +105,9 @@ class Visit(NamedTuple):
     closest: int | None
 
 
-def visit_uncorrelated(information: np.ndarray, correlation: np.ndarray, limit: float = CORRELATION_LIMIT) -> list[Visit]:
+def visit_uncorrelated(
+    information: np.ndarray, correlation: np.ndarray, limit: float = CORRELATION_LIMIT
+) -> list[Visit]:
     """Go through the varying features by falling information and select those that repeat no selected one."""
     visits, selected = [], []
     for feature in np.argsort(-information, kind="stable").tolist():
@@ -129,7 +133,9 @@ def subset_gains(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> di
         subsets |= {(name, step): pool[step * len(pool) // SUBSETS :] for step in range(SUBSETS) if pool}
     gains = {name: np.full((SUBSETS, len(seen.span)), np.nan) for name, seen in moments.items()}
     if subsets:
-        narrowed = matrices.derive({key: (key[0], partial(Block.columns, chosen=kept)) for key, kept in subsets.items()})
+        narrowed = matrices.derive(
+            {key: (key[0], partial(Block.columns, chosen=kept)) for key, kept in subsets.items()}
+        )
         for (name, step), model in fit_boosters(narrowed, dict.fromkeys(subsets, SUBSET_BOOSTER)).items():
             gains[name][step, subsets[name, step]] = model.importances / (model.importances.max() or 1)
     return gains
@@ -166,14 +172,21 @@ def shadow_trials(
     results = {name: ShadowResult(HitTally(len(found.edges)), []) for name, found in bins.items()}
     done = dict.fromkeys(results, 0)
     with coded.cached(held_out=False) as stored:
-        while pending := [name for name, result in results.items() if done[name] < trials and result.tally.active.any()]:
+        while pending := [
+            name for name, result in results.items() if done[name] < trials and result.tally.active.any()
+        ]:
             tested = {
                 (name, done[name] + ahead + 1): np.flatnonzero(results[name].tally.active)
                 for name in pending
                 for ahead in range(results[name].tally.trials_until_a_drop(trials - done[name]))
             }
             fitting, testing = (
-                stored.derive({key: (key[0], partial(_beside_shadows, active, forest.seed, key[1], side)) for key, active in tested.items()})
+                stored.derive(
+                    {
+                        key: (key[0], partial(_beside_shadows, active, forest.seed, key[1], side))
+                        for key, active in tested.items()
+                    }
+                )
                 for side in (True, False)
             )
             forests = grow_forests(
@@ -185,7 +198,9 @@ def shadow_trials(
             for (name, trial_no), active in tested.items():
                 real, shadow = scores.get((name, trial_no), np.zeros(2 * len(active))).reshape(2, -1)
                 results[name].tally.record(active, real > np.percentile(shadow, percentile))
-                results[name].history.extend((trial_no, *entry) for entry in zip(active.tolist(), real.tolist(), shadow.tolist()))
+                results[name].history.extend(
+                    (trial_no, *entry) for entry in zip(active.tolist(), real.tolist(), shadow.tolist())
+                )
                 done[name] = trial_no
     return results
 

@@ -108,7 +108,9 @@ def _isolation_tree(sample: np.ndarray, rng: np.random.Generator) -> TreeEnsembl
             nodes.append((node, node, 0, 0.0, len(x), [depth + _search_length(len(x))]))
             continue
         feature, share = rng.choice(np.flatnonzero(low < high)), rng.random()
-        threshold = np.clip((1 - share) * low[feature] + share * high[feature], low[feature], np.nextafter(high[feature], -np.inf))
+        threshold = np.clip(
+            (1 - share) * low[feature] + share * high[feature], low[feature], np.nextafter(high[feature], -np.inf)
+        )
         nodes.append((len(members), len(members) + 1, feature, threshold, len(x), [0.0]))
         members += [(x[x[:, feature] <= threshold], depth + 1), (x[x[:, feature] > threshold], depth + 1)]
     left, right, feature, threshold, cover, value = map(np.array, zip(*nodes))

@@ -67,7 +67,9 @@ def grow_cell_trees(points: DataFrame, cell_rows: int = CELL_ROWS, min_rows: int
         sample = points.where(F.col("group").isin(large)).where(f"pmod(xxhash64(id), {cell_rows}) < {sampled_rows}")
 
         def grow(rows: pa.Table) -> pa.Table:
-            tree = CellTree.grow(as_matrix(rows.sort_by("id")["vector"]), sampled_rows, max(min_rows, sampled_rows // 8))
+            tree = CellTree.grow(
+                as_matrix(rows.sort_by("id")["vector"]), sampled_rows, max(min_rows, sampled_rows // 8)
+            )
             return pa.table({"group": rows["group"][:1], "tree": [to_json(tree)]})
 
         grown = sample.select("group", "id", "vector").groupBy("group").applyInArrow(grow, "group int, tree string")
@@ -96,7 +98,9 @@ def cell_sizes(placed: DataFrame) -> dict[tuple[int, int], int]:
     return {(group, cell): size for group, cell, size in placed.groupBy("group", "cell").count().collect()}
 
 
-def with_parts(df: DataFrame, sizes: dict[tuple[int, int], int], part_rows: int, name: str, copy: bool = False) -> DataFrame:
+def with_parts(
+    df: DataFrame, sizes: dict[tuple[int, int], int], part_rows: int, name: str, copy: bool = False
+) -> DataFrame:
     """Divide cells of the given sizes into parts that fit a task. A row goes to one part, or with ``copy`` to all."""
     divided = [(*cell, math.ceil(size / part_rows)) for cell, size in sizes.items() if size > part_rows]
     if not divided:

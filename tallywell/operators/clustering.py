@@ -46,7 +46,9 @@ def find_exemplars(
 
     keys = ["cell", "shard"]
     exemplars = on_all_cores(sharded, keys).groupBy(*keys).applyInArrow(choose, "id bigint, vector array<double>")
-    return project(exemplars, derived={"exemplar_id": "id", **{name: f"vector[{at}]" for at, name in enumerate(features)}})
+    return project(
+        exemplars, derived={"exemplar_id": "id", **{name: f"vector[{at}]" for at, name in enumerate(features)}}
+    )
 
 
 def with_nearest_centre(
@@ -65,7 +67,9 @@ def with_nearest_centre(
     known = project(centres, derived={"group": "0", "id": "exemplar_id", "label": "0", "vector": array_of(features)})
     few = known.limit(max_broadcast + 1).toArrow().sort_by("id")
     if not 0 < len(few) <= max_broadcast:
-        queries = project(df.where(all_finite(features)), derived={"group": "0", "id": quote(key), "vector": array_of(features)})
+        queries = project(
+            df.where(all_finite(features)), derived={"group": "0", "id": quote(key), "vector": array_of(features)}
+        )
         found = nearest_neighbours(known, queries, 1)
         nearest = project(found, derived={key: "id", "exemplar_id": "neighbour_id", "distance": "distance"})
         return project(df, [key, *keep]).join(nearest, key, "left")

@@ -104,7 +104,11 @@ class RareGrouper:
 
     @classmethod
     def fit(
-        cls, df: DataFrame, columns: Sequence[str], share: float = RARE_BELOW_SHARE, ungrouped: int = UNGROUPED_CATEGORIES
+        cls,
+        df: DataFrame,
+        columns: Sequence[str],
+        share: float = RARE_BELOW_SHARE,
+        ungrouped: int = UNGROUPED_CATEGORIES,
     ) -> "RareGrouper":
         marked = mark_rare(count_values(df, columns), share=share, ungrouped=ungrouped)
         # A column keeps at most max(ungrouped, 1 / share) categories.
@@ -162,7 +166,9 @@ class ContrastEncoder:
                 zip(answers, *(contrast_matrix(kind, len(answers)).tolist() for kind in CONTRASTS))
             )
         ]
-        schema = "column_no int, answer string, level_no int, " + ", ".join(f"{kind} array<double>" for kind in CONTRASTS)
+        schema = "column_no int, answer string, level_no int, " + ", ".join(
+            f"{kind} array<double>" for kind in CONTRASTS
+        )
         size = sum(len(answer) + 32 * len(answers) for answers in self.levels.values() for answer in answers)
         cells = as_long(df, list(self.levels), [key])
         coded = lookup(cells, small_frame(df.sparkSession, entries, schema), ["column_no", "answer"], key, size)

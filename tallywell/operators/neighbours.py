@@ -51,10 +51,16 @@ def nearest_neighbours(
 
     def visit(visits: DataFrame) -> DataFrame:
         crowds, keys = cells.cell_sizes(visits), ["group", "cell", "shard", "lane"]
-        hosts = cells.with_parts(cells.with_parts(placed, sizes, task_rows, "shard"), crowds, task_rows, "lane", copy=True)
-        guests = cells.with_parts(cells.with_parts(visits, crowds, task_rows, "lane"), sizes, task_rows, "shard", copy=True)
+        hosts = cells.with_parts(
+            cells.with_parts(placed, sizes, task_rows, "shard"), crowds, task_rows, "lane", copy=True
+        )
+        guests = cells.with_parts(
+            cells.with_parts(visits, crowds, task_rows, "lane"), sizes, task_rows, "shard", copy=True
+        )
         schema = "group int, id bigint, neighbour_id bigint, neighbour_label int, cost double"
-        return guests.groupBy(*keys).cogroup(hosts.groupBy(*keys)).applyInArrow(lambda a, b: search.in_cell(a, b), schema)
+        return guests.groupBy(*keys).cogroup(hosts.groupBy(*keys)).applyInArrow(
+            lambda a, b: search.in_cell(a, b), schema
+        )
 
     def closest(found: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("group", "id").orderBy("cost", "neighbour_id"))

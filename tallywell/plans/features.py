@@ -20,7 +20,9 @@ TIMES = {
     "awake_minute": times.waking_minute(times.minute_of_day_12h("awaketime_today")),
 }
 
-CALENDAR_PARTS = {**times.calendar_parts("date(submitted_at)", "submitted"), **times.calendar_parts("birth_date", "born")}
+CALENDAR_PARTS = {
+    **times.calendar_parts("date(submitted_at)", "submitted"), **times.calendar_parts("birth_date", "born")
+}
 CALENDAR = {
     "age": times.age_in_years("birth_date", "date(submitted_at)"),
     "born_year": f"year(birth_date) - {q.FIRST_BIRTH_YEAR}",
@@ -107,7 +109,9 @@ def consenting(responses: DataFrame) -> DataFrame:
 def with_target(responses: DataFrame) -> DataFrame:
     """Add the two scale scores and the class, as the number ``label`` and the name ``wellbeing_class``."""
     scores = {
-        f"{scale}_score": scale_score(columns_matching(responses, f"_{scale}_wellbeing$"), q.ITEM_ANSWERS, q.REVERSED_ITEMS)
+        f"{scale}_score": scale_score(
+            columns_matching(responses, f"_{scale}_wellbeing$"), q.ITEM_ANSWERS, q.REVERSED_ITEMS
+        )
         for scale in ("emotional", "behaviour")
     }
     label = f"int(emotional_score >= {q.EMOTIONAL_THRESHOLD}) + 2 * int(behaviour_score >= {q.BEHAVIOUR_THRESHOLD})"
@@ -127,4 +131,6 @@ def with_area_buckets(rows: DataFrame) -> DataFrame:
 
 def with_all_features(prepared: DataFrame) -> DataFrame:
     """Add every feature that needs no fitting to prepared rows; recoded answers replace their text."""
-    return extend(with_area_buckets(prepared), {**CALENDAR, **SLEEP, **CODES, **CONTACT_AND_PLAY_FLAGS, **BREAKFAST_FLAGS})
+    return extend(
+        with_area_buckets(prepared), {**CALENDAR, **SLEEP, **CODES, **CONTACT_AND_PLAY_FLAGS, **BREAKFAST_FLAGS}
+    )

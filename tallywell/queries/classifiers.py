@@ -117,5 +117,7 @@ def _train_save_predict(
     train: DataFrame, rows: DataFrame, features: list[str], family: str, settings: dict[str, Any], keep: list[str]
 ) -> DataFrame:
     saved = Workspace.fresh(rows.sparkSession, family).state("model")
-    saved.save({"features": features, "model": fit_classifier(train, features, "row_id", len(CLASSES), family, **settings)})
+    saved.save(
+        {"features": features, "model": fit_classifier(train, features, "row_id", len(CLASSES), family, **settings)}
+    )
     return predict(rows, features, "row_id", len(CLASSES), saved.load()["model"], keep)

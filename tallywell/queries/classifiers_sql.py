@@ -5,7 +5,8 @@ from tallywell.queries.tables_sql import FEATURE_CELLS, each
 NAIVE_BAYES_PREDICTIONS = f"""
 WITH {FEATURE_CELLS}, model AS (
     SELECT label AS class, feature, count(*) AS size, avg(x) AS mean,
-        var_pop(x) + 1e-9 * (SELECT max(v) FROM (SELECT var_pop(x) AS v FROM training_cells GROUP BY feature)) AS variance
+        var_pop(x) + 1e-9 * (SELECT max(v)
+        FROM (SELECT var_pop(x) AS v FROM training_cells GROUP BY feature)) AS variance
     FROM training_cells GROUP BY label, feature
 ), joint AS (
     SELECT row_id, label, class, ln(max(size)) - sum(ln(variance) + (x - mean) ** 2 / variance) / 2 AS score,

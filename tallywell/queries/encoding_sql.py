@@ -78,7 +78,9 @@ _SOURCES = f"""{derived.PREPARED}, sources AS MATERIALIZED (
 
 
 def _terms(name: str, value: str, columns: list[str]) -> str:
-    return each(f"SELECT response_id, label, {name} AS feature, ({value})::DOUBLE AS x FROM sources", columns, " UNION ALL ")
+    return each(
+        f"SELECT response_id, label, {name} AS feature, ({value})::DOUBLE AS x FROM sources", columns, " UNION ALL "
+    )
 
 
 LINEAR_MATRIX = f"""

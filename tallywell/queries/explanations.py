@@ -104,7 +104,9 @@ def recount_node_covers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that reach each node of the saved forest and their class shares; unreached leaves are written."""
     nodes = _nodes(spark, sf_dir, "forest")
     out = Workspace.fresh(spark, "covers")
-    covers = out.table("covers").replace(trees.recount_covers(*feature_table(spark, sf_dir), nodes, _forest(spark, sf_dir)))
+    covers = out.table("covers").replace(
+        trees.recount_covers(*feature_table(spark, sf_dir), nodes, _forest(spark, sf_dir))
+    )
     unreached = nodes.where("left_child < 0").join(covers.where("new_cover = 0"), ["tree_no", "node_no"], "left_semi")
     out.table("unreached_leaves").replace(unreached)
     return covers

@@ -104,7 +104,9 @@ def recursive_boosted_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     tried, on_top = (~np.isnan(gains)).sum(axis=0), (gains >= selectors.SHARE_OF_BEST_GAIN).sum(axis=0)
     _write_selected(spark, sf_dir, list(compress(features, on_top)))
     rows = compress(zip(features, tried, on_top, np.nanmax(gains, axis=0, initial=0), on_top > 0), tried)
-    return small_frame(spark, rows, "feature string, subsets int, times_top int, best_relative_gain double, selected boolean")
+    return small_frame(
+        spark, rows, "feature string, subsets int, times_top int, best_relative_gain double, selected boolean"
+    )
 
 
 def shadow_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -112,7 +114,9 @@ def shadow_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_shadows(*training_rows(spark, sf_dir), "row_id", SEED)
 
 
-def shadow_selection(spark: SparkSession, sf_dir: str, trials: int = selectors.SHADOW_TRIALS, importance: str = "shapley") -> DataFrame:
+def shadow_selection(
+    spark: SparkSession, sf_dir: str, trials: int = selectors.SHADOW_TRIALS, importance: str = "shapley"
+) -> DataFrame:
     """Which varying features reliably beat shuffled copies; every trial's importances are written."""
     matrices, features = _training_matrix(spark, sf_dir)
     rows, history = [], []
@@ -166,13 +170,23 @@ def _impurity_importances(spark: SparkSession, sf_dir: str, settings: ForestSett
 
 
 def _ranking(
-    spark: SparkSession, sf_dir: str, score_name: str, scores: Sequence, order: Sequence[int], is_eligible: Sequence, keep: int
+    spark: SparkSession,
+    sf_dir: str,
+    score_name: str,
+    scores: Sequence,
+    order: Sequence[int],
+    is_eligible: Sequence,
+    keep: int,
 ) -> DataFrame:
     """Select the eligible features among the first ``keep`` places, write them, and report on all."""
     features = feature_table(spark, sf_dir)[1]
     selected = [bool(eligible) and place <= keep for place, eligible in zip(order, is_eligible)]
     _write_selected(spark, sf_dir, list(compress(features, selected)))
-    return small_frame(spark, zip(features, scores, order, selected), f"feature string, {score_name} double, place int, selected boolean")
+    return small_frame(
+        spark,
+        zip(features, scores, order, selected),
+        f"feature string, {score_name} double, place int, selected boolean",
+    )
 
 
 def _write_selected(spark: SparkSession, sf_dir: str, selected: Sequence[str]) -> Workspace:

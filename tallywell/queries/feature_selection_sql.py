@@ -23,7 +23,8 @@ WITH {FEATURE_CELLS}, centred AS (
 INFORMATION_RANKING = f"""
 WITH {FEATURE_CELLS}, binned AS (
     SELECT feature, label, if(x = high, 15, floor(16 * (x - low) / (high - low))) AS bin
-    FROM training_cells JOIN (SELECT feature, min(x) AS low, max(x) AS high FROM training_cells GROUP BY ALL) USING (feature)
+    FROM training_cells JOIN (SELECT feature, min(x) AS low, max(x) AS high FROM training_cells GROUP BY ALL)
+        USING (feature)
     WHERE low < high
 ), scores AS (
     SELECT feature, avg(surprise) AS mutual_information FROM (

@@ -39,4 +39,6 @@ def compact_view(store: DataFrame) -> DataFrame:
     groups = {"item_answers": q.ITEMS, "week_answers": q.WEEK_COLUMNS}
     group_of = {member: group for group, members in groups.items() for member in members}
     shown = dict.fromkeys(group_of.get(name, name) for name in store.columns)
-    return project(store, derived={name: array_of(groups[name], "string") if name in groups else name for name in shown})
+    return project(
+        store, derived={name: array_of(groups[name], "string") if name in groups else name for name in shown}
+    )

@@ -11,11 +11,17 @@ _JSON_TYPES = {
 
 
 def _field(key: str, kind: str) -> str:
-    return f"CASE WHEN json_type(record, '$.{key}') IN ({_JSON_TYPES[kind]}) THEN try_cast(record ->> '$.{key}' AS {kind}) END"
+    value = f"try_cast(record ->> '$.{key}' AS {kind})"
+    return f"CASE WHEN json_type(record, '$.{key}') IN ({_JSON_TYPES[kind]}) THEN {value} END"
 
 
-_PACKED = {q.ITEMS[0]: f"[{', '.join(q.ITEMS)}] AS item_answers", q.WEEK_COLUMNS[0]: f"[{', '.join(q.WEEK_COLUMNS)}] AS week_answers"}
-_SHOWN = ", ".join(_PACKED.get(name, name) for name in q.RESPONSE_COLUMNS if name not in q.ITEMS[1:] + q.WEEK_COLUMNS[1:])
+_PACKED = {
+    q.ITEMS[0]: f"[{', '.join(q.ITEMS)}] AS item_answers",
+    q.WEEK_COLUMNS[0]: f"[{', '.join(q.WEEK_COLUMNS)}] AS week_answers",
+}
+_SHOWN = ", ".join(
+    _PACKED.get(name, name) for name in q.RESPONSE_COLUMNS if name not in q.ITEMS[1:] + q.WEEK_COLUMNS[1:]
+)
 _TEXT_COLUMNS = [name for name, kind in q.RESPONSE_TYPES.items() if kind == "string"]
 
 _RECORDS = f"""

@@ -3,7 +3,7 @@
 from tallywell import questionnaire as q
 from tallywell.plans.features import BREAKFAST_KEYWORDS, RECODED_TEXT_COLUMNS
 from tallywell.plans.prepare import ANSWER_COLUMNS
-from tallywell.queries.tables_sql import ANSWERS, REQUESTS, bucket, each, texts
+from tallywell.queries.tables_sql import ANSWERS, REQUESTS, bucket, cells, each, texts
 
 
 def _rank(text: str) -> str:
@@ -29,7 +29,9 @@ def _per_response(columns: str) -> str:
     return f"WITH {ANSWERS} SELECT response_id, {columns} FROM answers"
 
 
-AREA_COLUMNS = f"{_rank('area_rank')} AS area_rank, " + ", ".join(f"{bucket(_rank('area_rank'), name)} AS {name}" for name in q.AREA_CUTS)
+AREA_COLUMNS = f"{_rank('area_rank')} AS area_rank, " + ", ".join(
+    f"{bucket(_rank('area_rank'), name)} AS {name}" for name in q.AREA_CUTS
+)
 CALENDAR_COLUMNS = f"""floor((submitted_at::DATE - birth_date) / 365.2425)::INT AS age,
     year(birth_date)::INT - 2007 AS born_year, {_calendar("submitted_at", "submitted")}, {_calendar("birth_date", "born")}"""
 SLEEP_COLUMNS = "(awake_minute - sleep_minute) / 60 AS hours_slept, " + ", ".join(
@@ -71,7 +73,10 @@ CONTACT_AND_PLAY_COLUMNS = f"""
     regexp_matches(lower(type_of_play_places), 'bike|park')::INT AS play_in_bike_or_park,
     regexp_matches(lower(type_of_play_places), 'beach|river|stream|lake|canal|water')::INT AS play_near_water"""
 _HEALTHY_CEREAL = "Healthy cereal e.g. porridge, weetabix, readybrek, muesli, branflakes, cornflakes"
-_FOODS = (f"regexp_matches(lower(breakfast_ytd), '{words.replace(', ', '|')}')::INT AS {name}" for name, words in BREAKFAST_KEYWORDS.items())
+_FOODS = (
+    f"regexp_matches(lower(breakfast_ytd), '{words.replace(', ', '|')}')::INT AS {name}"
+    for name, words in BREAKFAST_KEYWORDS.items()
+)
 BREAKFAST_COLUMNS = f"""
     len(string_split(breakfast_ytd, ';'))::INT AS num_breakfast, {", ".join(_FOODS)},
     (breakfast_ytd LIKE '%Sugary cereal%')::INT AS sugary_cereal_brk, (breakfast_ytd = 'Nothing')::INT AS nothing_brk,
@@ -100,7 +105,9 @@ SELECT response_id, min(response_id) OVER copies AS kept_response_id, count(*) O
 FROM answers WINDOW copies AS (PARTITION BY {_CONTENT}) QUALIFY response_id > kept_response_id"""
 
 _MODE = "(SELECT {0} FROM kept WHERE {0} IS NOT NULL GROUP BY {0} ORDER BY count(*) DESC, {0} LIMIT 1)"
-_USUAL_BUCKETS = (f"if({name} = 'not found', ({bucket('usual_rank', name)})::VARCHAR, {name}) AS {name}" for name in q.AREA_CUTS)
+_USUAL_BUCKETS = (
+    f"if({name} = 'not found', ({bucket('usual_rank', name)})::VARCHAR, {name}) AS {name}" for name in q.AREA_CUTS
+)
 PREPARED = f"""{ANSWERS}, kept AS MATERIALIZED (
     SELECT * REPLACE (nullif(area_rank, 'not found') AS area_rank)
     FROM (SELECT min(response_id) AS response_id, {_CONTENT} FROM answers GROUP BY ALL)

@@ -44,7 +44,9 @@ def numeric_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every value of every column, counted and ranked."""
-    return profiling.ranked_values(profiling.count_values(consenting_responses(spark, sf_dir), explore.PROFILED_COLUMNS))
+    return profiling.ranked_values(
+        profiling.count_values(consenting_responses(spark, sf_dir), explore.PROFILED_COLUMNS)
+    )
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,7 +77,8 @@ def wellbeing_by_area(spark: SparkSession, sf_dir: str) -> DataFrame:
     per_code = aggregate(with_target(consenting_responses(spark, sf_dir)), ["area_code"], sums)
     areas = read_input(spark, sf_dir, "areas").selectExpr("area_code", "area_name", "area_rank", "true AS is_known")
     pooled = extend(
-        per_code.join(areas, "area_code", "left"), {"area_code": f"if(is_known, area_code, {literal(q.AREA_NOT_FOUND)})"}
+        per_code.join(areas, "area_code", "left"),
+        {"area_code": f"if(is_known, area_code, {literal(q.AREA_NOT_FOUND)})"},
     )
     per_area = aggregate(pooled, ["area_code", "area_name", "area_rank"], {name: f"sum({name})" for name in sums})
     return project(

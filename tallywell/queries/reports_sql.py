@@ -8,7 +8,8 @@ _PAIRS = f"pairs AS (FROM fold_predictions WHERE actual IN {CLASS_NAMES} AND pre
 
 def _class_scores(keys: str) -> str:
     return f"""{_PAIRS}, classes AS (
-    SELECT {keys}, entry, count(*) FILTER (actual = entry) AS support, count(*) FILTER (predicted = entry) AS predictions,
+    SELECT {keys}, entry, count(*) FILTER (actual = entry) AS support,
+        count(*) FILTER (predicted = entry) AS predictions,
         count(*) FILTER (actual = entry AND predicted = entry) AS correct,
         coalesce(correct / nullif(predictions, 0), 0) AS precision_score,
         coalesce(correct / nullif(support, 0), 0) AS recall_score,
@@ -38,7 +39,8 @@ SELECT run_id, model, entry, {", ".join(_SCORES)}, support FROM classes
 
 FOLD_METRICS = f"""
 WITH {_class_scores("run_id, model, fold")}
-SELECT run_id, model, fold, sum(support)::BIGINT AS row_count, avg(recall_score) FILTER (support > 0) AS balanced_accuracy,
+SELECT run_id, model, fold, sum(support)::BIGINT AS row_count,
+    avg(recall_score) FILTER (support > 0) AS balanced_accuracy,
     avg(precision_score) AS macro_precision, avg(recall_score) AS macro_recall, avg(f1_score) AS macro_f1,
     coalesce((sum(correct) * row_count - sum(predictions * support))
         / nullif(sqrt((row_count ** 2 - sum(predictions ** 2)) * (row_count ** 2 - sum(support ** 2))), 0), 0) AS mcc
@@ -51,7 +53,8 @@ FROM ({FOLD_METRICS}) UNPIVOT (value FOR metric IN ({", ".join(METRICS)})) GROUP
 
 _CURVE_POINTS = f"""
 cases AS (
-    SELECT run_id, model, actual, unnest({CLASS_NAMES}) AS class, unnest(probabilities) AS threshold FROM fold_predictions
+    SELECT run_id, model, actual, unnest({CLASS_NAMES}) AS class, unnest(probabilities) AS threshold
+    FROM fold_predictions
     WHERE actual IN {CLASS_NAMES} AND len(probabilities) = 4 AND len([p FOR p IN probabilities IF isfinite(p)]) = 4
 ), points AS (
     SELECT run_id, model, curve, threshold, count(*) AS n, count(*) FILTER (actual = class) AS hits,
@@ -71,14 +74,17 @@ FROM (
 ) GROUP BY ALL"""
 
 _TRIALS = """trials AS (
-    SELECT DISTINCT * REPLACE (CASE WHEN trial_state = 'COMPLETE' AND isfinite(objective) THEN objective END AS objective)
+    SELECT DISTINCT * REPLACE
+        (CASE WHEN trial_state = 'COMPLETE' AND isfinite(objective) THEN objective END AS objective)
     FROM search_trials
 )"""
 OPTIMISATION_HISTORY = f"""
 WITH {_TRIALS}
-SELECT *, CASE WHEN best_objective IS NOT NULL THEN min(trial_no) OVER (PARTITION BY study_id, best_objective) END AS best_trial_no,
+SELECT *, CASE WHEN best_objective IS NOT NULL THEN min(trial_no) OVER (PARTITION BY study_id,
+    best_objective) END AS best_trial_no,
     coalesce(trial_no = best_trial_no AND objective = max(objective) OVER (PARTITION BY study_id), false) AS is_best
-FROM (SELECT study_id, trial_no, objective, max(objective) OVER (PARTITION BY study_id ORDER BY trial_no) AS best_objective FROM trials)"""
+FROM (SELECT study_id, trial_no, objective,
+    max(objective) OVER (PARTITION BY study_id ORDER BY trial_no) AS best_objective FROM trials)"""
 
 _NUMERIC_SETTINGS = "'params_(number_features|max_depth|c|damping|learning_rate)$'"
 _TEXT_SETTINGS = "'params_(balancing|contrast|selector|cluster|class_weight|penalty)$'"
@@ -88,8 +94,10 @@ WITH {_TRIALS}, grouped AS (
     FROM trials UNPIVOT (value FOR name IN (COLUMNS({_TEXT_SETTINGS}))) WHERE objective IS NOT NULL
     UNION ALL
     SELECT study_id, objective, name, value::VARCHAR,
-        (4 * (rank() OVER (PARTITION BY study_id, name ORDER BY value) - 1) // count(*) OVER (PARTITION BY study_id, name))::VARCHAR
-    FROM trials UNPIVOT (value FOR name IN (COLUMNS({_NUMERIC_SETTINGS}))) WHERE objective IS NOT NULL AND NOT isnan(value)
+        (4 * (rank() OVER (PARTITION BY study_id, name ORDER BY value) - 1)
+            // count(*) OVER (PARTITION BY study_id, name))::VARCHAR
+    FROM trials UNPIVOT (value FOR name IN (COLUMNS({_NUMERIC_SETTINGS})))
+    WHERE objective IS NOT NULL AND NOT isnan(value)
 )
 SELECT study_id, name[8:] AS setting, count(*) AS trials,
     if(min(objective) = max(objective), 0, var_pop(bucket_mean) / var_pop(objective)) AS importance
@@ -101,7 +109,8 @@ WITH long AS (
     FROM (FROM importance_history WHERE isfinite(importance) AND isfinite(shadow_importance))
     UNPIVOT (value FOR side IN (importance, shadow_importance))
 ), standardised AS (
-    SELECT *, if(min(value) OVER trial = max(value) OVER trial, 0, (value - avg(value) OVER trial) / stddev_pop(value) OVER trial) AS z
+    SELECT *, if(min(value) OVER trial = max(value) OVER trial, 0, (value - avg(value) OVER trial)
+        / stddev_pop(value) OVER trial) AS z
     FROM long WINDOW trial AS (PARTITION BY selection_id, trial_no)
 ), points AS (
     SELECT selection_id, 'feature' AS kind, feature AS series, z FROM standardised WHERE side = 'importance'
@@ -110,6 +119,7 @@ WITH long AS (
         unnest([max(z), min(z), avg(z), median(z)])
     FROM standardised WHERE side = 'shadow_importance' GROUP BY selection_id, trial_no
 )
-SELECT selection_id, kind, series, count(*)::INT AS trials, avg(z) AS mean_z, median(z) AS median_z, stddev_samp(z) AS std_z,
+SELECT selection_id, kind, series, count(*)::INT AS trials, avg(z) AS mean_z, median(z) AS median_z,
+    stddev_samp(z) AS std_z,
     (row_number() OVER (PARTITION BY selection_id ORDER BY round(mean_z, 9) DESC, kind, series))::INT AS place
 FROM points GROUP BY selection_id, kind, series"""

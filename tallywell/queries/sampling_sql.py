@@ -20,13 +20,16 @@ FROM (SELECT row_id, label, count(*) OVER (PARTITION BY label) AS size FROM feat
 CLUSTER_DISTANCES = f"""
 WITH nearest AS (
     SELECT row_id, label, CASE WHEN {each("isfinite(r.{0})", q.SCALE_COLUMNS, " AND ")} THEN (
-        SELECT min(struct_pack(distance := sqrt({each("(r.{0} - e.{0}) ** 2", q.SCALE_COLUMNS, " + ")}), id := exemplar_id))
+        SELECT min(struct_pack(distance := sqrt({each("(r.{0} - e.{0}) ** 2", q.SCALE_COLUMNS, " + ")}),
+            id := exemplar_id))
         FROM exemplar_rows AS e
     ) END AS centre
     FROM feature_rows AS r
 ), ranged AS (
-    SELECT *, {each("{0}(centre.distance) FILTER (label BETWEEN 0 AND 3) OVER () AS {0}_distance", ["min", "max"])} FROM nearest
+    SELECT *, {each("{0}(centre.distance) FILTER (label BETWEEN 0 AND 3) OVER () AS {0}_distance", ["min", "max"])}
+    FROM nearest
 )
 SELECT row_id, centre.id AS exemplar_id, centre.distance AS distance,
-    (centre.distance - min_distance) / if(min_distance = max_distance, 1, max_distance - min_distance) AS cluster_distance
+    (centre.distance - min_distance)
+        / if(min_distance = max_distance, 1, max_distance - min_distance) AS cluster_distance
 FROM ranged"""

@@ -22,7 +22,8 @@ WITH {ANSWERS}, known AS (
 SELECT requested_at::DATE AS request_date, column_name, answer, count(DISTINCT request_id) AS requests
 FROM given ANTI JOIN known USING (column_name, answer) WHERE answer IS NOT NULL GROUP BY ALL"""
 
-_MINUTE = "CASE WHEN regexp_full_match({0}, '([01][0-9]|2[0-3])(:[0-5][0-9]){{2}}') THEN 60 * {0}[1:2]::INT + {0}[4:5]::INT END"
+_MINUTE = """CASE WHEN regexp_full_match({0}, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+    THEN 60 * {0}[1:2]::INT + {0}[4:5]::INT END"""
 _TERMS = ("intercept", "age", "hours_slept", "area_rank", "brush_teeth_ytd", *q.SCALE_COLUMNS)
 LINEAR_PREDICTIONS = f"""
 WITH inputs AS (

@@ -32,10 +32,8 @@ def bucket(rank: str, name: str) -> str:
 
 
 def _score(items: Iterable[str]) -> str:
-    return " + ".join(
-        f"CASE {item} WHEN 'Sometimes' THEN 1 WHEN '{'Never' if item in q.REVERSED_ITEMS else 'Always'}' THEN 2 ELSE 0 END"
-        for item in items
-    )
+    worst = {item: "Never" if item in q.REVERSED_ITEMS else "Always" for item in items}
+    return " + ".join(f"CASE {item} WHEN 'Sometimes' THEN 1 WHEN '{worst[item]}' THEN 2 ELSE 0 END" for item in worst)
 
 
 def _clock(column: str) -> str:
@@ -68,11 +66,10 @@ scored AS (
 )"""
 
 # The distinct form submissions with their lists joined.
+_JOINED = "CASE WHEN {0} IS NOT NULL THEN coalesce(list_aggregate({0}, 'string_agg', ';'), '') END AS {0}"
 REQUESTS = f"""
 requests AS (
-    SELECT DISTINCT * REPLACE (
-        {each("CASE WHEN {0} IS NOT NULL THEN coalesce(list_aggregate({0}, 'string_agg', ';'), '') END AS {0}", q.LIST_COLUMNS)}
-    ) FROM score_requests
+    SELECT DISTINCT * REPLACE ({each(_JOINED, q.LIST_COLUMNS)}) FROM score_requests
 )"""
 
 # The numeric matrix in long form, and its complete labelled part.

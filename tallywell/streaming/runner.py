@@ -19,7 +19,9 @@ def read_stream(
     spark: SparkSession, path: str, types: Mapping[str, str], files_per_increment: int | None = None
 ) -> DataFrame:
     """Parquet files as a stream with a declared schema, in increments of bounded size."""
-    limit = {"maxFilesPerTrigger": files_per_increment} if files_per_increment else {"maxBytesPerTrigger": INCREMENT_BYTES}
+    limit = {"maxFilesPerTrigger": files_per_increment} if files_per_increment else {
+        "maxBytesPerTrigger": INCREMENT_BYTES
+    }
     # The file source takes a single file only as a pattern; braces make one that fits a folder as well.
     parent, _, name = path.rstrip("/").rpartition("/")
     return spark.readStream.schema(ddl(types)).options(**limit).parquet(f"{parent}/{{{name}}}")

@@ -125,7 +125,12 @@ def _features(rows: list[dict], rng: random.Random) -> None:
 
 
 def _predictions(rows: list[dict], rng: random.Random) -> None:
-    _scatter(rows, rng, "probabilities", [None, [], [0.5] * 5, [0.0, -0.0, 0.5, 0.5], *([odd, 0.1, 0.2, 0.3] for odd in NOT_FINITE)])
+    _scatter(
+        rows,
+        rng,
+        "probabilities",
+        [None, [], [0.5] * 5, [0.0, -0.0, 0.5, 0.5], *([odd, 0.1, 0.2, 0.3] for odd in NOT_FINITE)],
+    )
     _scatter(rows, rng, "actual", [None, "Normal", ""])
     rows += [{**rows[0], "model": "one class", "actual": "normal", "predicted": "normal"}] * 300
 

@@ -50,7 +50,9 @@ def test_cross_validation_equals_fitting_each_fold_by_hand(spark, awkward_tables
         joint = {}
         for label, members in x[train].groupby(rows.label):
             variance = members.var(ddof=0) + 1e-9 * x[train].var(ddof=0).max()
-            joint[label] = np.log(len(members)) - (np.log(variance) + (x[scored] - members.mean()) ** 2 / variance).sum(axis=1) / 2
+            joint[label] = np.log(len(members)) - (
+                np.log(variance) + (x[scored] - members.mean()) ** 2 / variance
+            ).sum(axis=1) / 2
         is_right = pd.DataFrame(joint).idxmax(axis=1) == rows.label[scored]
         assert score.row_count == scored.sum()
         assert score.balanced_accuracy == pytest.approx(is_right.groupby(rows.label).mean().mean())

@@ -37,7 +37,9 @@ def test_polynomial_contrasts_equal_gram_schmidt(levels):
 
 
 def test_levels_follow_first_appearance_and_gaps_encode_as_zeros(spark, awkward_tables):
-    rows = contrast_encoding(spark, awkward_tables).where("column_name = 'tired_in_week'").orderBy("response_id").collect()
+    rows = contrast_encoding(spark, awkward_tables).where(
+        "column_name = 'tired_in_week'"
+    ).orderBy("response_id").collect()
     sql = "SELECT tired_in_week FROM responses WHERE use_questionnaire = 'Yes' ORDER BY response_id"
     answers = duckdb_result(awkward_tables, sql).column(0).to_pylist()
     levels = [answer for answer in dict.fromkeys(answers) if answer is not None]
@@ -66,7 +68,10 @@ def test_a_share_of_exactly_five_percent_is_not_rare(spark):
 
 def test_ordered_statistics_continue_across_slices(spark):
     rng = random.Random(1)
-    rows = [(at, at % 2, at // 5, rng.choice(["hot", "hot", None, str(at % 40)]), rng.randrange(4), rng.randint(1, 3)) for at in range(400)]
+    rows = [
+        (at, at % 2, at // 5, rng.choice(["hot", "hot", None, str(at % 40)]), rng.randrange(4), rng.randint(1, 3))
+        for at in range(400)
+    ]
     table = small_frame(spark, rows, "id int, part int, moment int, x string, label int, copies int")
     encoded = encode_by_earlier_rows(table, ["x"], "label", "moment", ["part"], "copies", slice_rows=30)
     found = dict(encoded.select("id", "x").collect())

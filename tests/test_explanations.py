@@ -30,7 +30,9 @@ def random_nodes() -> dict[tuple[int, int], tuple]:
             nodes[tree, node] = -1, -1, -1, -1, 0.0, cover, 0.5 + tree, [rng.normal()]
             return
         left, share = 2 * node + 1, rng.uniform(0.1, 0.9)
-        nodes[tree, node] = left, left + 1, left + rng.integers(2), rng.integers(4), float(rng.integers(3)), cover, 0.5 + tree, []
+        nodes[tree, node] = left, left + 1, left + rng.integers(2), rng.integers(4), float(
+            rng.integers(3)
+        ), cover, 0.5 + tree, []
         grow(tree, left, depth - 1, cover * share)
         grow(tree, left + 1, rng.integers(depth), cover * (1 - share))
 
@@ -47,7 +49,9 @@ def node_value(tree: int, node: int, x: np.ndarray, known: set) -> float:
     if leaf:
         return weight * leaf[0]
     if feature in known:
-        return node_value(tree, default if np.isnan(x[feature]) else left if x[feature] <= threshold else right, x, known)
+        return node_value(
+            tree, default if np.isnan(x[feature]) else left if x[feature] <= threshold else right, x, known
+        )
     return sum(NODES[tree, child][5] / cover * node_value(tree, child, x, known) for child in (left, right))
 
 
@@ -56,7 +60,9 @@ def by_cover(x: np.ndarray, known: set) -> float:
 
 
 def by_background(x: np.ndarray, known: set) -> float:
-    return np.mean([by_cover(np.where([at in known for at in range(5)], x, other), set(range(5))) for other in ROWS[:7]])
+    return np.mean(
+        [by_cover(np.where([at in known for at in range(5)], x, other), set(range(5))) for other in ROWS[:7]]
+    )
 
 
 def shapley_index(game, x: np.ndarray, players: tuple) -> float:
@@ -64,7 +70,9 @@ def shapley_index(game, x: np.ndarray, players: tuple) -> float:
     others = [at for at in range(len(FEATURES)) if at not in players]
     subsets = [subset for size in range(len(players) + 1) for subset in combinations(players, size)]
     return sum(
-        (-1) ** (len(players) - len(subset)) * game(x, {*known, *subset}) / (len(others) + 1) / math.comb(len(others), size)
+        (-1) ** (len(players) - len(subset)) * game(x, {*known, *subset}) / (len(others) + 1) / math.comb(
+            len(others), size
+        )
         for size in range(len(others) + 1)
         for known in combinations(others, size)
         for subset in subsets
@@ -78,7 +86,9 @@ def ensemble(spark):
 
 @pytest.fixture(scope="module")
 def table(spark):
-    return small_frame(spark, [(at, *x) for at, x in enumerate(ROWS)], "id bigint, " + " double, ".join(FEATURES) + " double")
+    return small_frame(
+        spark, [(at, *x) for at, x in enumerate(ROWS)], "id bigint, " + " double, ".join(FEATURES) + " double"
+    )
 
 
 def as_matrix(attributions) -> np.ndarray:
@@ -89,7 +99,9 @@ def as_matrix(attributions) -> np.ndarray:
 def test_shapley_values(ensemble, table, game):
     background = table.where("id < 7").repartition(2) if game is by_background else None
     expected = [[shapley_index(game, x, (at,)) for at in range(5)] for x in ROWS]
-    np.testing.assert_allclose(as_matrix(trees.shapley_values(table, FEATURES, ensemble, "id", background)), expected, atol=1e-12)
+    np.testing.assert_allclose(
+        as_matrix(trees.shapley_values(table, FEATURES, ensemble, "id", background)), expected, atol=1e-12
+    )
 
 
 def test_large_ensembles_are_explained_in_parts(ensemble, monkeypatch):
@@ -99,8 +111,12 @@ def test_large_ensembles_are_explained_in_parts(ensemble, monkeypatch):
 
 
 def test_interactions(ensemble, table):
-    values = np.array([[[shapley_index(by_cover, x, (a, b)) / 2 * (a != b) for b in range(5)] for a in range(5)] for x in ROWS])
-    values[:, range(5), range(5)] = [[shapley_index(by_cover, x, (at,)) for at in range(5)] for x in ROWS] - values.sum(axis=2)
+    values = np.array(
+        [[[shapley_index(by_cover, x, (a, b)) / 2 * (a != b) for b in range(5)] for a in range(5)] for x in ROWS]
+    )
+    values[:, range(5), range(5)] = [
+        [shapley_index(by_cover, x, (at,)) for at in range(5)] for x in ROWS
+    ] - values.sum(axis=2)
     found = trees.mean_interactions(table, FEATURES, ensemble).collect()
     assert len(found) == 15
     for a, b, *means in found:
@@ -124,7 +140,9 @@ def test_path_attributions(ensemble, table):
                 child = default if np.isnan(x[feature]) else left if x[feature] <= threshold else right
                 credit[feature] += node_value(tree, child, x, set()) - node_value(tree, node, x, set())
                 node = child
-    np.testing.assert_allclose(as_matrix(trees.path_attributions(table, FEATURES, ensemble, "id")), expected, atol=1e-12)
+    np.testing.assert_allclose(
+        as_matrix(trees.path_attributions(table, FEATURES, ensemble, "id")), expected, atol=1e-12
+    )
 
 
 def test_a_gap_in_additivity_is_an_error():
@@ -144,10 +162,14 @@ def test_class_importance_summarises_the_attributions(spark, awkward_tables):
 
 
 def test_mllib_ensembles_convert_to_node_tables(spark):
-    rows = spark.range(300).selectExpr("double(id % 7) AS a", "double(id % 11) AS b", "double(id % 7 + id % 11 + id % 3 > 9) AS label")
+    rows = spark.range(300).selectExpr(
+        "double(id % 7) AS a", "double(id % 11) AS b", "double(id % 7 + id % 11 + id % 3 > 9) AS label"
+    )
     rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows).coalesce(1)
     x = np.array(rows.select("a", "b").collect())
-    forest, booster = RandomForestClassifier(numTrees=3, maxDepth=3).fit(rows), GBTClassifier(maxIter=2, maxDepth=2).fit(rows)
+    forest, booster = RandomForestClassifier(
+        numTrees=3, maxDepth=3
+    ).fit(rows), GBTClassifier(maxIter=2, maxDepth=2).fit(rows)
     shares = load_ensemble(mllib_node_table(spark, forest), average_class_shares=True).output(x)
     np.testing.assert_allclose(shares, [row.probability for row in forest.transform(rows).collect()])
     margins = load_ensemble(mllib_node_table(spark, booster)).output(x)

@@ -34,7 +34,9 @@ def test_lasso_weights_cannot_be_improved(spark, awkward_tables):
     rows, features = training_rows(spark, awkward_tables)
     rows = rows.toPandas()
     x = np.c_[((rows[features] - rows[features].min()) / np.ptp(rows[features], axis=0)).fillna(0), np.ones(len(rows))]
-    result = feature_selection.lasso_selection(spark, awkward_tables).toPandas().set_index("feature").loc[[*features, "intercept"]]
+    result = feature_selection.lasso_selection(spark, awkward_tables).toPandas().set_index("feature").loc[
+        [*features, "intercept"]
+    ]
 
     def objective(weights: np.ndarray) -> float:
         return -np.log(softmax(x @ weights)[np.arange(len(x)), rows.label]).sum() + np.abs(weights[:-1]).sum()

@@ -13,7 +13,10 @@ from tallywell.sources.outputs import MissingInputError
 
 def deliveries(spark, bodies: dict):
     """Made-up deliveries; a batch arrives on the day of its id."""
-    rows = [(day, datetime(2020, 5, day), body if isinstance(body, str) else json.dumps(body)) for day, body in bodies.items()]
+    rows = [
+        (day, datetime(2020, 5, day), body if isinstance(body, str) else json.dumps(body))
+        for day, body in bodies.items()
+    ]
     return small_frame(spark, rows, ddl(DELIVERY_TYPES))
 
 
@@ -31,7 +34,9 @@ def test_a_folder_of_files_is_ingested_and_a_rerun_doubles_nothing(spark, out, t
     assert [row[:2] for row in stored(store)] == [(1, "Girl"), (2, None)]
     assert out.csv(ingest.COMPILED).read(ddl(RESPONSE_TYPES)).count() == 2
     refused = out.table(ingest.QUARANTINE).read().select("reason", "position", "record")
-    assert sorted(refused.collect()) == [("no integer ID", 2, '{"ID":"x"}'), ("repeated ID", 1, None), ("unreadable file", None, None)]
+    assert sorted(refused.collect()) == [
+        ("no integer ID", 2, '{"ID":"x"}'), ("repeated ID", 1, None), ("unreadable file", None, None)
+    ]
 
 
 def test_merging_never_changes_stored_rows_and_can_be_repeated(spark, out):

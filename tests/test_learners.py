@@ -21,8 +21,13 @@ IS_CLASS = np.eye(3)[Y]
 
 
 def vectors(spark, copies=1, keys=range(600)):
-    rows = [(0, False, at, Y[key], n, list(X[key])) for at, (key, n) in enumerate(zip(keys, np.broadcast_to(copies, len(keys))))]
-    return small_frame(spark, rows, "matrix_no int, held_out boolean, key bigint, label int, copies int, vector array<double>")
+    rows = [
+        (0, False, at, Y[key], n, list(X[key]))
+        for at, (key, n) in enumerate(zip(keys, np.broadcast_to(copies, len(keys))))
+    ]
+    return small_frame(
+        spark, rows, "matrix_no int, held_out boolean, key bigint, label int, copies int, vector array<double>"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +58,9 @@ def test_logistic_regression_equals_mllib(spark, matrices):
     rows = vectors(spark).coalesce(1).withColumn("features", array_to_vector("vector"))
     theirs = LogisticRegression(regParam=1 / (0.5 * len(X)), standardization=False, tol=1e-9).fit(rows)
     ours = fit(matrices, "logistic", c=0.5, class_weight="none")
-    np.testing.assert_allclose(ours.probabilities(X), [row.probability for row in theirs.transform(rows).collect()], atol=1e-4)
+    np.testing.assert_allclose(
+        ours.probabilities(X), [row.probability for row in theirs.transform(rows).collect()], atol=1e-4
+    )
 
 
 @pytest.mark.parametrize("family", ["logistic", "linear_svm"])
@@ -77,7 +84,9 @@ def test_the_pruned_tree_equals_exhaustive_search(matrices):
         options = [pair for pair in splits_of(rows) if depth and min(map(len, pair)) >= 10]
         best = min(options, key=lambda pair: sum(map(impurity, pair)), default=[])
         below = [leaf for side in best for leaf in leaves(side, depth - 1)]
-        return below if below and sum(map(impurity, below)) + 0.005 * len(X) * (len(below) - 1) < impurity(rows) else [rows]
+        return below if below and sum(
+            map(impurity, below)
+        ) + 0.005 * len(X) * (len(below) - 1) < impurity(rows) else [rows]
 
     shares = fit(matrices, "decision_tree", depth=4, pruning=0.005, class_weight="none").probabilities(X)
     expected = leaves(np.arange(len(X)), 4)
@@ -99,7 +108,9 @@ def test_leafwise_growth_equals_splitting_the_best_leaf_first(matrices):
 
         leaves = [np.arange(len(X))]
         while len(leaves) < 6:
-            grown = ([*leaves[:at], *pair, *leaves[at + 1 :]] for at, rows in enumerate(leaves) for pair in splits_of(rows))
+            grown = (
+                [*leaves[:at], *pair, *leaves[at + 1 :]] for at, rows in enumerate(leaves) for pair in splits_of(rows)
+            )
             leaves = max(grown, key=score)
         for rows in leaves:
             np.testing.assert_allclose(margins[rows, k], step(rows), atol=1e-4)
@@ -125,12 +136,19 @@ def test_adaptive_boosting_equals_explicit_reweighting_across_checkpoints(matric
             logs = np.log(np.maximum(weighted[rows].sum(axis=0), 0.5 / len(X)))
             weights[rows] *= np.exp(-0.5 * 2 / 3 * np.where(IS_CLASS[rows], 1, -1 / 2) @ logs)
             votes[rows] += 0.5 * logs
-    np.testing.assert_allclose(fit(matrices, "adaptive_boosting", iterations=10).probabilities(X), softmax(votes), atol=1e-4)
+    np.testing.assert_allclose(
+        fit(matrices, "adaptive_boosting", iterations=10).probabilities(X), softmax(votes), atol=1e-4
+    )
 
 
 @pytest.mark.parametrize(
     ("family", "settings"),
-    [("linear_svm", {"penalty": "l2"}), ("naive_bayes", {}), ("decision_tree", {"depth": 3}), ("adaptive_boosting", {"iterations": 2})],
+    [
+        ("linear_svm", {"penalty": "l2"}),
+        ("naive_bayes", {}),
+        ("decision_tree", {"depth": 3}),
+        ("adaptive_boosting", {"iterations": 2}),
+    ],
 )
 def test_a_row_with_copies_counts_like_repeated_rows(spark, family, settings):
     copies = 1 + np.arange(600) % 5 * Y
@@ -148,7 +166,12 @@ def test_absent_classes_and_constant_features_do_no_harm(matrices, family):
             "constant": (0, lambda block: block._replace(x=0 * block.x)),
         }
     )
-    models = FAMILIES[family].fit(odd, dict.fromkeys(["absent class", "one class", "constant", "empty"], {"iterations": 2} if "boost" in family else {}))
+    models = FAMILIES[family].fit(
+        odd,
+        dict.fromkeys(
+            ["absent class", "one class", "constant", "empty"], {"iterations": 2} if "boost" in family else {}
+        ),
+    )
     assert {"absent class", "one class"} <= models.keys() and "empty" not in models
     for model in models.values():
         np.testing.assert_allclose(model.probabilities(X)[:, :3].sum(axis=1), 1)
@@ -171,9 +194,13 @@ def test_impurity_is_an_alternative_shadow_importance(matrices):
 
 
 def test_block_scores_equal_the_table_operators(spark, matrices):
-    table, names = vectors(spark).selectExpr("label", *(f"vector[{at}] AS x{at}" for at in range(4))), ["x0", "x1", "x2", "x3"]
+    table, names = vectors(spark).selectExpr(
+        "label", *(f"vector[{at}] AS x{at}" for at in range(4))
+    ), ["x0", "x1", "x2", "x3"]
     moments = class_moments(matrices, [0])
-    np.testing.assert_allclose(selectors.information_scores(matrices, moments)[0], mutual_information(table, names, "label"))
+    np.testing.assert_allclose(
+        selectors.information_scores(matrices, moments)[0], mutual_information(table, names, "label")
+    )
     share = selectors.anova_scores(matrices, moments)[0]
     np.testing.assert_allclose(share / 2 / ((1 - share) / (len(X) - 3)), anova_f(table, names, "label"))
     np.testing.assert_allclose(selectors.correlations(matrices, moments)[0], np.corrcoef(X.T))

@@ -26,7 +26,9 @@ def test_search_equals_brute_force_with_ties_and_hot_points(spark, power, cell_r
     rng = np.random.default_rng(power)
     known, queries = rng.integers(0, 14, (6000, 3)), rng.integers(-3, 17, (900, 3))
     known[::3], queries[::3] = 5, 6
-    found = nearest_neighbours(points(spark, known), points(spark, queries), 5, power, cell_rows=cell_rows, task_rows=task_rows)
+    found = nearest_neighbours(
+        points(spark, known), points(spark, queries), 5, power, cell_rows=cell_rows, task_rows=task_rows
+    )
     found = found.toPandas().sort_values(["id", "place"])
     costs = (np.abs(queries[:, None] - known) ** power).sum(axis=2).astype(float)
     costs[np.arange(900)[:, None] % 2 != np.arange(6000) % 2] = np.inf
@@ -49,11 +51,15 @@ def test_classifier_votes(spark, awkward_tables):
     votes = classifiers.nearest_neighbour_classifier(spark, awkward_tables).collect()
     assert sorted(row.row_id for row in votes) == list(table.index.difference(known.index))
     for row in votes:
-        distances = np.sqrt(((known - table.loc[row.row_id]).iloc[:, 1:] ** 2).sum(axis=1)).sort_values(kind="stable")[:5]
+        distances = np.sqrt(
+            ((known - table.loc[row.row_id]).iloc[:, 1:] ** 2).sum(axis=1)
+        ).sort_values(kind="stable")[:5]
         labels = known.label[distances.index].astype(int)
         weights = 1.0 * (distances == 0) if distances.min() == 0 else 1 / distances
         assert row.neighbour_ids == list(distances.index) and row.prediction == np.bincount(labels).argmax()
-        np.testing.assert_allclose(row[3:], [*np.bincount(labels, minlength=4) / 5, *np.bincount(labels, weights, 4) / weights.sum()])
+        np.testing.assert_allclose(
+            row[3:], [*np.bincount(labels, minlength=4) / 5, *np.bincount(labels, weights, 4) / weights.sum()]
+        )
 
 
 def test_approximate_neighbours_over_all_features(spark, awkward_tables):
@@ -76,7 +82,9 @@ def test_planted_clusters_are_found_and_many_centres_are_searched_like_few(spark
     exemplars = clustering.find_exemplars(table, ["a", "b"], "id")
     assert sorted(row.exemplar_id % 5 for row in exemplars.collect()) == [0, 1, 2, 3, 4]
     table = table.union(small_frame(spark, [(-1, None, 1.0)], "id bigint, a double, b double"))
-    few, many = (clustering.with_nearest_centre(table, exemplars, ["a", "b"], "id", max_broadcast=limit) for limit in (5, 4))
+    few, many = (
+        clustering.with_nearest_centre(table, exemplars, ["a", "b"], "id", max_broadcast=limit) for limit in (5, 4)
+    )
     assert_same_rows(few, many)
 
 
@@ -88,4 +96,6 @@ def test_exemplars_cover_the_children_cheaply(spark, medium_tables):
     np.testing.assert_array_equal(clusters.exemplar_row_id, exemplars[squared.argmin(axis=1)])
     np.testing.assert_array_equal(clusters.exemplar_row_id[exemplars], exemplars)
     price = np.median(np.square(x.to_numpy()[::20, None] - x.to_numpy()).sum(axis=2))
-    assert np.square(clusters.distance).sum() + price * len(exemplars) <= 0.27 * np.square(x - x.mean()).to_numpy().sum()
+    assert np.square(
+        clusters.distance
+    ).sum() + price * len(exemplars) <= 0.27 * np.square(x - x.mean()).to_numpy().sum()

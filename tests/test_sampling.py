@@ -59,14 +59,20 @@ def test_neighbours_stay_near_when_a_class_is_divided_into_cells(spark):
     features = [f"x{at}" for at in range(6)]
     values = (f"pmod(hash(id, {at}), {5 + 20 * at}) AS x{at}" for at in range(6))
     table = spark.range(1200).selectExpr("id", "int(id % 3 = 0) AS label", *values)
-    made = oversampling.synthetic_rows(table, features, "label", 2, "id", seed=1, cell_rows=100).toPandas().set_index("id")
+    made = oversampling.synthetic_rows(
+        table, features, "label", 2, "id", seed=1, cell_rows=100
+    ).toPandas().set_index("id")
     assert made.copies.sum() == 400
     assert distance_ratio(table.toPandas().set_index("id"), made, features, "label") < 1.5
 
 
 def test_tiny_classes_use_the_rows_they_have(spark):
-    table = spark.range(3004).selectExpr("id", "CASE WHEN id = 0 THEN 2 WHEN id < 4 THEN 1 ELSE 0 END AS label", "id % 7 AS x")
-    made = oversampling.one_row_per_copy(oversampling.synthetic_rows(table, ["x"], "label", 3, "id", seed=1), "id").collect()
+    table = spark.range(3004).selectExpr(
+        "id", "CASE WHEN id = 0 THEN 2 WHEN id < 4 THEN 1 ELSE 0 END AS label", "id % 7 AS x"
+    )
+    made = oversampling.one_row_per_copy(
+        oversampling.synthetic_rows(table, ["x"], "label", 3, "id", seed=1), "id"
+    ).collect()
     assert Counter(row.label for row in made) == {1: 2997, 2: 2999}
     assert {(row.id, *sorted(row.neighbour_ids)) for row in made} == {(0, 0), (1, 2, 3), (2, 1, 3), (3, 1, 2)}
     assert len({(row.id, row.copy_no) for row in made}) == len(made)
@@ -75,8 +81,12 @@ def test_tiny_classes_use_the_rows_they_have(spark):
 def test_planted_outliers_are_the_most_isolated(spark):
     x = np.random.default_rng(0).normal(size=(600, 3)).round(1)
     x[:3], x[3:200] = 9 * np.eye(3) + 6, x[200]
-    table = small_frame(spark, [(at, *row, 1.0) for at, row in enumerate(x)], "id bigint, a double, b double, c double, flat double")
-    scores = anomalies.isolation_scores(table, table.columns[1:], "id", seed=1).toPandas().set_index("id").score.sort_index()
+    table = small_frame(
+        spark, [(at, *row, 1.0) for at, row in enumerate(x)], "id bigint, a double, b double, c double, flat double"
+    )
+    scores = anomalies.isolation_scores(
+        table, table.columns[1:], "id", seed=1
+    ).toPandas().set_index("id").score.sort_index()
     assert set(scores.nsmallest(3).index) == {0, 1, 2}
     assert scores.between(-1, 0).all() and scores.loc[3:200].nunique() == 1
 
@@ -85,12 +95,16 @@ def test_the_sample_passes_the_test_against_all_scores(spark, awkward_tables):
     rows = sampling.representative_sample(spark, awkward_tables).toPandas()
     everything, sample = np.sort(rows.score), np.sort(rows.score[rows.sampled])
     n, size = len(everything), len(sample)
-    gap = np.abs(sample.searchsorted(everything, "right") / size - everything.searchsorted(everything, "right") / n).max()
+    gap = np.abs(
+        sample.searchsorted(everything, "right") / size - everything.searchsorted(everything, "right") / n
+    ).max()
     assert size % math.floor(n / 20 + 0.5) == 0 and size < n / 2
     assert gap * math.sqrt(n * size / (n + size)) < 0.5196
 
 
 @pytest.mark.parametrize("rows", [1, 2])
 def test_too_few_rows_are_all_sampled(spark, rows):
-    sampled = anomalies.with_matching_sample(spark.range(rows).selectExpr("id", "double(id) AS score"), "score", "id", seed=1)
+    sampled = anomalies.with_matching_sample(
+        spark.range(rows).selectExpr("id", "double(id) AS score"), "score", "id", seed=1
+    )
     assert [row.sampled for row in sampled.collect()] == [True] * rows

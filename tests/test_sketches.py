@@ -22,9 +22,14 @@ def test_distinct_counts(spark, awkward_tables, answers):
 
 
 def test_frequent_answers(spark, awkward_tables, answers):
-    listed = {(name, answer): share for name, answer, share in profiles.approx_frequent_answers(spark, awkward_tables).collect()}
+    listed = {
+        (name, answer): share
+        for name, answer, share in profiles.approx_frequent_answers(spark, awkward_tables).collect()
+    }
     texts = answers.select_dtypes(object)
-    shares = {(name, answer): share for name in texts for answer, share in texts[name].value_counts(normalize=True).items()}
+    shares = {
+        (name, answer): share for name in texts for answer, share in texts[name].value_counts(normalize=True).items()
+    }
     assert {key for key, share in shares.items() if share >= 0.05} <= listed.keys()
     assert all(shares[key] >= 0.04 and abs(shares[key] - estimate) <= 0.01 for key, estimate in listed.items())
 

@@ -49,7 +49,9 @@ def test_class_counts(arriving, awkward_tables, out):
 
 
 def test_retries_in_later_increments_count_once(spark, arriving, awkward_tables, out):
-    responses, areas, terms = (read_input(spark, awkward_tables, name) for name in ("responses", "areas", "linear_terms"))
+    responses, areas, terms = (
+        read_input(spark, awkward_tables, name) for name in ("responses", "areas", "linear_terms")
+    )
     for stream in arriving(pq.read_table(f"{awkward_tables}/score_requests.parquet"), REQUEST_TYPES):
         monitoring.start_answer_watch(stream, responses, out).awaitTermination()
         scoring.start_linear_scoring(stream, areas, LinearTerms.from_table(terms), out).awaitTermination()
