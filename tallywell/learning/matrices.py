@@ -119,8 +119,13 @@ class Matrices:
         return cls.from_vectors(rows, classes, Size(total, matrices, 8 * len(features)))
 
     @classmethod
-    def from_vectors(cls, rows: DataFrame, classes: int, deal_for: Size | None = None) -> "Matrices":
-        """The same from the columns ``matrix_no``, ``held_out``, ``key``, ``label``, ``copies`` and ``vector``."""
+    def from_vectors(
+        cls, rows: DataFrame, classes: int, deal_for: Size | None = None, allow_gaps: bool = False
+    ) -> "Matrices":
+        """The same from the columns ``matrix_no``, ``held_out``, ``key``, ``label``, ``copies`` and ``vector``.
+
+        Learners need finite values, so others are an error unless a later step is going to fill the gaps.
+        """
         typed = {
             "key": "bigint(key)", "label": "tinyint(label)", "copies": "bigint(copies)", "matrix_no": "int(matrix_no)"
         }
@@ -131,7 +136,7 @@ class Matrices:
                 partitions, F.expr(f"int(matrix_no * {pieces} + pmod(xxhash64(key), {pieces}))")
             )
             rows = dealt.sortWithinPartitions(F.expr("2 * matrix_no + int(held_out)"), F.expr("xxhash64(key, 1)"))
-        packed = rows.mapInArrow(_pack_blocks, "matrix_no int, block binary").rdd
+        packed = rows.mapInArrow(partial(_pack_blocks, allow_gaps), "matrix_no int, block binary").rdd
         return cls(
             rows.sparkSession,
             packed.mapPartitions(_unpack_blocks),
@@ -266,13 +271,13 @@ def _exempt_imports_from_collection() -> None:
     gc.freeze()
 
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(allow_gaps: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         matrix_no, held_out = (batch[name].to_numpy(zero_copy_only=False) for name in ("matrix_no", "held_out"))
         for run in runs(2 * matrix_no + held_out, longest=BLOCK_ROWS):
             per_row = (batch[name][run].to_numpy() for name in ("key", "label", "copies"))
             block = Block(*per_row, np.asfortranarray(as_matrix(batch["vector"][run])), bool(held_out[run.start]))
-            if not np.isfinite(block.x).all():
+            if not allow_gaps and not np.isfinite(block.x).all():
                 raise ValueError("Training rows must have finite features; cleaning.screen shows where they don't.")
             yield pa.record_batch([matrix_no[run][:1], [pickle.dumps(block, 5)]], ["matrix_no", "block"])
 

@@ -39,7 +39,8 @@ WITH {ANSWERS}, {REQUESTS}, categories AS (
 )
 SELECT request_id, [list_contains(given, category)::INT FOR category IN known] AS indicators
 FROM (
-    SELECT request_id, [{each("['{0}', {0}]", q.SINGLE_CHOICE_COLUMNS)}] AS given, (SELECT known FROM categories) AS known
+    SELECT request_id, [{each("['{0}', {0}]", q.SINGLE_CHOICE_COLUMNS)}] AS given,
+        (SELECT known FROM categories) AS known
     FROM requests
 )"""
 
@@ -64,7 +65,8 @@ FROM features LEFT JOIN (FROM feature_cells WHERE label BETWEEN 0 AND 3) USING (
 _SOURCES = f"""{derived.PREPARED}, sources AS MATERIALIZED (
     SELECT response_id, (SELECT label FROM answers WHERE answers.response_id = prepared.response_id) AS label,
         {derived.CALENDAR_COLUMNS}, {derived.SLEEP_COLUMNS}, {derived.AREA_COLUMNS}, {derived.CODE_COLUMNS},
-        {derived.CONTACT_AND_PLAY_COLUMNS}, {derived.BREAKFAST_COLUMNS}, {_GROUPED}, {", ".join(q.FREQUENCY_COLUMNS[:-1])}
+        {derived.CONTACT_AND_PLAY_COLUMNS}, {derived.BREAKFAST_COLUMNS}, {_GROUPED},
+            {", ".join(q.FREQUENCY_COLUMNS[:-1])}
     FROM prepared
 ), frequencies AS ({cells("sources", q.FREQUENCY_COLUMNS, "response_id, label")}
 ), levels AS (
@@ -73,7 +75,8 @@ _SOURCES = f"""{derived.PREPARED}, sources AS MATERIALIZED (
 ), contrasts AS (
     SELECT response_id, label, column_name || '_' || j AS feature, i, j, k
     FROM frequencies LEFT JOIN levels USING (column_name, answer)
-    JOIN (SELECT column_name, count(*) AS k, unnest(range(count(*) - 1)) AS j FROM levels GROUP BY column_name) USING (column_name)
+    JOIN (SELECT column_name, count(*) AS k, unnest(range(count(*) - 1)) AS j FROM levels GROUP BY column_name)
+        USING (column_name)
 )"""
 
 
@@ -90,15 +93,18 @@ WITH {_SOURCES}, nominal AS ({cells("sources", q.NOMINAL_COLUMNS, "response_id,
     UNION ALL {_terms("'{0}_cos'", f"cos({_ANGLE})", CYCLIC_COLUMNS)}
     UNION ALL SELECT response_id, label, feature, CASE i WHEN j THEN 1 WHEN k - 1 THEN -1 ELSE 0 END FROM contrasts
     UNION ALL SELECT response_id, label, column_name || '=' || category, (answer IS NOT DISTINCT FROM category)::INT
-    FROM nominal JOIN (SELECT DISTINCT column_name, answer AS category FROM nominal WHERE answer IS NOT NULL) USING (column_name)
+    FROM nominal JOIN (SELECT DISTINCT column_name, answer AS category FROM nominal WHERE answer IS NOT NULL)
+        USING (column_name)
 )
 SELECT response_id, label, list((x - low) / if(high = low, 1, high - low) ORDER BY feature) AS features
-FROM terms JOIN (SELECT feature, min(x) AS low, max(x) AS high FROM terms GROUP BY feature) USING (feature) GROUP BY ALL"""
+FROM terms JOIN (SELECT feature, min(x) AS low, max(x) AS high FROM terms GROUP BY feature) USING (feature)
+GROUP BY ALL"""
 
 TREE_MATRIX = f"""
 WITH {_SOURCES}, terms AS (
     {_terms("'{0}'", "{0}", LAYOUT.numeric)}
     UNION ALL {_terms("'{0}'", _ORDERED_STATISTIC, LAYOUT.target_encoded)}
-    UNION ALL SELECT response_id, label, feature, CASE WHEN i <= j THEN -1 WHEN i = j + 1 THEN i ELSE 0 END FROM contrasts
+    UNION ALL SELECT response_id, label, feature, CASE WHEN i <= j THEN -1 WHEN i = j + 1 THEN i ELSE 0 END
+    FROM contrasts
 )
 SELECT response_id, label, list(x ORDER BY feature) AS features FROM terms GROUP BY ALL"""

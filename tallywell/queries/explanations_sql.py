@@ -8,7 +8,8 @@ def _walks(model: str) -> str:
     return f"""RECURSIVE nodes AS (FROM tree_nodes WHERE model = '{model}'),
 vectors AS (SELECT row_id, label, [*COLUMNS(* EXCLUDE (row_id, label))] AS x FROM feature_rows),
 steps AS (
-    SELECT row_id, unnest((SELECT list(tree_no) FROM nodes WHERE node_no = 0)) AS tree_no, 0 AS node_no, []::INT[] AS above
+    SELECT row_id, unnest((SELECT list(tree_no) FROM nodes WHERE node_no = 0)) AS tree_no, 0 AS node_no,
+        []::INT[] AS above
     FROM vectors
     UNION ALL
     SELECT row_id, tree_no,
@@ -28,14 +29,16 @@ _ROUNDED = f"[{each('round(p_{0}, 12)', range(4))}]"
 FOREST_PREDICTIONS = f"""
 WITH {_walks("forest")}
 SELECT row_id, {CLASS_NAMES}[list_position({_ROUNDED}, list_max({_ROUNDED}))] AS predicted, p_0, p_1, p_2, p_3
-FROM (SELECT row_id, {each(f"sum(tree_weight * {_SHARE}) / sum(tree_weight) AS p_{{0}}", range(4))} FROM walks GROUP BY row_id)"""
+FROM (SELECT row_id, {each(f"sum(tree_weight * {_SHARE}) / sum(tree_weight) AS p_{{0}}", range(4))} FROM walks
+GROUP BY row_id)"""
 
 BOOSTED_MARGINS = f"""
 WITH {_walks("boosted")}
 SELECT row_id, margin, early_margin, 1 / (1 + exp(-margin)) AS probability,
     -ln(y * probability + (1 - y) * (1 - probability)) AS log_loss, (y - probability) ** 2 AS squared_loss
 FROM (
-    SELECT row_id, CASE WHEN label BETWEEN 0 AND 3 THEN sign(label) END AS y, sum(tree_weight * leaf_value[1]) AS margin,
+    SELECT row_id, CASE WHEN label BETWEEN 0 AND 3 THEN sign(label) END AS y,
+        sum(tree_weight * leaf_value[1]) AS margin,
         sum(if(tree_no < 10, tree_weight * leaf_value[1], 0)) AS early_margin
     FROM walks GROUP BY row_id, label
 )"""
@@ -43,7 +46,8 @@ FROM (
 RECOUNTED_COVERS = f"""
 WITH {_walks("forest")}
 SELECT tree_no, node_no, count(row_id) AS new_cover, {each(f"avg({_SHARE}) AS expected_{{0}}", range(4))}
-FROM (SELECT tree_no, node_no FROM nodes) LEFT JOIN (SELECT *, unnest(path) AS node_no FROM walks) USING (tree_no, node_no)
+FROM (SELECT tree_no, node_no FROM nodes) LEFT JOIN (SELECT *, unnest(path) AS node_no FROM walks)
+    USING (tree_no, node_no)
 GROUP BY tree_no, node_no"""
 
 LINEAR_ATTRIBUTIONS = f"""

@@ -22,12 +22,14 @@ _PACKED = {
 _SHOWN = ", ".join(
     _PACKED.get(name, name) for name in q.RESPONSE_COLUMNS if name not in q.ITEMS[1:] + q.WEEK_COLUMNS[1:]
 )
+_ANSWERS = ", ".join(f"{_field(name, q.RESPONSE_TYPES[name])} AS {name}" for name in q.RESPONSE_COLUMNS[1:])
 _TEXT_COLUMNS = [name for name, kind in q.RESPONSE_TYPES.items() if kind == "string"]
 
 _RECORDS = f"""
 batches AS (
     SELECT batch_id, received_at,
-        CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END END AS elements
+        CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body,
+            '$[*]') END END AS elements
     FROM (SELECT DISTINCT * FROM response_batches)
 ), elements AS (
     SELECT batch_id, received_at, unnest(elements) AS record, generate_subscripts(elements, 1) AS position FROM batches
@@ -35,7 +37,7 @@ batches AS (
     SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY received_at, batch_id, position) = 1 AS is_first
     FROM (SELECT *, {_field("ID", "bigint")} AS response_id FROM elements) WHERE response_id IS NOT NULL
 ), delivered AS (
-    SELECT response_id, {", ".join(f"{_field(name, q.RESPONSE_TYPES[name])} AS {name}" for name in q.RESPONSE_COLUMNS[1:])}, batch_id
+    SELECT response_id, {_ANSWERS}, batch_id
     FROM records WHERE is_first
 )"""
 
@@ -55,6 +57,7 @@ LEFT JOIN records USING (batch_id) GROUP BY batch_id, readable, record_count"""
 
 RESPONSES_AFTER_CSV = f"""
 SELECT {_SHOWN} FROM (
-    SELECT * REPLACE (if(isnan(safety_toplay_scale), NULL, safety_toplay_scale) AS safety_toplay_scale, {each("nullif({0}, '') AS {0}", _TEXT_COLUMNS)})
+    SELECT * REPLACE (if(isnan(safety_toplay_scale), NULL, safety_toplay_scale) AS safety_toplay_scale,
+        {each("nullif({0}, '') AS {0}", _TEXT_COLUMNS)})
     FROM responses
 )"""

@@ -33,7 +33,8 @@ AREA_COLUMNS = f"{_rank('area_rank')} AS area_rank, " + ", ".join(
     f"{bucket(_rank('area_rank'), name)} AS {name}" for name in q.AREA_CUTS
 )
 CALENDAR_COLUMNS = f"""floor((submitted_at::DATE - birth_date) / 365.2425)::INT AS age,
-    year(birth_date)::INT - 2007 AS born_year, {_calendar("submitted_at", "submitted")}, {_calendar("birth_date", "born")}"""
+    year(birth_date)::INT - 2007 AS born_year, {_calendar("submitted_at", "submitted")},
+        {_calendar("birth_date", "born")}"""
 SLEEP_COLUMNS = "(awake_minute - sleep_minute) / 60 AS hours_slept, " + ", ".join(
     each(template, ["sleep", "awake"])
     for template in (
