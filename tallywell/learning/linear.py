@@ -7,7 +7,7 @@ methods need hundreds. That suits tall matrices of up to a few hundred features.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations
 
 import numpy as np
 
@@ -79,7 +79,7 @@ class _Descent:
         self.proposal, self.objective, self.converged = self.best, np.inf, len(self.best) < 2
 
     def measure(self, block: Block) -> tuple[float, np.ndarray, np.ndarray]:
-        """The block's loss, gradient and Hessian blocks at the proposed coefficients."""
+        """The block's loss, gradient and parts of the Hessian at the proposed coefficients."""
         z = np.ones((len(self.mean) + 1, len(block.key)), block.x.dtype)
         np.subtract(block.x.T, self.mean[:, None].astype(z.dtype), out=z[:-1])
         z[:-1] *= (self.is_varying / self.span)[:, None].astype(z.dtype)
@@ -89,32 +89,27 @@ class _Descent:
         if self.settings.loss == "logistic":
             p = softmax(margins, axis=0)
             loss, slope = -np.log(np.maximum((p * is_class).sum(axis=0), 1e-300)), p - is_class
-            curvatures = [p[a] * ((a == b) - p[b]) for a, b in self._class_pairs()]
+            curvatures = [p[a] * p[b] for a, b in combinations(range(len(p)), 2)]
         else:
             sign = 2.0 * is_class - 1
             shortfall = np.maximum(1 - sign * margins, 0)
             loss, slope, curvatures = np.square(shortfall).sum(axis=0), -2 * sign * shortfall, 2.0 * (shortfall > 0)
         gradient = ((slope * weight).astype(z.dtype) @ z.T).astype(float)
-        # The Hessian only steers the step, so single precision is enough. Each block's curvature has one sign.
+        # The Hessian only steers the step, so single precision is enough.
         z = z.astype(np.float32, copy=False)
-        roots = (z * np.sqrt(np.abs(curvature) * weight).astype(np.float32) for curvature in curvatures)
+        roots = (z * np.sqrt(curvature * weight).astype(np.float32) for curvature in curvatures)
         return loss @ weight, gradient, np.array([root @ root.T for root in roots], dtype=float)
 
     def step(self, totals: tuple[float, np.ndarray, np.ndarray]) -> "_Descent":
         """Accept the proposal and make the next one, or halve a step that went too far."""
-        loss, gradient, blocks = totals
+        loss, gradient, hessian_parts = totals
         objective = loss + self._penalty(self.proposal)
         if objective > self.objective * (1 + self.settings.tolerance):
             self.proposal = (self.best + self.proposal) / 2
             return self
         self.best, self.objective = self.proposal, objective
 
-        hessian = np.zeros(self.best.shape * 2)
-        for (a, b), block in zip(self._class_pairs(), blocks):
-            hessian[a, :, b] = hessian[b, :, a] = block if a == b else -block
-        hessian = hessian.reshape(self.best.size, -1)
-        np.fill_diagonal(hessian, hessian.diagonal() * (1 + _DAMPING) + 1e-9)
-        start, gradient = self.best.ravel(), gradient.ravel()
+        start, gradient, hessian = self.best.ravel(), gradient.ravel(), self._hessian(hessian_parts)
         is_penalised = np.tile(np.r_[np.ones(len(self.mean)), 0], len(self.best))
         if self.settings.penalty == "l2":
             move = -np.linalg.solve(hessian + np.diag(is_penalised), gradient + is_penalised * start)
@@ -135,9 +130,12 @@ class _Descent:
             self.settings.loss, self.mean, self.span, coefficients[:-1], coefficients[-1], self.is_present
         )
 
-    def _class_pairs(self) -> list[tuple[int, int]]:
-        pairs = combinations_with_replacement(range(len(self.best)), 2)
-        return [(a, b) for a, b in pairs if a == b or self.settings.loss == "logistic"]
+    def _hessian(self, parts: np.ndarray) -> np.ndarray:
+        """The damped Hessian. The logistic loss has a part per pair of classes, the squared hinge one per class."""
+        unit = np.eye(len(self.best))
+        directions = [a - b for a, b in combinations(unit, 2)] if self.settings.loss == "logistic" else unit
+        hessian = np.einsum("pa,pb,pij->aibj", directions, directions, parts, optimize=True).reshape(self.best.size, -1)
+        return hessian + np.diag(hessian.diagonal() * _DAMPING + 1e-9)
 
     def _penalty(self, coefficients: np.ndarray) -> float:
         weights = coefficients[:, :-1]

@@ -85,13 +85,13 @@ class Size(NamedTuple):
 class Matrices:
     """Each RDD element is a matrix's name and a loader that gives its training or held-out blocks in that partition.
 
-    ``pieces`` is the number of partitions that one matrix can span. Matrices that come straight from a
+    ``homes`` gives each matrix's partitions, modulo their number. Matrices that come straight from a
     table also know their ``packed`` blocks, which can be cached without a detour through Python.
     """
 
     spark: SparkSession
     rdd: RDD
-    pieces: int
+    homes: Mapping[Name, range]
     classes: int
     packed: RDD | None = None
 
@@ -126,24 +126,18 @@ class Matrices:
 
         Learners need finite values, so others are an error unless a later step is going to fill the gaps.
         """
-        typed = {
-            "key": "bigint(key)", "label": "tinyint(label)", "copies": "bigint(copies)", "matrix_no": "int(matrix_no)"
-        }
-        rows, pieces = project(rows, ["held_out", "vector"], typed), None
+        types = {"matrix_no": "int", "key": "bigint", "label": "tinyint", "copies": "bigint"}
+        rows = project(rows, ["held_out", "vector"], {name: f"{kind}({name})" for name, kind in types.items()})
+        homes = None
         if deal_for:
             partitions, pieces = deal_for.layout(rows.sparkSession.sparkContext.defaultParallelism)
-            dealt = rows.repartitionById(
-                partitions, F.expr(f"int(matrix_no * {pieces} + pmod(xxhash64(key), {pieces}))")
-            )
-            rows = dealt.sortWithinPartitions(F.expr("2 * matrix_no + int(held_out)"), F.expr("xxhash64(key, 1)"))
+            homes = {number: range(number * pieces, (number + 1) * pieces) for number in range(deal_for.matrices)}
+            home = F.expr(f"int(matrix_no * {pieces} + pmod(xxhash64(key), {pieces}))")
+            order = F.expr("2 * matrix_no + int(held_out)"), F.expr("xxhash64(key, 1)")
+            rows = rows.repartitionById(partitions, home).sortWithinPartitions(*order)
         packed = rows.mapInArrow(partial(_pack_blocks, allow_gaps), "matrix_no int, block binary").rdd
-        return cls(
-            rows.sparkSession,
-            packed.mapPartitions(_unpack_blocks),
-            pieces or packed.getNumPartitions(),
-            classes,
-            packed,
-        )
+        homes = homes or {0: range(packed.getNumPartitions())}
+        return cls(rows.sparkSession, packed.mapPartitions(_unpack_blocks), homes, classes, packed)
 
     def derive(self, steps: Mapping[Name, tuple[Name, Callable[[Block], Block]]]) -> "Matrices":
         """New matrices, each given by its parent's name and a function of blocks. They are computed on demand."""
@@ -154,7 +148,8 @@ class Matrices:
         def offspring(piece: tuple[Name, Callable]) -> list:
             return [(name, partial(_apply_step, step, piece[1])) for name, step in children.get(piece[0], ())]
 
-        return replace(self, rdd=self.rdd.flatMap(offspring), packed=None)
+        homes = {name: self.homes[parent] for name, (parent, _) in steps.items() if parent in self.homes}
+        return Matrices(self.spark, self.rdd.flatMap(offspring), homes, self.classes)
 
     def select(self, columns: Mapping[Name, Sequence[int]]) -> "Matrices":
         """The named matrices, each with only the given columns."""
@@ -209,18 +204,25 @@ class Matrices:
                 if (first := next(measures, None)) is not None:
                     yield name, reduce(merge, measures, first)
 
-        partials, pieces = self.rdd.flatMap(measure_piece), self.pieces
-        if pieces > 1 and pieces * len(states) <= MERGE_FAN_IN and not bulky:
+        def finish_each(totals: Iterable[tuple[Name, Any]]) -> list[tuple[Name, Any]]:
+            return [(name, finish(states[name], total)) for name, total in totals]
+
+        partials, run_job = self.rdd.flatMap(measure_piece), self.rdd.context.runJob
+        homes = {self.homes[name] for name in states if name in self.homes}
+        pieces, count = max(map(len, homes), default=0), partials.getNumPartitions()
+        partitions = sorted({at % count for home in homes for at in home})
+        if pieces <= 1:
+            return dict(run_job(partials, finish_each, partitions))
+        if pieces * len(states) <= MERGE_FAN_IN and not bulky:
             gathered = defaultdict(list)
-            for name, value in partials.collect():
+            for name, value in run_job(partials, list, partitions):
                 gathered[name].append(value)
-            return {name: finish(states[name], reduce(merge, values)) for name, values in gathered.items()}
+            return dict(finish_each((name, reduce(merge, values)) for name, values in gathered.items()))
         while pieces > 1:
             pieces = math.ceil(pieces / MERGE_FAN_IN)
-            tasks = max(1, min(partials.getNumPartitions(), pieces * len(states)))
-            merged = partials.mapPartitionsWithIndex(partial(_into_lanes, pieces)).reduceByKey(merge, tasks)
-            partials = merged.map(lambda entry: (entry[0][0], entry[1]))
-        return dict(partials.map(lambda entry: (entry[0], finish(states[entry[0]], entry[1]))).collect())
+            lanes = partials.mapPartitionsWithIndex(partial(_into_lanes, pieces))
+            partials = lanes.reduceByKey(merge, min(count, pieces * len(states))).map(_out_of_lane)
+        return dict(partials.mapPartitions(finish_each).collect())
 
     def sample(
         self, names: Iterable[Name], rows: int, seed: int, finish: Callable[[np.ndarray], Any]
@@ -250,11 +252,15 @@ class Matrices:
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
                 block = pickle.loads(entry["block"])
-                group = np.full(len(block.key), entry["group"], np.int32)
-                columns = [
-                    group, block.key, block.label.astype(np.int32), block.copies, as_list_array(block.x.astype(float))
-                ]
-                yield pa.record_batch(columns, ["group", "id", "label", "copies", "vector"])
+                yield pa.record_batch(
+                    {
+                        "group": np.full(len(block.key), entry["group"], np.int32),
+                        "id": block.key,
+                        "label": block.label.astype(np.int32),
+                        "copies": block.copies,
+                        "vector": as_list_array(block.x.astype(float)),
+                    }
+                )
 
         packed = self.spark.createDataFrame(self.rdd.flatMap(pack), "group int, block binary")
         return packed.mapInArrow(unpack, "group int, id bigint, label int, copies bigint, vector array<double>")
@@ -297,3 +303,8 @@ def _apply_step(step: Callable[[Block], Block], load: Callable, held_out: bool)
 
 def _into_lanes(lanes: int, partition: int, entries: Iterator[tuple[Name, Any]]) -> Iterator[tuple[tuple, Any]]:
     return (((name, partition % lanes), value) for name, value in entries)
+
+
+def _out_of_lane(entry: tuple[tuple[Name, int], Any]) -> tuple[Name, Any]:
+    (name, _), value = entry
+    return name, value
