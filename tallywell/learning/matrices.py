@@ -170,6 +170,7 @@ class Matrices:
         if checkpoint or self.packed:
             shared_folder(self.spark)
             stored.checkpoint()
+            stored.count()
         return self if self.packed else replace(self, rdd=stored.mapValues(_loader)), stored
 
     @contextmanager

@@ -20,7 +20,7 @@ from tallywell.sources.state import from_json, to_json
 
 CELL_ROWS = 8192
 MAX_TASK_ROWS = 131_072
-MAX_CELLS = 16_384
+MAX_CELLS = 8192
 MAX_GROUPS = 10_000
 _SAMPLE_ROWS_PER_CELL = 32
 

@@ -97,7 +97,8 @@ def closest_rows(queries: np.ndarray, known: np.ndarray, k: int, power: int = 2)
     for rows in chunks(len(queries), _DISTANCE_CELLS // len(known)):
         rough = pair_costs(queries[rows], known, power)
         limit = np.partition(rough, k - 1, axis=1)[:, k - 1]
-        query, candidate = np.nonzero(rough <= (limit + 1e-9 * (np.abs(limit) + reach))[:, None])
+        # Whatever the rough costs can't rule out, overflowed ones included, is compared exactly.
+        query, candidate = np.nonzero(~(rough > (limit + 1e-9 * (np.abs(limit) + reach))[:, None]))
         exact = (np.abs(queries[rows][query] - known[candidate]) ** power).sum(axis=1)
         best = np.lexsort((exact, query))[np.searchsorted(query, np.arange(len(rough)))[:, None] + np.arange(k)]
         costs[rows], positions[rows] = exact[best], candidate[best]

@@ -1,6 +1,7 @@
 """Session set-up, the shared scratch folder, and running independent Spark jobs side by side."""
 
 import io
+import os
 import tempfile
 import uuid
 import zipfile
@@ -32,7 +33,8 @@ WORKER_ENVIRONMENT = {
 }
 MAX_CONCURRENT_JOBS = 16
 
-_applications_with_library: set[str] = set()
+_PACKAGE = Path(__file__).resolve().parent
+_configured_applications: set[str] = set()
 
 
 def local_session(cores: int | str = "*", memory: str = "4g", **options: str) -> SparkSession:
@@ -56,17 +58,28 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in RUNTIME_OPTIONS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    for name, value in WORKER_ENVIRONMENT.items():
-        spark.sparkContext.environment.setdefault(name, value)
-    application = spark.sparkContext.applicationId
-    if application not in _applications_with_library:
-        archive = f"{new_run_folder(spark, 'library')}/tallywell-{uuid.uuid4().hex[:8]}.zip"
-        write_bytes(spark, archive, _zipped_package())
-        spark.sparkContext.addPyFile(archive)
-        _applications_with_library.add(application)
+    context = spark.sparkContext
+    if context.applicationId not in _configured_applications:
+        context.environment.update(WORKER_ENVIRONMENT | context.environment)
+        if _is_local(spark):
+            search_path = [str(_PACKAGE.parent), context.environment.get("PYTHONPATH")]
+            context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, search_path))
+        else:
+            context.addPyFile(publish_package(spark))
+        _configured_applications.add(context.applicationId)
     return spark
 
 
+def publish_package(spark: SparkSession) -> str:
+    """Write this package as a zip archive into the shared folder and return its path."""
+    buffer, path = io.BytesIO(), f"{new_run_folder(spark, 'package')}/tallywell-{uuid.uuid4().hex[:8]}.zip"
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    write_bytes(spark, path, buffer.getvalue())
+    return path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
@@ -75,7 +88,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tallywell-")
     if context.getCheckpointDir() is None:
@@ -95,10 +108,5 @@ def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
         return [job.result() for job in running]
 
 
-def _zipped_package() -> bytes:
-    package = Path(__file__).parent
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    return buffer.getvalue()
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

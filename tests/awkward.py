@@ -35,6 +35,7 @@ TEXTS = [
     'say "hi", \\',
     "two\r\nlines\n",
     "lone\rreturn",
+    "\x00nul\tand tab",
     "it's ${spark.app.name}",
     "\ufeff#caf\xe9",
     "cafe\u0301",
