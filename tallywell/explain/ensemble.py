@@ -69,7 +69,8 @@ class TreeEnsemble:
     def walk(self, x: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray]]]:
         """For one chunk of rows after the other: the nodes they are at on every level, as trees by rows."""
         children = np.stack([self.left, self.right, self.default], axis=1).ravel()
-        cells, column_starts = x.ravel(order="F"), self.feature.astype(np.intp) * len(x)
+        cells = x.ravel(order="F")
+        column_starts = self.feature.astype(np.intp) * len(x)
         has_gaps = x.dtype.kind == "f" and np.isnan(cells).any()
         for rows in chunks(len(x), _WALK_CELLS // len(self.roots)):
             numbers = np.arange(*rows.indices(len(x)))

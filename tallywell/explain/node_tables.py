@@ -40,7 +40,8 @@ def load_ensemble(nodes: DataFrame, average_class_shares: bool = False, tree_lim
     weight = np.array(table["tree_weight"]) * (tree_limit is None or np.array(table["tree_no"]) < tree_limit)
     if average_class_shares:
         totals = value.sum(axis=1, keepdims=True)
-        value, weight = value / np.where(totals == 0, 1, totals), weight / weight[roots].sum()
+        value = value / np.where(totals == 0, 1, totals)
+        weight = weight / weight[roots].sum()
     feature = np.maximum(table["feature_no"], 0)
     return TreeEnsemble(
         roots, *children, feature, np.array(table["threshold"]), np.array(table["cover"]), value * weight[:, None]

@@ -40,7 +40,10 @@ class TreeExplainer:
     """
 
     def __init__(self, trees: TreeEnsemble, features: int, order: int = 1, background: np.ndarray | None = None):
-        self.trees, self.features, self.order, self.background = trees, features, order, background
+        self.trees = trees
+        self.features = features
+        self.order = order
+        self.background = background
         # Each node has a slot per distinct feature on the way to it, with the share of cover that passes.
         self.slot_feature = np.full((len(trees.left), len(trees.levels)), -1)
         self.slot_share = np.ones(self.slot_feature.shape)
@@ -50,7 +53,8 @@ class TreeExplainer:
             slot = self.split_slot[nodes] = ((taken == trees.feature[nodes, None]) | (taken < 0)).argmax(axis=1)
             both = trees.cover[trees.left[nodes]] + trees.cover[trees.right[nodes]]
             for child in (trees.left[nodes], trees.right[nodes]):
-                self.slot_feature[child], self.slot_share[child] = taken, self.slot_share[nodes]
+                self.slot_feature[child] = taken
+                self.slot_share[child] = self.slot_share[nodes]
                 self.slot_feature[child, slot] = trees.feature[nodes]
                 self.slot_share[child, slot] *= trees.cover[child] / both
         self.slots = (self.slot_feature >= 0).sum(axis=1)
@@ -82,7 +86,8 @@ class TreeExplainer:
     def _patterns(self, x: np.ndarray) -> np.ndarray:
         """Nodes by rows: a bit for each slot whose tests the row fails on the way to the node."""
         trees, columns = self.trees, np.ascontiguousarray(x.T)
-        patterns, has_gaps = np.zeros((len(trees.left), len(x)), np.uint16), np.isnan(columns).any()
+        patterns = np.zeros((len(trees.left), len(x)), np.uint16)
+        has_gaps = np.isnan(columns).any()
         for nodes in (level[part] for level in trees.levels for part in chunks(len(level), 2**16 // len(x))):
             tested = columns[trees.feature[nodes]]
             goes_left = tested <= trees.threshold[nodes, None]
@@ -119,7 +124,8 @@ class TreeExplainer:
                 owners.append(alike)
                 tables.append(table.ravel())
         target, leaf = np.concatenate(targets), np.concatenate(owners)
-        start, by_target = np.r_[0, np.cumsum(2 ** self.slots[leaf])], np.argsort(target, kind="stable")
+        start = np.r_[0, np.cumsum(2 ** self.slots[leaf])]
+        by_target = np.argsort(target, kind="stable")
         return _Credits(target[by_target], leaf[by_target], start[by_target], np.concatenate(tables))
 
     def _require_short_paths(self, limit: int) -> None:

@@ -35,7 +35,8 @@ def shapley_values(
 
     Unknown features follow the trees' covers or, given a ``background`` table of any size, its rows.
     """
-    explainer, expected = TreeExplainer(trees, len(features)), trees.expected_output
+    explainer = TreeExplainer(trees, len(features))
+    expected = trees.expected_output
     if background is not None:
         counts = _pattern_counts(background, features, explainer)
         explainer = TreeExplainer(trees, len(features), background=counts)
@@ -101,7 +102,8 @@ def interaction_values(singles: TreeExplainer, pairs: TreeExplainer, x: np.ndarr
 def mean_interactions(df: DataFrame, features: Sequence[str], trees: TreeEnsemble) -> DataFrame:
     """The mean and mean magnitude of the ``interaction_values`` of every pair of features."""
     width = len(features)
-    singles, pairs = TreeExplainer(trees, width), TreeExplainer(trees, width, order=2)
+    singles = TreeExplainer(trees, width)
+    pairs = TreeExplainer(trees, width, order=2)
 
     def batch_sums(x: np.ndarray) -> np.ndarray:
         parts = (interaction_values(singles, pairs, x[rows]) for rows in chunks(len(x), _INTERACTION_CELLS // width**2))
@@ -121,7 +123,8 @@ def strongest_interactions(
 ) -> DataFrame:
     """Each row's ``top`` pairs of different features by the magnitude of their ``interaction_values``."""
     width = len(features)
-    singles, pairs = TreeExplainer(trees, width), TreeExplainer(trees, width, order=2)
+    singles = TreeExplainer(trees, width)
+    pairs = TreeExplainer(trees, width, order=2)
     first, second = np.triu_indices(width, 1)
 
     def of_rows(x: np.ndarray) -> list[np.ndarray]:

@@ -65,6 +65,11 @@ def finite_or_null(value: str) -> str:
     return f"if({is_finite(value)}, {value}, NULL)"
 
 
+def set_bits(mask: str, bits: int) -> str:
+    """A generator with one row for each of the mask's lowest ``bits`` that is set, giving its position."""
+    return f"explode(filter(sequence(0, {bits - 1}), place -> bit_get({mask}, place) = 1))"
+
+
 def project(df: DataFrame, keep: Iterable[str] = (), derived: Mapping[str, str] | None = None) -> DataFrame:
     """The kept columns followed by the named expressions."""
     return df.selectExpr(*map(quote, keep), *(f"{text} AS {quote(name)}" for name, text in (derived or {}).items()))

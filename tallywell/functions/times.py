@@ -67,7 +67,8 @@ def minute_of_day_12h(text: str) -> str:
 
 def minute_of_day_iso(text: str) -> str:
     """The minute of the day of text like '1900-01-01 22:30:00'; null for any other form."""
-    hour, minute = _number(f"substr({text}, 12, 2)"), _number(f"substr({text}, 15, 2)")
+    hour = _number(f"substr({text}, 12, 2)")
+    minute = _number(f"substr({text}, 15, 2)")
     return f"if({text} RLIKE {literal(_ISO_TIMESTAMP)}, {hour} * 60 + {minute}, NULL)"
 
 

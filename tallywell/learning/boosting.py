@@ -1,22 +1,20 @@
-"""Multi-class boosting: gradient boosting with three tree shapes, and adaptive boosting of stumps.
+"""The boosting loop that gradient and adaptive boosting share.
 
 Every row keeps its margins beside its binned features. They are brought up to date every few
-iterations; in between, each pass adds the latest trees on the fly.
+passes; in between, each pass adds the latest trees on the fly.
 """
 
-import heapq
-import math
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from contextlib import closing
 from functools import partial
-from itertools import count
+from typing import Any
 
 import numpy as np
 
 from tallywell.explain.ensemble import TreeEnsemble
-from tallywell.learning.growth import Bins, Growth, Options, TreeModel, binned
+from tallywell.learning.growth import Growth, TreeModel, binned
 from tallywell.learning.matrices import Block, Matrices, Name
-from tallywell.learning.moments import class_weights, log_shares, softmax
 from tallywell.operators.vectors import chunks
 
 PASSES_PER_REFRESH = 12
@@ -25,259 +23,135 @@ _NODES_AT_ONCE = 32
 _TEST_CELLS = 2**17
 
 
-@dataclass(frozen=True)
-class BoostSettings:
-    """Boosting on the multi-class log loss, with one tree per class and iteration.
+class Booster(ABC):
+    """One fit in progress. Its settings have at least ``iterations``, ``bins`` and ``seed``.
 
-    Trees grow by ``shape``: 'levelwise' splits every node that gains, 'leafwise' always the best leaf
-    until there are ``leaves``, and 'symmetric' all nodes of a level alike, with ``split_noise`` added to
-    the gains. Without ``second_order``, splits minimise the squared error of the gradients instead.
-    Leaf values are always Newton steps, shrunk by the ``l1`` and ``l2`` penalties.
+    ``recent`` holds the finished trees that the rows' stored margins don't include yet.
     """
 
-    shape: str = "levelwise"
-    iterations: int = 100
-    learning_rate: float = 0.1
-    depth: int = 3
-    leaves: int = 8
-    second_order: bool = True
-    l1: float = 0.0
-    l2: float = 1.0
-    min_gain: float = 0.0
-    pruning: float = 0.0
-    min_child_weight: float = 0.0
-    min_leaf_rows: int = 1
-    row_share: float = 1.0
-    column_share: float = 1.0
-    subset_features: bool = False
-    split_noise: float = 0.0
-    class_weight: str = "balanced"
-    bins: int = 32
-    seed: int = 120
-
-
-@dataclass(frozen=True)
-class AdaptiveSettings:
-    """SAMME.R (Zhu, Zou, Rosset and Hastie): stumps that vote with their leaves' log probabilities."""
-
-    iterations: int = 100
-    learning_rate: float = 0.5
-    bins: int = 32
-    seed: int = 120
-
-
-def fit_boosters(
-    matrices: Matrices, settings: Mapping[Name, BoostSettings | AdaptiveSettings]
-) -> dict[Name, TreeModel]:
-    """One model per matrix; all advance by one tree level in the same pass."""
-    finest = max(settings.values(), key=lambda each: each.bins)
-    coded, bins = binned(matrices, settings, finest.bins, finest.seed)
-    current, stored = coded.persist(held_out=False)
-    in_memory, models = [stored], {}
-    try:
-        sizes = current.aggregate(
-            dict.fromkeys(bins, coded.classes), lambda k, block: np.bincount(block.label, block.copies, k)
-        )
-        kinds = {BoostSettings: _GradientBooster, AdaptiveSettings: _AdaptiveBooster}
-        boosters = {name: kinds[type(settings[name])](settings[name], bins[name], sizes[name]) for name in bins}
-        settled = {name: [] for name in boosters}
-        for refresh in count(1):
-            for _ in range(PASSES_PER_REFRESH):
-                if active := {name: booster for name, booster in boosters.items() if not booster.finished}:
-                    boosters |= current.aggregate(active, _sum_statistics, _advance)
-            updates = {}
-            for name, booster in list(boosters.items()):
-                recent, booster.recent = booster.recent, None
-                settled[name] += [recent] if recent else []
-                if booster.finished:
-                    models[name] = boosters.pop(name).model(bins[name].decode(TreeEnsemble.join(settled[name])))
-                else:
-                    updates[name] = name, partial(_with_margins, recent, coded.classes)
-            if not updates:
-                return models
-            current, stored = current.derive(updates).persist(False, checkpoint=refresh % REFRESHES_PER_CHECKPOINT == 0)
-            # The next pass computes the new blocks from their parents; anything older can go.
-            in_memory.append(stored)
-            if len(in_memory) > 2:
-                in_memory.pop(0).unpersist()
-    finally:
-        for stored in in_memory:
-            stored.unpersist()
-
-
-def _with_margins(trees: TreeEnsemble | None, classes: int, block: Block) -> Block:
-    margins = np.zeros((classes, len(block.key))) if block.margins is None else block.margins
-    return block._replace(margins=margins + trees.output(block.x).T if trees else margins)
-
-
-def _sum_statistics(booster: "_Booster", block: Block) -> np.ndarray:
-    """Statistics by options: their sums over the block's rows that reach the node and pass the test.
-
-    For a group of nodes, that is one matrix product of the rows' masked statistics with their test results.
-    """
-    growth, options, tests = booster.growth, booster.growth.options(), len(booster.growth.test_cut)
-    is_drawn, statistics = booster.row_statistics(_with_margins(booster.recent, len(booster.base), block))
-    reached, statistics = growth.reached_nodes(block.x), (statistics * block.copies).astype(np.float32)
-    sums = np.zeros((len(growth.batch), statistics.shape[1], tests))
-    for group in chunks(len(sums), _NODES_AT_ONCE):
-        trees = growth.tree[growth.batch[group]]
-        is_member = (reached[trees] == growth.batch[group, None]) & is_drawn
-        members = np.flatnonzero(is_member.any(axis=0))
-        for rows in (members[part] for part in chunks(len(members), _TEST_CELLS // tests)):
-            masked = statistics.take(rows, axis=2)[trees] * is_member.take(rows, axis=1)[:, None].astype(np.float32)
-            passes = growth.passed_tests(block.x.T.take(rows, axis=1)).view(np.uint8).astype(np.float32)
-            sums[group] += (masked.reshape(-1, len(rows)) @ passes.T).reshape(len(trees), -1, tests)
-    return sums[options.position, :, options.test].T
-
-
-def _advance(booster: "_Booster", sums: np.ndarray) -> "_Booster":
-    booster.split(sums)
-    if booster.growth.finished:
-        trees = booster.grown_trees()
-        booster.recent = TreeEnsemble.join([booster.recent, trees]) if booster.recent else trees
-        booster.gains = booster.gains + booster.growth.gains_by_feature().sum(axis=0)
-        booster.iteration += 1
-        booster.growth = booster.new_growth()
-    return booster
-
-
-class _Booster:
-    """One fit in progress. ``recent`` holds the trees that the rows' stored margins don't include yet."""
-
-    def __init__(self, settings: BoostSettings | AdaptiveSettings, bins: Bins, base: np.ndarray):
-        self.settings, self.base, self.features, self.cuts = settings, base, len(bins.edges), bins.cuts_per_feature
-        self.iteration, self.recent, self.gains = 0, None, np.zeros(self.features)
+    def __init__(self, settings: Any, cuts_per_feature: np.ndarray, class_sizes: np.ndarray):
+        self.settings = settings
+        self.cuts_per_feature = cuts_per_feature
+        self.class_sizes = class_sizes
+        self.iteration = 0
+        self.recent: TreeEnsemble | None = None
+        self.gains = np.zeros(len(cuts_per_feature))
         self.growth = self.new_growth()
 
-    @property
-    def finished(self) -> bool:
-        return self.iteration >= self.settings.iterations
-
-    def model(self, trees: TreeEnsemble) -> TreeModel:
-        return TreeModel(trees, self.gains / (self.gains.sum() or 1), self.base)
-
+    @classmethod
+    def fit(cls, matrices: Matrices, settings: Mapping[Name, Any]) -> dict[Name, TreeModel]:
+        """One model per matrix; all advance by one tree level in the same pass."""
+        finest = max(settings.values(), key=lambda each: each.bins)
+        coded, bins = binned(matrices, settings, finest.bins, finest.seed)
+        with closing(_StoredMargins(coded)) as rows:
+            sizes = rows.matrices.aggregate(dict.fromkeys(bins, coded.classes), _class_sizes)
+            boosters = {name: cls(settings[name], bins[name].cuts_per_feature, sizes[name]) for name in bins}
+            passes = 0
+            while unfinished := {name: booster for name, booster in boosters.items() if not booster.finished}:
+                if passes and passes % PASSES_PER_REFRESH == 0:
+                    rows.absorb({name: booster.hand_over_recent() for name, booster in unfinished.items()})
+                boosters |= rows.matrices.aggregate(unfinished, cls.measure, cls.advance)
+                passes += 1
+        trees = {name: TreeEnsemble.join([*rows.absorbed(name), booster.recent]) for name, booster in boosters.items()}
+        return {name: booster.model(bins[name].decode(trees[name])) for name, booster in boosters.items()}
+
+    @abstractmethod
     def new_growth(self) -> Growth:
-        raise NotImplementedError
+        """The roots of this iteration's trees."""
 
+    @abstractmethod
     def row_statistics(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Which rows take part in this iteration, and an array of trees by statistics by all rows."""
-        raise NotImplementedError
 
+    @abstractmethod
     def split(self, sums: np.ndarray) -> None:
-        raise NotImplementedError
+        """Split the growth's batch, given the result of ``measure``."""
 
+    @abstractmethod
     def grown_trees(self) -> TreeEnsemble:
-        raise NotImplementedError
-
+        """This iteration's finished trees, with their leaf values."""
 
-class _GradientBooster(_Booster):
-    """A node's statistics are its summed gradient, its summed Hessian and its number of rows."""
-
-    def __init__(self, settings: BoostSettings, bins: Bins, class_sizes: np.ndarray):
-        self.weights = class_weights(class_sizes, settings.class_weight)
-        super().__init__(settings, bins, log_shares(class_sizes * self.weights))
-
-    def new_growth(self) -> Growth:
-        settings, seed = self.settings, [self.settings.seed, self.iteration]
-        pool = np.random.default_rng([*seed, 1]).permutation(self.features)[
-            : math.ceil(settings.column_share * self.features)
-        ]
-        tries = math.isqrt(self.features) if settings.subset_features else len(pool)
-        return Growth(len(self.base), 3, self.cuts, pool, tries, settings.depth, seed)
-
-    def row_statistics(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        p, weight = softmax(self.base[:, None] + block.margins, axis=0), self.weights[block.label]
-        is_class = np.arange(len(p))[:, None] == block.label
-        is_drawn = block.uniform(self.settings.seed, self.iteration) < self.settings.row_share
-        return is_drawn, np.stack([(p - is_class) * weight, p * (1 - p) * weight, np.ones(p.shape)], axis=1)
-
-    def split(self, sums: np.ndarray) -> None:
-        growth, settings, options = self.growth, self.settings, self.growth.options()
-        left, right = sides = growth.sides(options, sums)
-        gains = self._score(left) + self._score(right) - self._score(left + right)
-        smaller_side = np.minimum(left[2], right[2])
-        if settings.shape == "symmetric":
-            growth.split(options, self._shared_test(options, gains, smaller_side > 0), sides, lambda totals: True)
-        else:
-            allowed = (smaller_side >= settings.min_leaf_rows) & (gains > settings.min_gain + 1e-9)
-            allowed &= np.minimum(left[1], right[1]) >= settings.min_child_weight
-            growth.split(options, gains * allowed, sides, lambda totals: totals[:, 2] >= 2 * settings.min_leaf_rows)
-        if settings.shape == "leafwise":
-            growth.keep_splits(_best_first_splits(growth, settings.leaves))
-        growth.next_batch(whole_level=settings.shape == "symmetric")
-
-    def grown_trees(self) -> TreeEnsemble:
-        growth, classes = self.growth, len(self.base)
-        if self.settings.pruning:
-            growth.prune(self.settings.pruning * growth.totals[:classes, 2])
-        gradient, hessian, rows = growth.totals.T
-        step = -self._shrunk(gradient) / (hessian + self.settings.l2 + 1e-9)
-        # All classes move at once, so each takes only part of its own Newton step (Friedman, 2001).
-        step *= self.settings.learning_rate * (classes - 1) / classes
-        return growth.ensemble(rows, step[:, None] * np.eye(classes)[growth.tree])
-
-    def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
-        return gradient - gradient.clip(-self.settings.l1, self.settings.l1)
-
-    def _score(self, sums: np.ndarray) -> np.ndarray:
-        gradient, hessian, rows = sums
-        return np.square(self._shrunk(gradient)) / (
-            (hessian if self.settings.second_order else rows) + self.settings.l2 + 1e-9
-        )
-
-    def _shared_test(self, options: Options, gains: np.ndarray, divides: np.ndarray) -> np.ndarray:
-        """Gains that make every node choose the one test that is best for the level as a whole."""
-        level_gains = np.bincount(options.test, gains)
-        level_gains += self.settings.split_noise * self.growth.rng.standard_normal(len(level_gains))
-        best = np.where(np.bincount(options.test, divides) > 0, level_gains, -np.inf).argmax()
-        return np.maximum(gains, 1e-300) * (options.test == best)
-
-
-def _best_first_splits(growth: Growth, leaves: int) -> np.ndarray:
-    """Which of the known splits best-first growth makes within its budget of leaves.
-
-    Splits found later can only push these out, never bring another one back. So trimming after each
-    level gives exactly the best-first tree, in one pass per level instead of one per leaf.
-    """
-    keep = np.zeros(len(growth.left), bool)
-    for root in range(growth.trees):
-        frontier = [(-growth.gain[root], root)]
-        while len(frontier) < leaves and frontier[0][0] < 0:
-            _, node = heapq.heappop(frontier)
-            keep[node] = True
-            for child in (growth.left[node], growth.left[node] + 1):
-                heapq.heappush(frontier, (-growth.gain[child], child))
-    return keep
-
-
-class _AdaptiveBooster(_Booster):
-    """Margins sum the stumps' centred log probabilities; a node's statistics are its weights per class."""
+    @abstractmethod
+    def model(self, trees: TreeEnsemble) -> TreeModel:
+        """The model that consists of all iterations' trees."""
 
-    def __init__(self, settings: AdaptiveSettings, bins: Bins, class_sizes: np.ndarray):
-        self.is_present, self.rows = class_sizes > 0, class_sizes.sum()
-        super().__init__(settings, bins, log_shares(self.is_present))
+    @property
+    def finished(self) -> bool:
+        return self.iteration >= self.settings.iterations
 
-    def new_growth(self) -> Growth:
-        return Growth(1, len(self.base), self.cuts, np.arange(self.features), self.features, 1, [self.settings.seed])
+    @property
+    def importances(self) -> np.ndarray:
+        return self.gains / (self.gains.sum() or 1)
+
+    def hand_over_recent(self) -> TreeEnsemble | None:
+        recent, self.recent = self.recent, None
+        return recent
+
+    def measure(self, block: Block) -> np.ndarray:
+        """Statistics by options: their sums over the block's rows that reach the node and pass the test.
+
+        For a group of nodes, that is one matrix product of the rows' masked statistics with their test results.
+        """
+        growth, tests = self.growth, len(self.growth.test_cut)
+        is_drawn, statistics = self.row_statistics(_with_margins(self.recent, len(self.class_sizes), block))
+        statistics = (statistics * block.copies).astype(np.float32)
+        reached = growth.reached_nodes(block.x)
+        sums = np.zeros((len(growth.batch), statistics.shape[1], tests))
+        for group in chunks(len(sums), _NODES_AT_ONCE):
+            trees = growth.tree[growth.batch[group]]
+            is_member = (reached[trees] == growth.batch[group, None]) & is_drawn
+            members = np.flatnonzero(is_member.any(axis=0))
+            for part in chunks(len(members), _TEST_CELLS // tests):
+                rows = members[part]
+                masked = statistics.take(rows, axis=2)[trees] * is_member.take(rows, axis=1)[:, None].astype(np.float32)
+                passes = growth.passed_tests(block.x.T.take(rows, axis=1)).view(np.uint8).astype(np.float32)
+                sums[group] += (masked.reshape(-1, len(rows)) @ passes.T).reshape(len(trees), -1, tests)
+        options = growth.options()
+        return sums[options.position, :, options.test].T
+
+    def advance(self, sums: np.ndarray) -> "Booster":
+        """Grow by one level, and start the next iteration if that finishes the trees."""
+        self.split(sums)
+        if self.growth.finished:
+            trees = self.grown_trees()
+            self.recent = TreeEnsemble.join([self.recent, trees]) if self.recent else trees
+            self.gains = self.gains + self.growth.gains_by_feature().sum(axis=0)
+            self.iteration += 1
+            self.growth = self.new_growth()
+        return self
+
+
+class _StoredMargins:
+    """The cached training rows with their margins. Each refresh derives a new cache from the previous one."""
+
+    def __init__(self, coded: Matrices):
+        self.matrices, stored = coded.persist(held_out=False)
+        self._caches = [stored]
+        self._refreshes: list[Mapping[Name, TreeEnsemble | None]] = []
+
+    def absorb(self, trees: Mapping[Name, TreeEnsemble | None]) -> None:
+        """Add trees to the margins of the named matrices, and let go of all other matrices."""
+        self._refreshes.append(trees)
+        steps = {name: (name, partial(_with_margins, added, self.matrices.classes)) for name, added in trees.items()}
+        cut_lineage = len(self._refreshes) % REFRESHES_PER_CHECKPOINT == 0
+        self.matrices, stored = self.matrices.derive(steps).persist(held_out=False, checkpoint=cut_lineage)
+        # The next pass fills the new cache from its parent; anything older can go.
+        self._caches.append(stored)
+        if len(self._caches) > 2:
+            self._caches.pop(0).unpersist()
+
+    def absorbed(self, name: Name) -> list[TreeEnsemble]:
+        return [trees[name] for trees in self._refreshes if trees.get(name)]
+
+    def close(self) -> None:
+        for stored in self._caches:
+            stored.unpersist()
 
-    def row_statistics(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.arange(len(block.key))
-        weights = np.zeros(block.margins.shape)
-        weights[block.label, rows] = np.exp(-self.settings.learning_rate * block.margins[block.label, rows])
-        return np.ones(len(rows), bool), weights[None]
 
-    def split(self, sums: np.ndarray) -> None:
-        options = self.growth.options()
-        left, right = sides = np.maximum(self.growth.sides(options, sums / max(sums[:, 0].sum(), 1e-300)), 0)
-        purity = [np.square(side).sum(axis=0) / np.maximum(side.sum(axis=0), 1e-12) for side in (*sides, left + right)]
-        self.growth.split(options, purity[0] + purity[1] - purity[2] - 1e-7, sides, lambda totals: False)
-        self.growth.next_batch()
+def _class_sizes(classes: int, block: Block) -> np.ndarray:
+    return np.bincount(block.label, block.copies, classes)
 
-    def grown_trees(self) -> TreeEnsemble:
-        # Half an average row's weight keeps a class that a leaf lacks from being ruled out for good.
-        logs = np.log(np.maximum(self.growth.totals, 0.5 / self.rows))
-        centred = (logs - logs[:, self.is_present].mean(axis=1, keepdims=True)) * self.is_present
-        return self.growth.ensemble(self.growth.totals.sum(axis=1), centred)
 
-    def model(self, trees: TreeEnsemble) -> TreeModel:
-        return super().model(replace(trees, value=trees.value * self.settings.learning_rate))
+def _with_margins(trees: TreeEnsemble | None, classes: int, block: Block) -> Block:
+    margins = np.zeros((classes, len(block.key))) if block.margins is None else block.margins
+    return block._replace(margins=margins + trees.output(block.x).T if trees else margins)

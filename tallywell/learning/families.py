@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 
 from tallywell.functions.answers import first_largest
 from tallywell.functions.sql import array_of, ddl, project, quote
+from tallywell.learning.adaptive_boosting import AdaptiveBooster, AdaptiveSettings
 from tallywell.learning.bayes import BayesModel, BayesSettings, fit_bayes
-from tallywell.learning.boosting import AdaptiveSettings, BoostSettings, fit_boosters
 from tallywell.learning.forests import ForestSettings, fit_forests
+from tallywell.learning.gradient_boosting import BoostSettings, GradientBooster
 from tallywell.learning.growth import TreeModel
 from tallywell.learning.linear import LinearModel, LinearSettings, fit_linear
 from tallywell.learning.matrices import Matrices, Name
-from tallywell.learning.nearest import NeighbourModel, NeighbourSettings, fit_neighbours
+from tallywell.learning.nearest import NeighbourModel, NeighbourSettings, fit_neighbours, vote
 from tallywell.operators.vectors import map_features
 
 type Model = LinearModel | BayesModel | TreeModel | NeighbourModel
@@ -85,14 +86,14 @@ FAMILIES = {
     ),
     "random_forest": Family(fit_forests, ForestSettings(depth=7, bins=16), _FOREST_SPACE),
     "extra_trees": Family(fit_forests, ForestSettings(depth=7, bootstrap=False, random_cuts=True), _FOREST_SPACE),
-    "adaptive_boosting": Family(fit_boosters, AdaptiveSettings(), {"learning_rate": log_uniform(0.01, 1)}),
+    "adaptive_boosting": Family(AdaptiveBooster.fit, AdaptiveSettings(), {"learning_rate": log_uniform(0.01, 1)}),
     "gradient_boosting": Family(
-        fit_boosters,
+        GradientBooster.fit,
         BoostSettings(second_order=False, subset_features=True, l2=0.0, min_child_weight=1e-3, row_share=0.8),
         {"pruning": uniform(0, 0.1), "learning_rate": log_uniform(0.01, 0.3), "row_share": log_uniform(0.5, 1)},
     ),
     "regularised_boosting": Family(
-        fit_boosters,
+        GradientBooster.fit,
         BoostSettings(learning_rate=0.15, depth=2, l1=0.1, l2=10.0, min_gain=0.1, min_child_weight=5.0, row_share=0.8),
         {
             "learning_rate": log_uniform(0.1, 0.5),
@@ -106,7 +107,7 @@ FAMILIES = {
         },
     ),
     "leafwise_boosting": Family(
-        fit_boosters,
+        GradientBooster.fit,
         BoostSettings(
             "leafwise", learning_rate=0.07, depth=4, leaves=8, l2=10.0, min_leaf_rows=50, row_share=0.8, bins=63
         ),
@@ -123,7 +124,7 @@ FAMILIES = {
         },
     ),
     "symmetric_boosting": Family(
-        fit_boosters,
+        GradientBooster.fit,
         BoostSettings("symmetric", depth=4, l2=5.0),
         {
             "learning_rate": log_uniform(0.01, 0.3),
@@ -148,21 +149,26 @@ def fit_classifier(
     """Fit one model on rows with a ``label`` and finite features; none if there is nothing to learn from."""
     chosen = family_named(family)
     if chosen.learn in (fit_bayes, fit_neighbours):
+        # These read their rows only once, so dealing and caching them would be wasted.
         return chosen.fit(Matrices.from_frame(df, features, key, classes, deal=False), {0: params}).get(0)
     with Matrices.from_frame(df, features, key, classes).cached() as matrices:
         return chosen.fit(matrices, {0: params}).get(0)
 
 
+def probability_columns(classes: int) -> list[str]:
+    return [f"p_{k}" for k in range(classes)]
+
+
 def predict(
     df: DataFrame, features: Sequence[str], key: str, classes: int, model: Model | None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The key, the kept columns, the ``prediction`` and ``p_0``, ``p_1``, ...; null without a model."""
-    kept, shares = [key, *keep], [f"p_{k}" for k in range(classes)]
+    kept, shares = [key, *keep], probability_columns(classes)
     if model is None:
         scored = project(df, kept, dict.fromkeys(shares, "double(NULL)"))
     elif isinstance(model, NeighbourModel):
         queries = project(df, derived={"group": str(model.group), "id": quote(key), "vector": array_of(features)})
-        scored = project(df, kept).join(model.vote(queries, [model.group]).withColumnRenamed("id", key), key, "left")
+        scored = project(df, kept).join(vote(queries, [model]).withColumnRenamed("id", key), key, "left")
     else:
         scored = map_features(
             df, features, lambda x: model.probabilities(x).T, ddl(dict.fromkeys(shares, "double")), kept

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from tallywell.learning.growth import Bins, Growth, Options, TreeModel, binned
+from tallywell.learning.growth import Bins, Growth, Options, TreeModel, binned, purity
 from tallywell.learning.matrices import Block, Matrices, Name
 from tallywell.learning.moments import class_weights
 from tallywell.operators.vectors import chunks
@@ -19,6 +19,8 @@ from tallywell.operators.vectors import chunks
 _BOOTSTRAP_COPIES = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(8)]), (np.arange(256) + 0.5) / 256
 ).astype(np.uint8)
+# A split must beat its node by more than rounding could.
+_ROUNDING = 1 + 1e-12
 _WORD_BITS = 64
 _WORDS_AT_ONCE = 2**15
 
@@ -67,7 +69,9 @@ def grow_forests(
 
 class _Forest:
     def __init__(self, settings: ForestSettings, bins: Bins, classes: int):
-        self.settings, self.classes, pool = settings, classes, np.arange(len(bins.edges))
+        self.settings = settings
+        self.classes = classes
+        pool = np.arange(len(bins.edges))
         self.centres = bins.centres if settings.random_cuts else None
         tries = math.isqrt(len(pool)) if settings.subset_features else len(pool)
         self.growth = Growth(
@@ -102,26 +106,27 @@ class _Forest:
 
     def advance(self, counts: np.ndarray) -> "_Forest | TreeModel":
         """Split the batch; once no node is left to grow, return the model."""
-        growth, options, smallest = self.growth, self.growth.options(), self.settings.min_leaf_rows
+        growth, options = self.growth, self.growth.options()
         left, right = sides = growth.sides(options, counts)
         node_weights = self._class_weights()[growth.tree[growth.batch]].T
-        weights, before = node_weights.take(options.position, axis=1), _purity(
-            growth.totals[growth.batch].T, node_weights
-        )
-        gains = _purity(left, weights) + _purity(right, weights) - before[options.position] * (1 + 1e-12)
+        weights = node_weights.take(options.position, axis=1)
+        unsplit = purity(growth.totals[growth.batch].T * node_weights)
+        gains = purity(left * weights) + purity(right * weights) - unsplit[options.position] * _ROUNDING
         smaller_side = np.minimum(left.sum(axis=0), right.sum(axis=0))
-        gains *= smaller_side >= smallest
+        gains *= smaller_side >= self.settings.min_leaf_rows
         if self.settings.random_cuts:
             gains *= self._random_cuts(options, divides=smaller_side > 0)
-        growth.split(
-            options, gains, sides, lambda totals: (totals.sum(axis=1) >= 2 * smallest) & ((totals > 0).sum(axis=1) > 1)
-        )
+        growth.split(options, gains, sides, self._can_grow)
         growth.next_batch()
         return self._model() if growth.finished else self
 
+    def _can_grow(self, counts: np.ndarray) -> np.ndarray:
+        return (counts.sum(axis=1) >= 2 * self.settings.min_leaf_rows) & (np.count_nonzero(counts, axis=1) > 1)
+
     def _copies(self, block: Block) -> np.ndarray:
         """Trees by rows: how often the row is in the tree's sample. One hash serves eight trees."""
-        trees, copies = self.settings.trees, block.copies.astype(np.min_scalar_type(8 * block.copies.max()))
+        trees = self.settings.trees
+        copies = block.copies.astype(np.min_scalar_type(8 * block.copies.max()))
         if not self.settings.bootstrap:
             return np.tile(copies, (trees, 1))
         draws = [block.hashes(self.settings.seed, tree).view(np.uint8).reshape(-1, 8).T for tree in range(0, trees, 8)]
@@ -161,9 +166,3 @@ class _Forest:
 
 def _bit_sets(flags: np.ndarray) -> np.ndarray:
     return np.packbits(np.ascontiguousarray(flags), axis=1).view(np.uint64)
-
-
-def _purity(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """A node's weight times one minus its Gini impurity; classes run along the first axis."""
-    weighted = counts * weights
-    return np.einsum("k...,k...->...", weighted, weighted) / np.maximum(weighted.sum(axis=0), 1e-300)

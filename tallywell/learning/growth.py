@@ -112,13 +112,23 @@ class Growth:
     def __init__(
         self, trees: int, statistics: int, cuts: np.ndarray, pool: np.ndarray, tries: int, depth: int, seed: list[int]
     ):
-        self.trees, self.cuts_per_feature, self.max_depth = trees, cuts, depth
-        self.pool, self.tries, self.rng = pool, min(tries, len(pool)), np.random.default_rng(seed)
+        self.trees = trees
+        self.cuts_per_feature = cuts
+        self.pool = pool
+        self.tries = min(tries, len(pool))
+        self.max_depth = depth
+        self.rng = np.random.default_rng(seed)
         self.test_feature = np.r_[0, np.arange(len(cuts)).repeat(cuts)].astype(np.int32)
         self.test_cut = np.r_[_NO_SPLIT, _counting_up(cuts)].astype(np.uint8)
-        self.tree, self.left = np.arange(trees, dtype=np.int32), np.arange(trees)
-        self.depth, self.test = np.zeros(trees, np.int8), np.zeros(trees, np.int32)
-        self.gain, self.totals, self.waiting = np.zeros(trees), np.zeros((trees, statistics)), np.arange(trees)
+
+        self.left = np.arange(trees)
+        self.tree = np.arange(trees, dtype=np.int32)
+        self.depth = np.zeros(trees, np.int8)
+        self.totals = np.zeros((trees, statistics))
+        self.test = np.zeros(trees, np.int32)
+        self.gain = np.zeros(trees)
+
+        self.waiting = np.arange(trees)
         self.next_batch()
 
     @property
@@ -155,7 +165,11 @@ class Growth:
         return left, whole.take(options.position, axis=1) - left
 
     def split(
-        self, options: Options, gains: np.ndarray, sides: tuple[np.ndarray, np.ndarray], can_grow: Callable
+        self,
+        options: Options,
+        gains: np.ndarray,
+        sides: tuple[np.ndarray, np.ndarray],
+        can_grow: Callable[[np.ndarray], np.ndarray | bool] = lambda totals: True,
     ) -> None:
         """Split each batch node at its largest gain, if positive; children that ``can_grow`` by their totals wait."""
         gains = gains * (options.test > 0)
@@ -163,8 +177,11 @@ class Growth:
             (gains > 0) & (gains == np.maximum.reduceat(gains, options.node_starts)[options.position])
         )
         chosen = winners[np.unique(options.position[winners], return_index=True)[1]]
-        parents, children = self.batch[options.position[chosen]], len(self.left) + np.arange(2 * len(chosen))
-        self.left[parents], self.test[parents], self.gain[parents] = children[::2], options.test[chosen], gains[chosen]
+        parents = self.batch[options.position[chosen]]
+        children = len(self.left) + np.arange(2 * len(chosen))
+        self.left[parents] = children[::2]
+        self.test[parents] = options.test[chosen]
+        self.gain[parents] = gains[chosen]
 
         totals = np.stack([side[:, chosen].T for side in sides], axis=1).reshape(len(children), self.totals.shape[1])
         depth = self.depth[parents].repeat(2) + 1
@@ -183,14 +200,17 @@ class Growth:
 
     def keep_splits(self, keep: np.ndarray) -> None:
         """Turn all other nodes into leaves and forget the nodes below them."""
-        self.left[~keep], self.test[~keep], self.gain[~keep] = np.flatnonzero(~keep), 0, 0
+        self.left[~keep] = np.flatnonzero(~keep)
+        self.test[~keep] = 0
+        self.gain[~keep] = 0
         is_reached = self.depth == 0
         for nodes in self.inner_levels():
             is_reached[self.left[nodes]] = is_reached[self.left[nodes] + 1] = is_reached[nodes]
         renumbered = np.cumsum(is_reached) - 1
         for name in self._PER_NODE:
             setattr(self, name, getattr(self, name)[is_reached])
-        self.left, self.waiting = renumbered[self.left], renumbered[self.waiting[is_reached[self.waiting]]]
+        self.left = renumbered[self.left]
+        self.waiting = renumbered[self.waiting[is_reached[self.waiting]]]
 
     def gains_by_feature(self) -> np.ndarray:
         """Trees by features: the summed gain of the splits."""
@@ -200,13 +220,19 @@ class Growth:
 
     def ensemble(self, cover: np.ndarray, value: np.ndarray) -> TreeEnsemble:
         """The trees, with bin numbers as thresholds. An empty node gets a tiny cover, to keep shares defined."""
-        right, tests = self.left + (self.test > 0), (self.test_feature[self.test], self.test_cut[self.test])
+        right = self.left + (self.test > 0)
+        tests = (self.test_feature[self.test], self.test_cut[self.test])
         return TreeEnsemble(np.arange(self.trees), self.left, right, right, *tests, np.maximum(cover, 1e-9), value)
 
     def inner_levels(self) -> list[np.ndarray]:
         return [np.flatnonzero((self.depth == depth) & (self.test > 0)) for depth in range(self.depth.max())]
 
 
+def purity(class_weights: np.ndarray) -> np.ndarray:
+    """A node's weight times one minus its Gini impurity; classes run along the first axis."""
+    return np.einsum("k...,k...->...", class_weights, class_weights) / np.maximum(class_weights.sum(axis=0), 1e-300)
+
+
 def _counting_up(lengths: np.ndarray) -> np.ndarray:
     """0, 1, ... up to each length in turn."""
     return np.arange(lengths.sum()) - (np.cumsum(lengths) - lengths).repeat(lengths)

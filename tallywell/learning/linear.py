@@ -70,13 +70,17 @@ class _Descent:
 
     def __init__(self, settings: LinearSettings, seen: ClassMoments):
         self.settings = settings
-        self.mean, self.span, self.is_varying = seen.mean, np.where(seen.span > 0, seen.span, 1.0), seen.span > 0
+        self.mean = seen.mean
+        self.span = np.where(seen.span > 0, seen.span, 1.0)
+        self.is_varying = seen.span > 0
         self.is_present = seen.counts > 0
         self.row_weights = settings.c * class_weights(seen.counts, settings.class_weight)
         self.best = np.zeros((self.is_present.sum(), len(self.mean) + 1))
         shares = (seen.counts * self.row_weights)[self.is_present] / (seen.counts @ self.row_weights)
         self.best[:, -1] = np.log(shares) if settings.loss == "logistic" else 2 * shares - 1
-        self.proposal, self.objective, self.converged = self.best, np.inf, len(self.best) < 2
+        self.proposal = self.best
+        self.objective = np.inf
+        self.converged = len(self.best) < 2
 
     def measure(self, block: Block) -> tuple[float, np.ndarray, np.ndarray]:
         """The block's loss, gradient and parts of the Hessian at the proposed coefficients."""
@@ -88,12 +92,15 @@ class _Descent:
         weight = self.row_weights[block.label] * block.copies
         if self.settings.loss == "logistic":
             p = softmax(margins, axis=0)
-            loss, slope = -np.log(np.maximum((p * is_class).sum(axis=0), 1e-300)), p - is_class
+            loss = -np.log(np.maximum((p * is_class).sum(axis=0), 1e-300))
+            slope = p - is_class
             curvatures = [p[a] * p[b] for a, b in combinations(range(len(p)), 2)]
         else:
             sign = 2.0 * is_class - 1
             shortfall = np.maximum(1 - sign * margins, 0)
-            loss, slope, curvatures = np.square(shortfall).sum(axis=0), -2 * sign * shortfall, 2.0 * (shortfall > 0)
+            loss = np.square(shortfall).sum(axis=0)
+            slope = -2 * sign * shortfall
+            curvatures = 2.0 * (shortfall > 0)
         gradient = ((slope * weight).astype(z.dtype) @ z.T).astype(float)
         # The Hessian only steers the step, so single precision is enough.
         z = z.astype(np.float32, copy=False)
@@ -109,7 +116,9 @@ class _Descent:
             return self
         self.best, self.objective = self.proposal, objective
 
-        start, gradient, hessian = self.best.ravel(), gradient.ravel(), self._hessian(hessian_parts)
+        start = self.best.ravel()
+        gradient = gradient.ravel()
+        hessian = self._hessian(hessian_parts)
         is_penalised = np.tile(np.r_[np.ones(len(self.mean)), 0], len(self.best))
         if self.settings.penalty == "l2":
             move = -np.linalg.solve(hessian + np.diag(is_penalised), gradient + is_penalised * start)
@@ -150,14 +159,17 @@ def _minimise_with_l1(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarr
     for _ in range(20):
         probe = curvature @ (probe / np.linalg.norm(probe))
     rate = 0.8 / np.linalg.norm(probe)
-    origin, pull, limit = start * scale, rate * gradient / scale, rate * l1 / scale
+    origin = start * scale
+    pull = rate * gradient / scale
+    limit = rate * l1 / scale
     current, ahead, streak, first_change = origin, origin, 0, None
     for _ in range(_MAX_INNER_STEPS):
         target = ahead - pull - rate * (curvature @ (ahead - origin).astype(np.float32))
         following = target - np.minimum(np.maximum(target, -limit), limit)
         correction, advance = following - ahead, following - current
         streak = streak + 1 if correction @ advance > 0 else 0
-        current, ahead = following, following + streak / (streak + 3) * advance
+        current = following
+        ahead = following + streak / (streak + 3) * advance
         change = correction @ correction
         first_change = first_change or change
         if change <= 1e-5 * first_change:

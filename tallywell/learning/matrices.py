@@ -208,9 +208,11 @@ class Matrices:
         def finish_each(totals: Iterable[tuple[Name, Any]]) -> list[tuple[Name, Any]]:
             return [(name, finish(states[name], total)) for name, total in totals]
 
-        partials, run_job = self.rdd.flatMap(measure_piece), self.rdd.context.runJob
+        partials = self.rdd.flatMap(measure_piece)
+        run_job = self.rdd.context.runJob
         homes = {self.homes[name] for name in states if name in self.homes}
-        pieces, count = max(map(len, homes), default=0), partials.getNumPartitions()
+        pieces = max(map(len, homes), default=0)
+        count = partials.getNumPartitions()
         partitions = sorted({at % count for home in homes for at in home})
         if pieces <= 1:
             return dict(run_job(partials, finish_each, partitions))

@@ -21,11 +21,15 @@ class ClassMoments(NamedTuple):
     def of_block(cls, classes: int, block: Block) -> "ClassMoments":
         shape = (classes, block.x.shape[1])
         counts = np.bincount(block.label, block.copies, classes)
-        means, scatter, lows, highs = np.zeros(shape), np.zeros(shape), np.full(shape, np.inf), np.full(shape, -np.inf)
+        means = np.zeros(shape)
+        scatter = np.zeros(shape)
+        lows = np.full(shape, np.inf)
+        highs = np.full(shape, -np.inf)
         for k in np.flatnonzero(counts):
             members = block.rows(np.flatnonzero(block.label == k))
             lows[k], highs[k] = members.x.min(axis=0), members.x.max(axis=0)
-            x, copies = members.x.astype(float), members.copies.astype(float)
+            x = members.x.astype(float)
+            copies = members.copies.astype(float)
             means[k] = (copies @ x / counts[k]).clip(lows[k], highs[k])
             x -= means[k]
             scatter[k] = copies @ np.square(x, out=x)
@@ -34,9 +38,11 @@ class ClassMoments(NamedTuple):
     def merge(self, other: "ClassMoments") -> "ClassMoments":
         """The pairwise update of Chan, Golub and LeVeque, which doesn't lose precision to large means."""
         counts = self.counts + other.counts
-        share, gap = (other.counts / np.maximum(counts, 1))[:, None], other.means - self.means
+        share = (other.counts / np.maximum(counts, 1))[:, None]
+        gap = other.means - self.means
         scatter = self.scatter + other.scatter + gap * (gap * share * self.counts[:, None])
-        lows, highs = np.minimum(self.lows, other.lows), np.maximum(self.highs, other.highs)
+        lows = np.minimum(self.lows, other.lows)
+        highs = np.maximum(self.highs, other.highs)
         return ClassMoments(counts, self.means + gap * share, scatter, lows, highs)
 
     def of_features(self, features: np.ndarray) -> "ClassMoments":

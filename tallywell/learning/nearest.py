@@ -1,13 +1,17 @@
 """The nearest-neighbour classifier. Its model is the table of training rows, which stays in storage."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallywell.functions.sql import extend, project
 from tallywell.learning.matrices import Matrices, Name
 from tallywell.operators.neighbours import nearest_neighbours, neighbour_votes
+from tallywell.session import concurrently
 from tallywell.sources.outputs import Table, Workspace
 
 
@@ -29,33 +33,38 @@ class NeighbourModel:
     table_path: str
     group: int
 
-    def vote(self, queries: DataFrame, groups: list[int]) -> DataFrame:
-        """``group``, ``id`` and the class probabilities of queries against the same groups of this table."""
-        known = Table(queries.sparkSession, self.table_path).read()
-        found = nearest_neighbours(
-            known.where(known.group.isin(groups)), queries, self.settings.neighbours, self.settings.power
-        )
-        prefix = {"uniform": "p", "distance": "weighted"}[self.settings.weights]
-        shares = {f"p_{k}": f"{prefix}_{k}" for k in range(self.classes)}
-        return project(neighbour_votes(found, self.classes), ["group", "id"], shares)
-
     def moved_to(self, table: Table) -> "NeighbourModel":
         """The same model with its training vectors copied into a table of their own."""
-        table.replace(self._vectors(table.spark))
+        table.replace(Table(table.spark, self.table_path).read().where(f"group = {self.group}"))
         return replace(self, table_path=table.path)
 
-    def _vectors(self, spark: SparkSession) -> DataFrame:
-        return Table(spark, self.table_path).read().where(f"group = {self.group}")
-
 
 def fit_neighbours(matrices: Matrices, settings: Mapping[Name, NeighbourSettings]) -> dict[Name, NeighbourModel]:
-    table = Workspace.fresh(matrices.spark, "neighbours").table("training_vectors")
+    """One model per matrix; their groups are numbered in the order of ``settings``."""
     # More copies of a row than there are neighbours can't change any vote.
     most = max(each.neighbours for each in settings.values())
-    rows = extend(
-        matrices.to_frame(list(settings), held_out=False), {"copy_no": f"explode(sequence(1, least(copies, {most})))"}
-    )
-    table.replace(project(rows, ["group", "label", "vector"], {"id": "if(copy_no = 1, id, xxhash64(id, copy_no))"}))
-    return {
-        name: NeighbourModel(settings[name], matrices.classes, table.path, group) for group, name in enumerate(settings)
-    }
+    rows = matrices.to_frame(list(settings), held_out=False)
+    copies = extend(rows, {"copy_no": f"explode(sequence(1, least(copies, {most})))"})
+    table = Workspace.fresh(matrices.spark, "neighbours").table("training_vectors")
+    table.replace(project(copies, ["group", "label", "vector"], {"id": "if(copy_no = 1, id, xxhash64(id, copy_no))"}))
+    return {name: NeighbourModel(settings[name], matrices.classes, table.path, at) for at, name in enumerate(settings)}
+
+
+def vote(queries: DataFrame, models: Iterable[NeighbourModel]) -> DataFrame:
+    """For rows of ``group``, ``id`` and ``vector``: the class probabilities under the model of their group.
+
+    Models that differ only in their group share one neighbour search.
+    """
+    groups_of = defaultdict(list)
+    for model in models:
+        groups_of[replace(model, group=0)].append(model.group)
+
+    def search(model: NeighbourModel) -> DataFrame:
+        in_groups = F.col("group").isin(groups_of[model])
+        known = Table(queries.sparkSession, model.table_path).read().where(in_groups)
+        found = nearest_neighbours(known, queries.where(in_groups), model.settings.neighbours, model.settings.power)
+        prefix = {"uniform": "p", "distance": "weighted"}[model.settings.weights]
+        shares = {f"p_{k}": f"{prefix}_{k}" for k in range(model.classes)}
+        return project(neighbour_votes(found, model.classes), ["group", "id"], shares)
+
+    return reduce(DataFrame.union, concurrently(queries.sparkSession, (partial(search, model) for model in groups_of)))

@@ -6,25 +6,20 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from tallywell.learning.boosting import BoostSettings, fit_boosters
-from tallywell.learning.forests import ForestSettings, fit_forests, grow_forests
-from tallywell.learning.growth import TreeModel, binned
+from tallywell.learning import shadow_trials
+from tallywell.learning.forests import ForestSettings, fit_forests
+from tallywell.learning.gradient_boosting import BoostSettings, GradientBooster
 from tallywell.learning.linear import LinearSettings, fit_linear
-from tallywell.learning.matrices import Block, Matrices, Name, add_each
+from tallywell.learning.matrices import Block, Matrices, Name
 from tallywell.learning.moments import ClassMoments, class_moments
 from tallywell.operators.feature_scores import INFORMATION_BINS
-from tallywell.operators.shadows import HitTally
-from tallywell.operators.splits import TRAIN_SHARE
 
 CORRELATION_LIMIT = 0.7
 LASSO = LinearSettings(penalty="l1", class_weight="none", tolerance=1e-4)
 EXTRA_TREES = ForestSettings(bootstrap=False, random_cuts=True, class_weight="none", depth=5)
-SHADOW_FOREST = ForestSettings(class_weight="none", depth=4, bins=16)
 # Inside a search, hundreds of mostly binary features are screened in every training set, with smaller trees.
-SCREENING_FOREST = replace(SHADOW_FOREST, depth=3, bins=8)
-SHADOW_TRIALS = 20
+SCREENING_FOREST = replace(shadow_trials.FOREST, depth=3, bins=8)
 
 # A short booster ranks each of the shrinking subsets. On noise a split gains about a chi-squared
 # value, so the minimum gain keeps a subset of pure noise from nominating anything.
@@ -57,7 +52,8 @@ def information_scores(matrices: Matrices, moments: Mapping[Name, ClassMoments])
     """Each feature's mutual information with the class over equal-width bins."""
 
     def count_pairs(seen: ClassMoments, block: Block) -> np.ndarray:
-        first_cell, size = block.label.astype(np.intp) * INFORMATION_BINS, len(seen.counts) * INFORMATION_BINS
+        first_cell = block.label.astype(np.intp) * INFORMATION_BINS
+        size = len(seen.counts) * INFORMATION_BINS
         scaled = (INFORMATION_BINS * (x - low) / (span or 1) for x, low, span in zip(block.x.T, seen.low, seen.span))
         bins = (np.minimum(x, INFORMATION_BINS - 1).astype(np.intp) for x in scaled)
         return np.array([np.bincount(first_cell + found, block.copies, size) for found in bins])
@@ -78,9 +74,9 @@ def lasso_scores(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> di
 
 
 def extra_trees_scores(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> dict[Name, np.ndarray]:
-    return {
-        name: model.importances for name, model in fit_forests(matrices, dict.fromkeys(moments, EXTRA_TREES)).items()
-    }
+    """Each feature's share of the Gini decrease in extremely randomised trees."""
+    models = fit_forests(matrices, dict.fromkeys(moments, EXTRA_TREES))
+    return {name: model.importances for name, model in models.items()}
 
 
 def correlations(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> dict[Name, np.ndarray]:
@@ -116,7 +112,8 @@ def visit_uncorrelated(
         strengths = np.abs(correlation[feature, selected])
         closest = selected[strengths.round(9).argmax()] if selected else None
         visits.append(Visit(feature, bool((strengths <= limit).all()), closest))
-        selected += [feature] * visits[-1].selected
+        if visits[-1].selected:
+            selected.append(feature)
     return visits
 
 
@@ -126,17 +123,17 @@ def subset_gains(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> di
     The first subset holds all uncorrelated features. Each further one drops the most informative of
     them, so that features which stronger ones overshadow get their turn.
     """
-    information, correlation = information_scores(matrices, moments), correlations(matrices, moments)
+    information = information_scores(matrices, moments)
+    correlation = correlations(matrices, moments)
     subsets = {}
     for name in moments:
         pool = [visit.feature for visit in visit_uncorrelated(information[name], correlation[name]) if visit.selected]
         subsets |= {(name, step): pool[step * len(pool) // SUBSETS :] for step in range(SUBSETS) if pool}
     gains = {name: np.full((SUBSETS, len(seen.span)), np.nan) for name, seen in moments.items()}
     if subsets:
-        narrowed = matrices.derive(
-            {key: (key[0], partial(Block.columns, chosen=kept)) for key, kept in subsets.items()}
-        )
-        for (name, step), model in fit_boosters(narrowed, dict.fromkeys(subsets, SUBSET_BOOSTER)).items():
+        steps = {key: (key[0], partial(Block.columns, chosen=kept)) for key, kept in subsets.items()}
+        models = GradientBooster.fit(matrices.derive(steps), dict.fromkeys(subsets, SUBSET_BOOSTER))
+        for (name, step), model in models.items():
             gains[name][step, subsets[name, step]] = model.importances / (model.importances.max() or 1)
     return gains
 
@@ -147,99 +144,13 @@ def recursive_boosted_choice(matrices: Matrices, moments: Mapping[Name, ClassMom
     return {name: np.flatnonzero((shares >= SHARE_OF_BEST_GAIN).any(axis=0)) for name, shares in gains.items()}
 
 
-class ShadowResult(NamedTuple):
-    """The final tally, and one entry of (trial number, feature, importance, shadow importance) per test."""
-
-    tally: HitTally
-    history: list[tuple[int, int, float, float]]
-
-
-def shadow_trials(
-    matrices: Matrices,
-    names: Collection[Name],
-    trials: int = SHADOW_TRIALS,
-    forest: ForestSettings = SHADOW_FOREST,
-    importance: str = "shapley",
-    percentile: float = 100,
-) -> dict[Name, ShadowResult]:
-    """Test every feature against shuffled copies over repeated forest fits.
-
-    A trial fits a forest on a stratified 70 % of the rows. A feature hits if its ``importance``, the mean
-    absolute 'shapley' value on the other rows or the 'impurity' decrease, exceeds the ``percentile`` of the
-    copies. Consecutive trials between which no feature can be dropped share their passes.
-    """
-    coded, bins = binned(matrices, names, forest.bins, forest.seed)
-    results = {name: ShadowResult(HitTally(len(found.edges)), []) for name, found in bins.items()}
-    done = dict.fromkeys(results, 0)
-    with coded.cached(held_out=False) as stored:
-        while pending := [
-            name for name, result in results.items() if done[name] < trials and result.tally.active.any()
-        ]:
-            tested = {
-                (name, done[name] + ahead + 1): np.flatnonzero(results[name].tally.active)
-                for name in pending
-                for ahead in range(results[name].tally.trials_until_a_drop(trials - done[name]))
-            }
-            fitting, testing = (
-                stored.derive(
-                    {
-                        key: (key[0], partial(_beside_shadows, active, forest.seed, key[1], side))
-                        for key, active in tested.items()
-                    }
-                )
-                for side in (True, False)
-            )
-            forests = grow_forests(
-                fitting,
-                {key: bins[key[0]].take(np.tile(active, 2)) for key, active in tested.items()},
-                {key: replace(forest, seed=forest.seed + key[1]) for key in tested},
-            )
-            scores = _IMPORTANCES[importance](testing, forests)
-            for (name, trial_no), active in tested.items():
-                real, shadow = scores.get((name, trial_no), np.zeros(2 * len(active))).reshape(2, -1)
-                results[name].tally.record(active, real > np.percentile(shadow, percentile))
-                results[name].history.extend(
-                    (trial_no, *entry) for entry in zip(active.tolist(), real.tolist(), shadow.tolist())
-                )
-                done[name] = trial_no
-    return results
-
-
 def shadow_choice(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> dict[Name, np.ndarray]:
-    results = shadow_trials(matrices, moments, forest=SCREENING_FOREST)
-    return {name: np.flatnonzero(result.tally.accepted) for name, result in results.items()}
-
+    """The features that shadow trials accept."""
+    selections = shadow_trials.run_shadow_trials(matrices, moments, forest=SCREENING_FOREST)
+    return {name: np.flatnonzero(selection.tally.accepted) for name, selection in selections.items()}
 
-def _beside_shadows(active: np.ndarray, seed: int, trial_no: int, for_fitting: bool, block: Block) -> Block:
-    """One side of a trial's stratified split: the active features, followed by their shuffled copies.
 
-    Blocks are random subsets of their matrix, so shuffling and splitting inside them needs no data movement.
-    """
-    rng = np.random.default_rng([seed, trial_no, block.key.view(np.uint64)[0]])
-    mixed = block.columns(active).rows(rng.permutation(len(block.key)))
-    real, is_fitted = mixed.x.T, np.zeros(len(mixed.key), bool)
-    for members in (np.flatnonzero(mixed.label == label) for label in np.unique(mixed.label)):
-        is_fitted[members[: int(len(members) * TRAIN_SHARE + rng.random())]] = True
-    # With the rows in random order, rotating each column by its own amount shuffles them independently.
-    rotations = sliding_window_view(np.hstack([real, real]), len(mixed.key), axis=1)
-    amounts = np.resize(1 + rng.permutation(max(len(mixed.key) - 1, 1)), len(real))
-    doubled = mixed._replace(x=np.vstack([real, rotations[np.arange(len(real)), amounts]]).T)
-    return doubled.rows(np.flatnonzero(is_fitted == for_fitting))
-
-
-def _shapley_importances(testing: Matrices, forests: Mapping[Name, TreeModel]) -> dict[Name, np.ndarray]:
-    return testing.aggregate(
-        forests,
-        measure=lambda model, block: (np.abs(replace(model).attributions(block.x)).sum(axis=(0, 2)), len(block.x)),
-        finish=lambda _, totals: totals[0] / totals[1],
-        merge=add_each,
-    )
-
-
-_IMPORTANCES = {
-    "shapley": _shapley_importances,
-    "impurity": lambda testing, forests: {name: model.importances for name, model in forests.items()},
-}
+# Rankers score every feature and leave the number to keep open; the other selectors decide it themselves.
 RANKERS: dict[str, Callable] = {
     "lasso": lasso_scores,
     "extra_trees": extra_trees_scores,

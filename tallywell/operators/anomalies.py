@@ -79,7 +79,8 @@ def with_matching_sample(df: DataFrame, score: str, key: str, seed: int) -> Data
         )
         for test in sorted(tests.collect()):
             if test.size == size and test.gap * math.sqrt(rows * size / (rows + size)) < KS_LIMIT:
-                ticket, (last_ticket, last_key) = _uniform(quote(key), seed, test.draw), map(literal, test.last)
+                ticket = _uniform(quote(key), seed, test.draw)
+                last_ticket, last_key = map(literal, test.last)
                 is_sampled = f"{ticket} < {last_ticket} OR {ticket} = {last_ticket} AND {quote(key)} <= {last_key}"
                 return extend(df, {"sampled": is_sampled})
     return extend(df, {"sampled": "true"})
@@ -107,7 +108,8 @@ def _isolation_tree(sample: np.ndarray, rng: np.random.Generator) -> TreeEnsembl
         if depth >= math.log2(TREE_ROWS) or (low == high).all():
             nodes.append((node, node, 0, 0.0, len(x), [depth + _search_length(len(x))]))
             continue
-        feature, share = rng.choice(np.flatnonzero(low < high)), rng.random()
+        feature = rng.choice(np.flatnonzero(low < high))
+        share = rng.random()
         threshold = np.clip(
             (1 - share) * low[feature] + share * high[feature], low[feature], np.nextafter(high[feature], -np.inf)
         )

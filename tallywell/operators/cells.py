@@ -47,6 +47,10 @@ class CellTree:
                 members += [rows[sample[rows, axis] <= cut], rows[sample[rows, axis] > cut]]
         return cls(np.array(left), np.array(axes), np.array(cuts))
 
+    @property
+    def is_divided(self) -> bool:
+        return len(self.left) > 1
+
     def cell_of(self, x: np.ndarray) -> np.ndarray:
         nodes, rows = np.zeros(len(x), np.intp), np.arange(len(x))
         while (self.left[nodes] != nodes).any():
@@ -79,13 +83,19 @@ def grow_cell_trees(points: DataFrame, cell_rows: int = CELL_ROWS, min_rows: int
 
 def with_cells(points: DataFrame, trees: dict[int, CellTree]) -> DataFrame:
     """Add each point's ``cell``."""
-    divided = {group: tree for group, tree in trees.items() if len(tree.left) > 1}
+    divided = {group: tree for group, tree in trees.items() if tree.is_divided}
     if not divided:
         return extend(points, {"cell": "0"})
 
     @F.arrow_udf("int")
+    @property
+    def is_divided(self) -> bool:
+        return len(self.left) > 1
+
     def cell_of(groups: pa.Array, vectors: pa.Array) -> pa.Array:
-        group, x, cells = groups.to_numpy(), as_matrix(vectors), np.zeros(len(groups), np.int32)
+        group = groups.to_numpy()
+        x = as_matrix(vectors)
+        cells = np.zeros(len(groups), np.int32)
         for number in divided.keys() & set(np.unique(group)):
             cells[group == number] = divided[number].cell_of(x[group == number])
         return pa.array(cells)

@@ -39,7 +39,8 @@ def find_exemplars(
 
     def choose(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
-        x, weights = as_matrix(shard["vector"]), shard["weight"].to_numpy()
+        x = as_matrix(shard["vector"])
+        weights = shard["weight"].to_numpy()
         subsets = cells.compact_subsets(x, _MESSAGE_ROWS)
         chosen = [subset[propagate_affinity(x[subset], weights[subset], price, damping)] for subset in subsets]
         return shard.select(["id", "vector"]).take(np.concatenate(chosen))
@@ -97,7 +98,9 @@ def propagate_affinity(x: np.ndarray, weights: np.ndarray, price: float, damping
     noise = np.random.default_rng(0).random(cost.shape, np.float32)
     similarity = -((cost / price + np.eye(len(x))) * (1 + 1e-3 * noise)).astype(np.float32)
     responsibility, availability, update = np.zeros((3, *cost.shape), np.float32)
-    own, is_exemplar, stable = np.arange(len(x)), np.zeros(len(x), bool), 0
+    own = np.arange(len(x))
+    is_exemplar = np.zeros(len(x), bool)
+    stable = 0
 
     def damp(messages: np.ndarray) -> None:
         messages -= update
@@ -121,7 +124,8 @@ def propagate_affinity(x: np.ndarray, weights: np.ndarray, price: float, damping
         update[own, own] = self_availability
         damp(availability)
 
-        previous, is_exemplar = is_exemplar, responsibility[own, own] + availability[own, own] > 0
+        previous = is_exemplar
+        is_exemplar = responsibility[own, own] + availability[own, own] > 0
         stable = stable + 1 if is_exemplar.any() and (previous == is_exemplar).all() else 0
         if stable >= _STABLE_ITERATIONS:
             break

@@ -51,7 +51,8 @@ def contrast_matrix(kind: str, levels: int) -> np.ndarray:
     """One row per level and one column per contrast."""
     if levels < 2:
         return np.zeros((levels, 0))
-    level, contrast = np.arange(levels)[:, None], np.arange(levels - 1)
+    level = np.arange(levels)[:, None]
+    contrast = np.arange(levels - 1)
     match kind:
         case "helmert":
             return np.where(level <= contrast, -1.0, (level == contrast + 1) * level)

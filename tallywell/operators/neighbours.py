@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.sql import aggregate, extend
 from tallywell.operators import cells
-from tallywell.operators.partitioning import checkpointed, first_per_key
+from tallywell.operators.partitioning import checkpointed, first_per_key, on_all_cores
 from tallywell.operators.vectors import as_matrix, chunks
 
+_FOUND_SCHEMA = "group int, id bigint, neighbour_id bigint, neighbour_label int, cost double"
 _SUBSET_ROWS = 1024
 _DISTANCE_CELLS = 2**17
 _NOBODY = np.iinfo(np.int64).max
@@ -40,27 +41,22 @@ def nearest_neighbours(
     query's ``group`` and ``id``, and ``place``, ``neighbour_id``, ``neighbour_label`` and ``distance``.
     It is exact unless ``slack`` exceeds 1; no distance is more than ``slack`` times the true one at its place.
     """
-    # Among equal points only the first k can be anyone's neighbours, however many copies there are.
-    # The hash only makes sorting cheaper.
-    hashed = known.selectExpr("group", "id", "label", "vector", "xxhash64(group, vector) AS hash")
-    known = checkpointed(first_per_key(hashed, ["hash", "group", "vector"], ["id"], k).drop("hash"))
+    search = _Search(k, power, slack**power)
+    known = _without_surplus_copies(known, k)
     trees = cells.grow_cell_trees(known, cell_rows, min_rows=k)
     placed = cells.with_cells(known, trees)
     sizes, boxes = _measure_cells(placed, trees)
-    search = _Search(k, power, slack**power)
+    sharded = cells.with_parts(placed, sizes, task_rows, "shard")
 
     def visit(visits: DataFrame) -> DataFrame:
-        crowds, keys = cells.cell_sizes(visits), ["group", "cell", "shard", "lane"]
-        hosts = cells.with_parts(
-            cells.with_parts(placed, sizes, task_rows, "shard"), crowds, task_rows, "lane", copy=True
-        )
-        guests = cells.with_parts(
-            cells.with_parts(visits, crowds, task_rows, "lane"), sizes, task_rows, "shard", copy=True
-        )
-        schema = "group int, id bigint, neighbour_id bigint, neighbour_label int, cost double"
-        return guests.groupBy(*keys).cogroup(hosts.groupBy(*keys)).applyInArrow(
-            lambda a, b: search.in_cell(a, b), schema
-        )
+        """A query meets every shard of its cell, in one of the lanes that each shard is copied to."""
+        crowds = cells.cell_sizes(visits)
+        keys = ["group", "cell", "shard", "lane"]
+        in_lanes = cells.with_parts(visits, crowds, task_rows, "lane")
+        guests = cells.with_parts(in_lanes, sizes, task_rows, "shard", copy=True)
+        hosts = cells.with_parts(sharded, crowds, task_rows, "lane", copy=True)
+        meetings = on_all_cores(guests, keys).groupBy(*keys).cogroup(on_all_cores(hosts, keys).groupBy(*keys))
+        return meetings.applyInArrow(lambda asking, present: search.in_cell(asking, present), _FOUND_SCHEMA)
 
     def closest(found: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("group", "id").orderBy("cost", "neighbour_id"))
@@ -68,7 +64,7 @@ def nearest_neighbours(
 
     at_home = checkpointed(cells.with_cells(queries.select("group", "id", "vector"), trees))
     found = closest(visit(extend(at_home, {"bound": "double('inf')"})))
-    if len(sizes) > len(trees):
+    if any(tree.is_divided for tree in trees.values()):
         found = checkpointed(found)
         bounds = found.where(f"place = {k}").selectExpr("group", "id", "cost AS bound")
         bounded = at_home.join(bounds, ["group", "id"], "left").fillna({"bound": float("inf")})
@@ -92,7 +88,8 @@ def pair_costs(a: np.ndarray, b: np.ndarray, power: int = 2) -> np.ndarray:
 def closest_rows(queries: np.ndarray, known: np.ndarray, k: int, power: int = 2) -> tuple[np.ndarray, np.ndarray]:
     """The exact costs and the positions of each query's ``k`` closest known rows, ties to the earlier row."""
     k = min(k, len(known))
-    costs, positions = np.empty((len(queries), k)), np.empty((len(queries), k), np.intp)
+    costs = np.empty((len(queries), k))
+    positions = np.empty((len(queries), k), np.intp)
     reach = np.square(known - known[0]).sum(axis=1).max()
     for rows in chunks(len(queries), _DISTANCE_CELLS // len(known)):
         rough = pair_costs(queries[rows], known, power)
@@ -120,26 +117,43 @@ class _Search:
         return (np.abs(x - x.clip(low, high)) ** self.power).sum(axis=1)
 
     def in_cell(self, guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        """The same two steps as the whole search, over compact subsets of one cell."""
-        costs, positions = np.full((len(guests), self.k), np.inf), np.full((len(guests), self.k), _NOBODY)
+        """Each guest's closest hosts, as far as they lie within its bound."""
         hosts, bound = hosts.sort_by("id"), guests["bound"].to_numpy()
-        if len(guests) and len(hosts):
-            x, known = as_matrix(guests["vector"]), as_matrix(hosts["vector"])
-            subsets = list(cells.compact_subsets(known, _SUBSET_ROWS))
-            boxes = [(known[rows].min(axis=0), known[rows].max(axis=0)) for rows in subsets]
-            home = np.argmin([self.box_cost(x, *box) for box in boxes], axis=0)
-            for is_first_step in (True, False):
-                for at, (rows, box) in enumerate(zip(subsets, boxes)):
-                    reach = np.minimum(bound, costs[:, -1])
-                    asking = home == at if is_first_step else (home != at) & self.within(x, *box, reach)
-                    new_costs, new_positions = closest_rows(x[asking], known[rows], self.k, self.power)
-                    both = np.c_[positions[asking], rows[new_positions]], np.c_[costs[asking], new_costs]
-                    best = np.lexsort(both)[:, : self.k]
-                    positions[asking], costs[asking] = (np.take_along_axis(side, best, axis=1) for side in both)
+        costs, positions = self._closest(as_matrix(guests["vector"]), as_matrix(hosts["vector"]), bound)
         query, place = np.nonzero((positions != _NOBODY) & (costs <= bound[:, None]))
-        neighbours = hosts.select(["id", "label"]).take(positions[query, place])
-        columns = [*guests.select(["group", "id"]).take(query).columns, *neighbours.columns, costs[query, place]]
-        return pa.table(columns, ["group", "id", "neighbour_id", "neighbour_label", "cost"])
+        neighbour = positions[query, place]
+        return pa.table(
+            {
+                "group": guests["group"].take(query),
+                "id": guests["id"].take(query),
+                "neighbour_id": hosts["id"].take(neighbour),
+                "neighbour_label": hosts["label"].take(neighbour),
+                "cost": costs[query, place],
+            }
+        )
+
+    def _closest(self, x: np.ndarray, known: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same two steps as the whole search, over compact subsets: the nearest, then those within reach."""
+        costs = np.full((len(x), self.k), np.inf)
+        positions = np.full((len(x), self.k), _NOBODY)
+
+        def compare(asking: np.ndarray, subset: np.ndarray) -> None:
+            new_costs, new_positions = closest_rows(x[asking], known[subset], self.k, self.power)
+            all_costs = np.hstack([costs[asking], new_costs])
+            all_positions = np.hstack([positions[asking], subset[new_positions]])
+            best = np.lexsort((all_positions, all_costs))[:, : self.k]
+            costs[asking] = np.take_along_axis(all_costs, best, axis=1)
+            positions[asking] = np.take_along_axis(all_positions, best, axis=1)
+
+        if len(x) and len(known):
+            subsets = list(cells.compact_subsets(known, _SUBSET_ROWS))
+            boxes = [(known[subset].min(axis=0), known[subset].max(axis=0)) for subset in subsets]
+            nearest = np.argmin([self.box_cost(x, *box) for box in boxes], axis=0)
+            for at, subset in enumerate(subsets):
+                compare(nearest == at, subset)
+            for at, subset in enumerate(subsets):
+                compare((nearest != at) & self.within(x, *boxes[at], np.minimum(bound, costs[:, -1])), subset)
+        return costs, positions
 
     def other_cells(
         self, batches: Iterator[pa.RecordBatch], trees: dict[int, cells.CellTree], boxes: dict[int, np.ndarray]
@@ -147,17 +161,26 @@ class _Search:
         """A copy of each query for every further cell that could hold one of its neighbours."""
         for batch in (whole[rows] for whole in batches for rows in chunks(len(whole), _SUBSET_ROWS)):
             groups, home, bound = (batch[name].to_numpy() for name in ("group", "cell", "bound"))
-            x, cell_column = as_matrix(batch["vector"]), batch.schema.get_field_index("cell")
+            x = as_matrix(batch["vector"])
+            cell_column = batch.schema.get_field_index("cell")
             for group in trees.keys() & set(np.unique(groups)):
                 left, (low, high) = trees[group].left, boxes[group]
                 query = np.flatnonzero(groups == group)
                 node = np.zeros(len(query), np.intp)
                 while len(query):
                     near = self.within(x[query], low[node], high[node], bound[query]) & (node != home[query])
-                    arrived, onward = near & (left[node] == node), near & (left[node] != node)
+                    arrived = near & (left[node] == node)
+                    onward = near & (left[node] != node)
                     cell = pa.array(node[arrived], pa.int32())
                     yield batch.take(query[arrived]).set_column(cell_column, batch.schema.field("cell"), cell)
-                    query, node = np.tile(query[onward], 2), np.r_[left[node[onward]], left[node[onward]] + 1]
+                    query = np.tile(query[onward], 2)
+                    node = np.r_[left[node[onward]], left[node[onward]] + 1]
+
+
+def _without_surplus_copies(known: DataFrame, k: int) -> DataFrame:
+    """Among equal points only the first ``k`` can be anyone's neighbours. The hash makes sorting them cheap."""
+    hashed = known.selectExpr("group", "id", "label", "vector", "xxhash64(group, vector) AS hash")
+    return checkpointed(first_per_key(hashed, ["hash", "group", "vector"], ["id"], k).drop("hash"))
 
 
 def _measure_cells(placed: DataFrame, trees: dict[int, cells.CellTree]) -> tuple[dict, dict[int, np.ndarray]]:

@@ -48,7 +48,8 @@ def with_holdout(
 def with_class_weights(df: DataFrame, label: str) -> DataFrame:
     """Add ``balanced_weight``, which gives all classes equal totals, and the milder ``sqrt_balanced_weight``."""
     sizes = dict(collect_at_most(df.groupBy(label).count(), MAX_CLASSES, "classes"))
-    total, largest = sum(sizes.values()), max(sizes.values(), default=0)
+    total = sum(sizes.values())
+    largest = max(sizes.values(), default=0)
     weights = {
         "balanced_weight": {value: total / (len(sizes) * size) for value, size in sizes.items()},
         "sqrt_balanced_weight": {value: math.sqrt(largest / size) for value, size in sizes.items()},

@@ -37,9 +37,8 @@ def chunks(length: int, size: int) -> Iterator[slice]:
 
 def runs(values: np.ndarray, longest: int | None = None) -> Iterator[slice]:
     """The stretches of equal neighbouring values, cut up where they are longer than ``longest``."""
-    ends, step = [
-        *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)
-    ], max(longest or len(values), 1)
+    ends = [*(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+    step = max(longest or len(values), 1)
     return (slice(at, min(at + step, end)) for start, end in zip([0, *ends], ends) for at in range(start, end, step))
 
 

@@ -35,7 +35,8 @@ def forest_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def boosted_margins_and_losses(spark: SparkSession, sf_dir: str, early_trees: int = EARLY_TREES) -> DataFrame:
     """The saved booster's margin, that of its first trees, and its probability and losses for "not normal"."""
     nodes = _nodes(spark, sf_dir, "boosted")
-    whole, early = load_ensemble(nodes), load_ensemble(nodes, tree_limit=early_trees)
+    whole = load_ensemble(nodes)
+    early = load_ensemble(nodes, tree_limit=early_trees)
     both = replace(whole, value=np.hstack([whole.value, early.value]))
     margins = trees.tree_outputs(*feature_table(spark, sf_dir), both, ["margin", "early_margin"], ["row_id", "label"])
     scored = extend(margins, {"probability": "1 / (1 + exp(-margin))", "y": f"if({HAS_LABEL}, int(label > 0), NULL)"})
@@ -59,7 +60,8 @@ def tree_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def interventional_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact Shapley values of the saved booster's margin, with the exemplar rows as background."""
-    booster, background = load_ensemble(_nodes(spark, sf_dir, "boosted")), read_input(spark, sf_dir, "exemplar_rows")
+    booster = load_ensemble(_nodes(spark, sf_dir, "boosted"))
+    background = read_input(spark, sf_dir, "exemplar_rows")
     return trees.shapley_values(*_rows_on_all_cores(spark, sf_dir), booster, "row_id", background)
 
 

@@ -7,7 +7,7 @@ from itertools import combinations, compress
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywell.learning import selectors
+from tallywell.learning import selectors, shadow_trials
 from tallywell.learning.forests import ForestSettings, fit_forests
 from tallywell.learning.linear import LinearSettings, fit_linear
 from tallywell.learning.matrices import Matrices
@@ -58,7 +58,8 @@ def forest_impurity_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
 def lasso_selection(spark: SparkSession, sf_dir: str, keep: int = KEEP) -> DataFrame:
     """The weights of an L1-penalised logistic model on features scaled to 0-1, ranked by those of the first class."""
     matrices, features = _training_matrix(spark, sf_dir)
-    weights, is_varying = np.zeros((len(features) + 1, len(CLASSES))), np.zeros(len(features), bool)
+    weights = np.zeros((len(features) + 1, len(CLASSES)))
+    is_varying = np.zeros(len(features), bool)
     with matrices.cached() as stored:
         if seen := class_moments(stored, [0]).get(0):
             model = fit_linear(stored, {0: replace(selectors.LASSO, tolerance=LinearSettings.tolerance)})[0]
@@ -101,7 +102,8 @@ def recursive_boosted_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     matrices, features = _training_matrix(spark, sf_dir)
     with matrices.cached() as stored:
         gains = selectors.subset_gains(stored, class_moments(stored, [0])).get(0, np.empty((0, len(features))))
-    tried, on_top = (~np.isnan(gains)).sum(axis=0), (gains >= selectors.SHARE_OF_BEST_GAIN).sum(axis=0)
+    tried = (~np.isnan(gains)).sum(axis=0)
+    on_top = (gains >= selectors.SHARE_OF_BEST_GAIN).sum(axis=0)
     _write_selected(spark, sf_dir, list(compress(features, on_top)))
     rows = compress(zip(features, tried, on_top, np.nanmax(gains, axis=0, initial=0), on_top > 0), tried)
     return small_frame(
@@ -115,7 +117,7 @@ def shadow_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def shadow_selection(
-    spark: SparkSession, sf_dir: str, trials: int = selectors.SHADOW_TRIALS, importance: str = "shapley"
+    spark: SparkSession, sf_dir: str, trials: int = shadow_trials.TRIALS, importance: str = "shapley"
 ) -> DataFrame:
     """Which varying features reliably beat shuffled copies; every trial's importances are written."""
     matrices, features = _training_matrix(spark, sf_dir)
@@ -124,9 +126,9 @@ def shadow_selection(
         if (seen := class_moments(stored, [0]).get(0)) and seen.span.any():
             names = list(compress(features, seen.span))
             varying = stored.select({0: np.flatnonzero(seen.span)})
-            tally, tests = selectors.shadow_trials(varying, [0], trials, importance=importance)[0]
-            rows = list(zip(names, tally.trials, tally.hits, tally.decisions()))
-            history = [(0, trial_no, names[feature], *importances) for trial_no, feature, *importances in tests]
+            result = shadow_trials.run_shadow_trials(varying, [0], trials, importance=importance)[0]
+            rows = list(zip(names, result.tally.trials, result.tally.hits, result.tally.decisions()))
+            history = [(0, trial_no, names[feature], *scores) for trial_no, feature, *scores in result.history]
     out = _write_selected(spark, sf_dir, [name for name, *_, decision in rows if decision == "Accepted"])
     schema = "selection_id bigint, trial_no int, feature string, importance double, shadow_importance double"
     out.table("importance_history").replace(small_frame(spark, history, schema))

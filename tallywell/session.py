@@ -72,7 +72,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def publish_package(spark: SparkSession) -> str:
     """Write this package as a zip archive into the shared folder and return its path."""
-    buffer, path = io.BytesIO(), f"{new_run_folder(spark, 'package')}/tallywell-{uuid.uuid4().hex[:8]}.zip"
+    buffer = io.BytesIO()
+    path = f"{new_run_folder(spark, 'package')}/tallywell-{uuid.uuid4().hex[:8]}.zip"
     with zipfile.ZipFile(buffer, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())

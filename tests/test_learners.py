@@ -11,6 +11,7 @@ from tallywell.learning import boosting, selectors
 from tallywell.learning.families import FAMILIES
 from tallywell.learning.matrices import Matrices
 from tallywell.learning.moments import class_moments, softmax
+from tallywell.learning.shadow_trials import run_shadow_trials
 from tallywell.operators.feature_scores import anova_f, mutual_information
 from tallywell.sources.inputs import small_frame
 
@@ -188,9 +189,26 @@ def test_selectors_prefer_signal_to_noise_and_drop_constants(matrices, selector)
 
 
 def test_impurity_is_an_alternative_shadow_importance(matrices):
-    tally, history = selectors.shadow_trials(matrices, [0], trials=8, importance="impurity")[0]
-    assert list(tally.decisions()[:2]) == ["Accepted", "Accepted"] and not tally.accepted[3]
-    assert len(history) == tally.trials.sum()
+    result = run_shadow_trials(matrices, [0], trials=8, importance="impurity")[0]
+    assert list(result.tally.decisions()[:2]) == ["Accepted", "Accepted"] and not result.tally.accepted[3]
+    assert len(result.history) == result.tally.trials.sum()
+
+
+def test_a_fit_survives_losing_every_cached_block(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_REFRESH", 2)
+    monkeypatch.setattr(boosting, "REFRESHES_PER_CHECKPOINT", 2)
+    aggregate = Matrices.aggregate
+
+    def aggregate_after_a_loss(*arguments, **options):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            spark.sparkContext._jsc.env().blockManager().master().removeRdd(cached.id(), True)
+        return aggregate(*arguments, **options)
+
+    with Matrices.from_vectors(vectors(spark).repartition(2), 3).cached() as stored:
+        undisturbed = fit(stored, "gradient_boosting", iterations=3)
+        monkeypatch.setattr(Matrices, "aggregate", aggregate_after_a_loss)
+        disturbed = fit(stored, "gradient_boosting", iterations=3)
+    np.testing.assert_array_equal(disturbed.probabilities(X), undisturbed.probabilities(X))
 
 
 def test_block_scores_equal_the_table_operators(spark, matrices):
