@@ -5,6 +5,7 @@ Each step is one pass that sums loss, gradient and Hessian, and about ten suffic
 methods need hundreds. That suits tall matrices of up to a few hundred features.
 """
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
@@ -17,6 +18,7 @@ from tallywell.learning.moments import ClassMoments, class_moments, class_weight
 MAX_PASSES = 100
 _DAMPING = 1e-5
 _MAX_INNER_STEPS = 300
+_INNER_TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,8 @@ def fit_linear(matrices: Matrices, settings: Mapping[Name, LinearSettings]) -> d
         if not unfinished:
             break
         fits |= matrices.aggregate(unfinished, _Descent.measure, _Descent.step, add_each)
+    else:
+        warnings.warn(f"Some linear models are still improving after {MAX_PASSES} passes.", stacklevel=2)
     return {name: fit.model() for name, fit in fits.items()}
 
 
@@ -153,25 +157,34 @@ class _Descent:
 
 def _minimise_with_l1(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, l1: np.ndarray) -> np.ndarray:
     """Minimise a quadratic around ``start`` plus an L1 term: accelerated proximal gradient with restarts."""
+    # In units that give every coefficient the curvature 1, one step size suits them all.
     scale = np.sqrt(hessian.diagonal())
     curvature = (hessian / scale / scale[:, None]).astype(np.float32)
-    probe = np.cos(np.arange(len(start), dtype=np.float32))
-    for _ in range(20):
-        probe = curvature @ (probe / np.linalg.norm(probe))
-    rate = 0.8 / np.linalg.norm(probe)
+    rate = 0.8 / _largest_eigenvalue(curvature)
     origin = start * scale
     pull = rate * gradient / scale
-    limit = rate * l1 / scale
-    current, ahead, streak, first_change = origin, origin, 0, None
+    shrinkage = rate * l1 / scale
+
+    current = ahead = origin
+    streak, first_change = 0, None
     for _ in range(_MAX_INNER_STEPS):
         target = ahead - pull - rate * (curvature @ (ahead - origin).astype(np.float32))
-        following = target - np.minimum(np.maximum(target, -limit), limit)
+        following = target - np.minimum(np.maximum(target, -shrinkage), shrinkage)
         correction, advance = following - ahead, following - current
+        # Momentum builds up while the steps agree with it, and restarts when they don't.
         streak = streak + 1 if correction @ advance > 0 else 0
         current = following
         ahead = following + streak / (streak + 3) * advance
         change = correction @ correction
         first_change = first_change or change
-        if change <= 1e-5 * first_change:
+        if change <= _INNER_TOLERANCE * first_change:
             break
     return current / scale
+
+
+def _largest_eigenvalue(matrix: np.ndarray) -> float:
+    """An estimate by power iteration."""
+    probe = np.cos(np.arange(len(matrix), dtype=matrix.dtype))
+    for _ in range(20):
+        probe = matrix @ (probe / np.linalg.norm(probe))
+    return float(np.linalg.norm(probe))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tallywell.explain.ensemble import TreeEnsemble
 from tallywell.explain.trees import tree_outputs
@@ -55,29 +55,11 @@ def with_matching_sample(df: DataFrame, score: str, key: str, seed: int) -> Data
     """
     df = checkpointed(df)
     rows = df.count()
-    steps = cumulate(
-        aggregate(extend(df, {"everyone": "0"}), ["everyone", score], {"n": "count(*)"}),
-        ["everyone"],
-        [score],
-        {"through": ("sum", "n")},
-    )
-    shares = checkpointed(project(steps, [score], {"below": f"(through - n) / {rows}", "up_to": f"through / {rows}"}))
-    placed = checkpointed(project(lookup(df, shares, [score], key, size=64 * rows), [key, "below", "up_to"]))
-
+    placed = _distribution_at_rows(df, score, key, rows)
     unit = max(1, (2 * rows + SIZE_STEPS) // (2 * SIZE_STEPS))
     for attempt, size in enumerate(range(2 * unit, rows, unit)):
-        draws = f"explode(sequence({attempt * DRAWS_PER_SIZE}, {(attempt + 1) * DRAWS_PER_SIZE - 1}))"
-        tickets = extend(extend(placed, {"draw": draws}), {"ticket": _uniform(quote(key), seed, "draw")})
-        likely = tickets.where(f"ticket < {literal(_share_holding(size, rows))}")
-        samples = with_place(likely, ["draw"], ["ticket", key]).where(f"place <= {size}").drop("place", "group_size")
-        # The largest gap lies at a sampled score or just below one.
-        gap = f"max(greatest(place / {size} - up_to, below - (place - 1) / {size}))"
-        tests = aggregate(
-            with_place(samples, ["draw"], ["up_to", key]),
-            ["draw"],
-            {"gap": gap, "size": "count(*)", "last": f"max(struct(ticket, {quote(key)}))"},
-        )
-        for test in sorted(tests.collect()):
+        draws = range(attempt * DRAWS_PER_SIZE, (attempt + 1) * DRAWS_PER_SIZE)
+        for test in _test_draws(placed, key, seed, draws, size, rows):
             if test.size == size and test.gap * math.sqrt(rows * size / (rows + size)) < KS_LIMIT:
                 ticket = _uniform(quote(key), seed, test.draw)
                 last_ticket, last_key = map(literal, test.last)
@@ -86,6 +68,29 @@ def with_matching_sample(df: DataFrame, score: str, key: str, seed: int) -> Data
     return extend(df, {"sampled": "true"})
 
 
+def _distribution_at_rows(df: DataFrame, score: str, key: str, rows: int) -> DataFrame:
+    """Per key, the shares of all rows that score ``below`` its row and ``up_to`` it."""
+    counts = aggregate(extend(df, {"everyone": "0"}), ["everyone", score], {"n": "count(*)"})
+    steps = cumulate(counts, ["everyone"], [score], {"through": ("sum", "n")})
+    shares = project(steps, [score], {"below": f"(through - n) / {rows}", "up_to": f"through / {rows}"})
+    return checkpointed(project(lookup(df, shares, [score], key, size=64 * rows), [key, "below", "up_to"]))
+
+
+def _test_draws(placed: DataFrame, key: str, seed: int, draws: range, size: int, rows: int) -> list[Row]:
+    """Each draw takes the rows with its smallest tickets; gives its largest ``gap`` and its ``last`` ticket and key."""
+    repeated = extend(placed, {"draw": f"explode(sequence({draws[0]}, {draws[-1]}))"})
+    tickets = extend(repeated, {"ticket": _uniform(quote(key), seed, "draw")})
+    likely = tickets.where(f"ticket < {literal(_share_holding(size, rows))}")
+    samples = with_place(likely, ["draw"], ["ticket", key]).where(f"place <= {size}").drop("place", "group_size")
+    measures = {
+        # The largest gap lies at a sampled score or just below one.
+        "gap": f"max(greatest(place / {size} - up_to, below - (place - 1) / {size}))",
+        "size": "count(*)",
+        "last": f"max(struct(ticket, {quote(key)}))",
+    }
+    return sorted(aggregate(with_place(samples, ["draw"], ["up_to", key]), ["draw"], measures).collect())
+
+
 def _uniform(*inputs: str | int) -> str:
     """SQL for a number in [0, 1) that is a hash of the inputs."""
     return f"(shiftrightunsigned(xxhash64({', '.join(map(str, inputs))}), 11) / {literal(2.0**53)})"
@@ -102,6 +107,7 @@ def _search_length(items: int) -> float:
 
 
 def _isolation_tree(sample: np.ndarray, rng: np.random.Generator) -> TreeEnsemble:
+    """A tree whose leaves hold their path lengths; ``members`` is the queue of its nodes' rows and depths."""
     nodes, members = [], [(sample, 0)]
     for node, (x, depth) in enumerate(members):
         low, high = x.min(axis=0), x.max(axis=0)
@@ -109,10 +115,7 @@ def _isolation_tree(sample: np.ndarray, rng: np.random.Generator) -> TreeEnsembl
             nodes.append((node, node, 0, 0.0, len(x), [depth + _search_length(len(x))]))
             continue
         feature = rng.choice(np.flatnonzero(low < high))
-        share = rng.random()
-        threshold = np.clip(
-            (1 - share) * low[feature] + share * high[feature], low[feature], np.nextafter(high[feature], -np.inf)
-        )
+        threshold = min(rng.uniform(low[feature], high[feature]), np.nextafter(high[feature], -np.inf))
         nodes.append((len(members), len(members) + 1, feature, threshold, len(x), [0.0]))
         members += [(x[x[:, feature] <= threshold], depth + 1), (x[x[:, feature] > threshold], depth + 1)]
     left, right, feature, threshold, cover, value = map(np.array, zip(*nodes))

@@ -88,10 +88,6 @@ def with_cells(points: DataFrame, trees: dict[int, CellTree]) -> DataFrame:
         return extend(points, {"cell": "0"})
 
     @F.arrow_udf("int")
-    @property
-    def is_divided(self) -> bool:
-        return len(self.left) > 1
-
     def cell_of(groups: pa.Array, vectors: pa.Array) -> pa.Array:
         group = groups.to_numpy()
         x = as_matrix(vectors)

@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywell.functions.sql import aggregate, extend
+from tallywell.functions.sql import aggregate, extend, project
 from tallywell.operators import cells
 from tallywell.operators.partitioning import checkpointed, first_per_key, on_all_cores
 from tallywell.operators.vectors import as_matrix, chunks
 
+LANE_ROWS = 16_384
 _FOUND_SCHEMA = "group int, id bigint, neighbour_id bigint, neighbour_label int, cost double"
 _SUBSET_ROWS = 1024
 _DISTANCE_CELLS = 2**17
@@ -33,7 +34,8 @@ def nearest_neighbours(
     power: int = 2,
     slack: float = 1.0,
     cell_rows: int = cells.CELL_ROWS,
-    task_rows: int = cells.MAX_TASK_ROWS,
+    shard_rows: int = cells.MAX_TASK_ROWS,
+    lane_rows: int = LANE_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` nearest known points of its group by Minkowski distance, ties to the smaller id.
 
@@ -46,15 +48,15 @@ def nearest_neighbours(
     trees = cells.grow_cell_trees(known, cell_rows, min_rows=k)
     placed = cells.with_cells(known, trees)
     sizes, boxes = _measure_cells(placed, trees)
-    sharded = cells.with_parts(placed, sizes, task_rows, "shard")
+    sharded = cells.with_parts(placed, sizes, shard_rows, "shard")
 
     def visit(visits: DataFrame) -> DataFrame:
         """A query meets every shard of its cell, in one of the lanes that each shard is copied to."""
         crowds = cells.cell_sizes(visits)
         keys = ["group", "cell", "shard", "lane"]
-        in_lanes = cells.with_parts(visits, crowds, task_rows, "lane")
-        guests = cells.with_parts(in_lanes, sizes, task_rows, "shard", copy=True)
-        hosts = cells.with_parts(sharded, crowds, task_rows, "lane", copy=True)
+        in_lanes = cells.with_parts(visits, crowds, lane_rows, "lane")
+        guests = cells.with_parts(in_lanes, sizes, shard_rows, "shard", copy=True)
+        hosts = cells.with_parts(sharded, crowds, lane_rows, "lane", copy=True)
         meetings = on_all_cores(guests, keys).groupBy(*keys).cogroup(on_all_cores(hosts, keys).groupBy(*keys))
         return meetings.applyInArrow(lambda asking, present: search.in_cell(asking, present), _FOUND_SCHEMA)
 
@@ -93,9 +95,10 @@ def closest_rows(queries: np.ndarray, known: np.ndarray, k: int, power: int = 2)
     reach = np.square(known - known[0]).sum(axis=1).max()
     for rows in chunks(len(queries), _DISTANCE_CELLS // len(known)):
         rough = pair_costs(queries[rows], known, power)
-        limit = np.partition(rough, k - 1, axis=1)[:, k - 1]
+        limit = np.partition(rough, k - 1, axis=1)[:, k - 1] if k > 1 else rough.min(axis=1)
         # Whatever the rough costs can't rule out, overflowed ones included, is compared exactly.
-        query, candidate = np.nonzero(~(rough > (limit + 1e-9 * (np.abs(limit) + reach))[:, None]))
+        is_ruled_out = rough > (limit + 1e-9 * (np.abs(limit) + reach))[:, None]
+        query, candidate = np.divmod(np.flatnonzero(~is_ruled_out), len(known))
         exact = (np.abs(queries[rows][query] - known[candidate]) ** power).sum(axis=1)
         best = np.lexsort((exact, query))[np.searchsorted(query, np.arange(len(rough)))[:, None] + np.arange(k)]
         costs[rows], positions[rows] = exact[best], candidate[best]
@@ -178,9 +181,10 @@ class _Search:
 
 
 def _without_surplus_copies(known: DataFrame, k: int) -> DataFrame:
-    """Among equal points only the first ``k`` can be anyone's neighbours. The hash makes sorting them cheap."""
-    hashed = known.selectExpr("group", "id", "label", "vector", "xxhash64(group, vector) AS hash")
-    return checkpointed(first_per_key(hashed, ["hash", "group", "vector"], ["id"], k).drop("hash"))
+    """Among equal points only the first ``k`` can be anyone's neighbours. A 128-bit hash sorts faster than vectors."""
+    hashes = {f"hash_{half}": f"xxhash64({half}, group, vector)" for half in (0, 1)}
+    hashed = project(known, ["group", "id", "label", "vector"], hashes)
+    return checkpointed(first_per_key(hashed, list(hashes), ["id"], k).drop(*hashes))
 
 
 def _measure_cells(placed: DataFrame, trees: dict[int, cells.CellTree]) -> tuple[dict, dict[int, np.ndarray]]:

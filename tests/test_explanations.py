@@ -174,3 +174,9 @@ def test_mllib_ensembles_convert_to_node_tables(spark):
     np.testing.assert_allclose(shares, [row.probability for row in forest.transform(rows).collect()])
     margins = load_ensemble(mllib_node_table(spark, booster)).output(x)
     np.testing.assert_allclose(margins[:, 0], [row.rawPrediction[1] for row in booster.transform(rows).collect()])
+
+
+def test_a_forest_trained_by_mllib_relies_on_the_informative_scales(spark, small_tables):
+    ranked = explanations.mllib_forest_importance(spark, small_tables).where("wellbeing_class = 'all'")
+    places = dict(ranked.select("feature", "place").collect())
+    assert max(places["life_scale"], places["school_scale"]) <= 5 and places["read_info_sheet"] == 32

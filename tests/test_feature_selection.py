@@ -18,6 +18,7 @@ NOISE = {"easywalk_topark", "contact_by_phone", "read_info_sheet"}
         (feature_selection.forest_impurity_importance, "place <= 10"),
         (feature_selection.recursive_boosted_selection, "selected"),
         (feature_selection.shadow_selection, "decision = 'Accepted'"),
+        (feature_selection.impurity_shadow_selection, "decision = 'Accepted'"),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )

@@ -27,7 +27,13 @@ def test_search_equals_brute_force_with_ties_and_hot_points(spark, power, cell_r
     known, queries = rng.integers(0, 14, (6000, 3)), rng.integers(-3, 17, (900, 3))
     known[::3], queries[::3] = 5, 6
     found = nearest_neighbours(
-        points(spark, known), points(spark, queries), 5, power, cell_rows=cell_rows, task_rows=task_rows
+        points(spark, known),
+        points(spark, queries),
+        5,
+        power,
+        cell_rows=cell_rows,
+        shard_rows=task_rows,
+        lane_rows=task_rows,
     )
     found = found.toPandas().sort_values(["id", "place"])
     costs = (np.abs(queries[:, None] - known) ** power).sum(axis=2).astype(float)
