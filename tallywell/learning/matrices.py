@@ -213,8 +213,10 @@ class Matrices:
         homes = {self.homes[name] for name in states if name in self.homes}
         pieces = max(map(len, homes), default=0)
         count = partials.getNumPartitions()
+        if not pieces or not count:
+            return {}
         partitions = sorted({at % count for home in homes for at in home})
-        if pieces <= 1:
+        if pieces == 1:
             return dict(run_job(partials, finish_each, partitions))
         if pieces * len(states) <= MERGE_FAN_IN and not bulky:
             gathered = defaultdict(list)

@@ -1,7 +1,8 @@
 """Stratified folds, hold-out splits and class weights.
 
 Random choices follow a seeded hash of the row's key, so they don't depend on row order,
-partitioning or task retries. No class is ever gathered in one task.
+partitioning or task retries. Only keys are sorted, to find where each part of a class begins;
+the rows themselves never move, and no class is gathered in one task.
 """
 
 import math
@@ -10,39 +11,35 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from tallywell.functions.answers import recode
-from tallywell.functions.sql import extend, quote
+from tallywell.functions.answers import name_at, recode
+from tallywell.functions.sql import aggregate, extend, literal, project, quote
 from tallywell.operators.partitioning import collect_at_most, with_place
 
 MAX_CLASSES = 1000
+MAX_PARTS = 10_000
 TRAIN_SHARE = Fraction(7, 10)
 
 
 def with_random_place(df: DataFrame, by: Sequence[str], key: str, seed: int) -> DataFrame:
     """Add each row's ``place``, from 1, in a random order of its group, and the ``group_size``."""
-    drawn = extend(df, {"_draw": f"xxhash64({quote(key)}, {seed})"})
-    return with_place(drawn, by, ["_draw", key]).drop("_draw")
+    return with_place(extend(df, {"_draw": _draw(key, seed)}), by, ["_draw", key]).drop("_draw")
 
 
-def with_shuffled_folds(
-    df: DataFrame, strata: Sequence[str], key: str, folds: int, seed: int, output: str = "fold"
-) -> DataFrame:
-    """Deal each stratum's rows at random into folds 1 to ``folds``, whose sizes differ by at most one."""
-    placed = with_random_place(df, strata, key, seed)
-    return _from_place(placed, output, f"int((place - 1) % {folds} + 1)")
+def with_shuffled_folds(df: DataFrame, label: str, key: str, folds: int, seed: int, output: str = "fold") -> DataFrame:
+    """Deal each class's rows at random into folds 1 to ``folds``, whose sizes differ by at most one."""
+    return extend(df, {output: _part_of_class(df, label, key, _draw(key, seed), _fold_of_place(folds))})
 
 
-def with_ordered_folds(df: DataFrame, strata: Sequence[str], key: str, folds: int, output: str = "fold") -> DataFrame:
-    """Cut each stratum, in key order, into consecutive folds 1 to ``folds``."""
-    return _from_place(with_place(df, strata, [key]), output, f"int({folds} * (place - 1) div group_size + 1)")
+def with_ordered_folds(df: DataFrame, label: str, key: str, folds: int, output: str = "fold") -> DataFrame:
+    """Cut each class, in key order, into consecutive folds 1 to ``folds``."""
+    return extend(df, {output: _part_of_class(df, label, key, quote(key), _fold_of_place(folds))})
 
 
-def with_holdout(
-    df: DataFrame, strata: Sequence[str], key: str, seed: int, train_share: Fraction = TRAIN_SHARE
-) -> DataFrame:
-    """Add ``split``: 'train' for a random share of each stratum, rounded down, and 'test' for the rest."""
-    train_rows = f"{train_share.numerator} * group_size div {train_share.denominator}"
-    return _from_place(with_random_place(df, strata, key, seed), "split", f"if(place <= {train_rows}, 'train', 'test')")
+def with_holdout(df: DataFrame, label: str, key: str, seed: int, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
+    """Add ``split``: 'train' for a random share of each class, rounded down, and 'test' for the rest."""
+    is_test = f"int(place > {train_share.numerator} * group_size div {train_share.denominator})"
+    part = _part_of_class(df, label, key, _draw(key, seed), is_test)
+    return extend(df, {"split": name_at(part, ["train", "test"])})
 
 
 def with_class_weights(df: DataFrame, label: str) -> DataFrame:
@@ -57,5 +54,25 @@ def with_class_weights(df: DataFrame, label: str) -> DataFrame:
     return extend(df, {name: f"double({recode(quote(label), table)})" for name, table in weights.items()})
 
 
-def _from_place(placed: DataFrame, output: str, rule: str) -> DataFrame:
-    return extend(placed, {output: rule}).drop("place", "group_size")
+def _draw(key: str, seed: int) -> str:
+    return f"xxhash64({quote(key)}, {seed})"
+
+
+def _fold_of_place(folds: int) -> str:
+    return f"int({folds} * (place - 1) div group_size + 1)"
+
+
+def _part_of_class(df: DataFrame, label: str, key: str, rank: str, part_of_place: str) -> str:
+    """SQL for a row's part, when each class is ordered by ``rank`` and key and cut up by ``part_of_place``.
+
+    Labels and keys are integers or text.
+    """
+    keys = project(df, derived={"class": quote(label), "rank": rank, "key": quote(key)})
+    parts = extend(with_place(keys, ["class"], ["rank", "key"]), {"part": part_of_place})
+    starts = aggregate(parts, ["part", "class"], {"start": "min(struct(rank, key))"})
+    cases = []
+    for part, value, start in sorted(collect_at_most(starts, MAX_PARTS, "parts of classes"), key=lambda row: -row.part):
+        first_rank, first_key = map(literal, start)
+        has_begun = f"{rank} > {first_rank} OR {rank} = {first_rank} AND {quote(key)} >= {first_key}"
+        cases.append(f"WHEN {quote(label)} <=> {literal(value)} AND ({has_begun}) THEN {part}")
+    return f"CASE {' '.join(cases)} END" if cases else "int(NULL)"

@@ -13,7 +13,6 @@ from tallywell.learning import validation
 from tallywell.learning.families import fit_classifier, predict
 from tallywell.learning.tuning import TRIALS, search_settings
 from tallywell.operators.neighbours import nearest_neighbours, neighbour_votes
-from tallywell.operators.partitioning import checkpointed
 from tallywell.operators.splits import with_holdout
 from tallywell.queries.tables import HAS_LABEL, LACKS_LABEL, complete_rows, feature_table, training_rows
 from tallywell.questionnaire import CLASSES, SCALE_COLUMNS, SEED
@@ -108,9 +107,9 @@ def hyperparameter_search(spark: SparkSession, sf_dir: str, trials: int = TRIALS
 def _holdout_predictions(spark: SparkSession, sf_dir: str, family: str, settings: dict[str, Any]) -> DataFrame:
     """Train on a stratified 70 % of the labelled rows; predict those, the 'test' rest and the 'new' unlabelled rows."""
     rows, features = complete_rows(spark, sf_dir)
-    split = with_holdout(rows, ["label"], "row_id", SEED)
-    split = checkpointed(extend(split, {"split": f"if({HAS_LABEL}, split, 'new')"}))
-    return _train_save_predict(split.where("split = 'train'"), split, features, family, settings, ["label", "split"])
+    labelled = with_holdout(rows.where(HAS_LABEL), "label", "row_id", SEED)
+    split = labelled.union(extend(rows.where(LACKS_LABEL), {"split": "'new'"}))
+    return _train_save_predict(labelled.where("split = 'train'"), split, features, family, settings, ["label", "split"])
 
 
 def _train_save_predict(

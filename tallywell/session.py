@@ -43,7 +43,6 @@ def local_session(cores: int | str = "*", memory: str = "4g", **options: str) ->
         "spark.driver.memory": memory,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **options,
@@ -54,11 +53,12 @@ def local_session(cores: int | str = "*", memory: str = "4g", **options: str) ->
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the options the jobs rely on and make this package importable on the executors."""
-    for name, value in RUNTIME_OPTIONS.items():
+    """Set the options the jobs rely on, where they are unset, and make this package importable on the executors."""
+    context = spark.sparkContext
+    for_one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if _is_local(spark) else {}
+    for name, value in (RUNTIME_OPTIONS | for_one_machine).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    context = spark.sparkContext
     if context.applicationId not in _configured_applications:
         context.environment.update(WORKER_ENVIRONMENT | context.environment)
         if _is_local(spark):

@@ -82,7 +82,9 @@ class Table(_Output):
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys the table lacks, creating the table if need be."""
-        self.append(rows.join(self.read(), list(keys), "left_anti").select(rows.columns) if self.exists() else rows)
+        if self.exists():
+            rows = rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti").select(rows.columns)
+        self.append(rows)
 
 
 class CsvExport(_Output):

@@ -10,7 +10,7 @@ from tests.awkward import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(memory="3g")
+    session = local_session(memory="3g", **{"spark.sql.shuffle.partitions": "8"})
     yield session
     session.stop()
 

@@ -22,10 +22,10 @@ def test_folds_are_stratified(spark, medium_tables, many_partitions):
 
 def test_the_holdout_is_exact_and_ignores_row_order(spark):
     rows = spark.range(1012).selectExpr("id", "CASE WHEN id = 0 THEN 2 WHEN id < 12 THEN 1 ELSE 0 END AS label")
-    split = splits.with_holdout(rows, ["label"], "id", seed=120)
+    split = splits.with_holdout(rows, "label", "id", seed=120)
     assert dict(split.where("split = 'train'").groupBy("label").count().collect()) == {0: 700, 1: 7}
     assert 320 < split.where("split = 'train' AND id < 512").count() < 390
-    assert_same_rows(split, splits.with_holdout(rows.repartition(5), ["label"], "id", seed=120))
+    assert_same_rows(split, splits.with_holdout(rows.repartition(5), "label", "id", seed=120))
 
 
 def value_distances(rows: pd.DataFrame, features: list[str], label: str) -> pd.DataFrame:
