@@ -31,8 +31,13 @@ def scale_score(items: Sequence[str], answers: Sequence[str], reversed_items: Co
 
     Missing and stray answers add nothing.
     """
-    scores = (position_in(quote(item), answers[::-1] if item in reversed_items else answers) for item in items)
-    return "(" + " + ".join(f"coalesce({score}, 0)" for score in scores) + ")"
+    points = [
+        f"if({quote(item)} <=> {literal(answer)}, {position}, 0)"
+        for item in items
+        for position, answer in enumerate(answers[::-1] if item in reversed_items else answers)
+        if position
+    ]
+    return "(" + " + ".join(points or ["0"]) + ")"
 
 
 def whole_number(text: str) -> str:

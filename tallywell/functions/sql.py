@@ -65,6 +65,11 @@ def finite_or_null(value: str) -> str:
     return f"if({is_finite(value)}, {value}, NULL)"
 
 
+def uniform_hash(*inputs: str | int) -> str:
+    """A number in [0, 1) that depends only on the inputs."""
+    return f"(shiftrightunsigned(xxhash64({', '.join(map(str, inputs))}), 11) / {literal(2.0**53)})"
+
+
 def set_bits(mask: str, bits: int) -> str:
     """A generator with one row for each of the mask's lowest ``bits`` that is set, giving its position."""
     return f"explode(filter(sequence(0, {bits - 1}), place -> bit_get({mask}, place) = 1))"

@@ -69,14 +69,17 @@ class Block(NamedTuple):
 
 
 class Size(NamedTuple):
+    """The rows of all matrices together, and how many models each matrix serves in one pass."""
+
     rows: int
     matrices: int
     row_bytes: int
+    fits: int = 1
 
     def layout(self, cores: int) -> tuple[int, int]:
         """The numbers of partitions and of pieces per matrix: split to fit memory, or to occupy idle cores."""
         for_memory = math.ceil(self.rows * self.row_bytes / MAX_PARTITION_BYTES)
-        for_speed = min(cores, self.rows // self.matrices // MIN_PIECE_ROWS)
+        for_speed = min(cores, self.rows * math.isqrt(self.fits) // self.matrices // MIN_PIECE_ROWS)
         pieces = max(1, math.ceil(for_memory / self.matrices), for_speed // self.matrices)
         return min(pieces * self.matrices, max(cores, 2 * for_memory)), pieces
 
@@ -97,32 +100,22 @@ class Matrices:
 
     @classmethod
     def from_frame(
-        cls,
-        df: DataFrame,
-        features: Sequence[str],
-        key: str,
-        classes: int,
-        matrix_no: str = "0",
-        held_out: str = "false",
-        deal: bool = True,
+        cls, df: DataFrame, features: Sequence[str], key: str, classes: int, deal: bool = True, fits: int = 1
     ) -> "Matrices":
-        """Numbered matrices from rows with a ``label``; ``matrix_no`` and ``held_out`` are SQL expressions.
+        """The matrix, named 0, of training rows with a ``label``; ``fits`` models are going to share its passes.
 
         Rows are dealt at random into partitions of bounded size, which is worth its shuffle when many
-        passes follow. Without ``deal`` the rows of a single matrix stay where they are.
+        passes follow. Without ``deal`` they stay where they are.
         """
-        columns = {"matrix_no": matrix_no, "held_out": held_out, "key": quote(key), "copies": "1"}
+        columns = {"matrix_no": "0", "held_out": "false", "key": quote(key), "copies": "1"}
         rows = project(df, ["label"], {**columns, "vector": array_of(features)})
-        if not deal:
-            return cls.from_vectors(rows, classes)
-        total, matrices = rows.selectExpr("count(*)", "coalesce(max(matrix_no), 0) + 1").first()
-        return cls.from_vectors(rows, classes, Size(total, matrices, 8 * len(features)))
+        return cls.from_vectors(rows, classes, Size(df.count(), 1, 8 * len(features), fits) if deal else None)
 
     @classmethod
     def from_vectors(
         cls, rows: DataFrame, classes: int, deal_for: Size | None = None, allow_gaps: bool = False
     ) -> "Matrices":
-        """The same from the columns ``matrix_no``, ``held_out``, ``key``, ``label``, ``copies`` and ``vector``.
+        """Numbered matrices from ``matrix_no``, ``held_out``, ``key``, ``label``, ``copies`` and ``vector``.
 
         Learners need finite values, so others are an error unless a later step is going to fill the gaps.
         """
@@ -141,15 +134,11 @@ class Matrices:
 
     def derive(self, steps: Mapping[Name, tuple[Name, Callable[[Block], Block]]]) -> "Matrices":
         """New matrices, each given by its parent's name and a function of blocks. They are computed on demand."""
-        children = defaultdict(list)
-        for name, (parent, step) in steps.items():
-            children[parent].append((name, step))
+        return self._offspring(steps, _load_derived)
 
-        def offspring(piece: tuple[Name, Callable]) -> list:
-            return [(name, partial(_apply_step, step, piece[1])) for name, step in children.get(piece[0], ())]
-
-        homes = {name: self.homes[parent] for name, (parent, _) in steps.items() if parent in self.homes}
-        return Matrices(self.spark, self.rdd.flatMap(offspring), homes, self.classes)
+    def split(self, sides: Mapping[Name, tuple[Name, Callable[[bool, Block], Block]]]) -> "Matrices":
+        """Like ``derive``, but each function picks the held-out or the training side from a parent's training block."""
+        return self._offspring(sides, _load_side)
 
     def select(self, columns: Mapping[Name, Sequence[int]]) -> "Matrices":
         """The named matrices, each with only the given columns."""
@@ -270,6 +259,18 @@ class Matrices:
         packed = self.spark.createDataFrame(self.rdd.flatMap(pack), "group int, block binary")
         return packed.mapInArrow(unpack, "group int, id bigint, label int, copies bigint, vector array<double>")
 
+    def _offspring(self, steps: Mapping[Name, tuple[Name, Callable]], loader: Callable) -> "Matrices":
+        children = defaultdict(list)
+        for name, (parent, step) in steps.items():
+            children[parent].append((name, step))
+
+        def of_piece(piece: tuple[Name, Callable]) -> list[tuple[Name, Callable]]:
+            parent, load = piece
+            return [(name, partial(loader, step, load)) for name, step in children.get(parent, ())]
+
+        homes = {name: self.homes[parent] for name, (parent, _) in steps.items() if parent in self.homes}
+        return Matrices(self.spark, self.rdd.flatMap(of_piece), homes, self.classes)
+
 
 def add_each(a: tuple, b: tuple) -> tuple:
     """Merge measures that are tuples of summable parts."""
@@ -302,10 +303,14 @@ def _loader(blocks: list[Block]) -> Callable[[bool], list[Block]]:
     return lambda held_out: [block for block in blocks if block.held_out == held_out]
 
 
-def _apply_step(step: Callable[[Block], Block], load: Callable, held_out: bool) -> Iterator[Block]:
+def _load_derived(step: Callable[[Block], Block], load: Callable, held_out: bool) -> Iterator[Block]:
     return (step(block) for block in load(held_out) if len(block.key))
 
 
+def _load_side(pick: Callable[[bool, Block], Block], load: Callable, held_out: bool) -> Iterator[Block]:
+    return (pick(held_out, block)._replace(held_out=held_out) for block in load(False))
+
+
 def _into_lanes(lanes: int, partition: int, entries: Iterator[tuple[Name, Any]]) -> Iterator[tuple[tuple, Any]]:
     return (((name, partition % lanes), value) for name, value in entries)
 

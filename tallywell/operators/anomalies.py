@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 
 from tallywell.explain.ensemble import TreeEnsemble
 from tallywell.explain.trees import tree_outputs
-from tallywell.functions.sql import aggregate, array_of, extend, literal, project, quote
+from tallywell.functions.sql import aggregate, array_of, extend, literal, project, quote, uniform_hash
 from tallywell.operators.partitioning import checkpointed, cumulate, first_per_key, lookup, with_place
 from tallywell.operators.vectors import as_matrix
 from tallywell.sources.state import from_json, to_json
@@ -30,9 +30,9 @@ def isolation_scores(df: DataFrame, features: Sequence[str], key: str, seed: int
     tree_rows = min(TREE_ROWS, rows)
     # Trees draw from a common pool that is as large as all their samples, so a row is hashed only once.
     pool_share = _share_holding(trees * tree_rows, rows)
-    pool = df.where(f"{_uniform(quote(key), seed)} < {literal(pool_share)}")
+    pool = df.where(f"{uniform_hash(quote(key), seed)} < {literal(pool_share)}")
     offered = project(pool, [key], {"vector": array_of(features), "tree": f"explode(sequence(0, {trees - 1}))"})
-    drawn = extend(offered, {"draw": _uniform(quote(key), seed, "tree")})
+    drawn = extend(offered, {"draw": uniform_hash(quote(key), seed, "tree")})
     likely = drawn.where(f"draw < {literal(_share_holding(tree_rows, min(rows, trees * tree_rows)))}")
 
     def grow(tree: tuple, sample: pa.Table) -> pa.Table:
@@ -61,7 +61,7 @@ def with_matching_sample(df: DataFrame, score: str, key: str, seed: int) -> Data
         draws = range(attempt * DRAWS_PER_SIZE, (attempt + 1) * DRAWS_PER_SIZE)
         for test in _test_draws(placed, key, seed, draws, size, rows):
             if test.size == size and test.gap * math.sqrt(rows * size / (rows + size)) < KS_LIMIT:
-                ticket = _uniform(quote(key), seed, test.draw)
+                ticket = uniform_hash(quote(key), seed, test.draw)
                 last_ticket, last_key = map(literal, test.last)
                 is_sampled = f"{ticket} < {last_ticket} OR {ticket} = {last_ticket} AND {quote(key)} <= {last_key}"
                 return extend(df, {"sampled": is_sampled})
@@ -79,7 +79,7 @@ def _distribution_at_rows(df: DataFrame, score: str, key: str, rows: int) -> Dat
 def _test_draws(placed: DataFrame, key: str, seed: int, draws: range, size: int, rows: int) -> list[Row]:
     """Each draw takes the rows with its smallest tickets; gives its largest ``gap`` and its ``last`` ticket and key."""
     repeated = extend(placed, {"draw": f"explode(sequence({draws[0]}, {draws[-1]}))"})
-    tickets = extend(repeated, {"ticket": _uniform(quote(key), seed, "draw")})
+    tickets = extend(repeated, {"ticket": uniform_hash(quote(key), seed, "draw")})
     likely = tickets.where(f"ticket < {literal(_share_holding(size, rows))}")
     samples = with_place(likely, ["draw"], ["ticket", key]).where(f"place <= {size}").drop("place", "group_size")
     measures = {
@@ -91,11 +91,6 @@ def _test_draws(placed: DataFrame, key: str, seed: int, draws: range, size: int,
     return sorted(aggregate(with_place(samples, ["draw"], ["up_to", key]), ["draw"], measures).collect())
 
 
-def _uniform(*inputs: str | int) -> str:
-    """SQL for a number in [0, 1) that is a hash of the inputs."""
-    return f"(shiftrightunsigned(xxhash64({', '.join(map(str, inputs))}), 11) / {literal(2.0**53)})"
-
-
 def _share_holding(wanted: int, rows: int) -> float:
     """A sampling rate that yields at least ``wanted`` rows, but for a chance far below one in a trillion."""
     return (wanted + 8 * math.sqrt(wanted) + 64) / rows
