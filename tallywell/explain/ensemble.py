@@ -83,7 +83,8 @@ class TreeEnsemble:
             yield rows, path
 
     def output(self, x: np.ndarray) -> np.ndarray:
-        return np.concatenate([self.value.take(path[-1], axis=0).sum(axis=0) for _, path in self.walk(x)])
+        """Rows by outputs. A running sum adds the trees in order, so equal rows get exactly equal outputs."""
+        return np.concatenate([self.value.take(path[-1], axis=0).cumsum(axis=0)[-1].copy() for _, path in self.walk(x)])
 
     def summed_upward(self, at_leaves: np.ndarray) -> np.ndarray:
         """Per node, the sum of a quantity over the leaves below it."""
