@@ -19,6 +19,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tallywell.functions.sql import quote
 from tallywell.llm.arrays import byte_lengths, offsets_of, slices_by_weight
 from tallywell.llm.merges import MergeTable
 from tallywell.llm.words import WHITE_SPACE
@@ -143,13 +144,15 @@ def _convert(df: DataFrame, convert: Callable, column: str, result: StructField,
     """Derive a column in slices of bounded size. A worker keeps its copy of ``convert`` from task to task."""
     shared = configure(df.sparkSession).sparkContext.broadcast(convert)
     dropped = {result.name.lower()} if keep else {result.name.lower(), column.lower()}
-    schema = StructType([*(field for field in df.schema if field.name.lower() not in dropped), result])
-    names = schema.names
+    kept = [field for field in df.schema if field.name.lower() not in dropped]
+    names = [*(field.name for field in kept), result.name]
 
     def run(batches):
         for batch in batches:
-            for part in slices_by_weight(byte_lengths(batch[column]), SLICE_BYTES):
-                rows = batch[part]
-                yield pa.record_batch([*rows.select(names[:-1]).columns, shared.value(rows[column])], names)
+            for part in slices_by_weight(byte_lengths(batch.columns[-1]), SLICE_BYTES):
+                *others, source = batch[part].columns
+                yield pa.record_batch([*others, shared.value(source)], names)
 
-    return df.mapInArrow(run, schema)
+    # Columns go by position, because Arrow functions can't take names that hold a dot.
+    inputs = df.select(*map(quote, [*names[:-1], column])).toDF(*(f"column_{at}" for at in range(len(names))))
+    return inputs.mapInArrow(run, StructType([*kept, result]))

@@ -91,7 +91,7 @@ def canonical_turns(records: DataFrame, json_column: str = "record", layouts: La
     ]
     replaced = (json_column.lower(), "fingerprint", "layout", "turns")
     kept = [F.col("row")[name].alias(name) for name in records.columns if name.lower() not in replaced]
-    return chosen.select(*kept, "fingerprint", "layout", F.coalesce(*mapped).alias("turns"))
+    return chosen.withColumn("turns", F.coalesce(*mapped)).select(*kept, "fingerprint", "layout", "turns")
 
 
 def layout_report(records: DataFrame, json_column: str = "record", layouts: Layouts = LAYOUTS) -> DataFrame:
