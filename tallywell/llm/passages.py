@@ -75,7 +75,7 @@ def remove_repeated_passages(
 
     Returns per document ``doc_id``, the remaining ``text``, ``n_words`` before the cut, ``removed_words``
     and ``passages``: half-open word ranges with their ``source_doc_id``. A passage is a union of copied
-    stretches that begins and ends with a shingle of the source and has at least ``rule.min_words`` words.
+    stretches, each from its first to its last shared shingle, and has at least ``rule.min_words`` words.
     Case in A to Z and the kind of white space don't matter. Repeats inside one document stay.
 
     A null text counts as empty, and a text shorter than a stretch is never touched. Rows that share an
@@ -303,10 +303,9 @@ def _copied(matched: np.ndarray, lengths: np.ndarray, rule: PassageRule) -> tupl
     stretches = np.maximum(lengths - rule.width + 1, 0)
     starts, before = ranges(offsets_of(lengths)[:-1], stretches), offsets_of(matched)
     shared = before[starts + rule.width] - before[starts]
-    enough = shared >= rule.least_shared
-    _, begin, end = merge_ranges(owners_of(stretches)[enough], starts[enough], starts[enough] + rule.width)
-    hits = np.flatnonzero(matched)
-    begin, end = hits[before[begin]], hits[before[end] - 1] + 1
+    enough, hits = shared >= rule.least_shared, np.flatnonzero(matched)
+    first_hit, last_hit = hits[before[starts[enough]]], hits[before[starts[enough] + rule.width] - 1]
+    _, begin, end = merge_ranges(owners_of(stretches)[enough], first_hit, last_hit + 1)
     long = end - begin >= rule.width
     return begin[long], end[long], starts[shared == rule.width]
 
