@@ -1,55 +1,57 @@
-"""Exemplar clustering by affinity propagation (Frey and Dueck, 2007), and distances to cluster centres."""
+"""Exemplar clustering of a table, and distances to cluster centres."""
 
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallywell.functions.sql import aggregate, all_finite, array_of, project, quote
+from tallywell.functions.sql import aggregate, all_finite, array_of, extend, project, quote
 from tallywell.operators import cells
-from tallywell.operators.neighbours import closest_rows, nearest_neighbours, pair_costs
+from tallywell.operators.affinity import SETTLED_SHARE, Clusters, condense, turned
+from tallywell.operators.neighbours import closest_rows, nearest_neighbours
 from tallywell.operators.partitioning import checkpointed, on_all_cores
-from tallywell.operators.vectors import as_matrix, map_features
+from tallywell.operators.vectors import as_list_array, as_matrix, map_features
 
 DAMPING = 0.7
 MAX_BROADCAST_CENTRES = 4096
-_MESSAGE_ROWS = 512
-_PRICE_SAMPLE_ROWS = 1024
-_MAX_ITERATIONS = 200
-_STABLE_ITERATIONS = 15
+_PAIRING_ROWS = 65_536
+# ``vector`` places a cluster in the cells of the next round; ``point`` is where its exemplar really lies.
+_CLUSTER_SCHEMA = "id bigint, point array<double>, weight double, mean array<double>, vector array<double>"
 
 
 def find_exemplars(
-    df: DataFrame, features: Sequence[str], key: str, damping: float = DAMPING, cell_rows: int = cells.CELL_ROWS // 4
+    df: DataFrame, features: Sequence[str], key: str, damping: float = DAMPING, cell_rows: int = cells.CELL_ROWS // 2
 ) -> DataFrame:
     """Rows that serve as cluster centres, as ``exemplar_id`` and the features; their number isn't given.
 
     The aim is a small sum of squared distances to the nearest exemplar, where each exemplar costs the
-    median squared distance between two rows. Equal rows become one weighted point. Distant points
-    have nothing to tell each other, so messages pass only within compact neighbourhoods, in parallel.
+    median squared distance between two rows. Every distinct row starts as a cluster. A round merges the
+    clusters inside cells of the space, in parallel, and the next one cuts the space differently, until
+    the cost stops falling.
     """
-    rows = project(df, derived={"group": "0", "id": quote(key), "vector": array_of(features)})
-    sample = rows.orderBy(F.xxhash64("id")).limit(_PRICE_SAMPLE_ROWS).select("vector").toArrow()
-    price = exemplar_price(as_matrix(sample["vector"]))
-    points = checkpointed(aggregate(rows, ["group", "vector"], {"id": "min(id)", "weight": "count(*)"}))
-    placed = cells.with_cells(points, cells.grow_cell_trees(points, cell_rows))
-    sharded = cells.with_parts(placed, cells.cell_sizes(placed), cells.MAX_TASK_ROWS, "shard")
-
-    def choose(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("id")
-        x = as_matrix(shard["vector"])
-        weights = shard["weight"].to_numpy()
-        subsets = cells.compact_subsets(x, _MESSAGE_ROWS)
-        chosen = [subset[propagate_affinity(x[subset], weights[subset], price, damping)] for subset in subsets]
-        return shard.select(["id", "vector"]).take(np.concatenate(chosen))
+    rows = project(df, derived={"group": "0", "id": f"bigint({quote(key)})", "vector": array_of(features)})
+    price = median_squared_distance(rows)
+    points = aggregate(rows, ["group", "vector"], {"id": "min(id)", "weight": "double(count(*))"})
+    clusters = extend(checkpointed(points), {"point": "vector", "mean": "vector"})
+    for round_no in count(1):
+        trees = cells.grow_cell_trees(clusters, cell_rows)
+        placed = cells.with_cells(clusters, trees)
+        sizes = cells.cell_sizes(placed)
+        sharded = cells.with_parts(placed, sizes, cells.MAX_TASK_ROWS, "shard")
+        clusters = extend(checkpointed(_merged_in_cells(sharded, price, damping, round_no)), {"group": "0"})
+        if sum(sizes.values()) <= cell_rows or clusters.count() > SETTLED_SHARE * sum(sizes.values()):
+            break
+    return project(clusters, derived={"exemplar_id": "id", **{name: f"point[{at}]" for at, name in enumerate(features)}})
+
 
-    keys = ["cell", "shard"]
-    exemplars = on_all_cores(sharded, keys).groupBy(*keys).applyInArrow(choose, "id bigint, vector array<double>")
-    return project(
-        exemplars, derived={"exemplar_id": "id", **{name: f"vector[{at}]" for at, name in enumerate(features)}}
-    )
+def median_squared_distance(rows: DataFrame) -> float:
+    """The median over random pairs of ``vector`` values: every row is paired with its successor in hash order."""
+    order = f"PARTITION BY pmod(xxhash64(id, 1), {1 + rows.count() // _PAIRING_ROWS}) ORDER BY xxhash64(id, 2)"
+    paired = rows.selectExpr("vector", f"lead(vector) OVER ({order}) AS other")
+    squared = "reduce(zip_with(vector, other, (a, b) -> (a - b) * (a - b)), 0D, (total, square) -> total + square)"
+    return paired.selectExpr(f"coalesce(approx_percentile({squared}, 0.5), 0)").first()[0]
 
 
 def with_nearest_centre(
@@ -84,53 +86,12 @@ def with_nearest_centre(
     return map_features(df, features, nearest, "exemplar_id bigint, distance double", [key, *keep])
 
 
-def exemplar_price(sample: np.ndarray) -> float:
-    """The median squared distance between two different rows of a sample."""
-    return float(np.median(pair_costs(sample, sample)[np.triu_indices(len(sample), 1)])) if len(sample) > 1 else 0.0
-
-
-def propagate_affinity(x: np.ndarray, weights: np.ndarray, price: float, damping: float) -> np.ndarray:
-    """The positions of the exemplars among a few hundred distinct weighted points."""
-    cost = weights[:, None] * np.maximum(pair_costs(x, x), 0)
-    if len(x) == 1 or price <= 0:
-        return np.arange(len(x))
-    # A little noise breaks the ties that would make the messages oscillate.
-    noise = np.random.default_rng(0).random(cost.shape, np.float32)
-    similarity = -((cost / price + np.eye(len(x))) * (1 + 1e-3 * noise)).astype(np.float32)
-    responsibility, availability, update = np.zeros((3, *cost.shape), np.float32)
-    own = np.arange(len(x))
-    is_exemplar = np.zeros(len(x), bool)
-    stable = 0
-
-    def damp(messages: np.ndarray) -> None:
-        messages -= update
-        messages *= np.float32(damping)
-        messages += update
-
-    for _ in range(_MAX_ITERATIONS):
-        np.add(availability, similarity, out=update)
-        favourite = update.argmax(axis=1)
-        best, update[own, favourite] = update[own, favourite], -np.inf
-        runner_up = update.max(axis=1)
-        np.subtract(similarity, best[:, None], out=update)
-        update[own, favourite] += best - runner_up
-        damp(responsibility)
-
-        np.maximum(responsibility, 0, out=update)
-        update[own, own] = responsibility[own, own]
-        np.subtract(update.sum(axis=0), update, out=update)
-        self_availability = update[own, own]
-        np.minimum(update, 0, out=update)
-        update[own, own] = self_availability
-        damp(availability)
-
-        previous = is_exemplar
-        is_exemplar = responsibility[own, own] + availability[own, own] > 0
-        stable = stable + 1 if is_exemplar.any() and (previous == is_exemplar).all() else 0
-        if stable >= _STABLE_ITERATIONS:
-            break
+def _merged_in_cells(sharded: DataFrame, price: float, damping: float, round_no: int) -> DataFrame:
+    def merge(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("id")
+        ids, weights = shard["id"].to_numpy(), shard["weight"].to_numpy()
+        merged = condense(Clusters(ids, as_matrix(shard["point"]), weights, as_matrix(shard["mean"])), price, damping)
+        vectors = {"point": merged.points, "mean": merged.means, "vector": turned(merged.points, round_no)}
+        return pa.table({"id": merged.ids, "weight": merged.weights} | {k: as_list_array(v) for k, v in vectors.items()})
 
-    # Each cluster finally moves its exemplar to the member that serves it best.
-    cluster = cost[:, is_exemplar].argmin(axis=1) if is_exemplar.any() else np.zeros(len(x), int)
-    members = (np.flatnonzero(cluster == number) for number in np.unique(cluster))
-    return np.array([rows[cost[np.ix_(rows, rows)].sum(axis=0).argmin()] for rows in members])
+    return on_all_cores(sharded, ["cell", "shard"]).groupBy("cell", "shard").applyInArrow(merge, _CLUSTER_SCHEMA)

@@ -2,8 +2,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallywell.learning.centres import fit_cluster_features
+from tallywell.learning.matrices import Matrices
 from tallywell.operators import clustering
-from tallywell.operators.neighbours import nearest_neighbours
+from tallywell.operators.neighbours import Minkowski, nearest_neighbours
 from tallywell.queries import classifiers, sampling
 from tallywell.questionnaire import SCALE_COLUMNS
 from tallywell.sources.inputs import small_frame
@@ -30,7 +32,7 @@ def test_search_equals_brute_force_with_ties_and_hot_points(spark, power, cell_r
         points(spark, known),
         points(spark, queries),
         5,
-        power,
+        Minkowski(power),
         cell_rows=cell_rows,
         shard_rows=task_rows,
         lane_rows=task_rows,
@@ -94,6 +96,33 @@ def test_planted_clusters_are_found_and_many_centres_are_searched_like_few(spark
     assert_same_rows(few, many)
 
 
+def blobs(spark, rows: int, spread: float):
+    centres = np.array([[0, 0], [0, 50], [50, 0], [50, 50], [25, 100]])
+    x = centres[np.arange(rows) % 5] + np.random.default_rng(0).normal(0, spread, (rows, 2))
+    return x, small_frame(spark, [(at, 0, *row) for at, row in enumerate(x)], "id bigint, label int, a double, b double")
+
+
+@pytest.mark.parametrize(("rows", "spread"), [(500, 0.1), (500, 1), (5000, 0.1), (5000, 1)])
+def test_five_blobs_get_five_exemplars_at_any_size(spark, rows, spread):
+    exemplars = clustering.find_exemplars(blobs(spark, rows, spread)[1], ["a", "b"], "id", cell_rows=700)
+    assert sorted(row.exemplar_id % 5 for row in exemplars.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_wide_blobs_cost_no_more_than_with_one_exemplar_each(spark):
+    x, table = blobs(spark, 20_000, 3)
+    price = np.median(np.square(x[:200, None] - x[200:2000]).sum(axis=2))
+    exemplars = np.array([row[1:] for row in clustering.find_exemplars(table, ["a", "b"], "id").collect()])
+    cost = np.square(x[:, None] - exemplars).sum(axis=2).min(axis=1).sum() + price * len(exemplars)
+    assert cost <= 0.6 * sum(x[blob::5].var(axis=0).sum() * 4000 + price for blob in range(5))
+
+
+def test_the_cluster_feature_gives_a_tiny_cluster_its_centre(spark):
+    table = blobs(spark, 6000, 1)[1].union(spark.sql("VALUES (-1L, 0, 300D, 300D), (-2L, 0, 301D, 300D)"))
+    with Matrices.from_frame(table, ["a", "b"], "id", 1, block_rows=1500).cached() as stored:
+        feature, bounded = (fit_cluster_features(stored, {0: 0.5}, limit)[0] for limit in (100, 3))
+    assert len(feature.centres) == 6 and feature.centres.max() >= 300 and len(bounded.centres) <= 3
+
+
 def test_exemplars_cover_the_children_cheaply(spark, medium_tables):
     x = finite_rows(medium_tables, list(SCALE_COLUMNS)).iloc[:, 1:]
     clusters = sampling.exemplar_clusters(spark, medium_tables).toPandas().set_index("row_id").loc[x.index]
