@@ -8,9 +8,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywell.functions.answers import recode
 from tallywell.functions.sql import extend, project
 from tallywell.learning.matrices import Matrices, Name
-from tallywell.operators.neighbours import nearest_neighbours, neighbour_votes
+from tallywell.operators.neighbours import Minkowski, nearest_neighbours, neighbour_votes
 from tallywell.session import concurrently
 from tallywell.sources.outputs import Table, Workspace
 
@@ -53,18 +54,23 @@ def fit_neighbours(matrices: Matrices, settings: Mapping[Name, NeighbourSettings
 def vote(queries: DataFrame, models: Iterable[NeighbourModel]) -> DataFrame:
     """For rows of ``group``, ``id`` and ``vector``: the class probabilities under the model of their group.
 
-    Models that differ only in their group share one neighbour search.
+    Models with the same table and distance share one search, for the largest number of neighbours.
     """
-    groups_of = defaultdict(list)
+    sharing = defaultdict(list)
     for model in models:
-        groups_of[replace(model, group=0)].append(model.group)
-
-    def search(model: NeighbourModel) -> DataFrame:
-        in_groups = F.col("group").isin(groups_of[model])
-        known = Table(queries.sparkSession, model.table_path).read().where(in_groups)
-        found = nearest_neighbours(known, queries.where(in_groups), model.settings.neighbours, model.settings.power)
-        prefix = {"uniform": "p", "distance": "weighted"}[model.settings.weights]
-        shares = {f"p_{k}": f"{prefix}_{k}" for k in range(model.classes)}
-        return project(neighbour_votes(found, model.classes), ["group", "id"], shares)
-
-    return reduce(DataFrame.union, concurrently(queries.sparkSession, (partial(search, model) for model in groups_of)))
+        sharing[model.table_path, model.settings.power].append(model)
+
+    def search(alike: list[NeighbourModel]) -> DataFrame:
+        settings, classes = {model.group: model.settings for model in alike}, alike[0].classes
+        wanted = {group: each.neighbours for group, each in settings.items()}
+        in_groups = F.col("group").isin(list(settings))
+        known = Table(queries.sparkSession, alike[0].table_path).read().where(in_groups)
+        metric = Minkowski(alike[0].settings.power)
+        found = nearest_neighbours(known, queries.where(in_groups), max(wanted.values()), metric)
+        votes = neighbour_votes(found.where(f"place <= {recode('group', wanted)}"), classes)
+        by_distance = recode("group", {group: each.weights == "distance" for group, each in settings.items()})
+        shares = {f"p_{k}": f"if({by_distance}, weighted_{k}, p_{k})" for k in range(classes)}
+        return project(votes, ["group", "id"], shares)
+
+    searches = (partial(search, alike) for alike in sharing.values())
+    return reduce(DataFrame.union, concurrently(queries.sparkSession, searches))

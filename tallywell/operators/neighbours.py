@@ -27,23 +27,40 @@ _NOBODY = np.iinfo(np.int64).max
 _ROUNDING = 1 + 1e-9
 
 
+@dataclass(frozen=True)
+class Minkowski:
+    """A metric for the search, which compares costs: here, distances raised to ``power``.
+
+    Another metric will do if its cost never falls as the gap along any axis grows.
+    """
+
+    power: int = 2
+
+    def cost(self, gaps: np.ndarray) -> np.ndarray:
+        return (np.abs(gaps) ** self.power).sum(axis=1)
+
+    def closest(self, queries: np.ndarray, known: np.ndarray, k: int, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Costs and positions of each query's closest known rows. Those beyond its bound may cost infinity."""
+        return closest_rows(queries, known, k, self.power)
+
+
 def nearest_neighbours(
     known: DataFrame,
     queries: DataFrame,
     k: int,
-    power: int = 2,
+    metric: Minkowski = Minkowski(),
     slack: float = 1.0,
     cell_rows: int = cells.CELL_ROWS,
     shard_rows: int = cells.MAX_TASK_ROWS,
     lane_rows: int = LANE_ROWS,
 ) -> DataFrame:
-    """Each query's ``k`` nearest known points of its group by Minkowski distance, ties to the smaller id.
+    """Each query's ``k`` nearest known points of its group, ties to the smaller id.
 
     Both tables have ``group``, ``id`` and ``vector``, and known points a ``label``. The result has the
     query's ``group`` and ``id``, and ``place``, ``neighbour_id``, ``neighbour_label`` and ``distance``.
     It is exact unless ``slack`` exceeds 1; no distance is more than ``slack`` times the true one at its place.
     """
-    search = _Search(k, power, slack**power)
+    search = _Search(k, metric, slack**metric.power)
     known = _without_surplus_copies(known, k)
     trees = cells.grow_cell_trees(known, cell_rows, min_rows=k)
     placed = cells.with_cells(known, trees)
@@ -64,7 +81,9 @@ def nearest_neighbours(
         place = F.row_number().over(Window.partitionBy("group", "id").orderBy("cost", "neighbour_id"))
         return found.withColumn("place", place).where(f"place <= {k}")
 
-    at_home = checkpointed(cells.with_cells(queries.select("group", "id", "vector"), trees))
+    # Aliases make these columns of their own. A cogroup would confuse those that both its sides take from one table.
+    asking = project(queries, derived={name: name for name in ("group", "id", "vector")})
+    at_home = checkpointed(cells.with_cells(asking, trees))
     found = closest(visit(extend(at_home, {"bound": "double('inf')"})))
     if any(tree.is_divided for tree in trees.values()):
         found = checkpointed(found)
@@ -72,7 +91,7 @@ def nearest_neighbours(
         bounded = at_home.join(bounds, ["group", "id"], "left").fillna({"bound": float("inf")})
         further = bounded.mapInArrow(lambda batches: search.other_cells(batches, trees, boxes), bounded.schema)
         found = closest(found.drop("place").unionByName(visit(checkpointed(further))))
-    distance = "sqrt(cost)" if power == 2 else f"pow(cost, 1D / {power})"
+    distance = "sqrt(cost)" if metric.power == 2 else f"pow(cost, 1D / {metric.power})"
     return found.selectExpr("group", "id", "place", "neighbour_id", "neighbour_label", f"{distance} AS distance")
 
 
@@ -107,17 +126,17 @@ def closest_rows(queries: np.ndarray, known: np.ndarray, k: int, power: int = 2)
 
 @dataclass(frozen=True)
 class _Search:
-    """What the tasks do. A cost is a distance raised to ``power``, and ``slack`` applies to costs."""
+    """What the tasks do. ``slack`` applies to costs."""
 
     k: int
-    power: int
+    metric: Minkowski
     slack: float
 
     def within(self, x: np.ndarray, low: np.ndarray, high: np.ndarray, bound: np.ndarray) -> np.ndarray:
         return self.box_cost(x, low, high) * self.slack <= bound * _ROUNDING
 
     def box_cost(self, x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        return (np.abs(x - x.clip(low, high)) ** self.power).sum(axis=1)
+        return self.metric.cost(x - x.clip(low, high))
 
     def in_cell(self, guests: pa.Table, hosts: pa.Table) -> pa.Table:
         """Each guest's closest hosts, as far as they lie within its bound."""
@@ -141,7 +160,8 @@ class _Search:
         positions = np.full((len(x), self.k), _NOBODY)
 
         def compare(asking: np.ndarray, subset: np.ndarray) -> None:
-            new_costs, new_positions = closest_rows(x[asking], known[subset], self.k, self.power)
+            reach = np.minimum(bound, costs[:, -1])[asking] * _ROUNDING / self.slack
+            new_costs, new_positions = self.metric.closest(x[asking], known[subset], self.k, reach)
             all_costs = np.hstack([costs[asking], new_costs])
             all_positions = np.hstack([positions[asking], subset[new_positions]])
             best = np.lexsort((all_positions, all_costs))[:, : self.k]

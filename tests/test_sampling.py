@@ -55,15 +55,18 @@ def test_oversampling_balances_the_questionnaires(spark, small_tables):
     assert distance_ratio(originals, made, list(ANSWER_COLUMNS), "wellbeing_class") < 1.01
 
 
-def test_neighbours_stay_near_when_a_class_is_divided_into_cells(spark):
+def test_every_neighbour_stays_within_the_bound_when_a_class_spans_many_cells(spark):
     features = [f"x{at}" for at in range(6)]
     values = (f"pmod(hash(id, {at}), {5 + 20 * at}) AS x{at}" for at in range(6))
-    table = spark.range(1200).selectExpr("id", "int(id % 3 = 0) AS label", *values)
-    made = oversampling.synthetic_rows(
-        table, features, "label", 2, "id", seed=1, cell_rows=100
-    ).toPandas().set_index("id")
-    assert made.copies.sum() == 400
-    assert distance_ratio(table.toPandas().set_index("id"), made, features, "label") < 1.5
+    table = spark.range(3000).selectExpr("id", "int(id % 5 < 2) + int(id % 50 = 0) AS label", *values)
+    made = oversampling.synthetic_rows(table, features, "label", 3, "id", seed=1, cell_rows=30)
+    made, originals = made.toPandas().set_index("id"), table.toPandas().set_index("id")
+    assert dict(made.groupby("label").copies.sum()) == {1: 660, 2: 1740}
+    assert distance_ratio(originals, made, features, "label") < 1.1
+    distances = value_distances(originals, features, "label")
+    for source, row in made.iterrows():
+        nearest = np.sort(distances[source][originals.label == row.label])[1:6]
+        assert (distances[source][row.neighbour_ids] <= 1.5 * nearest + 1e-6).all()
 
 
 def test_tiny_classes_use_the_rows_they_have(spark):
