@@ -10,7 +10,7 @@ from tallywell.learning.growth import Growth, TreeModel, purity
 from tallywell.learning.matrices import Block
 from tallywell.learning.moments import log_shares
 
-# Sums are taken in single precision, so a smaller share of the total weight is only noise.
+# A split must gain at least this share of the total weight.
 _MIN_GAIN = 1e-7
 
 
@@ -34,11 +34,11 @@ class AdaptiveBooster(Booster):
         pool = np.arange(len(self.cuts_per_feature))
         return Growth(1, len(self.class_sizes), self.cuts_per_feature, pool, len(pool), 1, [self.settings.seed])
 
-    def row_statistics(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    def row_statistics(self, block: Block) -> np.ndarray:
         rows = np.arange(len(block.key))
         weights = np.zeros(block.margins.shape)
         weights[block.label, rows] = np.exp(-self.settings.learning_rate * block.margins[block.label, rows])
-        return np.ones(len(rows), bool), weights[None]
+        return weights[None] * block.copies
 
     def split(self, sums: np.ndarray) -> None:
         options = self.growth.options()

@@ -1,12 +1,14 @@
 """Gaussian naive Bayes with variance smoothing, which MLlib's version fixes at one value."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 
+from tallywell.functions.sql import literal, project, quote
 from tallywell.learning.matrices import Matrices, Name
-from tallywell.learning.moments import class_moments, log_shares, softmax
+from tallywell.learning.moments import ClassMoments, class_moments, log_shares, softmax
 
 # Clipping standardised values here keeps their squares finite, however far a row is from every class.
 _FARTHEST = 1e150
@@ -26,10 +28,29 @@ class BayesModel:
     variances: np.ndarray
     overall_variance: np.ndarray
 
+    @classmethod
+    def of(cls, seen: ClassMoments | None, settings: BayesSettings) -> "BayesModel | None":
+        """The model for some moments; none without rows or if all features are constant."""
+        if not seen or not seen.span.any():
+            return None
+        variances = seen.scatter / np.maximum(seen.counts, 1)[:, None] + settings.smoothing * seen.variance.max()
+        return cls(seen.counts / seen.counts.sum(), seen.means, variances, seen.variance)
+
     def probabilities(self, x: np.ndarray) -> np.ndarray:
         distances = np.column_stack([self._squared_distances(x, k).sum(axis=1) for k in range(len(self.priors))])
         return softmax(log_shares(self.priors) - (np.log(self.variances).sum(axis=1) + distances) / 2)
 
+    def log_odds(self, df: DataFrame, features: Sequence[str], keep: Sequence[str], outputs: Sequence[str]) -> DataFrame:
+        """The kept columns and each class's log probability up to a common term, as column expressions."""
+        constants, logs = log_shares(self.priors) - np.log(self.variances).sum(axis=1) / 2, {}
+        for output, constant, means, spreads in zip(outputs, constants, self.means, np.sqrt(self.variances)):
+            squares = (
+                f"pow(least(abs({quote(name)} - {literal(mean)}) / {literal(spread)}, {literal(_FARTHEST)}), 2)"
+                for name, mean, spread in zip(features, means, spreads)
+            )
+            logs[output] = f"{literal(constant)} - ({' + '.join(squares)}) / 2"
+        return project(df, keep, logs)
+
     def attributions(self, x: np.ndarray) -> np.ndarray:
         """Per row, feature and class: the log density minus its mean over the training rows."""
         usual = (self.overall_variance + np.square(self.priors @ self.means - self.means)) / self.variances
@@ -41,13 +62,5 @@ class BayesModel:
 
 def fit_bayes(matrices: Matrices, settings: Mapping[Name, BayesSettings]) -> dict[Name, BayesModel]:
     """One model per matrix, in a single pass. A matrix whose features are all constant gets none."""
-    return {
-        name: BayesModel(
-            seen.counts / seen.counts.sum(),
-            seen.means,
-            seen.scatter / np.maximum(seen.counts, 1)[:, None] + settings[name].smoothing * seen.variance.max(),
-            seen.variance,
-        )
-        for name, seen in class_moments(matrices, settings).items()
-        if seen.span.any()
-    }
+    models = {name: BayesModel.of(seen, settings[name]) for name, seen in class_moments(matrices, settings).items()}
+    return {name: model for name, model in models.items() if model}

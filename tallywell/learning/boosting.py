@@ -1,32 +1,39 @@
 """The boosting loop that gradient and adaptive boosting share.
 
 Every row keeps its margins beside its binned features. They are brought up to date every few
-passes; in between, each pass adds the latest trees on the fly.
+passes; in between, tasks add the latest trees on the fly.
 """
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 
 from tallywell.explain.ensemble import TreeEnsemble
-from tallywell.learning.growth import Growth, TreeModel, binned
+from tallywell.learning.bins import binned
+from tallywell.learning.growth import Growth, TreeModel
 from tallywell.learning.matrices import Block, Matrices, Name
-from tallywell.operators.vectors import chunks
 
 PASSES_PER_REFRESH = 12
 REFRESHES_PER_CHECKPOINT = 8
-_NODES_AT_ONCE = 32
-_TEST_CELLS = 2**17
+
+
+class _Round(NamedTuple):
+    """A block as it stands after some iterations, and its row statistics for the next one."""
+
+    iteration: int
+    block: Block
+    statistics: np.ndarray
 
 
 class Booster(ABC):
-    """One fit in progress. Its settings have at least ``iterations``, ``bins`` and ``seed``.
+    """One fit in progress. Its settings have at least ``iterations`` and ``bins``.
 
-    ``recent`` holds the finished trees that the rows' stored margins don't include yet.
+    ``recent`` holds the trees of the iterations that the rows' stored margins don't include yet.
     """
 
     def __init__(self, settings: Any, cuts_per_feature: np.ndarray, class_sizes: np.ndarray):
@@ -34,38 +41,32 @@ class Booster(ABC):
         self.cuts_per_feature = cuts_per_feature
         self.class_sizes = class_sizes
         self.iteration = 0
-        self.recent: TreeEnsemble | None = None
+        self.recent: list[TreeEnsemble] = []
         self.gains = np.zeros(len(cuts_per_feature))
         self.growth = self.new_growth()
+        self._parent_sums: np.ndarray | None = None
+        self._rounds: dict[int, _Round] = {}
+
+    def __getstate__(self) -> dict:
+        """What a task has worked out for its blocks stays in that task."""
+        return self.__dict__ | {"_rounds": {}}
 
     @classmethod
     def fit(cls, matrices: Matrices, settings: Mapping[Name, Any]) -> dict[Name, TreeModel]:
-        """One model per matrix; all advance by one tree level in the same pass."""
-        finest = max(settings.values(), key=lambda each: each.bins)
-        coded, bins = binned(matrices, settings, finest.bins, finest.seed)
-        with closing(_StoredMargins(coded)) as rows:
-            sizes = rows.matrices.aggregate(dict.fromkeys(bins, coded.classes), _class_sizes)
-            boosters = {name: cls(settings[name], bins[name].cuts_per_feature, sizes[name]) for name in bins}
-            passes = 0
-            while unfinished := {name: booster for name, booster in boosters.items() if not booster.finished}:
-                if passes and passes % PASSES_PER_REFRESH == 0:
-                    rows.absorb({name: booster.hand_over_recent() for name, booster in unfinished.items()})
-                boosters |= rows.matrices.aggregate(unfinished, cls.measure, cls.advance)
-                passes += 1
-        trees = {name: TreeEnsemble.join([*rows.absorbed(name), booster.recent]) for name, booster in boosters.items()}
-        return {name: booster.model(bins[name].decode(trees[name])) for name, booster in boosters.items()}
+        """One model per matrix; those of a lane advance by one tree level in the same pass."""
+        return matrices.in_lanes(settings, partial(cls._fit_together, max(each.bins for each in settings.values())))
 
     @abstractmethod
     def new_growth(self) -> Growth:
         """The roots of this iteration's trees."""
 
     @abstractmethod
-    def row_statistics(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Which rows take part in this iteration, and an array of trees by statistics by all rows."""
+    def row_statistics(self, block: Block) -> np.ndarray:
+        """Trees by statistics by rows, for all copies of a row that take part in this iteration."""
 
     @abstractmethod
     def split(self, sums: np.ndarray) -> None:
-        """Split the growth's batch, given the result of ``measure``."""
+        """Split the growth's batch, given the statistics by options of the rows that pass."""
 
     @abstractmethod
     def grown_trees(self) -> TreeEnsemble:
@@ -83,65 +84,80 @@ class Booster(ABC):
     def importances(self) -> np.ndarray:
         return self.gains / (self.gains.sum() or 1)
 
-    def hand_over_recent(self) -> TreeEnsemble | None:
-        recent, self.recent = self.recent, None
+    def hand_over_recent(self) -> list[TreeEnsemble]:
+        recent, self.recent = self.recent, []
         return recent
 
     def measure(self, block: Block) -> np.ndarray:
-        """Statistics by options: their sums over the block's rows that reach the node and pass the test.
-
-        For a group of nodes, that is one matrix product of the rows' masked statistics with their test results.
-        """
-        growth, tests = self.growth, len(self.growth.test_cut)
-        is_drawn, statistics = self.row_statistics(_with_margins(self.recent, len(self.class_sizes), block))
-        statistics = (statistics * block.copies).astype(np.float32)
-        reached = growth.reached_nodes(block.x)
-        sums = np.zeros((len(growth.batch), statistics.shape[1], tests))
-        for group in chunks(len(sums), _NODES_AT_ONCE):
-            trees = growth.tree[growth.batch[group]]
-            is_member = (reached[trees] == growth.batch[group, None]) & is_drawn
-            members = np.flatnonzero(is_member.any(axis=0))
-            for part in chunks(len(members), _TEST_CELLS // tests):
-                rows = members[part]
-                masked = statistics.take(rows, axis=2)[trees] * is_member.take(rows, axis=1)[:, None].astype(np.float32)
-                passes = growth.passed_tests(block.x.T.take(rows, axis=1)).view(np.uint8).astype(np.float32)
-                sums[group] += (masked.reshape(-1, len(rows)) @ passes.T).reshape(len(trees), -1, tests)
-        options = growth.options()
-        return sums[options.position, :, options.test].T
+        """Statistics by options, from histograms. The larger of two siblings is left to ``advance``."""
+        larger, _, _ = self.growth.sibling_pairs()
+        return self.growth.passing_sums(block.x, self._round(block).statistics, skipped=larger)
 
     def advance(self, sums: np.ndarray) -> "Booster":
         """Grow by one level, and start the next iteration if that finishes the trees."""
+        if self.growth.tries_all:
+            larger, smaller, parents = self.growth.sibling_pairs()
+            by_node = sums.reshape(len(sums), len(self.growth.batch), -1).copy()
+            if len(larger):
+                by_node[:, larger] = self._parent_sums[:, parents] - by_node[:, smaller]
+            self._parent_sums, sums = by_node, by_node.reshape(sums.shape)
         self.split(sums)
         if self.growth.finished:
-            trees = self.grown_trees()
-            self.recent = TreeEnsemble.join([self.recent, trees]) if self.recent else trees
+            self.recent.append(self.grown_trees())
             self.gains = self.gains + self.growth.gains_by_feature().sum(axis=0)
             self.iteration += 1
-            self.growth = self.new_growth()
+            self.growth, self._parent_sums = self.new_growth(), None
+        if self.finished:
+            self._rounds.clear()
         return self
 
+    def _round(self, block: Block) -> _Round:
+        """The block's current statistics. A task that runs several passes computes them once per iteration."""
+        last = self._rounds.get(id(block))
+        if not last or last.iteration < self.iteration:
+            start, trees = (last.block, self.recent[last.iteration - self.iteration :]) if last else (block, self.recent)
+            current = _with_margins(trees, len(self.class_sizes), start)
+            last = self._rounds[id(block)] = _Round(self.iteration, current, self.row_statistics(current))
+        return last
+
+    @classmethod
+    def _fit_together(cls, bin_count: int, matrices: Matrices, settings: Mapping[Name, Any]) -> dict[Name, TreeModel]:
+        coded, bins = binned(matrices, settings, bin_count)
+        # Passes that share a job keep their margins in its task, and need no refresh.
+        passes = PASSES_PER_REFRESH if matrices.stored.getNumPartitions() > 1 else math.inf
+        with closing(_StoredMargins(coded.materialised(bins))) as rows:
+            sizes = rows.matrices.aggregate(dict.fromkeys(bins, coded.classes), _class_sizes)
+            unfinished = {name: cls(settings[name], bins[name].cuts_per_feature, sizes[name]) for name in bins}
+            boosters = {}
+            while unfinished:
+                boosters |= rows.matrices.iterate(unfinished, cls.measure, cls.advance, passes=passes)
+                if unfinished := {name: booster for name, booster in boosters.items() if not booster.finished}:
+                    rows.absorb({name: booster.hand_over_recent() for name, booster in unfinished.items()})
+        trees = {name: TreeEnsemble.join(rows.absorbed(name) + booster.recent) for name, booster in boosters.items()}
+        return {name: booster.model(bins[name].decode(trees[name])) for name, booster in boosters.items()}
+
 
 class _StoredMargins:
     """The cached training rows with their margins. Each refresh derives a new cache from the previous one."""
 
     def __init__(self, coded: Matrices):
-        self.matrices, stored = coded.persist(held_out=False)
-        self._caches = [stored]
-        self._refreshes: list[Mapping[Name, TreeEnsemble | None]] = []
+        self.matrices = coded.persist()
+        self._caches = [coded.stored]
+        self._refreshes: list[Mapping[Name, list[TreeEnsemble]]] = []
 
-    def absorb(self, trees: Mapping[Name, TreeEnsemble | None]) -> None:
+    def absorb(self, trees: Mapping[Name, list[TreeEnsemble]]) -> None:
         """Add trees to the margins of the named matrices, and let go of all other matrices."""
         self._refreshes.append(trees)
         steps = {name: (name, partial(_with_margins, added, self.matrices.classes)) for name, added in trees.items()}
         cut_lineage = len(self._refreshes) % REFRESHES_PER_CHECKPOINT == 0
-        self.matrices, stored = self.matrices.derive(steps).persist(held_out=False, checkpoint=cut_lineage)
+        self.matrices = self.matrices.derive(steps).materialised(steps).persist(checkpoint=cut_lineage)
         # The next pass fills the new cache from its parent; anything older can go.
-        self._caches.append(stored)
+        self._caches.append(self.matrices.stored)
         if len(self._caches) > 2:
             self._caches.pop(0).unpersist()
 
     def absorbed(self, name: Name) -> list[TreeEnsemble]:
-        return [trees[name] for trees in self._refreshes if trees.get(name)]
+        return [trees for refresh in self._refreshes for trees in refresh.get(name, [])]
 
     def close(self) -> None:
         for stored in self._caches:
@@ -152,6 +168,6 @@ def _class_sizes(classes: int, block: Block) -> np.ndarray:
     return np.bincount(block.label, block.copies, classes)
 
 
-def _with_margins(trees: TreeEnsemble | None, classes: int, block: Block) -> Block:
+def _with_margins(trees: Sequence[TreeEnsemble], classes: int, block: Block) -> Block:
     margins = np.zeros((classes, len(block.key))) if block.margins is None else block.margins
-    return block._replace(margins=margins + trees.output(block.x).T if trees else margins)
+    return block._replace(margins=margins + TreeEnsemble.join(trees).output(block.x).T if trees else margins)

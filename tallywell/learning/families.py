@@ -6,17 +6,20 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 
 from tallywell.functions.answers import first_largest
-from tallywell.functions.sql import array_of, ddl, project, quote
+from tallywell.functions.sql import array_of, ddl, extend, project, quote
 from tallywell.learning.adaptive_boosting import AdaptiveBooster, AdaptiveSettings
 from tallywell.learning.bayes import BayesModel, BayesSettings, fit_bayes
-from tallywell.learning.forests import ForestSettings, fit_forests
+from tallywell.learning.forests import ForestSettings, fit_extra_trees, fit_forests
 from tallywell.learning.gradient_boosting import BoostSettings, GradientBooster
 from tallywell.learning.growth import TreeModel
 from tallywell.learning.linear import LinearModel, LinearSettings, fit_linear
 from tallywell.learning.matrices import Matrices, Name
+from tallywell.learning.mllib import fit_logistic, forest_probabilities
+from tallywell.learning.moments import table_moments
 from tallywell.learning.nearest import NeighbourModel, NeighbourSettings, fit_neighbours, vote
 from tallywell.operators.vectors import map_features
 
@@ -85,7 +88,7 @@ FAMILIES = {
         {"pruning": uniform(0, 0.1), "class_weight": _WEIGHTING},
     ),
     "random_forest": Family(fit_forests, ForestSettings(depth=7, bins=16), _FOREST_SPACE),
-    "extra_trees": Family(fit_forests, ForestSettings(depth=7, bootstrap=False, random_cuts=True), _FOREST_SPACE),
+    "extra_trees": Family(fit_extra_trees, ForestSettings(depth=7, bootstrap=False), _FOREST_SPACE),
     "adaptive_boosting": Family(AdaptiveBooster.fit, AdaptiveSettings(), {"learning_rate": log_uniform(0.01, 1)}),
     "gradient_boosting": Family(
         GradientBooster.fit,
@@ -135,6 +138,11 @@ FAMILIES = {
         },
     ),
 }
+TREE_FAMILIES = [
+    name
+    for name, family in FAMILIES.items()
+    if isinstance(family.defaults, ForestSettings | AdaptiveSettings | BoostSettings)
+]
 
 
 def family_named(name: str) -> Family:
@@ -148,9 +156,10 @@ def fit_classifier(
 ) -> Model | None:
     """Fit one model on rows with a ``label`` and finite features; none if there is nothing to learn from."""
     chosen = family_named(family)
-    if chosen.learn in (fit_bayes, fit_neighbours):
-        # These read their rows only once, so dealing and caching them would be wasted.
-        return chosen.fit(Matrices.from_frame(df, features, key, classes, deal=False), {0: params}).get(0)
+    if family == "logistic":
+        return fit_logistic(df, features, classes, replace(chosen.defaults, **params))
+    if family == "naive_bayes":
+        return BayesModel.of(table_moments(df, features, classes), replace(chosen.defaults, **params))
     with Matrices.from_frame(df, features, key, classes).cached() as matrices:
         return chosen.fit(matrices, {0: params}).get(0)
 
@@ -160,12 +169,23 @@ def probability_columns(classes: int) -> list[str]:
 
 
 def predict(
-    df: DataFrame, features: Sequence[str], key: str, classes: int, model: Model | None, keep: Sequence[str] = ()
+    df: DataFrame,
+    features: Sequence[str],
+    key: str,
+    classes: int,
+    model: Model | RandomForestClassificationModel | None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The key, the kept columns, the ``prediction`` and ``p_0``, ``p_1``, ...; null without a model."""
     kept, shares = [key, *keep], probability_columns(classes)
     if model is None:
         scored = project(df, kept, dict.fromkeys(shares, "double(NULL)"))
+    elif isinstance(model, LinearModel | BayesModel):
+        odds = {name: f"exp({name} - greatest({', '.join(shares)}))" for name in shares}
+        unscaled = extend(model.log_odds(df, features, kept, shares), odds)
+        scored = extend(unscaled, {name: f"{name} / ({' + '.join(shares)})" for name in shares})
+    elif isinstance(model, RandomForestClassificationModel):
+        scored = forest_probabilities(df, features, model, kept)
     elif isinstance(model, NeighbourModel):
         queries = project(df, derived={"group": str(model.group), "id": quote(key), "vector": array_of(features)})
         scored = project(df, kept).join(vote(queries, [model]).withColumnRenamed("id", key), key, "left")

@@ -1,43 +1,39 @@
-"""Gini trees: a single pruned tree, random forests and extremely randomised trees.
-
-A Gini split needs only class counts. Tasks hold their rows as bit sets, one per test and per node,
-so that counting the rows of a node that pass a test handles 64 rows in one step.
-"""
+"""A single pruned tree, random forests and extremely randomised trees, for classes or for a numeric target."""
 
 import math
-from collections.abc import Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-from tallywell.learning.growth import Bins, Growth, Options, TreeModel, binned, purity
+from tallywell.learning.bins import Bins, binned
+from tallywell.learning.growth import Growth, TreeModel, purity
 from tallywell.learning.matrices import Block, Matrices, Name
 from tallywell.learning.moments import class_weights
+from tallywell.learning.resampling import bootstrap_counts
 from tallywell.operators.vectors import chunks
 
-# A row's number of copies in a bootstrap sample is Poisson(1); this maps a random byte to it.
-_BOOTSTRAP_COPIES = np.searchsorted(
-    np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(8)]), (np.arange(256) + 0.5) / 256
-).astype(np.uint8)
 # A split must beat its node by more than rounding could.
 _ROUNDING = 1 + 1e-12
 _WORD_BITS = 64
 _WORDS_AT_ONCE = 2**15
+_VALUES_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """``class_weight`` may also be 'balanced_subsample', which balances each tree's own sample.
 
-    With ``subset_features`` a split tries the square root of the number of features. ``pruning`` is the
-    share of the root's weight that a split must gain in Gini impurity to be worth keeping.
+    With ``subset_features`` a split tries the square root of the number of features, or a third of them
+    for a numeric target. ``pruning`` is the share of the root's weight that a split must gain in Gini
+    impurity to be worth keeping. Extremely randomised trees need no ``bins``.
     """
 
     trees: int = 100
     depth: int = 8
     bootstrap: bool = True
     subset_features: bool = True
-    random_cuts: bool = False
     class_weight: str = "balanced"
     pruning: float = 0.0
     min_leaf_rows: int = 10
@@ -46,11 +42,9 @@ class ForestSettings:
 
 
 def fit_forests(matrices: Matrices, settings: Mapping[Name, ForestSettings]) -> dict[Name, TreeModel]:
-    """One model per matrix. All trees of all models gain a level in the same pass."""
-    finest = max(settings.values(), key=lambda each: each.bins)
-    coded, bins = binned(matrices, settings, finest.bins, finest.seed)
-    with coded.cached(held_out=False) as stored:
-        models = grow_forests(stored, bins, settings)
+    """One model per matrix, with the best splits. All trees of all models gain a level in the same pass."""
+    coded, bins = binned(matrices, settings, max(each.bins for each in settings.values()))
+    models = grow_forests(coded, bins, settings)
     return {name: replace(model, trees=bins[name].decode(model.trees)) for name, model in models.items()}
 
 
@@ -58,31 +52,71 @@ def grow_forests(
     coded: Matrices, bins: Mapping[Name, Bins], settings: Mapping[Name, ForestSettings]
 ) -> dict[Name, TreeModel]:
     """``fit_forests`` for matrices that are binned already; the models take bin numbers too."""
-    growing = {name: _Forest(settings[name], found, coded.classes) for name, found in bins.items()}
-    models = {}
-    while growing:
-        advanced = coded.aggregate(growing, _Forest.count_classes, _Forest.advance)
-        growing = {name: state for name, state in advanced.items() if isinstance(state, _Forest)}
-        models |= {name: state for name, state in advanced.items() if name not in growing}
-    return models
+    kind = _GiniForest if coded.classes else _RegressionForest
+    forests = {name: kind(settings[name], found.cuts_per_feature, coded.classes) for name, found in bins.items()}
+    return {name: forest.model() for name, forest in coded.iterate(forests, kind.measure, kind.advance).items()}
+
+
+def fit_extra_trees(matrices: Matrices, settings: Mapping[Name, ForestSettings]) -> dict[Name, TreeModel]:
+    """One model per matrix. Each candidate feature gets one threshold, drawn uniformly from the node's range."""
+    widths = matrices.aggregate(dict.fromkeys(settings), lambda _, block: block.x.shape[1], merge=max)
+    forests = {name: _ExtraTrees(settings[name], np.ones(n, int), matrices.classes) for name, n in widths.items()}
+    grown = matrices.iterate(forests, _ExtraTrees.measure, _ExtraTrees.advance, _ExtraTrees.merge)
+    return {name: forest.model() for name, forest in grown.items()}
 
 
-class _Forest:
-    def __init__(self, settings: ForestSettings, bins: Bins, classes: int):
+class _Forest(ABC):
+    def __init__(self, settings: ForestSettings, cuts: np.ndarray, statistics: int, subset: int):
         self.settings = settings
+        pool = np.arange(len(cuts))
+        tries = subset if settings.subset_features else len(pool)
+        self.growth = Growth(settings.trees, statistics, cuts, pool, tries, settings.depth, [settings.seed])
+
+    @property
+    def finished(self) -> bool:
+        return self.growth.finished
+
+    @abstractmethod
+    def measure(self, block: Block):
+        """What one pass needs to know about the block's rows in the nodes of the batch."""
+
+    @abstractmethod
+    def advance(self, measured) -> "_Forest":
+        """Take the next step, given the merged measures of all blocks."""
+
+    @abstractmethod
+    def model(self) -> TreeModel:
+        """The finished trees."""
+
+    def _copies(self, block: Block) -> np.ndarray:
+        """Trees by rows: how often the row is in the tree's sample."""
+        if self.settings.bootstrap:
+            return bootstrap_counts(block, self.settings.trees, self.settings.seed)
+        return np.broadcast_to(block.copies, (self.settings.trees, len(block.key)))
+
+    def _averaging(self, cover: np.ndarray, sums: np.ndarray) -> TreeModel:
+        """The model that averages ``sums / cover`` over the trees."""
+        growth = self.growth
+        values = sums / np.maximum(cover, 1e-300)[:, None] / max(np.count_nonzero(cover[: growth.trees]), 1)
+        gains = growth.gains_by_feature()
+        gains = gains[gains.any(axis=1)]
+        importances = (gains / gains.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(gains), 1)
+        return TreeModel(growth.ensemble(cover, values), importances)
+
+
+class _GiniForest(_Forest):
+    """A Gini split needs only class counts. Tasks hold rows as bit sets, and so count 64 of them in one step."""
+
+    def __init__(self, settings: ForestSettings, cuts: np.ndarray, classes: int):
+        super().__init__(settings, cuts, classes, math.isqrt(len(cuts)))
         self.classes = classes
-        pool = np.arange(len(bins.edges))
-        self.centres = bins.centres if settings.random_cuts else None
-        tries = math.isqrt(len(pool)) if settings.subset_features else len(pool)
-        self.growth = Growth(
-            settings.trees, classes, bins.cuts_per_feature, pool, tries, settings.depth, [settings.seed]
-        )
-
-    def count_classes(self, block: Block) -> np.ndarray:
+
+    def measure(self, block: Block) -> np.ndarray:
         """Classes by options: the block's rows that reach the node and pass the test, with their copies."""
-        growth, options = self.growth, self.growth.options()
-        # Every word holds rows of one class; -1 pads a class's last word.
-        members = (np.flatnonzero(block.label == k) for k in range(self.classes))
+        growth, options, copies = self.growth, self.growth.options(), self._copies(block)
+        # Every word holds rows of one class, those with few copies first; -1 pads a class's last word.
+        by_copies = np.argsort(block.copies, kind="stable")
+        members = (by_copies[block.label[by_copies] == k] for k in range(self.classes))
         order = np.concatenate([np.pad(rows, (0, -len(rows) % _WORD_BITS), constant_values=-1) for rows in members])
         passes = _bit_sets(growth.passed_tests(block.x.T.take(order, axis=1)))
         reaches = np.full((len(growth.left), passes.shape[1]), ~np.uint64(0))
@@ -90,61 +124,46 @@ class _Forest:
             reaches[growth.left[nodes]] = reaches[nodes] & passes[growth.test[nodes]]
             reaches[growth.left[nodes] + 1] = reaches[nodes] & ~passes[growth.test[nodes]]
 
-        copies = self._copies(block).take(order, axis=1) * (order >= 0)
+        copies = copies.take(order, axis=1) * (order >= 0)
         class_of_word = np.eye(self.classes, dtype=np.float32)[block.label[order[::_WORD_BITS]]]
-        # Copies are counted binary digit by binary digit.
-        digits = [1 << place for place in range(int(copies.max()).bit_length())]
-        in_node = [reaches[growth.batch] & _bit_sets(copies & digit > 0)[growth.tree[growth.batch]] for digit in digits]
+        # Copies are counted by their binary digits. A word recurs for each digit that occurs in it.
+        digits = range(max(int(copies.max()).bit_length(), 1))
+        has_digit = np.hstack([_bit_sets(copies & 1 << place > 0) for place in digits])
+        occurs = np.flatnonzero(has_digit.any(axis=0))
+        place, word = np.divmod(occurs, passes.shape[1])
+        in_node = reaches[growth.batch].take(word, axis=1) & has_digit.take(occurs, axis=1)[growth.tree[growth.batch]]
+        passes, worth = passes.take(word, axis=1), np.ldexp(class_of_word[word], place[:, None])
         counts = np.zeros((len(options.test), self.classes))
-        for part in chunks(len(counts), _WORDS_AT_ONCE // passes.shape[1]):
-            passing = passes.take(options.test[part], axis=0)
-            for digit, rows in zip(digits, in_node):
-                both = rows.take(options.position[part], axis=0)
-                both &= passing
-                counts[part] += digit * (np.bitwise_count(both).astype(np.float32) @ class_of_word)
+        for part in chunks(len(counts), _WORDS_AT_ONCE // max(len(word), 1)):
+            both = in_node.take(options.position[part], axis=0)
+            both &= passes.take(options.test[part], axis=0)
+            counts[part] = np.bitwise_count(both).astype(np.float32) @ worth
         return np.ascontiguousarray(counts.T)
 
-    def advance(self, counts: np.ndarray) -> "_Forest | TreeModel":
-        """Split the batch; once no node is left to grow, return the model."""
+    def advance(self, measured: np.ndarray) -> "_GiniForest":
+        self._split(measured)
+        return self
+
+    def model(self) -> TreeModel:
+        growth, weights = self.growth, self._class_weights()
+        growth.prune(self.settings.pruning * (growth.totals[: growth.trees] * weights).sum(axis=1))
+        weighted = growth.totals * weights[growth.tree]
+        return self._averaging(weighted.sum(axis=1), weighted)
+
+    def _split(self, counts: np.ndarray, thresholds: np.ndarray | None = None) -> None:
         growth, options = self.growth, self.growth.options()
         left, right = sides = growth.sides(options, counts)
         node_weights = self._class_weights()[growth.tree[growth.batch]].T
         weights = node_weights.take(options.position, axis=1)
         unsplit = purity(growth.totals[growth.batch].T * node_weights)
         gains = purity(left * weights) + purity(right * weights) - unsplit[options.position] * _ROUNDING
-        smaller_side = np.minimum(left.sum(axis=0), right.sum(axis=0))
-        gains *= smaller_side >= self.settings.min_leaf_rows
-        if self.settings.random_cuts:
-            gains *= self._random_cuts(options, divides=smaller_side > 0)
-        growth.split(options, gains, sides, self._can_grow)
+        gains *= np.minimum(left.sum(axis=0), right.sum(axis=0)) >= self.settings.min_leaf_rows
+        growth.split(options, gains, sides, self._can_grow, thresholds)
         growth.next_batch()
-        return self._model() if growth.finished else self
 
     def _can_grow(self, counts: np.ndarray) -> np.ndarray:
         return (counts.sum(axis=1) >= 2 * self.settings.min_leaf_rows) & (np.count_nonzero(counts, axis=1) > 1)
 
-    def _copies(self, block: Block) -> np.ndarray:
-        """Trees by rows: how often the row is in the tree's sample. One hash serves eight trees."""
-        trees = self.settings.trees
-        copies = block.copies.astype(np.min_scalar_type(8 * block.copies.max()))
-        if not self.settings.bootstrap:
-            return np.tile(copies, (trees, 1))
-        draws = [block.hashes(self.settings.seed, tree).view(np.uint8).reshape(-1, 8).T for tree in range(0, trees, 8)]
-        return copies * _BOOTSTRAP_COPIES.take(np.concatenate(draws)[:trees])
-
-    def _random_cuts(self, options: Options, divides: np.ndarray) -> np.ndarray:
-        """Mark one option per node and candidate: where a threshold drawn uniformly from the node's range falls.
-
-        That picks each dividing cut in proportion to the gap between its two bins, as does this race.
-        """
-        feature, cut = (part[options.test[divides]] for part in (self.growth.test_feature, self.growth.test_cut))
-        speed = np.zeros(len(divides))
-        speed[divides] = (
-            self.centres[feature, cut + 1] - self.centres[feature, cut]
-        ) / self.growth.rng.exponential(size=len(cut))
-        fastest = np.maximum.reduceat(speed, options.candidate_starts)
-        return speed == fastest.repeat(np.diff(options.candidate_starts, append=len(speed)))
-
     def _class_weights(self) -> np.ndarray:
         """Trees by classes."""
         at_roots = self.growth.totals[: self.settings.trees]
@@ -152,16 +171,83 @@ class _Forest:
             return class_weights(at_roots, "balanced")
         return np.broadcast_to(class_weights(at_roots.sum(axis=0), self.settings.class_weight), at_roots.shape)
 
-    def _model(self) -> TreeModel:
-        growth, weights = self.growth, self._class_weights()
-        growth.prune(self.settings.pruning * (growth.totals[: growth.trees] * weights).sum(axis=1))
-        weighted = growth.totals * weights[growth.tree]
-        cover = weighted.sum(axis=1)
-        shares = weighted / np.maximum(cover, 1e-300)[:, None] / max(np.count_nonzero(cover[: growth.trees]), 1)
-        gains = growth.gains_by_feature()
-        gains = gains[gains.any(axis=1)]
-        importances = (gains / gains.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(gains), 1)
-        return TreeModel(growth.ensemble(cover, shares), importances)
+
+class _ExtraTrees(_GiniForest):
+    """A level takes two passes: one finds the candidates' ranges, and one counts at the thresholds drawn.
+
+    A measure is a pair of extents and counts, of which each pass fills one.
+    """
+
+    thresholds: np.ndarray | None = None
+
+    def measure(self, block: Block) -> tuple:
+        growth, classes = self.growth, self.classes
+        cells = len(growth.batch) * classes
+        if self.thresholds is None:
+            extents = np.full((2, growth.tries, cells), -np.inf)
+            for cell, starts, _, values, _ in self._members(block):
+                extents[:, :, cell] = -np.minimum.reduceat(values, starts, 1), np.maximum.reduceat(values, starts, 1)
+            return extents.reshape(2, growth.tries, -1, classes).max(axis=3), 0
+        counts = np.zeros((1 + growth.tries, cells))
+        for cell, starts, sizes, values, copies in self._members(block):
+            passes = values <= self.thresholds[:, cell // classes].repeat(sizes, axis=1)
+            counts[0, cell], counts[1:, cell] = np.add.reduceat(copies, starts), np.add.reduceat(passes * copies, starts, 1)
+        return 0, counts.reshape(1 + growth.tries, -1, classes).T.reshape(classes, -1)
+
+    @staticmethod
+    def merge(a: tuple, b: tuple) -> tuple:
+        return np.maximum(a[0], b[0]), a[1] + b[1]
+
+    def advance(self, measured: tuple) -> "_ExtraTrees":
+        extents, counts = measured
+        if self.thresholds is None:
+            self.thresholds = self.growth.rng.uniform(-extents[0], extents[1])
+        else:
+            self._split(counts, np.insert(self.thresholds, 0, 0, axis=0).T.ravel())
+            self.thresholds = None
+        return self
+
+    def _members(self, block: Block) -> Iterator[tuple[np.ndarray, ...]]:
+        """For some trees at a time, the rows in the batch's nodes, sorted into cells of one node and class.
+
+        Gives the cells with their starts and sizes, the candidates' values by rows, and the rows' copies.
+        """
+        growth, size = self.growth, len(block.key)
+        positions, copies, values = growth.batch_positions(block.x), self._copies(block), block.x.ravel(order="F")
+        for trees in chunks(growth.trees, _VALUES_AT_ONCE // (size * growth.tries)):
+            tree, row = np.nonzero((positions[trees] >= 0) & (copies[trees] > 0))
+            if len(row):
+                cell_of_row = positions[trees][tree, row] * self.classes + block.label[row]
+                order = np.argsort(cell_of_row.astype(np.min_scalar_type(cell_of_row.max())), kind="stable")
+                tree, row, cell_of_row = tree[order], row[order], cell_of_row[order]
+                starts = np.flatnonzero(np.diff(cell_of_row, prepend=-1))
+                cell, sizes = cell_of_row[starts], np.diff(starts, append=len(row))
+                columns = (growth.candidates[cell // self.classes].T * np.intp(size)).repeat(sizes, axis=1)
+                yield cell, starts, sizes, values.take(columns + row), copies[trees][tree, row].astype(np.int64)
+
+
+class _RegressionForest(_Forest):
+    """A node's statistics are its number of rows and the sum of their targets; splits lower the squared error."""
+
+    def __init__(self, settings: ForestSettings, cuts: np.ndarray, classes: int):
+        super().__init__(settings, cuts, 2, math.ceil(len(cuts) / 3))
+
+    def measure(self, block: Block) -> np.ndarray:
+        statistics = (np.stack([copies, copies * block.label]) for copies in self._copies(block))
+        return self.growth.passing_sums(block.x, statistics)
+
+    def advance(self, measured: np.ndarray) -> "_RegressionForest":
+        growth, options, least = self.growth, self.growth.options(), max(self.settings.min_leaf_rows, 1)
+        (left_rows, left_sum), (right_rows, right_sum) = sides = growth.sides(options, measured)
+        gap = left_sum / np.maximum(left_rows, 1) - right_sum / np.maximum(right_rows, 1)
+        gains = np.square(gap) * left_rows * right_rows / np.maximum(left_rows + right_rows, 1)
+        gains *= np.minimum(left_rows, right_rows) >= least
+        growth.split(options, gains, sides, lambda totals: totals[:, 0] >= 2 * least)
+        growth.next_batch()
+        return self
+
+    def model(self) -> TreeModel:
+        return self._averaging(self.growth.totals[:, 0], self.growth.totals[:, 1:])
 
 
 def _bit_sets(flags: np.ndarray) -> np.ndarray:

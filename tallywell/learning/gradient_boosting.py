@@ -11,6 +11,7 @@ from tallywell.learning.boosting import Booster
 from tallywell.learning.growth import Growth, Options, TreeModel
 from tallywell.learning.matrices import Block
 from tallywell.learning.moments import class_weights, log_shares, softmax
+from tallywell.learning.resampling import subsample_counts
 
 # The statistics of a node, by position.
 _STATISTICS = _GRADIENT, _HESSIAN, _ROWS = range(3)
@@ -72,12 +73,12 @@ class GradientBooster(Booster):
         tries = math.isqrt(features) if settings.subset_features else len(pool)
         return Growth(len(self.class_sizes), len(_STATISTICS), self.cuts_per_feature, pool, tries, settings.depth, seed)
 
-    def row_statistics(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    def row_statistics(self, block: Block) -> np.ndarray:
         p = softmax(self.base_margins[:, None] + block.margins, axis=0)
-        weight = self.weights[block.label]
+        drawn = subsample_counts(block, self.settings.row_share, self.settings.seed, self.iteration)
+        weight = self.weights[block.label] * drawn
         is_class = np.arange(len(p))[:, None] == block.label
-        is_drawn = block.uniform(self.settings.seed, self.iteration) < self.settings.row_share
-        return is_drawn, np.stack([(p - is_class) * weight, p * (1 - p) * weight, np.ones(p.shape)], axis=1)
+        return np.stack([(p - is_class) * weight, p * (1 - p) * weight, np.broadcast_to(drawn, p.shape)], axis=1)
 
     def split(self, sums: np.ndarray) -> None:
         growth, settings = self.growth, self.settings
@@ -113,7 +114,7 @@ class GradientBooster(Booster):
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         curvature = sums[_HESSIAN if self.settings.second_order else _ROWS]
-        return np.square(self._shrunk(sums[_GRADIENT])) / (curvature + self.settings.l2 + _TINY)
+        return np.square(self._shrunk(sums[_GRADIENT])) / (np.maximum(curvature, 0) + self.settings.l2 + _TINY)
 
     def _shared_test(self, options: Options, gains: np.ndarray, divides: np.ndarray) -> np.ndarray:
         """Gains that make every node choose the one test that is best for the level as a whole."""

@@ -3,67 +3,21 @@
 Forests and boosters differ only in which statistics they sum and in how they score a node.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 from tallywell.explain.ensemble import TreeEnsemble
 from tallywell.explain.shapley import TreeExplainer
-from tallywell.learning.matrices import Block, Matrices, Name
+from tallywell.learning.bins import MAX_BINS
+from tallywell.learning.histograms import counting_up, sums_for_own_candidates, sums_for_shared_candidates
 from tallywell.learning.moments import softmax
 
-BIN_SAMPLE_ROWS = 10_000
 MAX_OPTIONS_PER_PASS = 2**20
-_NO_SPLIT = 255
-
-
-@dataclass(frozen=True)
-class Bins:
-    """Per feature: the upper ``edges`` of its bins and a typical value of each, padded with infinity."""
-
-    edges: np.ndarray
-    centres: np.ndarray
-
-    @classmethod
-    def from_sample(cls, x: np.ndarray, count: int) -> "Bins":
-        """A bin per distinct value where there are few, else bins of about equal frequency."""
-        edges, centres = np.full((2, x.shape[1], count), np.inf)
-        for feature, ordered in enumerate(np.sort(x.T.astype(float), axis=1)):
-            values = np.unique(ordered)
-            tops = values if len(values) <= count else np.unique(ordered[np.arange(1, count + 1) * len(x) // count - 1])
-            bottoms = values[np.r_[0, np.searchsorted(values, tops[:-1]) + 1]]
-            edges[feature, : len(tops) - 1] = tops[:-1] / 2 + bottoms[1:] / 2
-            centres[feature, : len(tops)] = bottoms / 2 + tops / 2
-        return cls(edges, centres)
-
-    def encode(self, block: Block) -> Block:
-        codes = np.zeros(block.x.shape[::-1], np.uint8)
-        for code, column, edges in zip(codes, np.ascontiguousarray(block.x.T), self.edges):
-            (column > edges[edges < np.inf, None]).sum(axis=0, dtype=np.uint8, out=code)
-        return block._replace(x=codes.T)
-
-    @property
-    def cuts_per_feature(self) -> np.ndarray:
-        return (self.edges < np.inf).sum(axis=1)
-
-    def take(self, features: np.ndarray) -> "Bins":
-        return Bins(self.edges[features], self.centres[features])
-
-    def decode(self, trees: TreeEnsemble) -> TreeEnsemble:
-        """Trees that split on bin numbers as trees that split on the features' own values."""
-        cuts = np.where(trees.is_leaf, 0, trees.threshold).astype(int)
-        return replace(trees, threshold=np.where(trees.is_leaf, 0.0, self.edges[trees.feature, cuts]))
-
-
-def binned(matrices: Matrices, names: Iterable[Name], count: int, seed: int) -> tuple[Matrices, dict[Name, Bins]]:
-    """The matrices with one byte per value. As in MLlib, only the bin edges come from a sample."""
-    if not 2 <= count <= _NO_SPLIT:
-        raise ValueError(f"The number of bins must lie between 2 and {_NO_SPLIT}.")
-    bins = matrices.sample(names, BIN_SAMPLE_ROWS, seed, partial(Bins.from_sample, count=count))
-    return matrices.derive({name: (name, found.encode) for name, found in bins.items()}), bins
+ABSENT_CLASS_MARGIN = -1000.0
 
 
 @dataclass(frozen=True)
@@ -76,9 +30,16 @@ class TreeModel:
 
     def probabilities(self, x: np.ndarray) -> np.ndarray:
         output = self.trees.output(x)
-        return output / output.sum(axis=1, keepdims=True) if self.base_margins is None else softmax(
-            self.base_margins + output
-        )
+        if self.base_margins is None:
+            return output / output.sum(axis=1, keepdims=True)
+        return softmax(self.base_margins + output)
+
+    def with_base_margins(self) -> TreeEnsemble:
+        """The trees, followed by a single leaf for any base margins. An absent class gets a margin too low to win."""
+        if self.base_margins is None:
+            return self.trees
+        margins, zero = np.maximum(self.base_margins, ABSENT_CLASS_MARGIN)[None], np.zeros(1, int)
+        return TreeEnsemble.join([self.trees, TreeEnsemble(*[zero] * 5, np.zeros(1), np.ones(1), margins)])
 
     def attributions(self, x: np.ndarray) -> np.ndarray:
         return self._explainer.explain(x)
@@ -97,7 +58,6 @@ class Options(NamedTuple):
     position: np.ndarray
     test: np.ndarray
     node_starts: np.ndarray
-    candidate_starts: np.ndarray
 
 
 class Growth:
@@ -105,9 +65,10 @@ class Growth:
 
     A test asks whether a feature's bin is at most a cut; all rows pass test 0, which marks leaves. One pass
     measures the nodes in ``batch``, each for the tests of ``tries`` random features from the ``pool``.
+    A node's ``origin`` numbers its parent among all nodes that have been measured.
     """
 
-    _PER_NODE = ("left", "tree", "depth", "totals", "test", "gain")
+    _PER_NODE = ("left", "tree", "depth", "totals", "test", "threshold", "gain", "origin")
 
     def __init__(
         self, trees: int, statistics: int, cuts: np.ndarray, pool: np.ndarray, tries: int, depth: int, seed: list[int]
@@ -119,15 +80,18 @@ class Growth:
         self.max_depth = depth
         self.rng = np.random.default_rng(seed)
         self.test_feature = np.r_[0, np.arange(len(cuts)).repeat(cuts)].astype(np.int32)
-        self.test_cut = np.r_[_NO_SPLIT, _counting_up(cuts)].astype(np.uint8)
+        self.test_cut = np.r_[MAX_BINS, counting_up(cuts)].astype(np.uint8)
 
         self.left = np.arange(trees)
         self.tree = np.arange(trees, dtype=np.int32)
         self.depth = np.zeros(trees, np.int8)
         self.totals = np.zeros((trees, statistics))
         self.test = np.zeros(trees, np.int32)
+        self.threshold = np.zeros(trees)
         self.gain = np.zeros(trees)
+        self.origin = np.full(trees, -1)
 
+        self.last_measured = range(0)
         self.waiting = np.arange(trees)
         self.next_batch()
 
@@ -135,6 +99,11 @@ class Growth:
     def finished(self) -> bool:
         return not len(self.batch)
 
+    @property
+    def tries_all(self) -> bool:
+        """Whether all nodes have the same candidates."""
+        return self.tries == len(self.pool)
+
     def next_batch(self, whole_level: bool = False) -> None:
         """Take as many waiting nodes as one pass can measure, and draw their candidate features."""
         room = MAX_OPTIONS_PER_PASS // (1 + int(self.tries * self.cuts_per_feature.mean()))
@@ -147,16 +116,38 @@ class Growth:
         sizes = np.insert(self.cuts_per_feature[self.candidates], 0, 1, axis=1)
         firsts = np.insert(first_tests[self.candidates], 0, 0, axis=1)
         starts = np.cumsum(sizes).reshape(sizes.shape) - sizes
-        test = firsts.repeat(sizes.ravel()) + _counting_up(sizes.ravel())
-        return Options(np.arange(len(sizes)).repeat(sizes.sum(axis=1)), test, starts[:, 0], starts[sizes > 0])
+        test = firsts.repeat(sizes.ravel()) + counting_up(sizes.ravel())
+        return Options(np.arange(len(sizes)).repeat(sizes.sum(axis=1)), test, starts[:, 0])
 
     def passed_tests(self, columns: np.ndarray) -> np.ndarray:
         """Tests by rows, from bin numbers given as features by rows."""
         return columns.take(self.test_feature, axis=0) <= self.test_cut[:, None]
 
-    def reached_nodes(self, x: np.ndarray) -> np.ndarray:
-        """Trees by rows: the leaf that each row has got to so far."""
-        return np.hstack([path[-1] for _, path in self.ensemble(self.gain, self.totals).walk(x)])
+    def batch_positions(self, x: np.ndarray, skipped: Sequence[int] = ()) -> np.ndarray:
+        """Trees by rows: the position in the batch of the node that each row has got to, or -1."""
+        position = np.full(len(self.left), -1)
+        position[self.batch] = np.arange(len(self.batch))
+        position[self.batch.take(skipped)] = -1
+        return np.hstack([position.take(path[-1]) for _, path in self.ensemble(self.gain, self.totals).walk(x)])
+
+    def passing_sums(self, x: np.ndarray, statistics: Iterable[np.ndarray], skipped: Sequence[int] = ()) -> np.ndarray:
+        """Statistics by options: their sums over the rows that reach the node and pass the test.
+
+        Takes each tree's statistics by rows. The nodes at the ``skipped`` batch positions get zeros.
+        """
+        summed = sums_for_shared_candidates if self.tries_all else sums_for_own_candidates
+        return summed(x, self.batch_positions(x, skipped), statistics, self.candidates, self.cuts_per_feature)
+
+    def sibling_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Batch positions of larger siblings, of the smaller ones, and of their parents in the batch before.
+
+        The sums of the larger, by the last statistic, are the parent's less the smaller's. That holds only
+        if all nodes have the same candidates.
+        """
+        origin = self.origin[self.batch] - self.last_measured.start
+        first = np.flatnonzero((origin[1:] == origin[:-1]) & (origin[1:] >= 0) & self.tries_all)
+        right_is_larger = self.totals[self.batch[first + 1], -1] > self.totals[self.batch[first], -1]
+        return first + right_is_larger, first + 1 - right_is_larger, origin[first]
 
     def sides(self, options: Options, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Statistics by options for both sides, given those of the passing rows. Records the nodes' totals."""
@@ -170,8 +161,12 @@ class Growth:
         gains: np.ndarray,
         sides: tuple[np.ndarray, np.ndarray],
         can_grow: Callable[[np.ndarray], np.ndarray | bool] = lambda totals: True,
+        thresholds: np.ndarray | None = None,
     ) -> None:
-        """Split each batch node at its largest gain, if positive; children that ``can_grow`` by their totals wait."""
+        """Split each batch node at its largest gain, if positive; children that ``can_grow`` by their totals wait.
+
+        ``thresholds`` gives each option a threshold in place of its test's cut.
+        """
         gains = gains * (options.test > 0)
         winners = np.flatnonzero(
             (gains > 0) & (gains == np.maximum.reduceat(gains, options.node_starts)[options.position])
@@ -181,11 +176,14 @@ class Growth:
         children = len(self.left) + np.arange(2 * len(chosen))
         self.left[parents] = children[::2]
         self.test[parents] = options.test[chosen]
+        self.threshold[parents] = self.test_cut[options.test[chosen]] if thresholds is None else thresholds[chosen]
         self.gain[parents] = gains[chosen]
+        self.last_measured = range(self.last_measured.stop, self.last_measured.stop + len(self.batch))
 
         totals = np.stack([side[:, chosen].T for side in sides], axis=1).reshape(len(children), self.totals.shape[1])
         depth = self.depth[parents].repeat(2) + 1
-        added = children, self.tree[parents].repeat(2), depth, totals, 0 * children, 0 * children
+        origin, unsplit = self.last_measured.start + options.position[chosen].repeat(2), 0 * children
+        added = children, self.tree[parents].repeat(2), depth, totals, unsplit, unsplit, unsplit, origin
         for name, values in zip(self._PER_NODE, added):
             setattr(self, name, np.concatenate([getattr(self, name), values.astype(getattr(self, name).dtype)]))
         self.waiting = np.r_[self.waiting, children[(depth < self.max_depth) & can_grow(totals)]]
@@ -219,9 +217,9 @@ class Growth:
         return gains
 
     def ensemble(self, cover: np.ndarray, value: np.ndarray) -> TreeEnsemble:
-        """The trees, with bin numbers as thresholds. An empty node gets a tiny cover, to keep shares defined."""
+        """The trees as they stand. An empty node gets a tiny cover, to keep shares defined."""
         right = self.left + (self.test > 0)
-        tests = (self.test_feature[self.test], self.test_cut[self.test])
+        tests = (self.test_feature[self.test], self.threshold)
         return TreeEnsemble(np.arange(self.trees), self.left, right, right, *tests, np.maximum(cover, 1e-9), value)
 
     def inner_levels(self) -> list[np.ndarray]:
@@ -231,8 +229,3 @@ class Growth:
 def purity(class_weights: np.ndarray) -> np.ndarray:
     """A node's weight times one minus its Gini impurity; classes run along the first axis."""
     return np.einsum("k...,k...->...", class_weights, class_weights) / np.maximum(class_weights.sum(axis=0), 1e-300)
-
-
-def _counting_up(lengths: np.ndarray) -> np.ndarray:
-    """0, 1, ... up to each length in turn."""
-    return np.arange(lengths.sum()) - (np.cumsum(lengths) - lengths).repeat(lengths)

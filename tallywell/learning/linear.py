@@ -6,12 +6,15 @@ methods need hundreds. That suits tall matrices of up to a few hundred features.
 """
 
 import warnings
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import DataFrame
 
+from tallywell.functions.answers import softplus
+from tallywell.functions.sql import extend, literal, project, quote
 from tallywell.learning.matrices import Block, Matrices, Name, add_each
 from tallywell.learning.moments import ClassMoments, class_moments, class_weights, softmax
 
@@ -52,6 +55,19 @@ class LinearModel:
         scores = margins if self.loss == "logistic" else -np.logaddexp(0, -margins)
         return softmax(np.where(self.is_present, scores, -np.inf))
 
+    def log_odds(self, df: DataFrame, features: Sequence[str], keep: Sequence[str], outputs: Sequence[str]) -> DataFrame:
+        """The kept columns and each class's log probability up to a common term, as column expressions."""
+        centred = [f"({quote(name)} - {literal(mean)})" for name, mean in zip(features, self.mean)]
+        margins = (
+            " + ".join([literal(intercept), *(f"{literal(w)} * {x}" for w, x in zip(weights, centred) if w)])
+            for intercept, weights in zip(self.intercepts, self.weights.T / self.span)
+        )
+        logs = {
+            name: (name if self.loss == "logistic" else f"-{softplus(f'(-{name})')}") if present else literal(-np.inf)
+            for name, present in zip(outputs, self.is_present)
+        }
+        return extend(project(df, keep, dict(zip(outputs, margins))), logs)
+
     def attributions(self, x: np.ndarray) -> np.ndarray:
         return ((x - self.mean) / self.span)[:, :, None] * self.weights
 
@@ -59,12 +75,8 @@ class LinearModel:
 def fit_linear(matrices: Matrices, settings: Mapping[Name, LinearSettings]) -> dict[Name, LinearModel]:
     """One model per matrix; all advance in the same passes."""
     fits = {name: _Descent(settings[name], seen) for name, seen in class_moments(matrices, settings).items()}
-    for _ in range(MAX_PASSES):
-        unfinished = {name: fit for name, fit in fits.items() if not fit.converged}
-        if not unfinished:
-            break
-        fits |= matrices.aggregate(unfinished, _Descent.measure, _Descent.step, add_each)
-    else:
+    fits = matrices.iterate(fits, _Descent.measure, _Descent.step, add_each, MAX_PASSES)
+    if not all(fit.finished for fit in fits.values()):
         warnings.warn(f"Some linear models are still improving after {MAX_PASSES} passes.", stacklevel=2)
     return {name: fit.model() for name, fit in fits.items()}
 
@@ -84,7 +96,7 @@ class _Descent:
         self.best[:, -1] = np.log(shares) if settings.loss == "logistic" else 2 * shares - 1
         self.proposal = self.best
         self.objective = np.inf
-        self.converged = len(self.best) < 2
+        self.finished = len(self.best) < 2
 
     def measure(self, block: Block) -> tuple[float, np.ndarray, np.ndarray]:
         """The block's loss, gradient and parts of the Hessian at the proposed coefficients."""
@@ -131,8 +143,8 @@ class _Descent:
         self.proposal = (start + move).reshape(self.best.shape)
 
         expected = loss + gradient @ move + move @ hessian @ move / 2 + self._penalty(self.proposal)
-        self.converged = objective - expected <= self.settings.tolerance * objective
-        if self.converged:
+        self.finished = objective - expected <= self.settings.tolerance * objective
+        if self.finished:
             self.best = self.proposal
         return self
 

@@ -1,38 +1,33 @@
-"""Named training matrices, spread over the cluster as numpy blocks.
+"""Named training matrices as views of one table, which is cached as an RDD of numpy blocks.
 
-A model search fits hundreds of models, each needing many passes over its rows. Run one after the
-other they would spend their time scheduling jobs. Here one Spark job measures a statistic on every
-block of every matrix and sums it per matrix, so all models advance in the same pass.
+A model search fits hundreds of models on folds, encodings and column choices of the same rows. Each row
+is stored once, and a matrix is a function that tasks apply to the stored blocks. One Spark aggregation
+then sums a statistic for many matrices, so their models advance in the same pass.
 
 This is the only use of the RDD API: cached blocks go to numpy as they are, where a cached DataFrame
 would be converted to Arrow again in every pass.
 """
 
-import gc
 import math
 import pickle
-from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import cache, partial, reduce
-from itertools import groupby
-from operator import add, itemgetter
+from functools import partial, reduce
+from operator import add
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywell.functions.sql import array_of, project, quote
-from tallywell.operators.vectors import as_list_array, as_matrix, runs
-from tallywell.session import shared_folder
+from tallywell.operators.vectors import as_list_array, as_matrix
+from tallywell.session import MAX_CONCURRENT_JOBS, concurrently, shared_folder
 
 BLOCK_ROWS = 10_000
-MIN_PIECE_ROWS = 8_000
-MAX_PARTITION_BYTES = 64 * 2**20
+MAX_PARTITION_BYTES = 128 * 2**20
 MERGE_FAN_IN = 16
 
 type Name = Hashable
@@ -48,6 +43,12 @@ class Block(NamedTuple):
     held_out: bool = False
     margins: np.ndarray | None = None
 
+    @classmethod
+    def of(cls, rows: pa.Table) -> "Block":
+        """From the columns ``key``, ``label``, ``copies`` and ``vector``."""
+        per_row = (rows[name].to_numpy() for name in ("key", "label", "copies"))
+        return cls(*per_row, np.asfortranarray(as_matrix(rows["vector"])))
+
     def rows(self, chosen: np.ndarray) -> "Block":
         """The rows at the given positions."""
         x = self.x.T.take(chosen, axis=1).T
@@ -68,77 +69,87 @@ class Block(NamedTuple):
         return (self.hashes(*seeds) >> np.uint64(11)).view(np.int64) * 2.0**-53
 
 
-class Size(NamedTuple):
-    """The rows of all matrices together, and how many models each matrix serves in one pass."""
+@dataclass(frozen=True, eq=False)
+class View:
+    """How a matrix's blocks follow from its parent's, or without a parent from the stored ones.
+
+    A view that ``splits`` makes both sides from its input's training side, by ``step(held_out, block)``.
+    """
+
+    step: Callable[..., Block | None]
+    parent: "View | None" = None
+    splits: bool = False
 
-    rows: int
-    matrices: int
-    row_bytes: int
-    fits: int = 1
+    @property
+    def lineage(self) -> list["View"]:
+        return [*self.parent.lineage, self] if self.parent else [self]
 
-    def layout(self, cores: int) -> tuple[int, int]:
-        """The numbers of partitions and of pieces per matrix: split to fit memory, or to occupy idle cores."""
-        for_memory = math.ceil(self.rows * self.row_bytes / MAX_PARTITION_BYTES)
-        for_speed = min(cores, self.rows * math.isqrt(self.fits) // self.matrices // MIN_PIECE_ROWS)
-        pieces = max(1, math.ceil(for_memory / self.matrices), for_speed // self.matrices)
-        return min(pieces * self.matrices, max(cores, 2 * for_memory)), pieces
+    def blocks(self, stored: list, held_out: bool, latest: dict) -> list[Block]:
+        """One side's blocks in a task. ``latest`` keeps a result per depth, which related views share."""
+        slot = len(self.lineage), held_out
+        if slot not in latest or latest[slot][0] is not self:
+            inputs = self.parent.blocks(stored, held_out and not self.splits, latest) if self.parent else stored
+            made = map(partial(self.step, held_out) if self.splits else self.step, inputs)
+            latest[slot] = self, [block._replace(held_out=held_out) for block in made if block and len(block.key)]
+        return latest[slot][1]
 
 
 @dataclass(frozen=True)
 class Matrices:
-    """Each RDD element is a matrix's name and a loader that gives its training or held-out blocks in that partition.
+    """Stored blocks and their named views. With no ``classes``, labels are numbers to be estimated.
 
-    ``homes`` gives each matrix's partitions, modulo their number. Matrices that come straight from a
-    table also know their ``packed`` blocks, which can be cached without a detour through Python.
+    Where the blocks have too few partitions to occupy the cluster, the matrices are dealt into ``lanes``
+    whose jobs run side by side.
     """
 
     spark: SparkSession
-    rdd: RDD
-    homes: Mapping[Name, range]
+    stored: RDD
+    views: Mapping[Name, View]
     classes: int
-    packed: RDD | None = None
+    lanes: int = 1
 
     @classmethod
-    def from_frame(
-        cls, df: DataFrame, features: Sequence[str], key: str, classes: int, deal: bool = True, fits: int = 1
-    ) -> "Matrices":
-        """The matrix, named 0, of training rows with a ``label``; ``fits`` models are going to share its passes.
-
-        Rows are dealt at random into partitions of bounded size, which is worth its shuffle when many
-        passes follow. Without ``deal`` they stay where they are.
-        """
-        columns = {"matrix_no": "0", "held_out": "false", "key": quote(key), "copies": "1"}
-        rows = project(df, ["label"], {**columns, "vector": array_of(features)})
-        return cls.from_vectors(rows, classes, Size(df.count(), 1, 8 * len(features), fits) if deal else None)
+    def over(cls, spark: SparkSession, stored: RDD, picks: Mapping[Name, Callable], classes: int) -> "Matrices":
+        """The matrices whose sides ``pick(held_out, element)`` takes from the stored elements."""
+        lanes = spark.sparkContext.defaultParallelism // max(stored.getNumPartitions(), 1)
+        views = {name: View(pick, splits=True) for name, pick in picks.items()}
+        return cls(spark, stored, views, classes, min(max(lanes, 1), MAX_CONCURRENT_JOBS))
 
     @classmethod
-    def from_vectors(
-        cls, rows: DataFrame, classes: int, deal_for: Size | None = None, allow_gaps: bool = False
+    def from_frame(
+        cls,
+        df: DataFrame,
+        features: Sequence[str],
+        key: str,
+        classes: int,
+        fits: int = 1,
+        copies: str = "1",
+        block_rows: int = BLOCK_ROWS,
     ) -> "Matrices":
-        """Numbered matrices from ``matrix_no``, ``held_out``, ``key``, ``label``, ``copies`` and ``vector``.
+        """The matrix, named 0, of rows with a ``label`` and finite features, for ``fits`` models at a time.
 
-        Learners need finite values, so others are an error unless a later step is going to fill the gaps.
+        Blocks are random subsets in random order. They follow from the keys alone, not from the cluster.
         """
-        types = {"matrix_no": "int", "key": "bigint", "label": "tinyint", "copies": "bigint"}
-        rows = project(rows, ["held_out", "vector"], {name: f"{kind}({name})" for name, kind in types.items()})
-        homes = None
-        if deal_for:
-            partitions, pieces = deal_for.layout(rows.sparkSession.sparkContext.defaultParallelism)
-            homes = {number: range(number * pieces, (number + 1) * pieces) for number in range(deal_for.matrices)}
-            home = F.expr(f"int(matrix_no * {pieces} + pmod(xxhash64(key), {pieces}))")
-            order = F.expr("2 * matrix_no + int(held_out)"), F.expr("xxhash64(key, 1)")
-            rows = rows.repartitionById(partitions, home).sortWithinPartitions(*order)
-        packed = rows.mapInArrow(partial(_pack_blocks, allow_gaps), "matrix_no int, block binary").rdd
-        homes = homes or {0: range(packed.getNumPartitions())}
-        return cls(rows.sparkSession, packed.mapPartitions(_unpack_blocks), homes, classes, packed)
+        size = df.count()
+        blocks = max(math.ceil(size / block_rows), 1)
+        columns = {
+            "block_no": f"int(pmod(xxhash64({quote(key)}), {blocks}))",
+            "place": f"xxhash64({quote(key)}, 1)",
+            "key": f"bigint({quote(key)})",
+            "label": "tinyint(label)" if classes else "double(label)",
+            "copies": f"bigint({copies})",
+            "vector": array_of(features),
+        }
+        stored = in_blocks(project(df, derived=columns), _finite_block, blocks, 8 * len(features) * size, fits)
+        return cls.over(df.sparkSession, stored, {0: _training_side}, classes)
 
     def derive(self, steps: Mapping[Name, tuple[Name, Callable[[Block], Block]]]) -> "Matrices":
         """New matrices, each given by its parent's name and a function of blocks. They are computed on demand."""
-        return self._offspring(steps, _load_derived)
+        return self._offspring(steps, splits=False)
 
     def split(self, sides: Mapping[Name, tuple[Name, Callable[[bool, Block], Block]]]) -> "Matrices":
         """Like ``derive``, but each function picks the held-out or the training side from a parent's training block."""
-        return self._offspring(sides, _load_side)
+        return self._offspring(sides, splits=True)
 
     def select(self, columns: Mapping[Name, Sequence[int]]) -> "Matrices":
         """The named matrices, each with only the given columns."""
@@ -146,29 +157,41 @@ class Matrices:
 
     def renamed(self, old_names: Mapping[Name, Name]) -> "Matrices":
         """The matrices under new names; one may get several."""
-        return self.derive({name: (old, lambda block: block) for name, old in old_names.items()})
-
-    def persist(self, held_out: bool = True, checkpoint: bool = False) -> tuple["Matrices", RDD]:
-        """The same matrices kept on the executors, with or without held-out rows, and the RDD to unpersist.
-
-        Blocks that come straight from a table are always checkpointed, so that losing an executor never
-        repeats the table's preparation and tasks don't carry its plan.
-        """
-        stored = self.packed or self.rdd.mapValues(lambda load: [*load(False), *(load(True) if held_out else ())])
-        stored.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        if checkpoint or self.packed:
-            shared_folder(self.spark)
-            stored.checkpoint()
-            stored.count()
-        return self if self.packed else replace(self, rdd=stored.mapValues(_loader)), stored
+        return replace(self, views={name: self.views[old] for name, old in old_names.items()})
 
     @contextmanager
-    def cached(self, held_out: bool = True) -> Iterator["Matrices"]:
-        matrices, stored = self.persist(held_out)
+    def cached(self) -> Iterator["Matrices"]:
+        """Keep the blocks on the executors, with a checkpoint behind them for when an executor is lost."""
         try:
-            yield matrices
+            yield self.persist(checkpoint=True)
         finally:
-            stored.unpersist()
+            self.stored.unpersist()
+
+    def persist(self, checkpoint: bool = False) -> "Matrices":
+        self.stored.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        if checkpoint:
+            shared_folder(self.spark)
+            self.stored.checkpoint()
+            self.stored.count()
+        return self
+
+    def materialised(self, names: Iterable[Name]) -> "Matrices":
+        """The named matrices' training sides as blocks of their own, for learners that keep state per row."""
+        read = self._reader(names := list(names), [False])
+        stored = self.stored.mapPartitions(lambda part: ((name, b) for name, blocks in read(part) for b in blocks))
+        return replace(self, stored=stored, views={name: View(partial(_owned, name), splits=True) for name in names})
+
+    def in_lanes[T, R](
+        self, items: Mapping[Name, T], work: Callable[["Matrices", dict[Name, T]], dict[Name, R]]
+    ) -> dict[Name, R]:
+        """Do some work for the named matrices, a share of them in each lane."""
+        names = self._related_together(items)
+        if (lanes := min(self.lanes, len(names))) <= 1:
+            return work(self, {name: items[name] for name in names}) if names else {}
+        narrower = replace(self, lanes=self.lanes // lanes)
+        shares = ({name: items[name] for name in names[lane::lanes]} for lane in range(lanes))
+        results = reduce(dict.__or__, concurrently(self.spark, (partial(work, narrower, share) for share in shares)))
+        return {name: results[name] for name in items if name in results}
 
     def aggregate[State](
         self,
@@ -177,71 +200,71 @@ class Matrices:
         finish: Callable[[State, Any], Any] = lambda state, total: total,
         merge: Callable[[Any, Any], Any] = add,
         held_out: bool = False,
-        bulky: bool = False,
     ) -> dict[Name, Any]:
         """One pass: ``finish(state, merged measures of all blocks)`` for each named matrix that has rows.
 
-        Held-out rows are measured only on request. A measure's size must not depend on the number of
-        rows. Measures are merged and finished on the executors, unless they are very few and not ``bulky``.
+        Held-out rows are measured only on request. A measure's size must not depend on the number of rows.
+        The states reach the executors with the job's closure, which Spark broadcasts.
         """
 
-        def measure_piece(piece: tuple[Name, Callable]) -> Iterator[tuple[Name, Any]]:
-            _exempt_imports_from_collection()
-            name, load = piece
-            if name in states:
-                blocks = (block for side in {False, held_out} for block in load(side) if len(block.key))
-                measures = (measure(states[name], block) for block in blocks)
-                if (first := next(measures, None)) is not None:
-                    yield name, reduce(merge, measures, first)
-
-        def finish_each(totals: Iterable[tuple[Name, Any]]) -> list[tuple[Name, Any]]:
-            return [(name, finish(states[name], total)) for name, total in totals]
-
-        partials = self.rdd.flatMap(measure_piece)
-        run_job = self.rdd.context.runJob
-        homes = {self.homes[name] for name in states if name in self.homes}
-        pieces = max(map(len, homes), default=0)
-        count = partials.getNumPartitions()
-        if not pieces or not count:
-            return {}
-        partitions = sorted({at % count for home in homes for at in home})
-        if pieces == 1:
-            return dict(run_job(partials, finish_each, partitions))
-        if pieces * len(states) <= MERGE_FAN_IN and not bulky:
-            gathered = defaultdict(list)
-            for name, value in run_job(partials, list, partitions):
-                gathered[name].append(value)
-            return dict(finish_each((name, reduce(merge, values)) for name, values in gathered.items()))
-        while pieces > 1:
-            pieces = math.ceil(pieces / MERGE_FAN_IN)
-            lanes = partials.mapPartitionsWithIndex(partial(_into_lanes, pieces))
-            partials = lanes.reduceByKey(merge, min(count, pieces * len(states))).map(_out_of_lane)
-        return dict(partials.mapPartitions(finish_each).collect())
-
-    def sample(
-        self, names: Iterable[Name], rows: int, seed: int, finish: Callable[[np.ndarray], Any]
-    ) -> dict[Name, Any]:
-        """``finish`` of a uniform sample of at most ``rows`` training rows of each named matrix."""
+        def one_pass(lane: Matrices, states: dict[Name, State]) -> dict[Name, Any]:
+            read = lane._reader(states, sorted({False, held_out}))
+
+            def measured(part: Iterable) -> Iterator[tuple[Name, Any]]:
+                return ((name, reduce(merge, map(partial(measure, states[name]), own))) for name, own in read(part))
+
+            def finished(entry: tuple[Name, Any]) -> tuple[Name, Any]:
+                return entry[0], finish(states[entry[0]], entry[1])
+
+            partials, partitions = lane.stored.mapPartitions(measured), lane.stored.getNumPartitions()
+            if partitions <= 1:
+                return dict(partials.map(finished).collect())
+            if len(states) > 1:
+                return dict(partials.reduceByKey(merge, min(partitions, len(states))).map(finished).collect())
+            combine, depth = partial(_merge_entries, merge), math.ceil(math.log(partitions, MERGE_FAN_IN))
+            total = partials.treeAggregate(None, combine, combine, depth)
+            return dict([finished(total)] if total else [])
 
-        def luckiest(draws: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            chosen = np.argsort(draws)[:rows]
-            return draws[chosen], x[chosen]
+        return self.in_lanes(states, one_pass)
 
-        return self.aggregate(
-            dict.fromkeys(names),
-            measure=lambda _, block: luckiest(block.uniform(seed), block.x),
-            merge=lambda a, b: luckiest(*map(np.concatenate, zip(a, b))),
-            finish=lambda _, sampled: finish(sampled[1]),
-            bulky=True,
-        )
+    def iterate[State](
+        self,
+        states: Mapping[Name, State],
+        measure: Callable[[State, Block], Any],
+        advance: Callable[[State, Any], State],
+        merge: Callable[[Any, Any], Any] = add,
+        passes: float = math.inf,
+    ) -> dict[Name, State]:
+        """Repeat ``aggregate`` until each state is ``finished``, or for at most that many ``passes``.
+
+        Blocks that make up a single partition have no sums to exchange, so there the passes share a job.
+        """
+
+        def in_one_job(lane: Matrices, states: dict[Name, State]) -> dict[Name, State]:
+            read = lane._reader(states, [False])
+
+            def advanced(part: Iterable) -> Iterator[tuple[Name, State]]:
+                for name, blocks in read(part):
+                    state, done = states[name], 0
+                    while done < passes and not state.finished:
+                        state, done = advance(state, reduce(merge, map(partial(measure, state), blocks))), done + 1
+                    yield name, state
+
+            return dict(lane.stored.mapPartitions(advanced).collect())
+
+        if self.stored.getNumPartitions() <= 1:
+            return self.in_lanes(states, in_one_job)
+        states, done = dict(states), 0
+        while done < passes and (going := {name: states.pop(name) for name in list(states) if not states[name].finished}):
+            states, done = states | self.aggregate(going, measure, advance, merge), done + 1
+        return states
 
     def to_frame(self, names: Sequence[Name], held_out: bool) -> DataFrame:
         """One side's rows as ``group`` (the name's position), ``id``, ``label``, ``copies`` and ``vector``."""
-        numbers = {name: number for number, name in enumerate(names)}
+        numbers, read = {name: number for number, name in enumerate(names)}, self._reader(names, [held_out])
 
-        def pack(piece: tuple[Name, Callable]) -> Iterator[tuple[int, bytes]]:
-            if piece[0] in numbers:
-                yield from ((numbers[piece[0]], pickle.dumps(block)) for block in piece[1](held_out))
+        def pack(part: Iterable) -> Iterator[tuple[int, bytes]]:
+            return ((numbers[name], pickle.dumps(block)) for name, blocks in read(part) for block in blocks)
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
@@ -256,65 +279,61 @@ class Matrices:
                     }
                 )
 
-        packed = self.spark.createDataFrame(self.rdd.flatMap(pack), "group int, block binary")
+        packed = self.spark.createDataFrame(self.stored.mapPartitions(pack), "group int, block binary")
         return packed.mapInArrow(unpack, "group int, id bigint, label int, copies bigint, vector array<double>")
 
-    def _offspring(self, steps: Mapping[Name, tuple[Name, Callable]], loader: Callable) -> "Matrices":
-        children = defaultdict(list)
-        for name, (parent, step) in steps.items():
-            children[parent].append((name, step))
+    def _offspring(self, steps: Mapping[Name, tuple[Name, Callable]], splits: bool) -> "Matrices":
+        known = ((name, parent, step) for name, (parent, step) in steps.items() if parent in self.views)
+        return replace(self, views={name: View(step, self.views[parent], splits) for name, parent, step in known})
 
-        def of_piece(piece: tuple[Name, Callable]) -> list[tuple[Name, Callable]]:
-            parent, load = piece
-            return [(name, partial(loader, step, load)) for name, step in children.get(parent, ())]
+    def _related_together(self, names: Iterable[Name]) -> list[Name]:
+        """The known names, with those of a common ancestor next to each other."""
+        met: dict[View, int] = {}
+        known = (name for name in names if name in self.views)
+        return sorted(known, key=lambda name: [met.setdefault(view, len(met)) for view in self.views[name].lineage])
 
-        homes = {name: self.homes[parent] for name, (parent, _) in steps.items() if parent in self.homes}
-        return Matrices(self.spark, self.rdd.flatMap(of_piece), homes, self.classes)
+    def _reader(self, names: Iterable[Name], sides: Sequence[bool]) -> Callable[[Iterable], Iterator[tuple]]:
+        return partial(_read, {name: self.views[name] for name in self._related_together(names)}, sides)
 
 
-def add_each(a: tuple, b: tuple) -> tuple:
-    """Merge measures that are tuples of summable parts."""
-    return tuple(map(add, a, b))
-
-
-@cache
-def _exempt_imports_from_collection() -> None:
-    """Workers collect garbage after every task, and walking all imported modules takes longer than a short pass."""
-    gc.freeze()
+def in_blocks[T](rows: DataFrame, build: Callable[[pa.Table], T], blocks: int, size: int, fits: int) -> RDD[T]:
+    """One element for each ``block_no`` below ``blocks``, built from its rows, which have ``size`` bytes in all.
 
-
-def _pack_blocks(allow_gaps: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        matrix_no, held_out = (batch[name].to_numpy(zero_copy_only=False) for name in ("matrix_no", "held_out"))
-        for run in runs(2 * matrix_no + held_out, longest=BLOCK_ROWS):
-            per_row = (batch[name][run].to_numpy() for name in ("key", "label", "copies"))
-            block = Block(*per_row, np.asfortranarray(as_matrix(batch["vector"][run])), bool(held_out[run.start]))
-            if not allow_gaps and not np.isfinite(block.x).all():
-                raise ValueError("Training rows must have finite features; cleaning.screen shows where they don't.")
-            yield pa.record_batch([matrix_no[run][:1], [pickle.dumps(block, 5)]], ["matrix_no", "block"])
+    There are as many partitions as memory needs, or as occupy the cores that the ``fits`` leave idle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = min(max(math.ceil(size / MAX_PARTITION_BYTES), cores // max(fits, 1), 1), blocks)
+    grouped = rows.repartitionById(partitions, "block_no").groupBy("block_no")
+    packed = grouped.applyInArrow(lambda table: pa.table({"block": [pickle.dumps(build(table))]}), "block binary")
+    return packed.rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _unpack_blocks(rows: Iterator[tuple[int, bytes]]) -> Iterator[tuple[Name, Callable]]:
-    for matrix, packed in groupby(rows, itemgetter(0)):
-        yield matrix, _loader([pickle.loads(block) for _, block in packed])
+def add_each(a: tuple, b: tuple) -> tuple:
+    """Merge measures that are tuples of summable parts."""
+    return tuple(map(add, a, b))
 
 
-def _loader(blocks: list[Block]) -> Callable[[bool], list[Block]]:
-    return lambda held_out: [block for block in blocks if block.held_out == held_out]
+def _read(views: Mapping[Name, View], sides: Sequence[bool], part: Iterable) -> Iterator[tuple[Name, list[Block]]]:
+    stored, latest = list(part), {}
+    for name, view in views.items():
+        if blocks := [block for held_out in sides for block in view.blocks(stored, held_out, latest)]:
+            yield name, blocks
 
 
-def _load_derived(step: Callable[[Block], Block], load: Callable, held_out: bool) -> Iterator[Block]:
-    return (step(block) for block in load(held_out) if len(block.key))
+def _merge_entries(merge: Callable, a: tuple | None, b: tuple | None) -> tuple | None:
+    return (a[0], merge(a[1], b[1])) if a and b else a or b
 
 
-def _load_side(pick: Callable[[bool, Block], Block], load: Callable, held_out: bool) -> Iterator[Block]:
-    return (pick(held_out, block)._replace(held_out=held_out) for block in load(False))
+def _finite_block(rows: pa.Table) -> Block:
+    block = Block.of(rows.sort_by("place"))
+    if not np.isfinite(block.x).all():
+        raise ValueError("Training rows must have finite features; cleaning.screen shows where they don't.")
+    return block
 
 
-def _into_lanes(lanes: int, partition: int, entries: Iterator[tuple[Name, Any]]) -> Iterator[tuple[tuple, Any]]:
-    return (((name, partition % lanes), value) for name, value in entries)
+def _training_side(held_out: bool, block: Block) -> Block | None:
+    return None if held_out else block
 
 
-def _out_of_lane(entry: tuple[tuple[Name, int], Any]) -> tuple[Name, Any]:
-    (name, _), value = entry
-    return name, value
+def _owned(name: Name, held_out: bool, entry: tuple[Name, Block]) -> Block | None:
+    return entry[1] if entry[0] == name and not held_out else None

@@ -1,10 +1,12 @@
 """Per-class counts, means, spreads and ranges: the one-pass summary that several learners start from."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
+from tallywell.functions.sql import aggregate, array_of
 from tallywell.learning.matrices import Block, Matrices, Name
 
 
@@ -17,14 +19,14 @@ class ClassMoments(NamedTuple):
     lows: np.ndarray
     highs: np.ndarray
 
+    @classmethod
+    def of_no_rows(cls, classes: int, features: int) -> "ClassMoments":
+        return cls(np.zeros(classes), *(np.full((classes, features), value) for value in (0.0, 0.0, np.inf, -np.inf)))
+
     @classmethod
     def of_block(cls, classes: int, block: Block) -> "ClassMoments":
-        shape = (classes, block.x.shape[1])
+        _, means, scatter, lows, highs = cls.of_no_rows(classes, block.x.shape[1])
         counts = np.bincount(block.label, block.copies, classes)
-        means = np.zeros(shape)
-        scatter = np.zeros(shape)
-        lows = np.full(shape, np.inf)
-        highs = np.full(shape, -np.inf)
         for k in np.flatnonzero(counts):
             members = block.rows(np.flatnonzero(block.label == k))
             lows[k], highs[k] = members.x.min(axis=0), members.x.max(axis=0)
@@ -73,6 +75,18 @@ def class_moments(matrices: Matrices, names: Iterable[Name]) -> dict[Name, Class
     return matrices.aggregate(dict.fromkeys(names, matrices.classes), ClassMoments.of_block, merge=ClassMoments.merge)
 
 
+def table_moments(df: DataFrame, features: Sequence[str], classes: int) -> ClassMoments | None:
+    """The moments of a table with a ``label``, by one grouped aggregation; none without rows."""
+    cells = df.selectExpr("label", f"posexplode({array_of(features)}) AS (feature_no, x)")
+    measures = {"n": "count(*)", "mean": "avg(x)", "scatter": "var_pop(x) * count(*)", "low": "min(x)", "high": "max(x)"}
+    seen = ClassMoments.of_no_rows(classes, len(features))
+    for label, feature, count, *values in aggregate(cells, ["label", "feature_no"], measures).collect():
+        seen.counts[label] = count
+        for part, value in zip(seen[1:], values):
+            part[label, feature] = value
+    return seen if seen.counts.any() else None
+
+
 def class_weights(counts: np.ndarray, scheme: str) -> np.ndarray:
     """A weight per class, along the last axis: ``none``, ``balanced`` (equal totals) or ``sqrt_balanced``."""
     sizes = np.maximum(counts, 1)

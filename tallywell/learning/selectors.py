@@ -1,46 +1,70 @@
 """Feature selection for many training matrices at once."""
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import replace
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from tallywell.learning import shadow_trials
-from tallywell.learning.forests import ForestSettings, fit_forests
+from tallywell.learning.forests import ForestSettings, fit_extra_trees
 from tallywell.learning.gradient_boosting import BoostSettings, GradientBooster
 from tallywell.learning.linear import LinearSettings, fit_linear
 from tallywell.learning.matrices import Block, Matrices, Name
 from tallywell.learning.moments import ClassMoments, class_moments
+from tallywell.learning.shadow_trials import ShadowSettings, run_shadow_trials
 from tallywell.operators.feature_scores import INFORMATION_BINS
 
+# Rankers score every feature and leave the number to keep open; the other selectors decide it themselves.
+RANKERS = ("lasso", "extra_trees", "mutual_information", "anova")
+SELECTORS = ("shadow", *RANKERS, "recursive_boosted")
+
 CORRELATION_LIMIT = 0.7
-LASSO = LinearSettings(penalty="l1", class_weight="none", tolerance=1e-4)
-EXTRA_TREES = ForestSettings(bootstrap=False, random_cuts=True, class_weight="none", depth=5)
-# Inside a search, hundreds of mostly binary features are screened in every training set, with smaller trees.
-SCREENING_FOREST = replace(shadow_trials.FOREST, depth=3, bins=8)
-
-# A short booster ranks each of the shrinking subsets. On noise a split gains about a chi-squared
-# value, so the minimum gain keeps a subset of pure noise from nominating anything.
-SUBSET_BOOSTER = BoostSettings(iterations=6, depth=2, learning_rate=0.5, min_gain=16, class_weight="none", bins=16)
 SUBSETS = 5
 SHARE_OF_BEST_GAIN = 0.15
 
 
-def select_features(matrices: Matrices, names: Collection[Name], selector: str) -> dict[Name, np.ndarray]:
+@dataclass(frozen=True)
+class SelectorSettings:
+    """The models behind the selectors, the same inside and outside a search.
+
+    On noise a split gains about a chi-squared value, so the booster's minimum gain keeps a subset of pure
+    noise from nominating anything.
+    """
+
+    lasso: LinearSettings = LinearSettings(penalty="l1", class_weight="none")
+    extra_trees: ForestSettings = ForestSettings(bootstrap=False, class_weight="none", depth=5)
+    shadow: ShadowSettings = ShadowSettings()
+    booster: BoostSettings = BoostSettings(iterations=20, depth=3, learning_rate=0.3, min_gain=16, class_weight="none")
+
+
+def select_features(
+    matrices: Matrices, names: Collection[Name], selector: str, settings: SelectorSettings = SelectorSettings()
+) -> dict[Name, np.ndarray]:
     """Per matrix, the positions of the features that a selector keeps, after dropping constant ones.
 
     The ``RANKERS`` return all of them, best first. A selector that keeps nothing keeps everything.
     """
-    moments = class_moments(matrices, names)
-    varying = {name: np.flatnonzero(seen.span > 0) for name, seen in moments.items() if seen.span.any()}
-    narrowed = {name: moments[name].of_features(kept) for name, kept in varying.items()}
-    chosen = SELECTORS[selector](matrices.select(varying), narrowed) if varying else {}
-    if selector in RANKERS:
-        chosen = {name: np.argsort(-scores, kind="stable") for name, scores in chosen.items()}
-    everything = {name: np.arange(len(seen.span)) for name, seen in moments.items()}
-    return everything | varying | {name: varying[name][kept] for name, kept in chosen.items() if len(kept)}
+    method: Callable = {
+        "shadow": partial(shadow_choice, settings=settings.shadow),
+        "lasso": partial(lasso_scores, settings=settings.lasso),
+        "extra_trees": partial(extra_trees_scores, settings=settings.extra_trees),
+        "mutual_information": information_scores,
+        "anova": anova_scores,
+        "recursive_boosted": partial(recursive_boosted_choice, settings=settings.booster),
+    }[selector]
+
+    def select(lane: Matrices, names: Collection[Name]) -> dict[Name, np.ndarray]:
+        moments = class_moments(lane, names)
+        varying = {name: np.flatnonzero(seen.span > 0) for name, seen in moments.items() if seen.span.any()}
+        narrowed = {name: moments[name].of_features(kept) for name, kept in varying.items()}
+        chosen = method(lane.select(varying), narrowed) if varying else {}
+        if selector in RANKERS:
+            chosen = {name: np.argsort(-scores, kind="stable") for name, scores in chosen.items()}
+        everything = {name: np.arange(len(seen.span)) for name, seen in moments.items()}
+        return everything | varying | {name: varying[name][kept] for name, kept in chosen.items() if len(kept)}
+
+    return matrices.in_lanes(dict.fromkeys(names), select)
 
 
 def anova_scores(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> dict[Name, np.ndarray]:
@@ -67,15 +91,19 @@ def information_scores(matrices: Matrices, moments: Mapping[Name, ClassMoments])
     return matrices.aggregate(moments, count_pairs, information)
 
 
-def lasso_scores(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> dict[Name, np.ndarray]:
+def lasso_scores(
+    matrices: Matrices, moments: Mapping[Name, ClassMoments], settings: LinearSettings
+) -> dict[Name, np.ndarray]:
     """Each feature's largest absolute weight, over the classes, in an L1-penalised logistic model."""
-    models = fit_linear(matrices, dict.fromkeys(moments, LASSO))
+    models = fit_linear(matrices, dict.fromkeys(moments, settings))
     return {name: np.abs(model.weights).max(axis=1) for name, model in models.items()}
 
 
-def extra_trees_scores(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> dict[Name, np.ndarray]:
+def extra_trees_scores(
+    matrices: Matrices, moments: Mapping[Name, ClassMoments], settings: ForestSettings
+) -> dict[Name, np.ndarray]:
     """Each feature's share of the Gini decrease in extremely randomised trees."""
-    models = fit_forests(matrices, dict.fromkeys(moments, EXTRA_TREES))
+    models = fit_extra_trees(matrices, dict.fromkeys(moments, settings))
     return {name: model.importances for name, model in models.items()}
 
 
@@ -117,7 +145,9 @@ def visit_uncorrelated(
     return visits
 
 
-def subset_gains(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> dict[Name, np.ndarray]:
+def subset_gains(
+    matrices: Matrices, moments: Mapping[Name, ClassMoments], settings: BoostSettings
+) -> dict[Name, np.ndarray]:
     """Subsets by features: each feature's boosting gain relative to the subset's best; NaN outside the subset.
 
     The first subset holds all uncorrelated features. Each further one drops the most informative of
@@ -132,29 +162,23 @@ def subset_gains(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> di
     gains = {name: np.full((SUBSETS, len(seen.span)), np.nan) for name, seen in moments.items()}
     if subsets:
         steps = {key: (key[0], partial(Block.columns, chosen=kept)) for key, kept in subsets.items()}
-        models = GradientBooster.fit(matrices.derive(steps), dict.fromkeys(subsets, SUBSET_BOOSTER))
+        models = GradientBooster.fit(matrices.derive(steps), dict.fromkeys(subsets, settings))
         for (name, step), model in models.items():
             gains[name][step, subsets[name, step]] = model.importances / (model.importances.max() or 1)
     return gains
 
 
-def recursive_boosted_choice(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> dict[Name, np.ndarray]:
+def recursive_boosted_choice(
+    matrices: Matrices, moments: Mapping[Name, ClassMoments], settings: BoostSettings
+) -> dict[Name, np.ndarray]:
     """The features that come near the best gain in any of the ``subset_gains``."""
-    gains = subset_gains(matrices, moments)
+    gains = subset_gains(matrices, moments, settings)
     return {name: np.flatnonzero((shares >= SHARE_OF_BEST_GAIN).any(axis=0)) for name, shares in gains.items()}
 
 
-def shadow_choice(matrices: Matrices, moments: Mapping[Name, ClassMoments]) -> dict[Name, np.ndarray]:
+def shadow_choice(
+    matrices: Matrices, moments: Mapping[Name, ClassMoments], settings: ShadowSettings
+) -> dict[Name, np.ndarray]:
     """The features that shadow trials accept."""
-    selections = shadow_trials.run_shadow_trials(matrices, moments, forest=SCREENING_FOREST)
+    selections = run_shadow_trials(matrices, moments, settings)
     return {name: np.flatnonzero(selection.tally.accepted) for name, selection in selections.items()}
-
-
-# Rankers score every feature and leave the number to keep open; the other selectors decide it themselves.
-RANKERS: dict[str, Callable] = {
-    "lasso": lasso_scores,
-    "extra_trees": extra_trees_scores,
-    "mutual_information": information_scores,
-    "anova": anova_scores,
-}
-SELECTORS: dict[str, Callable] = {"shadow": shadow_choice, **RANKERS, "recursive_boosted": recursive_boosted_choice}

@@ -3,24 +3,26 @@
 Keyword arguments change a family's default settings; see ``tallywell.learning.families``.
 """
 
+from dataclasses import replace
 from typing import Any
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.functions.answers import first_largest
 from tallywell.functions.sql import all_finite, array_of, extend, project
-from tallywell.learning import validation
-from tallywell.learning.families import fit_classifier, predict
+from tallywell.learning import mllib, validation
+from tallywell.learning.families import FAMILIES, fit_classifier, predict
 from tallywell.learning.tuning import TRIALS, search_settings
-from tallywell.operators.neighbours import nearest_neighbours, neighbour_votes
-from tallywell.operators.splits import with_holdout
-from tallywell.queries.tables import HAS_LABEL, LACKS_LABEL, complete_rows, feature_table, training_rows
+from tallywell.operators.neighbours import Minkowski, nearest_neighbours, neighbour_votes
+from tallywell.operators.partitioning import spread
+from tallywell.queries.tables import HAS_LABEL, LACKS_LABEL, complete_rows, feature_table, split_rows, training_rows
 from tallywell.questionnaire import CLASSES, SCALE_COLUMNS, SEED
 from tallywell.sources.outputs import Workspace
 
 
 def logistic_classifier(spark: SparkSession, sf_dir: str, **settings: Any) -> DataFrame:
-    """Penalised multinomial logistic regression."""
+    """MLlib's penalised multinomial logistic regression."""
     return _holdout_predictions(spark, sf_dir, "logistic", settings)
 
 
@@ -35,8 +37,15 @@ def decision_tree_classifier(spark: SparkSession, sf_dir: str, **settings: Any)
 
 
 def random_forest_classifier(spark: SparkSession, sf_dir: str, **settings: Any) -> DataFrame:
-    """A forest of trees on bootstrap samples."""
-    return _holdout_predictions(spark, sf_dir, "random_forest", settings)
+    """MLlib's forest of trees on bootstrap samples."""
+    rows, features = split_rows(spark, sf_dir)
+    train = spread(rows.where("split = 'train'"), "row_id").sortWithinPartitions("row_id")
+    forest = mllib.fit_forest(train, features, len(CLASSES), replace(FAMILIES["random_forest"].defaults, **settings))
+    if forest:
+        path = (Workspace.fresh(spark, "random_forest") / "model").path
+        forest.save(path)
+        forest = RandomForestClassificationModel.load(path)
+    return predict(rows, features, "row_id", len(CLASSES), forest, ["label", "split"])
 
 
 def extra_trees_classifier(spark: SparkSession, sf_dir: str, **settings: Any) -> DataFrame:
@@ -79,7 +88,7 @@ def nearest_neighbour_classifier(spark: SparkSession, sf_dir: str, neighbours: i
     """The plain and distance-weighted votes of each unlabelled row's exact nearest neighbours on the scales."""
     rows = feature_table(spark, sf_dir)[0].where(all_finite(SCALE_COLUMNS))
     points = project(rows, ["label"], {"group": "0", "id": "row_id", "vector": array_of(SCALE_COLUMNS)})
-    found = nearest_neighbours(points.where(HAS_LABEL), points.where(LACKS_LABEL), neighbours, power)
+    found = nearest_neighbours(points.where(HAS_LABEL), points.where(LACKS_LABEL), neighbours, Minkowski(power))
     plain, weighted = ([f"{prefix}_{k}" for k in range(len(CLASSES))] for prefix in ("p", "weighted"))
     return neighbour_votes(found, len(CLASSES)).selectExpr(
         "id AS row_id", "neighbour_ids", f"{first_largest(plain)} AS prediction", *plain, *weighted
@@ -106,10 +115,8 @@ def hyperparameter_search(spark: SparkSession, sf_dir: str, trials: int = TRIALS
 
 def _holdout_predictions(spark: SparkSession, sf_dir: str, family: str, settings: dict[str, Any]) -> DataFrame:
     """Train on a stratified 70 % of the labelled rows; predict those, the 'test' rest and the 'new' unlabelled rows."""
-    rows, features = complete_rows(spark, sf_dir)
-    labelled = with_holdout(rows.where(HAS_LABEL), "label", "row_id", SEED)
-    split = labelled.union(extend(rows.where(LACKS_LABEL), {"split": "'new'"}))
-    return _train_save_predict(labelled.where("split = 'train'"), split, features, family, settings, ["label", "split"])
+    rows, features = split_rows(spark, sf_dir)
+    return _train_save_predict(rows.where("split = 'train'"), rows, features, family, settings, ["label", "split"])
 
 
 def _train_save_predict(

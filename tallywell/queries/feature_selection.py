@@ -1,29 +1,46 @@
-"""Feature selectors on the complete labelled rows. Each writes the whole table with only its chosen features."""
+"""Feature selectors on the complete labelled rows. Each writes the whole table with only its chosen features.
+
+Keyword arguments change the settings of a selector's model; see ``tallywell.learning.selectors``.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import combinations, compress
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywell.learning import selectors, shadow_trials
-from tallywell.learning.forests import ForestSettings, fit_forests
-from tallywell.learning.linear import LinearSettings, fit_linear
+from tallywell.functions.sql import extend, quote
+from tallywell.learning import mllib, selectors
+from tallywell.learning.forests import ForestSettings
 from tallywell.learning.matrices import Matrices
 from tallywell.learning.moments import class_moments
+from tallywell.learning.shadow_trials import ShadowSettings, run_shadow_trials
 from tallywell.operators.cleaning import keep_selected
-from tallywell.operators.feature_scores import anova_f, mutual_information, places
+from tallywell.operators.encoders import MinMaxScaler
+from tallywell.operators.feature_scores import anova_f, correlations, mutual_information, places
+from tallywell.operators.partitioning import spread
 from tallywell.operators.shadows import with_shadows
-from tallywell.queries.tables import feature_table, training_rows
+from tallywell.queries.tables import complete_rows, feature_table, training_rows
 from tallywell.questionnaire import CLASSES, SEED
+from tallywell.session import concurrently
 from tallywell.sources.inputs import small_frame
 from tallywell.sources.outputs import Workspace
 
 KEEP = 10
+DEFAULTS = selectors.SelectorSettings()
+IMPORTANCE_FOREST = ForestSettings(class_weight="none", depth=6)
 # The intercept reported for a class without rows: low enough to give it no probability.
 ABSENT_CLASS_INTERCEPT = -100.0
 
+_HISTORY_SCHEMA = "selection_id bigint, trial_no int, feature string, importance double, shadow_importance double"
+_SHADOW_SCHEMA = (
+    "feature string, trials int, hits int, importances array<double>, shadow_bars array<double>, "
+    "decision string, final_decision string, selected boolean"
+)
+
 
 def anova_selection(spark: SparkSession, sf_dir: str, keep: int = KEEP) -> DataFrame:
     """The features ranked by their F statistic against the class."""
@@ -40,32 +57,40 @@ def mutual_information_selection(spark: SparkSession, sf_dir: str, keep: int = K
     return _ranking(spark, sf_dir, "mutual_information", scores, places(scores, decimals=12), is_scored, keep)
 
 
-def extra_trees_selection(spark: SparkSession, sf_dir: str, keep: int = KEEP) -> DataFrame:
+def extra_trees_selection(spark: SparkSession, sf_dir: str, keep: int = KEEP, **settings: Any) -> DataFrame:
     """The features ranked by their share of the Gini decrease in extremely randomised trees."""
-    importances, is_varying = _impurity_importances(spark, sf_dir, selectors.EXTRA_TREES)
+    matrices, features = _training_matrix(spark, sf_dir)
+    importances, is_varying = np.zeros(len(features)), np.zeros(len(features), bool)
+    with matrices.cached() as stored:
+        if moments := class_moments(stored, [0]):
+            importances = selectors.extra_trees_scores(stored, moments, replace(DEFAULTS.extra_trees, **settings))[0]
+            is_varying = moments[0].span > 0
     order = places(np.where(is_varying, importances, -1))
     return _ranking(spark, sf_dir, "importance", importances, order, is_varying, keep)
 
 
-def forest_impurity_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The features ranked by their share of the Gini decrease in a random forest, with z-scores."""
-    importances, _ = _impurity_importances(spark, sf_dir, ForestSettings(class_weight="none", depth=6, bins=16))
+def forest_impurity_importance(spark: SparkSession, sf_dir: str, **settings: Any) -> DataFrame:
+    """The features ranked by their share of the Gini decrease in MLlib's random forest, with z-scores."""
+    rows, features = training_rows(spark, sf_dir)
+    ordered = spread(rows, "row_id").sortWithinPartitions("row_id")
+    forest = mllib.fit_forest(ordered, features, len(CLASSES), replace(IMPORTANCE_FOREST, **settings))
+    importances = forest.featureImportances.toArray() if forest else np.zeros(len(features))
     z_scores = (importances - importances.mean()) / (importances.std() or 1)
-    rows = zip(feature_table(spark, sf_dir)[1], importances, z_scores, places(importances))
-    return small_frame(spark, rows, "feature string, importance double, z_score double, place int")
+    ranked = zip(features, importances, z_scores, places(importances))
+    return small_frame(spark, ranked, "feature string, importance double, z_score double, place int")
 
 
-def lasso_selection(spark: SparkSession, sf_dir: str, keep: int = KEEP) -> DataFrame:
+def lasso_selection(spark: SparkSession, sf_dir: str, keep: int = KEEP, **settings: Any) -> DataFrame:
     """The weights of an L1-penalised logistic model on features scaled to 0-1, ranked by those of the first class."""
-    matrices, features = _training_matrix(spark, sf_dir)
+    rows, features = training_rows(spark, sf_dir)
     weights = np.zeros((len(features) + 1, len(CLASSES)))
     is_varying = np.zeros(len(features), bool)
-    with matrices.cached() as stored:
-        if seen := class_moments(stored, [0]).get(0):
-            model = fit_linear(stored, {0: replace(selectors.LASSO, tolerance=LinearSettings.tolerance)})[0]
-            at_minimum = model.intercepts + (seen.low - model.mean) / model.span @ model.weights
-            weights = np.vstack([model.weights, np.where(model.is_present, at_minimum, ABSENT_CLASS_INTERCEPT)])
-            is_varying = seen.span > 0
+    if model := mllib.fit_logistic(rows, features, len(CLASSES), replace(DEFAULTS.lasso, **settings)):
+        ranges = MinMaxScaler.fit(rows, features).ranges
+        low, high = np.array([ranges[name] for name in features]).T
+        at_minimum = model.intercepts + (low - model.mean) / model.span @ model.weights
+        weights = np.vstack([model.weights, np.where(model.is_present, at_minimum, ABSENT_CLASS_INTERCEPT)])
+        is_varying = high > low
     importances = np.abs(weights[:-1, 0])
     order = places(np.where(is_varying, importances, -1))
     ranked = _ranking(spark, sf_dir, "importance", importances, order, is_varying, keep)
@@ -76,14 +101,16 @@ def lasso_selection(spark: SparkSession, sf_dir: str, keep: int = KEEP) -> DataF
 
 def feature_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Pearson correlation of every two features; null if one of them is constant."""
-    features, correlation, _ = _correlations_and_information(spark, sf_dir)
-    return _correlation_table(spark, features, correlation)
+    rows, features = training_rows(spark, sf_dir)
+    return _correlation_table(spark, features, correlations(rows, features))
 
 
 def uncorrelated_selection(spark: SparkSession, sf_dir: str, limit: float = selectors.CORRELATION_LIMIT) -> DataFrame:
     """Of strongly correlated features, the one that tells most about the class; all correlations are written."""
-    features, correlation, information = _correlations_and_information(spark, sf_dir)
-    visits = selectors.visit_uncorrelated(information, correlation, limit)
+    rows, features = training_rows(spark, sf_dir)
+    jobs = [partial(correlations, rows, features), partial(mutual_information, rows, features, "label")]
+    correlation, information = concurrently(spark, jobs)
+    visits = selectors.visit_uncorrelated(-np.array(places(information, decimals=12)), correlation, limit)
     out = _write_selected(spark, sf_dir, [features[visit.feature] for visit in visits if visit.selected])
     out.table("correlations").replace(_correlation_table(spark, features, correlation))
     rows = [
@@ -93,15 +120,16 @@ def uncorrelated_selection(spark: SparkSession, sf_dir: str, limit: float = sele
     return small_frame(spark, rows, "feature string, selected boolean, closest_feature string, correlation double")
 
 
-def recursive_boosted_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
+def recursive_boosted_selection(spark: SparkSession, sf_dir: str, **settings: Any) -> DataFrame:
     """Of the uncorrelated features, those that boosted trees rank near the top in any of five shrinking subsets.
 
     Per uncorrelated feature: the ``subsets`` it was in, how often it was near the top (``times_top``), its
     largest gain relative to a subset's best (``best_relative_gain``), and whether it is ``selected``.
     """
-    matrices, features = _training_matrix(spark, sf_dir)
+    matrices, features = _training_matrix(spark, sf_dir, fits=selectors.SUBSETS)
     with matrices.cached() as stored:
-        gains = selectors.subset_gains(stored, class_moments(stored, [0])).get(0, np.empty((0, len(features))))
+        found = selectors.subset_gains(stored, class_moments(stored, [0]), replace(DEFAULTS.booster, **settings))
+    gains = found.get(0, np.empty((0, len(features))))
     tried = (~np.isnan(gains)).sum(axis=0)
     on_top = (gains >= selectors.SHARE_OF_BEST_GAIN).sum(axis=0)
     _write_selected(spark, sf_dir, list(compress(features, on_top)))
@@ -116,23 +144,10 @@ def shadow_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_shadows(*training_rows(spark, sf_dir), "row_id", SEED)
 
 
-def shadow_selection(
-    spark: SparkSession, sf_dir: str, trials: int = shadow_trials.TRIALS, importance: str = "shapley"
-) -> DataFrame:
+def shadow_selection(spark: SparkSession, sf_dir: str, **settings: Any) -> DataFrame:
     """Which varying features reliably beat shuffled copies; every trial's importances are written."""
-    matrices, features = _training_matrix(spark, sf_dir)
-    rows, history = [], []
-    with matrices.cached() as stored:
-        if (seen := class_moments(stored, [0]).get(0)) and seen.span.any():
-            names = list(compress(features, seen.span))
-            varying = stored.select({0: np.flatnonzero(seen.span)})
-            result = shadow_trials.run_shadow_trials(varying, [0], trials, importance=importance)[0]
-            rows = list(zip(names, result.tally.trials, result.tally.hits, result.tally.decisions()))
-            history = [(0, trial_no, names[feature], *scores) for trial_no, feature, *scores in result.history]
-    out = _write_selected(spark, sf_dir, [name for name, *_, decision in rows if decision == "Accepted"])
-    schema = "selection_id bigint, trial_no int, feature string, importance double, shadow_importance double"
-    out.table("importance_history").replace(small_frame(spark, history, schema))
-    return small_frame(spark, rows, "feature string, trials int, hits int, decision string")
+    found = select_by_shadows(spark, sf_dir, "label", replace(DEFAULTS.shadow, **settings), tentative="drop")
+    return found.select("feature", "trials", "hits", "decision")
 
 
 def impurity_shadow_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -140,18 +155,42 @@ def impurity_shadow_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return shadow_selection(spark, sf_dir, importance="impurity")
 
 
-def _training_matrix(spark: SparkSession, sf_dir: str, deal: bool = True) -> tuple[Matrices, list[str]]:
-    rows, features = training_rows(spark, sf_dir)
-    return Matrices.from_frame(rows, features, "row_id", len(CLASSES), deal=deal), features
+def regression_shadow_selection(
+    spark: SparkSession, sf_dir: str, target: str = "life_scale", tentative: str = "settle", **settings: Any
+) -> DataFrame:
+    """Which features are relevant to a numeric one; see ``select_by_shadows`` and ``ShadowSettings``."""
+    return select_by_shadows(spark, sf_dir, target, replace(DEFAULTS.shadow, **settings), tentative)
 
 
-def _correlations_and_information(spark: SparkSession, sf_dir: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    matrices, features = _training_matrix(spark, sf_dir, deal=False)
-    with matrices.cached() as stored:
-        if moments := class_moments(stored, [0]):
-            information = selectors.information_scores(stored, moments)[0]
-            return features, selectors.correlations(stored, moments)[0], information
-    return features, np.full((len(features), len(features)), np.nan), np.zeros(len(features))
+def select_by_shadows(
+    spark: SparkSession, sf_dir: str, target: str, settings: ShadowSettings, tentative: str = "settle"
+) -> DataFrame:
+    """Shadow trials for the class ``label``, or for a feature as numeric target on all complete rows.
+
+    Per other varying feature: its standardised ``importances`` and the ``shadow_bars`` by trial, the tests'
+    ``decision``, and the ``final_decision`` once ``tentative`` ones are dealt with: 'settle', 'keep' or 'drop'.
+    """
+    rows, features = (training_rows if target == "label" else complete_rows)(spark, sf_dir)
+    names = MinMaxScaler.fit(rows, [name for name in features if name != target]).varying()
+    report, history = [], []
+    if names:
+        labelled, classes = extend(rows, {"label": quote(target)}), len(CLASSES) if target == "label" else 0
+        with Matrices.from_frame(labelled, names, "row_id", classes).cached() as stored:
+            result = run_shadow_trials(stored, [0], settings)[0]
+        tally, final = result.tally, result.final_decisions(tentative)
+        bars = [result.bars[:trials] for trials in tally.trials]
+        outcomes = zip(result.scores, bars, tally.decisions(), final, final == "Accepted")
+        report = [(*tested, *outcome) for *tested, outcome in zip(names, tally.trials, tally.hits, outcomes)]
+        history = [(0, trial_no, names[feature], *scores) for trial_no, feature, *scores in result.history]
+    selected = [name for name, *_, is_selected in report if is_selected]
+    out = _write_selected(spark, sf_dir, selected and [*selected, target])
+    out.table("importance_history").replace(small_frame(spark, history, _HISTORY_SCHEMA))
+    return small_frame(spark, report, _SHADOW_SCHEMA)
+
+
+def _training_matrix(spark: SparkSession, sf_dir: str, fits: int = 1) -> tuple[Matrices, list[str]]:
+    rows, features = training_rows(spark, sf_dir)
+    return Matrices.from_frame(rows, features, "row_id", len(CLASSES), fits), features
 
 
 def _correlation_table(spark: SparkSession, features: Sequence[str], correlation: np.ndarray) -> DataFrame:
@@ -162,15 +201,6 @@ def _correlation_table(spark: SparkSession, features: Sequence[str], correlation
     return small_frame(spark, pairs, "feature_a string, feature_b string, correlation double")
 
 
-def _impurity_importances(spark: SparkSession, sf_dir: str, settings: ForestSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Each feature's importance in a forest, and whether it varies."""
-    matrices, features = _training_matrix(spark, sf_dir)
-    with matrices.cached() as stored:
-        if seen := class_moments(stored, [0]).get(0):
-            return fit_forests(stored, {0: settings})[0].importances, seen.span > 0
-    return np.zeros(len(features)), np.zeros(len(features), bool)
-
-
 def _ranking(
     spark: SparkSession,
     sf_dir: str,

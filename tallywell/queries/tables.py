@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywell.functions.sql import all_finite
+from tallywell.functions.sql import all_finite, extend
+from tallywell.operators.splits import with_holdout
 from tallywell.plans.features import consenting
-from tallywell.questionnaire import CLASSES
+from tallywell.questionnaire import CLASSES, SEED
 from tallywell.sources.inputs import read_input
 
 HAS_LABEL = f"label BETWEEN 0 AND {len(CLASSES) - 1}"
@@ -31,3 +32,10 @@ def training_rows(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, list[str
     """The complete rows that have a class."""
     rows, features = complete_rows(spark, sf_dir)
     return rows.where(HAS_LABEL), features
+
+
+def split_rows(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, list[str]]:
+    """The complete rows with a ``split``: a stratified 70 % 'train', the 'test' rest, and the 'new' unlabelled ones."""
+    rows, features = complete_rows(spark, sf_dir)
+    labelled = with_holdout(rows.where(HAS_LABEL), "label", "row_id", SEED)
+    return labelled.union(extend(rows.where(LACKS_LABEL), {"split": "'new'"})), features

@@ -10,7 +10,9 @@ from tests.awkward import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(memory="3g", **{"spark.sql.shuffle.partitions": "8"})
+    # The jobs here are so short that the JVM's optimising compiler would cost more than it saves.
+    jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+    session = local_session(memory="3g", **{"spark.sql.shuffle.partitions": "8", "spark.driver.extraJavaOptions": jvm})
     yield session
     session.stop()
 
@@ -37,6 +39,13 @@ def out(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "out"))
 
 
+@pytest.fixture
+def written(out, monkeypatch) -> Workspace:
+    """The workspace that queries write their side outputs to during the test."""
+    monkeypatch.setattr(Workspace, "fresh", lambda spark, name: out)
+    return out
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep Spark from merging small partitions, so that small inputs cross partition boundaries."""

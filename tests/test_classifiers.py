@@ -10,27 +10,26 @@ from tallywell.queries import classifiers
 from tallywell.queries.tables import training_rows
 
 SHARES = ["p_0", "p_1", "p_2", "p_3"]
-FEW_ITERATIONS = {"iterations": 10, "learning_rate": 0.3}
 
 
 @pytest.mark.parametrize(
-    ("query", "settings", "least_recall"),
+    ("query", "least_recall"),
     [
-        (classifiers.logistic_classifier, {}, 0.65),
-        (classifiers.linear_svm_classifier, {}, 0.65),
-        (classifiers.decision_tree_classifier, {}, 0.55),
-        (classifiers.random_forest_classifier, {}, 0.6),
-        (classifiers.extra_trees_classifier, {}, 0.6),
-        (classifiers.adaptive_boosting_classifier, {"iterations": 30}, 0.5),
-        (classifiers.gradient_boosting_classifier, FEW_ITERATIONS, 0.6),
-        (classifiers.regularised_boosting_classifier, FEW_ITERATIONS, 0.6),
-        (classifiers.leafwise_boosting_classifier, FEW_ITERATIONS, 0.6),
-        (classifiers.symmetric_boosting_classifier, FEW_ITERATIONS, 0.6),
+        (classifiers.logistic_classifier, 0.65),
+        (classifiers.linear_svm_classifier, 0.65),
+        (classifiers.decision_tree_classifier, 0.55),
+        (classifiers.random_forest_classifier, 0.6),
+        (classifiers.extra_trees_classifier, 0.6),
+        (classifiers.adaptive_boosting_classifier, 0.5),
+        (classifiers.gradient_boosting_classifier, 0.6),
+        (classifiers.regularised_boosting_classifier, 0.6),
+        (classifiers.leafwise_boosting_classifier, 0.6),
+        (classifiers.symmetric_boosting_classifier, 0.6),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_held_out_recall(spark, medium_tables, query, settings, least_recall):
-    rows = query(spark, medium_tables, **settings).toArrow().to_pandas()
+def test_held_out_recall_with_the_default_settings(spark, medium_tables, query, least_recall):
+    rows = query(spark, medium_tables).toArrow().to_pandas()
     np.testing.assert_allclose(rows[SHARES].sum(axis=1), 1)
     np.testing.assert_array_equal(rows.prediction, rows[SHARES].to_numpy().argmax(axis=1))
     assert ((rows.split == "new") == rows.label.isna()).all()

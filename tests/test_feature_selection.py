@@ -1,5 +1,7 @@
 """The selector queries find the features that the class depends on."""
 
+from math import comb
+
 import numpy as np
 import pytest
 
@@ -22,10 +24,12 @@ NOISE = {"easywalk_topark", "contact_by_phone", "read_info_sheet"}
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_signal_is_chosen_and_noise_is_not(spark, medium_tables, query, is_chosen):
+def test_signal_is_chosen_and_noise_is_not(spark, medium_tables, written, query, is_chosen):
     result = query(spark, medium_tables)
     chosen = {row.feature for row in result.where(is_chosen).collect()}
     assert SIGNAL <= chosen and not NOISE & chosen
+    if query is not feature_selection.forest_impurity_importance:
+        assert set(written.table("selected_features").read().columns) == {"row_id", "label", *chosen}
     if "importance" in result.columns:
         importances = dict(result.select("feature", "importance").collect())
         assert sum(importances.values()) == pytest.approx(1) and importances["read_info_sheet"] == 0
@@ -63,3 +67,30 @@ def test_uncorrelated_selection_equals_a_greedy_pass(spark, awkward_tables):
         strength = correlation[feature][closest]
         assert found[feature][1:] == (abs(strength) <= 0.7, closest, pytest.approx(strength))
         selected += [feature] * found[feature].selected
+
+
+def test_shadows_select_for_a_numeric_target_and_the_decisions_follow_from_the_scores(spark, medium_tables, written):
+    found = feature_selection.regression_shadow_selection(spark, medium_tables).toPandas().set_index("feature")
+    assert set(found.decision[["friends_scale", "looks_scale", "tired_contrast"]]) == {"Accepted"}
+    assert "Accepted" not in set(found.decision[["easywalk_topark", "contact_by_phone"]]) and len(found) == 30
+    assert set(written.table("selected_features").read().columns[2:]) == {"life_scale", *found.index[found.selected]}
+    for row in found.itertuples():
+        hits, decision = np.cumsum(np.greater(row.importances, row.shadow_bars)), "Tentative"
+        for n, h in enumerate(hits, 1):
+            at_least, at_most = (sum(comb(n, k) for k in ks) / 2**n for ks in (range(h, n + 1), range(h + 1)))
+            if (found.trials >= n).sum() * at_least < 0.05:
+                decision = "Accepted"
+            elif (found.trials >= n).sum() * at_most < 0.05 and decision != "Accepted":
+                decision = "Rejected"
+        is_settled_in = decision == "Tentative" and np.median(row.importances) > np.median(row.shadow_bars)
+        assert (row.trials, row.hits, row.decision) == (len(hits), hits[-1], decision)
+        assert row.selected == (row.final_decision == "Accepted") == (decision == "Accepted" or is_settled_in)
+
+
+def test_shadow_options_loosen_the_selection(spark, small_tables):
+    strict, loose = (
+        feature_selection.regression_shadow_selection(spark, small_tables, trials=3, hold_out=False, **options).toPandas()
+        for options in ({}, {"percentile": 20, "tentative": "keep"})
+    )
+    assert set(strict.decision) == {"Tentative"} and 0 < strict.selected.sum() < loose.selected.sum() == len(loose)
+    assert (loose.hits >= strict.hits).all() and loose.hits.sum() > strict.hits.sum()

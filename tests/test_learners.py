@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from tallywell.learning import boosting, selectors
-from tallywell.learning.families import FAMILIES
-from tallywell.learning.matrices import Matrices
+from tallywell.learning import bins, boosting, growth, mllib, selectors
+from tallywell.learning.families import FAMILIES, fit_classifier, predict
+from tallywell.learning.forests import ForestSettings, fit_forests
+from tallywell.learning.matrices import Block, Matrices
 from tallywell.learning.moments import class_moments, softmax
-from tallywell.learning.shadow_trials import run_shadow_trials
+from tallywell.learning.resampling import bootstrap_counts, subsample_counts
+from tallywell.learning.shadow_trials import ShadowSettings, run_shadow_trials
 from tallywell.operators.feature_scores import anova_f, mutual_information
 from tallywell.sources.inputs import small_frame
 
@@ -19,21 +22,24 @@ _RNG = np.random.default_rng(0)
 X = _RNG.integers(0, 11, (600, 4)) / 10
 Y = (X[:, :3] * [3, 2, 1] + _RNG.normal(0, 0.5, (600, 3))).argmax(axis=1)
 IS_CLASS = np.eye(3)[Y]
+NAMES = ["x0", "x1", "x2", "x3"]
 
 
-def vectors(spark, copies=1, keys=range(600)):
-    rows = [
-        (0, False, at, Y[key], n, list(X[key]))
-        for at, (key, n) in enumerate(zip(keys, np.broadcast_to(copies, len(keys))))
-    ]
-    return small_frame(
-        spark, rows, "matrix_no int, held_out boolean, key bigint, label int, copies int, vector array<double>"
-    )
+def table(spark, copies=1, keys=range(600)):
+    rows = [(at, Y[key], n, *X[key]) for at, (key, n) in enumerate(zip(keys, np.broadcast_to(copies, len(keys))))]
+    return small_frame(spark, rows, "key bigint, label int, copies int, " + " double, ".join(NAMES) + " double")
+
+
+def in_partitions(rows, partitions: int, block_rows: int | None = None) -> Matrices:
+    """The table as a matrix whose blocks lie in that many partitions."""
+    block_rows = block_rows or -(-rows.count() // partitions)
+    built = Matrices.from_frame(rows, NAMES, "key", 3, copies="copies", block_rows=block_rows)
+    return replace(built, stored=built.stored.context.parallelize(built.stored.collect(), partitions), lanes=2)
 
 
 @pytest.fixture(scope="module")
 def matrices(spark):
-    with Matrices.from_vectors(vectors(spark).repartition(3), 3).cached() as stored:
+    with in_partitions(table(spark), 3).cached() as stored:
         yield stored
 
 
@@ -50,13 +56,13 @@ def splits_of(rows: np.ndarray):
 
 @pytest.mark.parametrize("partitions", [1, 3, 20])
 def test_sums_are_the_same_however_they_are_merged(spark, partitions):
-    seen = class_moments(Matrices.from_vectors(vectors(spark).repartition(partitions), 3), [0])[0]
+    seen = class_moments(in_partitions(table(spark), partitions), [0])[0]
     np.testing.assert_allclose(seen.means, [X[Y == k].mean(axis=0) for k in range(3)])
     np.testing.assert_allclose(seen.variance, X.var(axis=0))
 
 
 def test_logistic_regression_equals_mllib(spark, matrices):
-    rows = vectors(spark).coalesce(1).withColumn("features", array_to_vector("vector"))
+    rows = table(spark).withColumn("features", array_to_vector(F.array(NAMES)))
     theirs = LogisticRegression(regParam=1 / (0.5 * len(X)), standardization=False, tol=1e-9).fit(rows)
     ours = fit(matrices, "logistic", c=0.5, class_weight="none")
     np.testing.assert_allclose(
@@ -153,8 +159,8 @@ def test_adaptive_boosting_equals_explicit_reweighting_across_checkpoints(matric
 )
 def test_a_row_with_copies_counts_like_repeated_rows(spark, family, settings):
     copies = 1 + np.arange(600) % 5 * Y
-    weighted, repeated = vectors(spark, copies), vectors(spark, keys=np.arange(600).repeat(copies))
-    models = [fit(Matrices.from_vectors(rows.coalesce(1), 3), family, **settings) for rows in (weighted, repeated)]
+    weighted, repeated = table(spark, copies), table(spark, keys=np.arange(600).repeat(copies))
+    models = [fit(in_partitions(rows, 1), family, **settings) for rows in (weighted, repeated)]
     np.testing.assert_allclose(*(model.probabilities(X) for model in models), atol=1e-4)
 
 
@@ -189,7 +195,7 @@ def test_selectors_prefer_signal_to_noise_and_drop_constants(matrices, selector)
 
 
 def test_impurity_is_an_alternative_shadow_importance(matrices):
-    result = run_shadow_trials(matrices, [0], trials=8, importance="impurity")[0]
+    result = run_shadow_trials(matrices, [0], ShadowSettings(trials=8, importance="impurity"))[0]
     assert list(result.tally.decisions()[:2]) == ["Accepted", "Accepted"] and not result.tally.accepted[3]
     assert len(result.history) == result.tally.trials.sum()
 
@@ -204,7 +210,7 @@ def test_a_fit_survives_losing_every_cached_block(spark, monkeypatch):
             spark.sparkContext._jsc.env().blockManager().master().removeRdd(cached.id(), True)
         return aggregate(*arguments, **options)
 
-    with Matrices.from_vectors(vectors(spark).repartition(2), 3).cached() as stored:
+    with in_partitions(table(spark), 2).cached() as stored:
         undisturbed = fit(stored, "gradient_boosting", iterations=3)
         monkeypatch.setattr(Matrices, "aggregate", aggregate_after_a_loss)
         disturbed = fit(stored, "gradient_boosting", iterations=3)
@@ -212,13 +218,102 @@ def test_a_fit_survives_losing_every_cached_block(spark, monkeypatch):
 
 
 def test_block_scores_equal_the_table_operators(spark, matrices):
-    table, names = vectors(spark).selectExpr(
-        "label", *(f"vector[{at}] AS x{at}" for at in range(4))
-    ), ["x0", "x1", "x2", "x3"]
     moments = class_moments(matrices, [0])
     np.testing.assert_allclose(
-        selectors.information_scores(matrices, moments)[0], mutual_information(table, names, "label")
+        selectors.information_scores(matrices, moments)[0], mutual_information(table(spark), NAMES, "label")
     )
     share = selectors.anova_scores(matrices, moments)[0]
-    np.testing.assert_allclose(share / 2 / ((1 - share) / (len(X) - 3)), anova_f(table, names, "label"))
+    np.testing.assert_allclose(share / 2 / ((1 - share) / (len(X) - 3)), anova_f(table(spark), NAMES, "label"))
     np.testing.assert_allclose(selectors.correlations(matrices, moments)[0], np.corrcoef(X.T))
+
+
+@pytest.mark.parametrize("family", ["logistic", "linear_svm", "naive_bayes"])
+def test_single_fits_and_column_expressions_agree_with_the_block_learners(spark, matrices, family):
+    model = fit_classifier(table(spark), NAMES, "key", 4, family)
+    predicted = np.array(sorted(predict(table(spark), NAMES, "key", 4, model).collect()))
+    np.testing.assert_allclose(predicted[:, 2:], model.probabilities(X), atol=1e-12)
+    np.testing.assert_allclose(predicted[:, 2:5], fit(matrices, family).probabilities(X), atol=2e-3)
+
+
+@pytest.mark.parametrize("family", ["random_forest", "extra_trees", "leafwise_boosting"])
+def test_trees_are_the_same_in_one_partition_and_in_many(spark, family):
+    settings = {"iterations": 2, "min_leaf_rows": 20} if "boost" in family else {"trees": 5, "depth": 3}
+    models = [fit(in_partitions(table(spark), count, block_rows=100), family, **settings) for count in (1, 4)]
+    np.testing.assert_allclose(*(model.probabilities(X) for model in models), atol=1e-9)
+
+
+def test_shadow_trials_are_the_same_under_any_partition_layout(spark):
+    layouts = [(table(spark), 1), (table(spark).repartition(5), 4)]
+    settings = ShadowSettings(trials=3, forest=ForestSettings(trees=10, depth=3))
+    one, other = (run_shadow_trials(in_partitions(*layout, block_rows=100), [0], settings)[0] for layout in layouts)
+    np.testing.assert_array_equal(one.tally.hits, other.tally.hits)
+    np.testing.assert_allclose(one.history, other.history)
+
+
+def test_boosted_trees_are_the_same_when_a_level_takes_several_passes(spark, monkeypatch):
+    settings = {"iterations": 1, "depth": 4, "min_child_weight": 1.0}
+    at_once = fit(in_partitions(table(spark), 1), "regularised_boosting", **settings)
+    monkeypatch.setattr(growth, "MAX_OPTIONS_PER_PASS", 210)
+    piecemeal = fit(in_partitions(table(spark), 2), "regularised_boosting", **settings)
+    np.testing.assert_allclose(piecemeal.probabilities(X), at_once.probabilities(X), atol=1e-9)
+
+
+def test_a_flag_in_one_row_of_ten_thousand_is_learned(spark):
+    flags = {f"flag_{at}": f"double(id % 10000 = {at})" for at in range(20)}
+    rows = spark.range(120_000).withColumns({name: F.expr(value) for name, value in flags.items()})
+    rows = rows.withColumn("label", F.col("flag_7").cast("int"))
+    with Matrices.from_frame(rows, list(flags), "id", 2).cached() as stored:
+        assert list(bins.binned(stored, [0], 16)[1][0].cuts_per_feature) == [1] * 20
+        tree = fit(stored, "decision_tree")
+    forest = mllib.fit_forest(rows, list(flags), 2, FAMILIES["decision_tree"].defaults)
+    for model in (tree, forest):
+        assert predict(rows, list(flags), "id", 2, model, ["label"]).where("prediction != label").isEmpty()
+
+
+def test_bins_of_many_values_are_even_however_the_rows_are_divided():
+    values = np.random.default_rng(1).normal(size=30_000)
+    whole = bins.Distribution.of(values, np.ones(30_000))
+    first, second = (bins.Distribution.of(part, np.ones(len(part))) for part in np.split(values, [3000]))
+    np.testing.assert_equal(first.merge(second), whole)
+    assert len(whole.lows) <= bins.MAX_CELLS
+    mostly_top = bins.Distribution.of(np.minimum(values, -2.5), np.ones(30_000))
+    even, lopsided = bins.Bins.of(10, [whole, mostly_top]).edges
+    np.testing.assert_allclose(np.bincount(np.searchsorted(even, values)), 3000, rtol=0.02)
+    assert -2.6 < lopsided[0] < -2.5
+
+
+def test_extra_trees_draw_their_thresholds_uniformly_from_each_nodes_range(matrices):
+    trees = fit(matrices, "extra_trees", depth=2, min_leaf_rows=1).trees
+    roots, children = trees.levels
+    assert len(set(trees.threshold[~trees.is_leaf])) == (~trees.is_leaf).sum() > 250
+    assert np.histogram(trees.threshold[roots], 4, (0, 1))[0].min() >= 10
+    for root in roots:
+        goes_left = X[:, trees.feature[root]] <= trees.threshold[root]
+        for child, rows in ((trees.left[root], goes_left), (trees.right[root], ~goes_left)):
+            values = X[rows, trees.feature[child]]
+            assert child not in children or values.min() <= trees.threshold[child] < values.max()
+
+
+@pytest.mark.parametrize("copies", [1, 6, 5000])
+def test_copies_are_resampled_as_separate_rows(copies):
+    block = Block(np.arange(20_000), np.zeros(20_000), np.full(20_000, copies), np.empty((20_000, 0)))
+    drawn, kept = bootstrap_counts(block, 3, seed=1).astype(float), subsample_counts(block, 0.8, 1)
+    np.testing.assert_allclose([drawn.mean(), drawn.var()], copies, rtol=0.04)
+    np.testing.assert_allclose([kept.mean(), kept.var()], [0.8 * copies, 0.16 * copies], rtol=0.04)
+
+
+def test_a_regression_tree_equals_exhaustive_search(matrices):
+    def target(x):
+        return np.sin(5 * x[:, 0]) + x[:, 1] * x[:, 2]
+
+    def leaves(rows, depth):
+        if not depth:
+            return [rows]
+        best = min(splits_of(rows), key=lambda pair: sum(target(X[side]).var() * len(side) for side in pair))
+        return [leaf for side in best for leaf in leaves(side, depth - 1)]
+
+    numeric = replace(matrices, classes=0).derive({0: (0, lambda block: block._replace(label=target(block.x)))})
+    settings = ForestSettings(trees=1, depth=3, bootstrap=False, subset_features=False, min_leaf_rows=1)
+    estimates = fit_forests(numeric, {0: settings})[0].trees.output(X)
+    for rows in leaves(np.arange(len(X)), 3):
+        np.testing.assert_allclose(estimates[rows], target(X[rows]).mean())
