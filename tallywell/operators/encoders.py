@@ -49,6 +49,8 @@ def rescaled(value: str, low: float | None, high: float | None) -> str:
 
 def contrast_matrix(kind: str, levels: int) -> np.ndarray:
     """One row per level and one column per contrast."""
+    if levels > MAX_CONTRAST_LEVELS:
+        raise ValueError(f"A column has {levels:,} levels; contrasts allow at most {MAX_CONTRAST_LEVELS:,}.")
     if levels < 2:
         return np.zeros((levels, 0))
     level = np.arange(levels)[:, None]
