@@ -13,9 +13,14 @@ from tallywell.explain.ensemble import TreeEnsemble
 from tallywell.functions.sql import array_literal
 from tallywell.operators.partitioning import collect_at_most
 from tallywell.session import new_run_folder
+from tallywell.sources.inputs import small_frame
 from tallywell.sources.outputs import MissingInputError
 
 MAX_NODES = 2_000_000
+NODE_SCHEMA = (
+    "tree_no int, node_no int, left_child int, right_child int, default_child int, feature_no int, "
+    "threshold double, cover double, tree_weight double, leaf_value array<double>"
+)
 
 
 def load_ensemble(nodes: DataFrame, average_class_shares: bool = False, tree_limit: int | None = None) -> TreeEnsemble:
@@ -48,14 +53,28 @@ def load_ensemble(nodes: DataFrame, average_class_shares: bool = False, tree_lim
     )
 
 
+def ensemble_node_table(spark: SparkSession, trees: TreeEnsemble) -> DataFrame:
+    """The inverse of ``load_ensemble``: every tree has the weight 1, and its nodes are numbered level by level."""
+    rows = []
+    for tree_no, root in enumerate(trees.roots.tolist()):
+        nodes = [root]
+        for node_no, node in enumerate(nodes):
+            if trees.is_leaf[node]:
+                test, value = (-1, -1, -1, -1, 0.0), trees.value[node].tolist()
+            else:
+                left, default = len(nodes), len(nodes) + int(trees.default[node] == trees.right[node])
+                test, value = (left, left + 1, default, trees.feature[node], trees.threshold[node]), []
+                nodes += [trees.left[node], trees.right[node]]
+            rows.append((tree_no, node_no, *test, trees.cover[node], 1.0, value))
+    return small_frame(spark, rows, NODE_SCHEMA)
+
+
 def mllib_node_table(spark: SparkSession, model: JavaMLWritable) -> DataFrame:
     """The node table of a fitted MLlib decision tree, random forest or boosted ensemble with numeric splits."""
     folder = new_run_folder(spark, "mllib-trees")
     model.write().save(folder)
     stored = spark.read.parquet(f"{folder}/data")
-    nodes = stored.select("treeID", "nodeData.*") if "treeID" in stored.columns else stored.selectExpr(
-        "0 AS treeID", "*"
-    )
+    nodes = stored.selectExpr(*(("treeID", "nodeData.*") if "treeID" in stored.columns else ("0 AS treeID", "*")))
     if not nodes.where("split.numCategories >= 0").isEmpty():
         raise ValueError("Trees with categorical splits can't be converted to a node table.")
     has_counts = isinstance(model, DecisionTreeClassificationModel | RandomForestClassificationModel)

@@ -75,6 +75,25 @@ class TreeExplainer:
                     )
         return credit.transpose(2, 0, 1)
 
+    def explain_weighted(self, x: np.ndarray, background: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Weighted sums of a one-output ensemble's Shapley values against each ``background`` row alone.
+
+        ``weights`` has the shape rows by sums by background rows; the result, rows by features by sums.
+        """
+        credit = np.zeros((self.features, *weights.shape[:2]))
+        own, theirs = self._patterns(x), self._patterns(background)
+        leaves = np.flatnonzero(self.trees.is_leaf & (self.slots > 0))
+        for slots in np.unique(self.slots[leaves]):
+            passes = _passes(slots)
+            # By the row's pattern, the background row's pattern and the credited slot.
+            table = np.stack([credits.T for _, credits in _product_game_credits(passes, passes, 1)], axis=2)
+            for leaf in leaves[self.slots[leaves] == slots]:
+                met = np.unique(theirs[leaf])
+                pooled = weights.reshape(-1, len(background)) @ (theirs[leaf][:, None] == met)
+                shares = pooled.reshape(len(x), -1, len(met)) @ (table[:, met] * self.trees.value[leaf, 0])[own[leaf]]
+                credit[self.slot_feature[leaf, :slots]] += shares.transpose(2, 0, 1)
+        return credit.transpose(1, 0, 2)
+
     def pattern_counts(self, x: np.ndarray) -> np.ndarray:
         """How many of the rows show each pattern at each node. Summed up, this describes a whole background."""
         self._require_short_paths(MAX_PATH_FEATURES_WITH_BACKGROUND)
@@ -113,7 +132,7 @@ class TreeExplainer:
         targets, owners, tables = [], [], []
         for slots in np.unique(self.slots[leaves]):
             alike = leaves[self.slots[leaves] == slots]
-            passes = 1.0 - (np.arange(2**slots) >> np.arange(slots)[:, None] & 1)
+            passes = _passes(slots)
             # Against one background row, an unknown feature's share is simply whether that row passes.
             shares = self.slot_share[alike, :slots].T if self.background is None else passes
             for credited, table in _product_game_credits(shares, passes, self.order):
@@ -133,6 +152,11 @@ class TreeExplainer:
             raise ValueError(f"A path tests {self.slots.max()} different features; at most {limit} can be explained.")
 
 
+def _passes(slots: int) -> np.ndarray:
+    """Slots by patterns: 1 where a row with the pattern passes the slot's tests."""
+    return 1.0 - (np.arange(2**slots) >> np.arange(slots)[:, None] & 1)
+
+
 def _product_game_credits(shares: np.ndarray, passes: np.ndarray, order: int) -> Iterator[tuple[list[int], np.ndarray]]:
     """For each set of ``order`` slots, its credit by game (columns of ``shares``) and pattern (of ``passes``).
 

@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 from tallywell.explain.ensemble import TreeEnsemble
 from tallywell.explain.shapley import TreeExplainer, path_credits
 from tallywell.functions.answers import name_at
-from tallywell.functions.sql import aggregate, ddl, project
+from tallywell.functions.sql import aggregate, array_of, ddl, extend, project
+from tallywell.operators.partitioning import collect_at_most
 from tallywell.operators.vectors import chunks, map_features
 from tallywell.sources.inputs import small_frame
 
 ADDITIVITY_TOLERANCE = 0.01
 TOP_FEATURES = 40
+MAX_BACKGROUND_ROWS = 1000
 _INTERACTION_CELLS = 2**20
+_WEIGHT_CELLS = 2**17
+# Between margins closer than this, the slope at their middle is more accurate than a difference quotient.
+_CLOSE_MARGINS = 1e-5
 
 
 def tree_outputs(
@@ -50,14 +55,54 @@ def shapley_values(
     return _per_row_and_feature(df, features, key, explain, trees.value.shape[1])
 
 
+def loss_attributions(
+    df: DataFrame, features: Sequence[str], trees: TreeEnsemble, key: str, target: str, background: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Shapley values of a log-odds ensemble's probability and log loss, and their expected values.
+
+    A feature's value against each background row is rescaled from the margin by the slope of the transform
+    between the two rows' margins (Lundberg et al., 2020). Returns ``phi_probability`` and ``phi_log_loss``
+    per row and feature; the latter is null where the 0/1 column ``target`` is.
+    """
+    listed = collect_at_most(background.selectExpr(array_of(features)), MAX_BACKGROUND_ROWS, "background rows")
+    if not listed:
+        raise ValueError("The background table is empty.")
+    others = np.array([row[0] for row in listed], float)
+    explainer, their_margins = TreeExplainer(trees, len(features)), trees.output(others)[:, 0]
+
+    def of_rows(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        margins = trees.output(x)
+        is_close, middle = np.abs(margins - their_margins) < _CLOSE_MARGINS, _sigmoid((margins + their_margins) / 2)
+        gaps = np.where(is_close, 1, margins - their_margins)
+        slopes = [
+            np.where(is_close, middle * (1 - middle), (_sigmoid(margins) - _sigmoid(their_margins)) / gaps),
+            np.where(is_close, middle, (np.logaddexp(0, margins) - np.logaddexp(0, their_margins)) / gaps) - y,
+        ]
+        phi = explainer.explain_weighted(x, others, np.stack(slopes, axis=1) / len(others))
+        phi[np.isnan(y[:, 0]), :, 1] = np.nan
+        return phi
+
+    def explain(x: np.ndarray) -> np.ndarray:
+        parts = chunks(len(x), _WEIGHT_CELLS // len(others))
+        return np.concatenate([of_rows(x[rows, :-1], x[rows, -1:]) for rows in parts])
+
+    phis = {"phi_probability": "phi_0", "phi_log_loss": "nanvl(phi_1, NULL)"}
+    expected = [("probability", None, _sigmoid(their_margins).mean())]
+    expected += [("log_loss", y, np.logaddexp(0, (1 - 2 * y) * their_margins).mean()) for y in (0, 1)]
+    return (
+        project(_per_row_and_feature(df, features, key, explain, 2, [target]), [key, "feature"], phis),
+        small_frame(df.sparkSession, expected, "output string, y int, expected_value double"),
+    )
+
+
 def path_attributions(df: DataFrame, features: Sequence[str], trees: TreeEnsemble, key: str) -> DataFrame:
     """The cheap alternative to ``shapley_values``: each split credits its feature with the change it makes."""
     return _per_row_and_feature(df, features, key, lambda x: path_credits(trees, x), trees.value.shape[1])
 
 
-def check_additivity(explained: np.ndarray, outputs: np.ndarray) -> None:
+def check_additivity(explained: np.ndarray, outputs: np.ndarray, tolerance: float = ADDITIVITY_TOLERANCE) -> None:
     gaps = np.abs(explained - outputs)
-    if not (gaps <= ADDITIVITY_TOLERANCE * (np.abs(explained) + ADDITIVITY_TOLERANCE)).all():
+    if not (gaps <= tolerance * (np.abs(explained) + 0.01)).all():
         raise ArithmeticError(f"Attributions miss the model's output by up to {gaps.max():g}.")
 
 
@@ -89,46 +134,49 @@ def mean_absolute_attributions(
 
 
 def interaction_values(singles: TreeExplainer, pairs: TreeExplainer, x: np.ndarray) -> np.ndarray:
-    """Features by features by rows, for a one-output ensemble.
+    """Outputs by features by features by rows.
 
     Two features share their interaction index equally; the diagonal holds what is left of a Shapley value.
     """
-    halves = pairs.explain(x)[:, :, 0].T.reshape(pairs.features, pairs.features, -1) / 2
-    values = halves + halves.transpose(1, 0, 2)
-    values[np.diag_indices(pairs.features)] = singles.explain(x)[:, :, 0].T - values.sum(axis=1)
+    width = pairs.features
+    halves = pairs.explain(x).T.reshape(-1, width, width, len(x)) / 2
+    values = halves + halves.transpose(0, 2, 1, 3)
+    values[:, range(width), range(width)] = singles.explain(x).T - values.sum(axis=2)
     return values
 
 
 def mean_interactions(df: DataFrame, features: Sequence[str], trees: TreeEnsemble) -> DataFrame:
-    """The mean and mean magnitude of the ``interaction_values`` of every pair of features."""
-    width = len(features)
+    """The mean and mean magnitude of the ``interaction_values`` of every ``output`` (from 0) and pair of features."""
+    width, cells = len(features), trees.value.shape[1] * len(features) ** 2
     singles = TreeExplainer(trees, width)
     pairs = TreeExplainer(trees, width, order=2)
 
     def batch_sums(x: np.ndarray) -> np.ndarray:
         parts = (interaction_values(singles, pairs, x[rows]) for rows in chunks(len(x), _INTERACTION_CELLS // width**2))
-        return sum(np.array([part.sum(axis=2), np.abs(part).sum(axis=2)]) for part in parts).reshape(2, -1)
-
-    sums = _summed_over_rows(df, features, batch_sums, width**2, ["signed", "absolute"])
-    return sums.where(f"cell div {width} <= cell % {width}").selectExpr(
-        f"{name_at(f'int(cell div {width})', features)} AS feature_a",
-        f"{name_at(f'cell % {width}', features)} AS feature_b",
+        return sum(np.array([part.sum(axis=3), np.abs(part).sum(axis=3)]) for part in parts).reshape(2, -1)
+
+    places = {"output": f"int(cell div {width**2})", "a": f"int(cell div {width} % {width})", "b": f"cell % {width}"}
+    sums = extend(_summed_over_rows(df, features, batch_sums, cells, ["signed", "absolute"]), places)
+    return sums.where("a <= b").selectExpr(
+        "output",
+        f"{name_at('a', features)} AS feature_a",
+        f"{name_at('b', features)} AS feature_b",
         "try_divide(signed, row_count) AS mean_value",
         "try_divide(absolute, row_count) AS mean_abs_value",
     )
 
 
 def strongest_interactions(
-    df: DataFrame, features: Sequence[str], trees: TreeEnsemble, key: str, top: int
+    df: DataFrame, features: Sequence[str], trees: TreeEnsemble, key: str, top: int, output: int = 0
 ) -> DataFrame:
-    """Each row's ``top`` pairs of different features by the magnitude of their ``interaction_values``."""
+    """Each row's ``top`` pairs of different features by the magnitude of one output's ``interaction_values``."""
     width = len(features)
     singles = TreeExplainer(trees, width)
     pairs = TreeExplainer(trees, width, order=2)
     first, second = np.triu_indices(width, 1)
 
     def of_rows(x: np.ndarray) -> list[np.ndarray]:
-        values = interaction_values(singles, pairs, x)[first, second].T
+        values = interaction_values(singles, pairs, x)[output, first, second].T
         best = np.argsort(-np.abs(values).round(12), axis=1, kind="stable")[:, :top]
         return [np.indices(best.shape)[1] + 1, first[best], second[best], np.take_along_axis(values, best, axis=1)]
 
@@ -158,18 +206,28 @@ def recount_covers(df: DataFrame, features: Sequence[str], nodes: DataFrame, tre
     return project(names.join(sums, "cell"), ["tree_no", "node_no"], {"new_cover": "bigint(reached)", **means})
 
 
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
 def _per_row_and_feature(
-    df: DataFrame, features: Sequence[str], key: str, attribute: Callable[[np.ndarray], np.ndarray], outputs: int
+    df: DataFrame,
+    features: Sequence[str],
+    key: str,
+    attribute: Callable[[np.ndarray], np.ndarray],
+    outputs: int,
+    more_inputs: Sequence[str] = (),
 ) -> DataFrame:
     names = [f"phi_{k}" for k in range(outputs)] if outputs > 1 else ["phi"]
 
     def long_columns(x: np.ndarray) -> list[np.ndarray]:
         return [
-            np.tile(np.arange(x.shape[1], dtype=np.int32), len(x)),
+            np.tile(np.arange(len(features), dtype=np.int32), len(x)),
             *attribute(x).transpose(2, 0, 1).reshape(outputs, -1),
         ]
 
-    long = map_features(df, features, long_columns, ddl({"feature_no": "int", **dict.fromkeys(names, "double")}), [key])
+    schema = ddl({"feature_no": "int", **dict.fromkeys(names, "double")})
+    long = map_features(df, [*features, *more_inputs], long_columns, schema, [key])
     return project(long, [key], {"feature": name_at("feature_no", features), **dict(zip(names, names))})
 
 

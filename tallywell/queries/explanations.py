@@ -1,27 +1,31 @@
 """Predictions and explanations of the saved models for every row of the numeric matrix."""
 
 from dataclasses import replace
+from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywell.explain import trees
+from tallywell.explain import trained, trees
 from tallywell.explain.ensemble import TreeEnsemble
 from tallywell.explain.linear import LinearTerms
 from tallywell.explain.node_tables import load_ensemble, mllib_node_table
 from tallywell.explain.shapley import TreeExplainer
 from tallywell.functions.answers import first_largest, name_at, softplus
 from tallywell.functions.sql import extend, project
+from tallywell.learning.families import TREE_FAMILIES, fit_classifier
 from tallywell.operators.partitioning import spread
 from tallywell.operators.splits import with_class_weights
-from tallywell.queries.tables import HAS_LABEL, feature_table, training_rows
+from tallywell.queries.tables import HAS_LABEL, feature_table, split_rows, training_rows
 from tallywell.questionnaire import CLASSES, PROBABILITY_COLUMNS, SEED
 from tallywell.sources.inputs import read_input, small_frame
-from tallywell.sources.outputs import Workspace
+from tallywell.sources.outputs import MissingInputError, Workspace
 
 EARLY_TREES = 10
+# What the saved booster predicts.
+IS_NOT_NORMAL = f"if({HAS_LABEL}, int(label > 0), NULL)"
 
 
 def forest_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,7 +43,7 @@ def boosted_margins_and_losses(spark: SparkSession, sf_dir: str, early_trees: in
     early = load_ensemble(nodes, tree_limit=early_trees)
     both = replace(whole, value=np.hstack([whole.value, early.value]))
     margins = trees.tree_outputs(*feature_table(spark, sf_dir), both, ["margin", "early_margin"], ["row_id", "label"])
-    scored = extend(margins, {"probability": "1 / (1 + exp(-margin))", "y": f"if({HAS_LABEL}, int(label > 0), NULL)"})
+    scored = extend(margins, {"probability": "1 / (1 + exp(-margin))", "y": IS_NOT_NORMAL})
     losses = {"log_loss": softplus("((1 - 2 * y) * margin)"), "squared_loss": "pow(y - probability, 2)"}
     return project(scored, ["row_id", "margin", "early_margin", "probability"], losses)
 
@@ -47,7 +51,7 @@ def boosted_margins_and_losses(spark: SparkSession, sf_dir: str, early_trees: in
 def linear_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feature's contribution to the saved linear model's margins."""
     model = LinearTerms.from_table(read_input(spark, sf_dir, "linear_terms"))
-    return model.attributions(feature_table(spark, sf_dir)[0], "row_id")
+    return model.attributions(feature_table(spark, sf_dir)[0], "row_id").drop("feature_value")
 
 
 def tree_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,6 +69,30 @@ def interventional_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trees.shapley_values(*_rows_on_all_cores(spark, sf_dir), booster, "row_id", background)
 
 
+def loss_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each feature's share of the saved booster's probability and log loss; their expected values are written."""
+    booster = load_ensemble(_nodes(spark, sf_dir, "boosted"))
+    rows, features = _rows_on_all_cores(spark, sf_dir)
+    rows, background = extend(rows, {"y": IS_NOT_NORMAL}), read_input(spark, sf_dir, "exemplar_rows")
+    attributions, expected = trees.loss_attributions(rows, features, booster, "row_id", "y", background)
+    Workspace.fresh(spark, "loss-attributions").table("expected_values").replace(expected)
+    return attributions
+
+
+def explain_trained_trees(
+    spark: SparkSession, sf_dir: str, family: str = "regularised_boosting", **settings: Any
+) -> DataFrame:
+    """Train a tree classifier on the 'train' rows, export it as a node table and explain every complete row."""
+    if family not in TREE_FAMILIES:
+        raise ValueError(f"'{family}' is no tree family; choose from {', '.join(TREE_FAMILIES)}.")
+    rows, features = split_rows(spark, sf_dir)
+    model = fit_classifier(rows.where("split = 'train'"), features, "row_id", len(CLASSES), family, **settings)
+    if model is None:
+        raise MissingInputError("There are no labelled rows to train on.")
+    out = Workspace.fresh(spark, "trained-trees")
+    return trained.explain_trees(spread(rows, "row_id"), features, ["row_id", "label", "split"], model, CLASSES, out)
+
+
 def path_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The credit that the splits on a row's paths through the saved forest give to each feature."""
     return trees.path_attributions(*_rows_on_all_cores(spark, sf_dir), _forest(spark, sf_dir), "row_id")
@@ -72,7 +100,14 @@ def path_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feature_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mean Shapley interaction value, and its mean magnitude, of every feature pair in the saved booster."""
-    return trees.mean_interactions(*_rows_on_all_cores(spark, sf_dir), load_ensemble(_nodes(spark, sf_dir, "boosted")))
+    booster = load_ensemble(_nodes(spark, sf_dir, "boosted"))
+    return trees.mean_interactions(*_rows_on_all_cores(spark, sf_dir), booster).drop("output")
+
+
+def forest_class_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same means for each class's probability under the saved forest."""
+    means = trees.mean_interactions(*_rows_on_all_cores(spark, sf_dir), _forest(spark, sf_dir))
+    return means.selectExpr(f"{name_at('output', CLASSES)} AS wellbeing_class", "* EXCEPT (output)")
 
 
 def strongest_interactions(spark: SparkSession, sf_dir: str, top: int = 3) -> DataFrame:

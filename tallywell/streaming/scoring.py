@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywell.explain.linear import LinearTerms
 from tallywell.plans import features, forms
-from tallywell.plans.training import FinalModel
+from tallywell.plans.serving import FinalModel
 from tallywell.questionnaire import CLASSES
 from tallywell.sources.outputs import Workspace
 from tallywell.streaming.runner import start
@@ -25,10 +25,10 @@ def start_linear_scoring(
 
 
 def start_model_scoring(
-    requests: DataFrame, areas: DataFrame, trained_in: Workspace, out: Workspace, interval: str | None = None
+    requests: DataFrame, areas: DataFrame, model: FinalModel, out: Workspace, interval: str | None = None
 ) -> StreamingQuery:
-    """Score a stream of requests with the saved final model, of any family but nearest neighbours."""
-    return _append(FinalModel.load(trained_in).score(requests, areas), out, interval)
+    """Score a stream of requests with a saved final model, of any family but nearest neighbours."""
+    return _append(model.score(requests, areas), out, interval)
 
 
 def read_live_predictions(out: Workspace) -> DataFrame:

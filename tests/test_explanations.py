@@ -9,15 +9,13 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from tallywell.explain import shapley, trees
-from tallywell.explain.node_tables import load_ensemble, mllib_node_table
+from tallywell.explain.node_tables import NODE_SCHEMA, load_ensemble, mllib_node_table
+from tallywell.learning.moments import softmax
 from tallywell.queries import explanations
+from tallywell.queries.tables import complete_rows
 from tallywell.sources.inputs import small_frame
 
 FEATURES = ["a", "b", "c", "d", "unused"]
-NODE_SCHEMA = (
-    "tree_no int, node_no int, left_child int, right_child int, default_child int, feature_no int, "
-    "threshold double, cover double, tree_weight double, leaf_value array<double>"
-)
 ROWS = np.random.default_rng(0).choice([0, 1, 2, 3, np.nan, -np.inf], (12, len(FEATURES)))
 
 
@@ -119,7 +117,7 @@ def test_interactions(ensemble, table):
     ] - values.sum(axis=2)
     found = trees.mean_interactions(table, FEATURES, ensemble).collect()
     assert len(found) == 15
-    for a, b, *means in found:
+    for _, a, b, *means in found:
         pair = values[:, FEATURES.index(a), FEATURES.index(b)]
         np.testing.assert_allclose(means, [pair.mean(), np.abs(pair).mean()], atol=1e-12)
 
@@ -180,3 +178,59 @@ def test_a_forest_trained_by_mllib_relies_on_the_informative_scales(spark, small
     ranked = explanations.mllib_forest_importance(spark, small_tables).where("wellbeing_class = 'all'")
     places = dict(ranked.select("feature", "place").collect())
     assert max(places["life_scale"], places["school_scale"]) <= 5 and places["read_info_sheet"] == 32
+
+
+def test_loss_attributions_rescale_the_values_against_each_background_row(ensemble, table):
+    def margin(x):
+        return by_cover(x, set(range(5)))
+
+    def rescaled(transform, x, other):
+        def game(x, known):
+            return margin(np.where([at in known for at in range(5)], x, other))
+
+        a, b = (margin(x), margin(other)) if margin(x) != margin(other) else (margin(x) + 1e-6, margin(x) - 1e-6)
+        return np.array([shapley_index(game, x, (at,)) for at in range(5)]) * (transform(a) - transform(b)) / (a - b)
+
+    labelled = table.selectExpr("*", "nullif(id % 3, 2) AS y")
+    found, expected = trees.loss_attributions(labelled, FEATURES, ensemble, "id", "y", table.where("id < 4"))
+    transforms = {
+        ("probability", None): lambda m: 1 / (1 + math.exp(-m)),
+        ("log_loss", 0): lambda m: math.log(1 + math.exp(m)),
+        ("log_loss", 1): lambda m: math.log(1 + math.exp(-m)),
+    }
+    for output, y, value in expected.collect():
+        transform, phi = transforms[output, y], as_matrix(found.withColumnRenamed(f"phi_{output}", "phi"))
+        assert value == pytest.approx(np.mean([transform(margin(other)) for other in ROWS[:4]]))
+        for at in (at for at in range(len(ROWS)) if y in (None, at % 3)):
+            wanted = np.mean([rescaled(transform, ROWS[at], other) for other in ROWS[:4]], axis=0)
+            np.testing.assert_allclose(phi[at], wanted, atol=1e-8)
+            assert value + phi[at].sum() == pytest.approx(transform(margin(ROWS[at])))
+    assert found.where("phi_log_loss IS NULL").count() == found.where("id % 3 = 2 AND phi_log_loss IS NULL").count() == 20
+
+
+def test_class_interactions_add_up_to_each_classs_mean_attributions(spark, awkward_tables):
+    pairs = explanations.forest_class_interactions(spark, awkward_tables).toPandas()
+    assert len(pairs) == 4 * 32 * 33 // 2
+    np.testing.assert_allclose(pairs.groupby(["feature_a", "feature_b"]).mean_value.sum(), 0, atol=1e-12)
+    own = pairs[pairs.wellbeing_class == "behaviour_significant"]
+    for feature, mean in explanations.tree_attributions(spark, awkward_tables).groupBy("feature").avg("phi_2").collect():
+        involved = own[(own.feature_a == feature) | (own.feature_b == feature)]
+        assert involved.mean_value.sum() == pytest.approx(mean, abs=1e-12)
+
+
+@pytest.mark.parametrize("family", ["regularised_boosting", "decision_tree"])
+def test_trained_trees_are_exported_and_their_attributions_give_their_predictions(spark, medium_tables, written, family):
+    rows, features = complete_rows(spark, medium_tables)
+    found = explanations.explain_trained_trees(spark, medium_tables, family).join(rows.drop("label"), "row_id").toPandas()
+    phi = np.stack([np.stack(found[f"phi_{k}"]) for k in range(4)], axis=2)
+    outputs = np.stack(found.expected) + phi.sum(axis=1)
+    shares = softmax(outputs) if "boost" in family else outputs
+    np.testing.assert_allclose(shares, found[["p_0", "p_1", "p_2", "p_3"]], atol=1e-9)
+    reloaded = load_ensemble(written.table("tree_nodes").read())
+    np.testing.assert_allclose(reloaded.output(found[features].to_numpy()), outputs, atol=1e-9)
+
+    first_ten = {features[at] for at in np.argsort(-np.abs(phi).mean(axis=0).sum(axis=1))[:10]}
+    assert {"life_scale", "school_scale", "friends_scale"} <= first_ten - {"easywalk_topark", "contact_by_phone"} == first_ten
+    assert not phi[:, features.index("read_info_sheet")].any()
+    best = written.table("feature_importance").read().where("wellbeing_class = 'normal' AND place = 1").first()
+    assert best.importance == pytest.approx(np.abs(phi[:, :, 0]).mean(axis=0).max())
