@@ -17,7 +17,7 @@ REPLAY_INCREMENTS = 3
 def stream_ingest_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The response store after the deliveries have been upserted in several increments."""
     out = Workspace.fresh(spark, "stream-ingest")
-    deliveries = replay(read_input(spark, sf_dir, "response_batches"), DELIVERY_TYPES, REPLAY_INCREMENTS, out)
+    deliveries = replay(input_path(spark, sf_dir, "response_batches"), DELIVERY_TYPES, REPLAY_INCREMENTS, out)
     ingest.start_ingestion(deliveries, out).awaitTermination()
     return compact_view(ingest.read_live_store(out))
 

@@ -2,9 +2,11 @@
 
 Every write goes to a new numbered folder and counts only once its ``_SUCCESS`` marker exists. So a
 job that stops half way changes nothing, a job may replace a table it is reading, and nothing is
-ever deleted. An output consists of its newest ``full`` folder and the ``part`` folders after it.
+ever deleted. An output consists of its newest ``full`` folder and the ``part`` folders after it. A
+``merged-<level>-<number>`` folder takes the place of the folders from that number up to itself.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -41,11 +43,13 @@ class _Output:
 
     def current_folders(self) -> list[str]:
         """The folders that hold the present content, oldest first."""
-        folders = []
-        for name in filter(self._is_finished, reversed(self._started())):
-            folders.insert(0, f"{self.path}/{name}")
-            if _kind(name) == "full":
-                break
+        folders, replaced_from = [], math.inf
+        for name in reversed(self._started()):
+            if _number(name) < replaced_from and self._is_finished(name):
+                folders.insert(0, f"{self.path}/{name}")
+                # Parts replace nothing, and those appended at the same time may share a number.
+                if not _kind(name).startswith("part"):
+                    replaced_from = _first_number(name)
         if not folders:
             raise MissingInputError(f"Nothing has been written to {self.path}. Run the stage that makes it first.")
         return folders
@@ -57,7 +61,7 @@ class _Output:
         return files.exists(self.spark, f"{self.path}/{name}/_SUCCESS")
 
     def _next_folder(self, kind: str) -> str:
-        number = 1 + max((int(name.partition("-")[0]) for name in self._started()), default=0)
+        number = 1 + max(map(_number, self._started()), default=0)
         return f"{self.path}/{number:08d}-{kind}"
 
 
@@ -86,6 +90,18 @@ class Table(_Output):
             rows = rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti").select(rows.columns)
         self.append(rows)
 
+    def compact(self, condense: Callable[[DataFrame], DataFrame], parts: int) -> None:
+        """Merge the newest folders whenever that many ``parts`` have been through equally many merges.
+
+        A row is so rewritten only a logarithmic number of times, and the folders stay as few.
+        """
+        while len(newest := self.current_folders()[-parts:]) == parts:
+            names = [folder.rpartition("/")[2] for folder in newest]
+            if _level(names[0]) != _level(names[-1]):
+                break
+            merged = self._next_folder(f"merged-{_level(names[0]) + 1}-{_first_number(names[0])}")
+            condense(self.spark.read.parquet(*newest)).write.parquet(merged)
+
 
 class CsvExport(_Output):
     """A folder of CSV files with headers. Empty text and NaN are stored as missing; all else survives."""
@@ -155,3 +171,18 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def _kind(folder_name: str) -> str:
     return folder_name.partition("-")[2]
+
+
+def _number(folder_name: str) -> int:
+    return int(folder_name.partition("-")[0])
+
+
+def _level(folder_name: str) -> int:
+    return int(folder_name.split("-")[2]) if _kind(folder_name).startswith("merged") else 0
+
+
+def _first_number(folder_name: str) -> int:
+    """The number of the oldest folder whose content this one holds or replaces."""
+    if _kind(folder_name) == "full":
+        return 0
+    return int(folder_name.split("-")[3]) if _level(folder_name) else _number(folder_name)

@@ -27,7 +27,7 @@ def start_ingestion(deliveries: DataFrame, out: Workspace, interval: str | None
 
 def read_live_store(out: Workspace) -> DataFrame:
     """One row per response id: the earliest record that has arrived so far."""
-    return project(_store(out).read(), ingest.STORE_COLUMNS)
+    return project(_store(out).read_mostly_unique(), ingest.STORE_COLUMNS)
 
 
 def _store(out: Workspace) -> KeyedTable:

@@ -8,37 +8,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywell.functions.sql import ddl
-from tallywell.operators.partitioning import first_per_key
+from tallywell.operators.partitioning import checkpointed, first_per_key, lookup
 from tallywell.sources.outputs import Table, Workspace
 
 INCREMENT_BYTES = 64 * 2**30
-COMPACT_AFTER_PARTS = 32
+PARTS_PER_MERGE = 8
+STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(
     spark: SparkSession, path: str, types: Mapping[str, str], files_per_increment: int | None = None
 ) -> DataFrame:
     """Parquet files as a stream with a declared schema, in increments of bounded size."""
-    limit = {"maxFilesPerTrigger": files_per_increment} if files_per_increment else {
-        "maxBytesPerTrigger": INCREMENT_BYTES
-    }
+    by_files, by_bytes = {"maxFilesPerTrigger": files_per_increment}, {"maxBytesPerTrigger": INCREMENT_BYTES}
+    limit = by_files if files_per_increment else by_bytes
     # The file source takes a single file only as a pattern; braces make one that fits a folder as well.
     parent, _, name = path.rstrip("/").rpartition("/")
     return spark.readStream.schema(ddl(types)).options(**limit).parquet(f"{parent}/{{{name}}}")
 
 
-def replay(table: DataFrame, types: Mapping[str, str], increments: int, staging: Workspace) -> DataFrame:
-    """A stored table as a stream of a given number of increments, for backfills."""
-    files_per_increment = staging.spark.sparkContext.defaultParallelism
-    inbox = staging.table("inbox")
-    inbox.replace(table.repartition(increments * files_per_increment))
-    return read_stream(staging.spark, inbox.current_folders()[0], types, files_per_increment)
+def replay(path: str, types: Mapping[str, str], increments: int, staging: Workspace) -> DataFrame:
+    """A stored table as a stream of at least that many increments, for backfills.
+
+    Its files are read where they lie. Only a table with too few of them is first copied into more.
+    """
+    table = staging.spark.read.schema(ddl(types)).parquet(path)
+    if (files := len(table.inputFiles())) < increments:
+        inbox = staging.table("inbox")
+        inbox.replace(table.repartition(increments))
+        files, [path] = increments, inbox.current_folders()
+    return read_stream(staging.spark, path, types, files // increments)
 
 
 def start(writer: DataStreamWriter, out: Workspace, name: str, interval: str | None) -> StreamingQuery:
-    """Start or resume a stream. It runs every ``interval``, or without one until it has caught up."""
+    """Start or resume a stream. It runs every ``interval``, or without one until it has caught up.
+
+    Its state lives in RocksDB, off the heap, unless the session has chosen a store.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{out.path}/{name}_progress").trigger(**trigger).start()
+    chosen = out.spark.conf.get(STATE_STORE_OPTION, None)
+    out.spark.conf.set(STATE_STORE_OPTION, chosen or ROCKSDB)
+    try:
+        return writer.option("checkpointLocation", f"{out.path}/{name}_progress").trigger(**trigger).start()
+    finally:
+        if not chosen:
+            out.spark.conf.unset(STATE_STORE_OPTION)
 
 
 @dataclass(frozen=True)
@@ -46,7 +61,7 @@ class KeyedTable:
     """A table in which each key's first row by ``order`` counts.
 
     An upsert only appends, so its cost follows the increment and a repeated one changes nothing.
-    Superseded rows are left out on reading, and for good once many parts have gathered.
+    Superseded rows are left out on reading, and for good as parts of similar age are merged.
     """
 
     table: Table
@@ -55,11 +70,20 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, increment: int) -> None:
         self.table.append(rows, once_as=f"increment-{increment}")
-        if len(self.table.current_folders()) > COMPACT_AFTER_PARTS:
-            self.table.replace(self.read())
+        self.table.compact(self._winners, PARTS_PER_MERGE)
 
     def read(self) -> DataFrame:
-        return first_per_key(self.table.read(), self.keys, self.order)
+        return self._winners(self.table.read())
+
+    def read_mostly_unique(self) -> DataFrame:
+        """The same rows, for a large table in which few keys repeat: only their rows are ranked."""
+        rows = self.table.read()
+        repeated = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+        marked = lookup(rows.withColumn("_file", F.col("_metadata.file_path")), checkpointed(repeated), self.keys, "_file")
+        return marked.where("_rows IS NULL").union(self._winners(marked.where("_rows > 1"))).drop("_rows", "_file")
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, self.order)
 
 
 @dataclass(frozen=True)

@@ -29,13 +29,18 @@ def test_a_folder_of_files_is_ingested_and_a_rerun_doubles_nothing(spark, out, t
     folder.mkdir()
     (folder / "a.json").write_text('[\n {"ID": 1, "gender": "Girl"},\n {"ID": 1}, {"ID": "x"}, {"ID": 2}\n]')
     (folder / "b.json").write_text('[{"ID": 3, "gen')
+    (folder / "no content.json").touch()
+    (folder / "c d.json").write_text("[]", encoding="utf-8-sig")
     for _ in range(2):
         store = ingest.ingest(read_delivery_folder(spark, str(folder)), out)
     assert [row[:2] for row in stored(store)] == [(1, "Girl"), (2, None)]
     assert out.csv(ingest.COMPILED).read(ddl(RESPONSE_TYPES)).count() == 2
     refused = out.table(ingest.QUARANTINE).read().select("reason", "position", "record")
     assert sorted(refused.collect()) == [
-        ("no integer ID", 2, '{"ID":"x"}'), ("repeated ID", 1, None), ("unreadable file", None, None)
+        ("no integer ID", 2, '{"ID":"x"}'),
+        ("repeated ID", 1, None),
+        ("unreadable file", None, None),
+        ("unreadable file", None, None),
     ]
 
 

@@ -54,3 +54,10 @@ def test_fitted_state_survives_saving(out):
 def test_saved_state_cannot_name_foreign_classes():
     with pytest.raises(ValueError, match="isn't fitted state"):
         from_json('{"$class": "pathlib.Path"}')
+
+
+def test_parts_appended_at_the_same_time_all_count(spark, out):
+    table = out.table("log")
+    for name in ("one", "other"):
+        spark.range(1).write.parquet(f"{table.path}/00000001-part-{name}")
+    assert table.read().count() == 2

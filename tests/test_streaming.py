@@ -1,6 +1,7 @@
 """Streams that are stopped and restarted between increments end where one unbroken run does."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -31,7 +32,7 @@ def arriving(spark, tmp_path):
 
 
 def test_a_late_but_earlier_record_replaces_the_stored_one(arriving, out, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_AFTER_PARTS", 1)
+    monkeypatch.setattr(runner, "PARTS_PER_MERGE", 2)
     # Made-up deliveries in arrival order: the second was received first, and the third repeats the first.
     first = {"batch_id": 8, "received_at": datetime(2020, 5, 8), "body": '[{"ID": 1, "gender": "Boy"}, {"ID": 2}, 3]'}
     late = {"batch_id": 9, "received_at": datetime(2020, 5, 1), "body": '[{"ID": 1, "gender": "Girl"}]'}
@@ -42,6 +43,17 @@ def test_a_late_but_earlier_record_replaces_the_stored_one(arriving, out, monkey
     assert out.table("quarantine").read().select("batch_id", "record").collect() == [(8, "3")]
 
 
+def test_a_keyed_table_merges_parts_of_similar_age_and_never_everything_each_time(spark, out, monkeypatch):
+    monkeypatch.setattr(runner, "PARTS_PER_MERGE", 3)
+    keyed = runner.KeyedTable(out.table("keyed"), ["id"], ["arrival"])
+    for increment in [*range(13), 4]:
+        keyed.upsert(spark.range(increment, increment + 2, 1, 1).selectExpr("id", f"{increment} AS arrival"), increment)
+    expected = [(key, max(key - 1, 0)) for key in range(14)]
+    assert sorted(keyed.read().collect()) == sorted(keyed.read_mostly_unique().collect()) == expected
+    assert [len(pq.read_table(folder)) for folder in keyed.table.current_folders()] == [10, 4, 2]
+    assert sum(len(pq.read_table(folder)) for folder in Path(keyed.table.path).iterdir()) == 13 * 2 + 4 * 4 + 10
+
+
 def test_class_counts(arriving, awkward_tables, out):
     for stream in arriving(pq.read_table(f"{awkward_tables}/responses.parquet"), RESPONSE_TYPES):
         monitoring.start_class_counts(stream, out).awaitTermination()
