@@ -10,8 +10,6 @@ from tallywell.session import shared_folder
 
 BROADCAST_BYTES = 32 * 2**20
 JOIN_SALTS = 1024
-SPREAD_TASK_BYTES = 64 * 2**10
-SPREAD_BELOW_BYTES_PER_CORE = 32 * 2**20
 SLICE = "_slice"
 
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})", "min": "least({0}, {1})"}
@@ -26,9 +24,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give a small but costly input to all cores. A large input has enough splits and stays as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, size // SPREAD_TASK_BYTES)
-    return df.repartition(tasks, key) if tasks > 1 and size < cores * SPREAD_BELOW_BYTES_PER_CORE else df
+    return df.repartition(cores, key) if df.select(key).rdd.getNumPartitions() <= cores // 2 else df
 
 
 def on_all_cores(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ shuffle. The other profiles are computed from that table and don't read the inpu
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tallywell.operators.partitioning import cumulate, with_place
 from tallywell.sources.inputs import small_frame
 
 FEW_VALUES = 50
+PROBE_ROWS = 5000
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 FLOAT_TYPES = ("float", "double")
 NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", *FLOAT_TYPES)
@@ -134,6 +136,16 @@ def numeric_summary(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return listed.join(aggregate(ordered, ["column_name"], measures), "column_name", "left").fillna({"n": 0})
 
 
+def possibly_few_valued(df: DataFrame, columns: Sequence[str], few_values: int = FEW_VALUES) -> list[str]:
+    """The columns without those that a glance at some rows proves to have many values, such as ids and times.
+
+    This only spares ``crosstab`` work: it still decides on the others from their full counts.
+    """
+    types = dict(df.dtypes)
+    probe = project(df, derived={name: comparable(name, types[name]) for name in columns}).limit(PROBE_ROWS).toArrow()
+    return [name for name in columns if pc.count_distinct(probe[name]).as_py() < few_values]
+
+
 def crosstab(counts: DataFrame, label: str, few_values: int = FEW_VALUES) -> DataFrame:
     """From counts by ``label``: the non-null answers of columns with few values, as a percentage of all rows."""
     per_answer = aggregate(counts, ["column_name", "answer"], {"n": "sum(n)"})

@@ -78,17 +78,41 @@ CONTACT_AND_PLAY_FLAGS = {
 }
 BREAKFAST_KEYWORDS = {
     "bread_brk": (
-        "toast, sandwich, bread, bagel, au choc, pano, croissant, brioch, crumpet, bun, danish, roll, muffins, "
-        "bacon bap"
+        "toast",
+        "sandwich",
+        "bread",
+        "bagel",
+        "au choc",
+        "pano",
+        "croissant",
+        "brioch",
+        "crumpet",
+        "bun",
+        "danish",
+        "roll",
+        "muffins",
+        "bacon bap",
     ),
-    "fruits_brk": "fruit, strawberries, strawberreis, apple, healthy shake, smoothy",
-    "yogurt_brk": "yoghurt, yogurt",
-    "cooked_brk": "cooked, omlet, boiled, rice, beans, porige, egg, portage, pancake, pankaces, waffle",
-    "snacks_brk": "snacks, finger, pop tarts, biscuits, marshmallow, nutella, crackerbread",
+    "fruits_brk": ("fruit", "strawberries", "strawberreis", "apple", "healthy shake", "smoothy"),
+    "yogurt_brk": ("yoghurt", "yogurt"),
+    "cooked_brk": (
+        "cooked",
+        "omlet",
+        "boiled",
+        "rice",
+        "beans",
+        "porige",
+        "egg",
+        "portage",
+        "pancake",
+        "pankaces",
+        "waffle",
+    ),
+    "snacks_brk": ("snacks", "finger", "pop tarts", "biscuits", "marshmallow", "nutella", "crackerbread"),
 }
 BREAKFAST_FLAGS = {
     "num_breakfast": token_count(_BREAKFAST),
-    **{name: mentions(_BREAKFAST, *keywords.split(", ")) for name, keywords in BREAKFAST_KEYWORDS.items()},
+    **{name: mentions(_BREAKFAST, *keywords) for name, keywords in BREAKFAST_KEYWORDS.items()},
     "sugary_cereal_brk": contains_text(_BREAKFAST, "Sugary cereal"),
     "nothing_brk": is_only(_BREAKFAST, "Nothing"),
     "healthy_cereal_brk": has_token(

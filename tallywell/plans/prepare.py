@@ -57,6 +57,7 @@ def prepared_rows(responses: DataFrame) -> tuple[DataFrame, ModeImputer]:
 def prepare(responses: DataFrame, out: Workspace) -> DataFrame:
     """Write features, labels, fill values and the audits of what was removed; return the prepared rows."""
     answers, removed_columns = relevant_answers(responses)
+    answers = checkpointed(answers)
     prepared, imputer = clean(answers)
     out.state(FILL_VALUES).save(imputer)
     out.replace_tables(

@@ -1,7 +1,7 @@
 """DuckDB SQL for cleaning and the derived features. The ``*_COLUMNS`` apply to raw and prepared rows alike."""
 
 from tallywell import questionnaire as q
-from tallywell.plans.features import BREAKFAST_KEYWORDS, RECODED_TEXT_COLUMNS
+from tallywell.plans.features import RECODED_TEXT_COLUMNS
 from tallywell.plans.prepare import ANSWER_COLUMNS
 from tallywell.queries.tables_sql import ANSWERS, REQUESTS, bucket, cells, each, texts
 
@@ -74,10 +74,15 @@ CONTACT_AND_PLAY_COLUMNS = f"""
     regexp_matches(lower(type_of_play_places), 'bike|park')::INT AS play_in_bike_or_park,
     regexp_matches(lower(type_of_play_places), 'beach|river|stream|lake|canal|water')::INT AS play_near_water"""
 _HEALTHY_CEREAL = "Healthy cereal e.g. porridge, weetabix, readybrek, muesli, branflakes, cornflakes"
-_FOODS = (
-    f"regexp_matches(lower(breakfast_ytd), '{words.replace(', ', '|')}')::INT AS {name}"
-    for name, words in BREAKFAST_KEYWORDS.items()
-)
+# The keywords of each food, spelt as children write them.
+_FOOD_PATTERNS = {
+    "bread_brk": "toast|sandwich|bread|bagel|au choc|pano|croissant|brioch|crumpet|bun|danish|roll|muffins|bacon bap",
+    "fruits_brk": "fruit|strawberries|strawberreis|apple|healthy shake|smoothy",
+    "yogurt_brk": "yoghurt|yogurt",
+    "cooked_brk": "cooked|omlet|boiled|rice|beans|porige|egg|portage|pancake|pankaces|waffle",
+    "snacks_brk": "snacks|finger|pop tarts|biscuits|marshmallow|nutella|crackerbread",
+}
+_FOODS = (f"regexp_matches(lower(breakfast_ytd), '{words}')::INT AS {name}" for name, words in _FOOD_PATTERNS.items())
 BREAKFAST_COLUMNS = f"""
     len(string_split(breakfast_ytd, ';'))::INT AS num_breakfast, {", ".join(_FOODS)},
     (breakfast_ytd LIKE '%Sugary cereal%')::INT AS sugary_cereal_brk, (breakfast_ytd = 'Nothing')::INT AS nothing_brk,

@@ -57,7 +57,9 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def answers_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the answers of every column with few values spread over the wellbeing classes."""
     columns = [name for name in explore.PROFILED_COLUMNS if name not in q.ITEMS]
-    return profiling.crosstab(explore.count_by_class(consenting_responses(spark, sf_dir), columns), "wellbeing_class")
+    answers = consenting_responses(spark, sf_dir)
+    counts = explore.count_by_class(answers, profiling.possibly_few_valued(answers, columns) or columns[:1])
+    return profiling.crosstab(counts, "wellbeing_class")
 
 
 def missing_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:

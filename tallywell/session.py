@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -45,6 +46,7 @@ def local_session(cores: int | str = "*", memory: str = "4g", **options: str) ->
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         **options,
     }
     spark = SparkSession.builder.master(f"local[{cores}]").appName("tallywell").config(map=settings).getOrCreate()
@@ -110,4 +112,4 @@ def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
