@@ -21,6 +21,7 @@ TABLES = (
     "importance_history",
     "tree_nodes",
     "linear_terms",
+    "final_model_terms",
     "exemplar_rows",
 )
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
