@@ -53,7 +53,8 @@ class Vocabulary:
         alphabet = ByteLevel.alphabet()
         first_free = 1 + max(map(ord, alphabet))
         self.specials = {token["content"]: chr(first_free + place) for place, token in enumerate(added)}
-        self.special_pattern = re.compile(f"({'|'.join(map(re.escape, sorted(self.specials, reverse=True))) or '(?!)'})")
+        longest_first = "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True)))
+        self.special_pattern = re.compile(f"({longest_first or '(?!)'})")
         self.symbols = np.zeros((2, first_free + len(added)), np.int64)
         self.symbols[:, list(map(ord, alphabet))] = [[ids[char + end] for char in alphabet] for end in ("", suffix)]
         self.symbols[:, first_free:] = [token["id"] for token in added]

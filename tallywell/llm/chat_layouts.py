@@ -96,7 +96,8 @@ def canonical_turns(records: DataFrame, json_column: str = "record", layouts: La
 
 def layout_report(records: DataFrame, json_column: str = "record", layouts: Layouts = LAYOUTS) -> DataFrame:
     """Per set of field ``paths``, metadata included: its ``fingerprint`` and the number of ``records``."""
-    return _fingerprinted(records, json_column, layouts).groupBy("paths", "fingerprint").agg(F.count("*").alias("records"))
+    described = _fingerprinted(records, json_column, layouts)
+    return described.groupBy("paths", "fingerprint").agg(F.count("*").alias("records"))
 
 
 def _fingerprinted(records: DataFrame, json_column: str, layouts: Layouts) -> DataFrame:
@@ -104,7 +105,8 @@ def _fingerprinted(records: DataFrame, json_column: str, layouts: Layouts) -> Da
     depth = max(path.count(".") + 1 for path in declared)
     parsed = records.select(F.struct("*").alias("row"), F.try_parse_json(quote(json_column)).alias("parsed"))
     listed = parsed.withColumn("paths", F.array_sort(_paths(F.col("parsed"), depth)))
-    return listed.withColumn("fingerprint", F.sha2(F.array_join(F.array_intersect(F.lit(declared), "paths"), "\n"), 256))
+    known_paths = F.array_intersect(F.lit(declared), "paths")
+    return listed.withColumn("fingerprint", F.sha2(F.array_join(known_paths, "\n"), 256))
 
 
 def _layout_by_fingerprint(layouts: Layouts) -> dict[str, str]:

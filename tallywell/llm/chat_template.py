@@ -38,13 +38,12 @@ class ChatTemplate:
         def written(turn: Column) -> Column:
             role, text = self._escape(turn["role"], self._markers), self._escape(turn["text"], self._markers[:2])
             head = F.concat(F.lit(self.turn_start), role, F.lit(self.role_end))
-            return F.struct(head.alias("head"), text.alias("text"), turn["role"].isin(*self.trained_roles).alias("loss"))
+            is_trained = turn["role"].isin(*self.trained_roles)
+            return F.struct(head.alias("head"), text.alias("text"), is_trained.alias("loss"))
 
         def assemble(parts: Column) -> Column:
             whole = F.transform(parts, lambda part: F.concat(part["head"], part["text"], F.lit(closing)))
-            starts = F.aggregate(
-                whole, F.array(F.lit(0)), lambda ends, turn: F.concat(ends, F.array(F.element_at(ends, -1) + F.octet_length(turn)))
-            )
+            starts = F.aggregate(whole, F.array(F.lit(0)), _with_next_start)
             spans = F.array_compact(F.zip_with(parts, starts, _loss_span))
             return F.struct(F.concat_ws("", whole).alias("formatted"), spans.alias("loss_spans"))
 
@@ -58,7 +57,8 @@ class ChatTemplate:
             restored = F.transform(halves, lambda half: self._unescape(half))
             return _with(restored, lambda both: F.struct(both[0].alias("role"), both[1].alias("text")))
 
-        return F.transform(F.filter(F.split(formatted, _verbatim(self.turn_end + "\n")), lambda turn: turn != ""), restore)
+        pieces = F.split(formatted, _verbatim(self.turn_end + "\n"))
+        return F.transform(F.filter(pieces, lambda turn: turn != ""), restore)
 
     def masked_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """The unescaped text under each span of the loss mask."""
@@ -100,6 +100,10 @@ def format_chats(chats: DataFrame, turns_column: str = "turns", template: ChatTe
     return chats.select(*kept, F.inline(F.array(template.render(F.col(quote(turns_column))))))
 
 
+def _with_next_start(starts: Column, turn: Column) -> Column:
+    return F.concat(starts, F.array(F.element_at(starts, -1) + F.octet_length(turn)))
+
+
 def _loss_span(part: Column, start: Column) -> Column:
     begin, length = start + F.octet_length(part["head"]), F.octet_length(part["text"])
     return F.when(part["loss"], F.struct(begin.alias("start"), length.alias("length")))

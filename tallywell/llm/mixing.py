@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.functions.sql import literal, quote
+from tallywell.functions.sql import aggregate, literal, quote
 from tallywell.llm.words import WORD_PATTERN
 from tallywell.operators.partitioning import checkpointed, cumulate, join_null_safe, lookup, with_place
 
@@ -110,7 +110,7 @@ def plan_mix(
     sources = checkpointed(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     budgets = checkpointed(_budgets(weighting(sources), float(budget_share), float(max_epochs)))
 
-    steps = sizes.where("size > 0").groupBy("source", "key").agg(F.sum("size").alias("step"), F.count("*").alias("tied"))
+    steps = aggregate(sizes.where("size > 0"), ["source", "key"], {"step": "sum(size)", "tied": "count(*)"})
     summed = cumulate(steps, ["source"], ["key"], {"through": ("sum", "step")})
     at_cut = (
         lookup(summed, budgets.select("source", "remainder"), ["source"], "key")

@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.llm import blocks
-from tallywell.llm.arrays import group_starts, merge_ranges, offsets_of, owners_of, pack, ranges, slices_by_weight, unpack
+from tallywell.llm.arrays import (
+    group_starts,
+    merge_ranges,
+    offsets_of,
+    owners_of,
+    pack,
+    ranges,
+    slices_by_weight,
+    unpack,
+)
 from tallywell.llm.compact_windows import signature_intervals
 from tallywell.llm.words import Words, shingle_hashes
 

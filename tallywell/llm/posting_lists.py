@@ -96,13 +96,16 @@ def nearest_neighbours(
     postings, list_sizes = _with_lists(
         vectors, width, lists, lambda units: shared.value.assign(units, settings.replicas, settings.boundary_ratio)
     )
-    probes, visits = _with_lists(queries, width, lists, lambda units: _visited(shared.value, units, probing, list_sizes, k))
+    probes, visits = _with_lists(
+        queries, width, lists, lambda units: _visited(shared.value, units, probing, list_sizes, k)
+    )
     shards, lanes = (np.maximum(-(-counts // settings.task_rows), 1).tolist() for counts in (list_sizes, visits))
     splits = small_frame(vectors.sparkSession, zip(range(lists), shards, lanes), "list int, shard int, lane int")
 
     def scan(asked: pa.Table, posted: pa.Table) -> pa.Table:
         query_ids, ids = asked["id"].to_numpy(), posted["id"].to_numpy()
-        query, found, score = _best(query_ids, unit_rows(asked["vector"], width), ids, unit_rows(posted["vector"], width), k)
+        query_units, units = unit_rows(asked["vector"], width), unit_rows(posted["vector"], width)
+        query, found, score = _best(query_ids, query_units, ids, units, k)
         return pa.table({"query_id": query_ids[query], "vec_id": ids[found], "score": score})
 
     tasks = _per_task(probes, splits, "lane", "shard").cogroup(_per_task(postings, splits, "shard", "lane"))
@@ -123,7 +126,8 @@ def _with_lists(
     def add(batches):
         for batch in batches:
             chosen = choose(unit_rows(batch["vector"], width))
-            column = pa.ListArray.from_arrays(offsets_of((chosen >= 0).sum(axis=1)), chosen[chosen >= 0].astype(np.int32))
+            is_used = chosen >= 0
+            column = pa.ListArray.from_arrays(offsets_of(is_used.sum(axis=1)), chosen[is_used].astype(np.int32))
             yield batch.append_column("lists", column)
 
     schema = StructType(list(vectors.schema)).add("lists", ArrayType(IntegerType()))
@@ -168,7 +172,12 @@ def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, units: np
 
 
 def _calibrate(
-    graph: CentroidGraph, vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int, settings: IndexSettings
+    graph: CentroidGraph,
+    vectors: DataFrame,
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    k: int,
+    settings: IndexSettings,
 ) -> Probing:
     """The narrowest probing under which these queries meet the target share of their true neighbours."""
     width = queries.shape[1]
@@ -177,7 +186,8 @@ def _calibrate(
         best = []
         for batch in batches:
             table = pa.Table.from_batches([*best, batch]).combine_chunks()
-            query, found, score = _best(query_ids, queries, table["id"].to_numpy(), unit_rows(table["vector"], width), k)
+            units = unit_rows(table["vector"], width)
+            query, found, score = _best(query_ids, queries, table["id"].to_numpy(), units, k)
             best = table.take(np.unique(found)).to_batches()
         if best:
             yield from table.take(found).append_column("query", [query]).append_column("score", [score]).to_batches()

@@ -83,7 +83,8 @@ class Ftrl:
             touched, slot = np.unique(places, return_inverse=True)
             pull, squares = state[:, touched]
             weights = self.weights((pull, squares))
-            errors = _sigmoid(np.bincount(rows - first, weights[slot] * values)) - labels[first : first + self.batch_rows]
+            margins = np.bincount(rows - first, weights[slot] * values)
+            errors = _sigmoid(margins) - labels[first : first + self.batch_rows]
             gradient = np.bincount(slot, errors[rows - first] * values)
             grown = squares + gradient**2
             state[:, touched] = pull + gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights, grown

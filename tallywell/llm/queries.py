@@ -46,7 +46,8 @@ def warc_bundles(spark: SparkSession, sf_dir: str, folder: str | None = None) ->
     folder = folder or new_run_folder(spark, "warc")
     warc.write_archive(read_input(spark, sf_dir, "pages"), folder)
     measured = "struct(page_id, bigint(length(payload)) AS bytes, sha2(payload, 256) AS digest) AS own"
-    records = checkpointed(warc.read_archive(spark, folder).selectExpr("record_id", "record_type", "refers_to", measured))
+    read_back = warc.read_archive(spark, folder)
+    records = checkpointed(read_back.selectExpr("record_id", "record_type", "refers_to", measured))
     holders = records.where("record_type = 'response'").selectExpr("record_id AS holder_id", "own AS holder")
     return records.join(holders, F.coalesce("refers_to", "record_id") == F.col("holder_id"), "left").selectExpr(
         "own.page_id",

@@ -76,7 +76,8 @@ def _with_common_prefixes(placed: DataFrame, sequences: DataFrame) -> DataFrame:
     rest = pairs.where("rounds = 0 OR continues").selectExpr(
         "place", "sequence", "offset", "if(rounds = 0, offset, NULL) AS shared_until"
     )
-    shared_until = F.last("shared_until", ignorenulls=True).over(_in_sequence().rowsBetween(Window.unboundedPreceding, 0))
+    so_far = _in_sequence().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shared_until = F.last("shared_until", ignorenulls=True).over(so_far)
     return compared.union(rest).select("place", "sequence", "offset", (shared_until - F.col("offset")).alias("lcp"))
 
 

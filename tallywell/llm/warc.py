@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallywell.functions.sql import project, quote
+from tallywell.functions.sql import aggregate, project, quote
 from tallywell.llm.frames import one_row_per
 from tallywell.llm.seekable import SeekableWriter, open_seekable, read_frame, read_seek_table
 from tallywell.operators.partitioning import checkpointed, on_all_cores
@@ -158,7 +158,7 @@ def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     comparable = named.where(f"page_id IS NOT NULL AND length(payload) >= {min_revisit_bytes}")
     digests = checkpointed(comparable.select("digest", "page_id", "record_id"))
-    firsts = digests.groupBy("digest").agg(F.min(F.struct("page_id", "record_id")).alias("first"), F.count("*").alias("n"))
+    firsts = aggregate(digests, ["digest"], {"first": "min(struct(page_id, record_id))", "n": "count(*)"})
     revisits = (
         digests.join(checkpointed(firsts.where("n > 1")), "digest")
         .where("record_id <> first.record_id")

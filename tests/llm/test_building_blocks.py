@@ -66,7 +66,8 @@ def test_components_of_chains_stars_and_pairs(spark, edges_per_task):
     chain, star, pairs = nodes[:200], nodes[200:300], nodes[300:]
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:]), *zip(pairs[::2], pairs[1::2])]
     edges = small_frame(spark, [*links, *links[:5], (999, 999)], "a bigint, b bigint").repartition(3)
-    assert sorted(connected_components(edges, edges_per_task).collect()) == sorted(smallest_reachable(nodes, links).items())
+    found = connected_components(edges, edges_per_task).collect()
+    assert sorted(found) == sorted(smallest_reachable(nodes, links).items())
 
 
 def test_a_bounded_sample_has_its_limit_whatever_the_partitioning(spark):

@@ -37,7 +37,8 @@ def records(spark, texts):
 
 def test_each_layout_is_recognised_and_mapped(spark):
     texts = [*(json.dumps(record) for record, *_ in RECORDS), None, "", '{"prompt": "cut off']
-    mapped = canonical_turns(with_columns_named(records(spark, texts), "parsed", "paths", "row", "a.b", "Layout", "turns"))
+    table = with_columns_named(records(spark, texts), "parsed", "paths", "row", "a.b", "Layout", "turns")
+    mapped = canonical_turns(table)
     assert mapped.columns == ["id", "parsed", "paths", "row", "a.b", "fingerprint", "layout", "turns"]
     assert not runs_python(mapped)
     expected = [(layout, turns) for _, layout, turns in RECORDS] + [(None, None)] * 3
@@ -46,7 +47,7 @@ def test_each_layout_is_recognised_and_mapped(spark):
 
 def test_the_report_shows_what_a_new_layout_must_declare(spark):
     table = records(spark, [json.dumps({"log": [{"who": "bot", "said": "A"}]})] * 2)
-    assert [(row.paths, row.records) for row in layout_report(table).collect()] == [(["log", "log[].said", "log[].who"], 2)]
+    assert layout_report(table).select("paths", "records").collect() == [(["log", "log[].said", "log[].who"], 2)]
     mapped = canonical_turns(table, layouts={"log": [TurnList("log", "who", "said", {"bot": "assistant"})]})
     assert [row.turns for row in mapped.collect()] == [[("assistant", "A")]] * 2
 
@@ -68,10 +69,10 @@ def test_the_template_marks_turns_and_masks_only_assistant_text(spark):
     ]
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|start|>", "<|end|>", "\n")], ids=["default", "tags"])
+@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|start|>", "<|end|>", "\n")])
 def test_hostile_and_long_conversations_come_back_exactly(spark, template):
     rng = random.Random(0)
-    pieces = ["\\", "\\\\", "0", "1", "2", "#", "### ", "</turn>", "</", ": ", ":", " ", "\n", "<|end|>", "<|start|>", "😀"]
+    pieces = [*"\\012#: \n😀", "\\\\", "### ", "</turn>", "</", ": ", "<|end|>", "<|start|>"]
 
     def hostile():
         return "".join(rng.choices(pieces, k=rng.randrange(7)))

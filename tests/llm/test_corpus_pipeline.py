@@ -15,7 +15,8 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def prose(rng: random.Random, words: int) -> str:
     """One line of made-up sentences."""
-    return " ".join("".join(rng.choices("aeiolnrst", k=rng.randrange(2, 9))) + "." * (at % 9 == 8) for at in range(words))
+    made_up = ("".join(rng.choices("aeiolnrst", k=rng.randrange(2, 9))) for _ in range(words))
+    return " ".join(word + "." * (at % 9 == 8) for at, word in enumerate(made_up))
 
 
 def test_every_stage_acts_on_what_its_predecessor_kept(spark, tmp_path):
@@ -35,7 +36,8 @@ def test_every_stage_acts_on_what_its_predecessor_kept(spark, tmp_path):
     filtered, shortened, unique, mixed = (table.collect() for table in tables)
     assert {row.doc_id for row in filtered} == set(range(64))
     assert {row.doc_id for row in shortened} == set(range(64)) - {61}
-    assert {row.doc_id: row.text for row in unique} == {key: texts[key] for key in range(61)} | {62: texts[62].split("\n")[0]}
+    untouched = {key: texts[key] for key in range(61)}
+    assert {row.doc_id: row.text for row in unique} == untouched | {62: texts[62].split("\n")[0]}
     words_before, words_after = (sum(len(words_of(row.text)) for row in stage) for stage in (unique, mixed))
     assert abs(words_after - 1.5 * words_before) <= 2 and all(row.n_chars == len(row.text) for row in mixed)
     assert Counter(row.doc_id for row in tokens) == Counter(row.doc_id for row in mixed)

@@ -71,7 +71,8 @@ def test_odd_rows_have_defined_results(spark):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row[:2] for row in kept.collect()) == [(key, texts[key]) for key, *_, first in expected if key == first]
+    firsts = [(key, texts[key]) for key, *_, first in expected if key == first]
+    assert sorted(row[:2] for row in kept.collect()) == firsts
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -48,7 +48,8 @@ def test_each_source_gives_exactly_its_target_whatever_the_partitioning(spark, m
 
     mixed = mix.documents().collect()
     assert not runs_python(mix.documents())
-    assert totals((row.doc_id, len(words_of(row.text))) for row in mixed) == totals((row[0], row.taken) for row in shares)
+    words_per_doc = totals((row.doc_id, len(words_of(row.text))) for row in mixed)
+    assert words_per_doc == totals((row.doc_id, row.taken) for row in shares)
     assert all(rows[row.doc_id][1].startswith(row.text) for row in mixed)
     assert sorted(plan_mix(docs.repartition(7), repeating_weights([3, 1, 2]), 1.5, 2).shares().collect()) == shares
 

@@ -80,7 +80,8 @@ def test_near_copies_go_while_short_and_loose_matches_stay(spark):
     near = [with_changes(words[20:180], 55) for words in originals[:30]]
     loose = [with_changes(words, 12) for words in originals[30:60]]
     short = [words[:49] for words in originals[60:]]
-    rows = run(spark, originals + [random_words(rng, 30) + part + random_words(rng, 30) for part in near + loose + short])
+    hosts = [random_words(rng, 30) + part + random_words(rng, 30) for part in near + loose + short]
+    rows = run(spark, originals + hosts)
     assert all(removed_places(row) <= set(range(30, 190)) for row in rows[90:120])
     assert sum(row.removed_words for row in rows[90:120]) >= 0.98 * 30 * 160
     assert not any(row.removed_words for row in rows[:90] + rows[120:])

@@ -23,7 +23,8 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     rng = np.random.default_rng(0)
     base = rng.normal(size=(3000, 64))
     vectors = np.vstack([base, at_cosine(rng, base[:500], 0.951), at_cosine(rng, base[500:1000], 0.949)])
-    found = np.array([row.n_links for row in sorted(embedding_components(embeddings(spark, enumerate(vectors))).collect())])
+    rows = embedding_components(embeddings(spark, enumerate(vectors))).collect()
+    found = np.array([row.n_links for row in sorted(rows)])
     expected = true_links(vectors).sum(axis=1)
     assert (found <= expected).all() and found.sum() >= 0.97 * expected.sum()
 
