@@ -40,7 +40,9 @@ class BayesModel:
         distances = np.column_stack([self._squared_distances(x, k).sum(axis=1) for k in range(len(self.priors))])
         return softmax(log_shares(self.priors) - (np.log(self.variances).sum(axis=1) + distances) / 2)
 
-    def log_odds(self, df: DataFrame, features: Sequence[str], keep: Sequence[str], outputs: Sequence[str]) -> DataFrame:
+    def log_odds(
+        self, df: DataFrame, features: Sequence[str], keep: Sequence[str], outputs: Sequence[str]
+    ) -> DataFrame:
         """The kept columns and each class's log probability up to a common term, as column expressions."""
         constants, logs = log_shares(self.priors) - np.log(self.variances).sum(axis=1) / 2, {}
         for output, constant, means, spreads in zip(outputs, constants, self.means, np.sqrt(self.variances)):

@@ -115,7 +115,8 @@ class Booster(ABC):
         """The block's current statistics. A task that runs several passes computes them once per iteration."""
         last = self._rounds.get(id(block))
         if not last or last.iteration < self.iteration:
-            start, trees = (last.block, self.recent[last.iteration - self.iteration :]) if last else (block, self.recent)
+            start = last.block if last else block
+            trees = self.recent[last.iteration - self.iteration :] if last else self.recent
             current = _with_margins(trees, len(self.class_sizes), start)
             last = self._rounds[id(block)] = _Round(self.iteration, current, self.row_statistics(current))
         return last

@@ -191,7 +191,8 @@ class _ExtraTrees(_GiniForest):
         counts = np.zeros((1 + growth.tries, cells))
         for cell, starts, sizes, values, copies in self._members(block):
             passes = values <= self.thresholds[:, cell // classes].repeat(sizes, axis=1)
-            counts[0, cell], counts[1:, cell] = np.add.reduceat(copies, starts), np.add.reduceat(passes * copies, starts, 1)
+            counts[0, cell] = np.add.reduceat(copies, starts)
+            counts[1:, cell] = np.add.reduceat(passes * copies, starts, axis=1)
         return 0, counts.reshape(1 + growth.tries, -1, classes).T.reshape(classes, -1)
 
     @staticmethod

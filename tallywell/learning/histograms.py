@@ -85,5 +85,6 @@ def _bundles(cuts_per_feature: tuple[int, ...]) -> list[_Bundle]:
         own, cut = cuts[features], counting_up(cuts[features])
         digits = np.arange(BUNDLE_BINS)[:, None] // place_values % (own + 1)
         passes = (digits.repeat(own, axis=1) <= cut).astype(float)
-        bundles.append(_Bundle(features, place_values.astype(np.uint8), first_options[features].repeat(own) + cut, passes))
+        options = first_options[features].repeat(own) + cut
+        bundles.append(_Bundle(features, place_values.astype(np.uint8), options, passes))
     return bundles

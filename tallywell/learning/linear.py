@@ -55,7 +55,9 @@ class LinearModel:
         scores = margins if self.loss == "logistic" else -np.logaddexp(0, -margins)
         return softmax(np.where(self.is_present, scores, -np.inf))
 
-    def log_odds(self, df: DataFrame, features: Sequence[str], keep: Sequence[str], outputs: Sequence[str]) -> DataFrame:
+    def log_odds(
+        self, df: DataFrame, features: Sequence[str], keep: Sequence[str], outputs: Sequence[str]
+    ) -> DataFrame:
         """The kept columns and each class's log probability up to a common term, as column expressions."""
         centred = [f"({quote(name)} - {literal(mean)})" for name, mean in zip(features, self.mean)]
         margins = (

@@ -255,7 +255,8 @@ class Matrices:
         if self.stored.getNumPartitions() <= 1:
             return self.in_lanes(states, in_one_job)
         states, done = dict(states), 0
-        while done < passes and (going := {name: states.pop(name) for name in list(states) if not states[name].finished}):
+        while done < passes and (unfinished := [name for name, state in states.items() if not state.finished]):
+            going = {name: states.pop(name) for name in unfinished}
             states, done = states | self.aggregate(going, measure, advance, merge), done + 1
         return states
 

@@ -60,7 +60,8 @@ def fit_forest(
     sizes, is_flag = map(np.array, df.selectExpr(f"array({sizes})", f"array({flags})").first())
     if not sizes.any():
         return None
-    flagged = {"num_attrs": len(features), "attrs": {"binary": [{"idx": at} for at in np.flatnonzero(is_flag).tolist()]}}
+    binary = [{"idx": at} for at in np.flatnonzero(is_flag).tolist()]
+    flagged = {"num_attrs": len(features), "attrs": {"binary": binary}}
     examples = df.select(
         F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}}),
         F.expr(_of_class(class_weights(sizes, settings.class_weight))).alias("weight"),

@@ -78,7 +78,7 @@ def class_moments(matrices: Matrices, names: Iterable[Name]) -> dict[Name, Class
 def table_moments(df: DataFrame, features: Sequence[str], classes: int) -> ClassMoments | None:
     """The moments of a table with a ``label``, by one grouped aggregation; none without rows."""
     cells = df.selectExpr("label", f"posexplode({array_of(features)}) AS (feature_no, x)")
-    measures = {"n": "count(*)", "mean": "avg(x)", "scatter": "var_pop(x) * count(*)", "low": "min(x)", "high": "max(x)"}
+    measures = {"n": "count(*)", "mean": "avg(x)", "scatter": "var_pop(x) * count(*)", "min": "min(x)", "max": "max(x)"}
     seen = ClassMoments.of_no_rows(classes, len(features))
     for label, feature, count, *values in aggregate(cells, ["label", "feature_no"], measures).collect():
         seen.counts[label] = count

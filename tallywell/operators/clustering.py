@@ -43,7 +43,8 @@ def find_exemplars(
         clusters = extend(checkpointed(_merged_in_cells(sharded, price, damping, round_no)), {"group": "0"})
         if sum(sizes.values()) <= cell_rows or clusters.count() > SETTLED_SHARE * sum(sizes.values()):
             break
-    return project(clusters, derived={"exemplar_id": "id", **{name: f"point[{at}]" for at, name in enumerate(features)}})
+    coordinates = {name: f"point[{at}]" for at, name in enumerate(features)}
+    return project(clusters, derived={"exemplar_id": "id", **coordinates})
 
 
 def median_squared_distance(rows: DataFrame) -> float:
@@ -92,6 +93,7 @@ def _merged_in_cells(sharded: DataFrame, price: float, damping: float, round_no:
         ids, weights = shard["id"].to_numpy(), shard["weight"].to_numpy()
         merged = condense(Clusters(ids, as_matrix(shard["point"]), weights, as_matrix(shard["mean"])), price, damping)
         vectors = {"point": merged.points, "mean": merged.means, "vector": turned(merged.points, round_no)}
-        return pa.table({"id": merged.ids, "weight": merged.weights} | {k: as_list_array(v) for k, v in vectors.items()})
+        lists = {name: as_list_array(matrix) for name, matrix in vectors.items()}
+        return pa.table({"id": merged.ids, "weight": merged.weights, **lists})
 
     return on_all_cores(sharded, ["cell", "shard"]).groupBy("cell", "shard").applyInArrow(merge, _CLUSTER_SCHEMA)

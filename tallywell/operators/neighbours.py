@@ -39,7 +39,9 @@ class Minkowski:
     def cost(self, gaps: np.ndarray) -> np.ndarray:
         return (np.abs(gaps) ** self.power).sum(axis=1)
 
-    def closest(self, queries: np.ndarray, known: np.ndarray, k: int, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def closest(
+        self, queries: np.ndarray, known: np.ndarray, k: int, bound: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Costs and positions of each query's closest known rows. Those beyond its bound may cost infinity."""
         return closest_rows(queries, known, k, self.power)
 

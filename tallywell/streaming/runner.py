@@ -79,7 +79,8 @@ class KeyedTable:
         """The same rows, for a large table in which few keys repeat: only their rows are ranked."""
         rows = self.table.read()
         repeated = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
-        marked = lookup(rows.withColumn("_file", F.col("_metadata.file_path")), checkpointed(repeated), self.keys, "_file")
+        located = rows.withColumn("_file", F.col("_metadata.file_path"))
+        marked = lookup(located, checkpointed(repeated), self.keys, salt_by="_file")
         return marked.where("_rows IS NULL").union(self._winners(marked.where("_rows > 1"))).drop("_rows", "_file")
 
     def _winners(self, rows: DataFrame) -> DataFrame:

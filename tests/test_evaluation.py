@@ -25,7 +25,8 @@ def predictions(spark):
 
 
 def test_selection_metrics(predictions):
-    [row] = evaluation.selection_metrics(evaluation.confusion_counts(predictions, ["model"], CLASSES), ["model"]).collect()
+    counts = evaluation.confusion_counts(predictions, ["model"], CLASSES)
+    [row] = evaluation.selection_metrics(counts, ["model"]).collect()
     assert row.balanced_accuracy == row.macro_precision == pytest.approx((2 / 3 + 1 / 2) / 2)
     assert row.mcc == pytest.approx((2 * 1 - 1 * 1) / math.sqrt(3 * 3 * 2 * 2))
 
@@ -37,13 +38,14 @@ def test_tied_scores_make_one_point_of_the_precision_recall_curve(predictions):
 
 
 def test_average_precision_per_class_and_over_all(predictions):
-    found = dict(evaluation.average_precision(predictions, ["model"], CLASSES).select("curve", "average_precision").collect())
+    summary = evaluation.average_precision(predictions, ["model"], CLASSES)
+    found = dict(summary.select("curve", "average_precision").collect())
     micro = (1 + 1 + 3 / 4 + 4 / 6 + 5 / 8) / 5
     assert found == pytest.approx({"a": (1 + 2 / 3 + 3 / 4) / 3, "b": (1 + 2 / 4) / 2, "micro": micro})
 
 
 def test_a_settings_importance_is_the_share_of_variance_between_its_values(spark):
-    rows = [(0, at, *trial) for at, trial in enumerate([("l1", "x", 0.1), ("l1", "y", 0.3), ("l2", "x", 0.5), ("l2", "y", 0.7)])]
+    rows = [(0, 0, "l1", "x", 0.1), (0, 1, "l1", "y", 0.3), (0, 2, "l2", "x", 0.5), (0, 3, "l2", "y", 0.7)]
     trials = small_frame(spark, rows, "study_id int, trial_no int, penalty string, kind string, objective double")
     found = trial_logs.setting_importance(trials, {"penalty": "penalty", "kind": "kind"})
     assert dict(found.select("setting", "importance").collect()) == pytest.approx({"penalty": 0.8, "kind": 0.2})
@@ -55,7 +57,8 @@ def test_a_settings_importance_is_the_share_of_variance_between_its_values(spark
         ("Nothing", "In my house", "By phone", {"nothing_brk", "play_in_house", "contact_by_phone"}),
         ("Nothing;TOAST", " In the street;x", "Phone", {"bread_brk", "play_in_street"}),
         ("cereal;a Healthy Shake", "x; In my garden", "games", {"healthy_cereal_brk", "fruits_brk", "contact_by_game"}),
-        ("Sugary cereal;eggs", "Skate PARK by a lake", "", {"sugary_cereal_brk", "cooked_brk", "play_in_bike_or_park", "play_near_water"}),
+        ("Sugary cereal;eggs", "", "", {"sugary_cereal_brk", "cooked_brk"}),
+        ("", "Skate PARK by a lake", "", {"play_in_bike_or_park", "play_near_water"}),
     ],
 )
 def test_answer_flags(spark, breakfast, places, contact, raised):

@@ -205,7 +205,7 @@ def test_loss_attributions_rescale_the_values_against_each_background_row(ensemb
             wanted = np.mean([rescaled(transform, ROWS[at], other) for other in ROWS[:4]], axis=0)
             np.testing.assert_allclose(phi[at], wanted, atol=1e-8)
             assert value + phi[at].sum() == pytest.approx(transform(margin(ROWS[at])))
-    assert found.where("phi_log_loss IS NULL").count() == found.where("id % 3 = 2 AND phi_log_loss IS NULL").count() == 20
+    assert (np.isnan(as_matrix(found.withColumnRenamed("phi_log_loss", "phi"))).T == (np.arange(12) % 3 == 2)).all()
 
 
 def test_class_interactions_add_up_to_each_classs_mean_attributions(spark, awkward_tables):
@@ -213,15 +213,17 @@ def test_class_interactions_add_up_to_each_classs_mean_attributions(spark, awkwa
     assert len(pairs) == 4 * 32 * 33 // 2
     np.testing.assert_allclose(pairs.groupby(["feature_a", "feature_b"]).mean_value.sum(), 0, atol=1e-12)
     own = pairs[pairs.wellbeing_class == "behaviour_significant"]
-    for feature, mean in explanations.tree_attributions(spark, awkward_tables).groupBy("feature").avg("phi_2").collect():
+    attributions = explanations.tree_attributions(spark, awkward_tables)
+    for feature, mean in attributions.groupBy("feature").avg("phi_2").collect():
         involved = own[(own.feature_a == feature) | (own.feature_b == feature)]
         assert involved.mean_value.sum() == pytest.approx(mean, abs=1e-12)
 
 
 @pytest.mark.parametrize("family", ["regularised_boosting", "decision_tree"])
-def test_trained_trees_are_exported_and_their_attributions_give_their_predictions(spark, medium_tables, written, family):
+def test_trained_trees_are_exported_and_their_attributions_add_up(spark, medium_tables, written, family):
     rows, features = complete_rows(spark, medium_tables)
-    found = explanations.explain_trained_trees(spark, medium_tables, family).join(rows.drop("label"), "row_id").toPandas()
+    explained = explanations.explain_trained_trees(spark, medium_tables, family)
+    found = explained.join(rows.drop("label"), "row_id").toPandas()
     phi = np.stack([np.stack(found[f"phi_{k}"]) for k in range(4)], axis=2)
     outputs = np.stack(found.expected) + phi.sum(axis=1)
     shares = softmax(outputs) if "boost" in family else outputs
@@ -230,7 +232,8 @@ def test_trained_trees_are_exported_and_their_attributions_give_their_prediction
     np.testing.assert_allclose(reloaded.output(found[features].to_numpy()), outputs, atol=1e-9)
 
     first_ten = {features[at] for at in np.argsort(-np.abs(phi).mean(axis=0).sum(axis=1))[:10]}
-    assert {"life_scale", "school_scale", "friends_scale"} <= first_ten - {"easywalk_topark", "contact_by_phone"} == first_ten
+    assert {"life_scale", "school_scale", "friends_scale"} <= first_ten
+    assert not {"easywalk_topark", "contact_by_phone"} & first_ten
     assert not phi[:, features.index("read_info_sheet")].any()
     best = written.table("feature_importance").read().where("wellbeing_class = 'normal' AND place = 1").first()
     assert best.importance == pytest.approx(np.abs(phi[:, :, 0]).mean(axis=0).max())

@@ -1,5 +1,6 @@
 """The selector queries find the features that the class depends on."""
 
+from functools import partial
 from math import comb
 
 import numpy as np
@@ -88,9 +89,7 @@ def test_shadows_select_for_a_numeric_target_and_the_decisions_follow_from_the_s
 
 
 def test_shadow_options_loosen_the_selection(spark, small_tables):
-    strict, loose = (
-        feature_selection.regression_shadow_selection(spark, small_tables, trials=3, hold_out=False, **options).toPandas()
-        for options in ({}, {"percentile": 20, "tentative": "keep"})
-    )
+    select = partial(feature_selection.regression_shadow_selection, spark, small_tables, trials=3, hold_out=False)
+    strict, loose = select().toPandas(), select(percentile=20, tentative="keep").toPandas()
     assert set(strict.decision) == {"Tentative"} and 0 < strict.selected.sum() < loose.selected.sum() == len(loose)
     assert (loose.hits >= strict.hits).all() and loose.hits.sum() > strict.hits.sum()

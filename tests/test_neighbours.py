@@ -99,7 +99,8 @@ def test_planted_clusters_are_found_and_many_centres_are_searched_like_few(spark
 def blobs(spark, rows: int, spread: float):
     centres = np.array([[0, 0], [0, 50], [50, 0], [50, 50], [25, 100]])
     x = centres[np.arange(rows) % 5] + np.random.default_rng(0).normal(0, spread, (rows, 2))
-    return x, small_frame(spark, [(at, 0, *row) for at, row in enumerate(x)], "id bigint, label int, a double, b double")
+    listed = [(at, 0, *row) for at, row in enumerate(x)]
+    return x, small_frame(spark, listed, "id bigint, label int, a double, b double")
 
 
 @pytest.mark.parametrize(("rows", "spread"), [(500, 0.1), (500, 1), (5000, 0.1), (5000, 1)])

@@ -23,7 +23,8 @@ DERIVED = ", ".join(
         preparation_sql.BREAKFAST_COLUMNS,
     ]
 )
-MINUTE = "if(regexp_full_match({0}, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'), 60 * {0}[1:2]::INT + {0}[4:5]::INT, NULL)"
+MINUTE = """CASE WHEN regexp_full_match({0}, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+    THEN 60 * {0}[1:2]::INT + {0}[4:5]::INT END"""
 FORM_ANSWERS = f"""{REQUESTS}, answers AS (
     SELECT requests.* REPLACE (fruitveg_ytd::VARCHAR AS fruitveg_ytd), request_id AS response_id,
         area_rank::VARCHAR AS area_rank, requested_at AS submitted_at, {MINUTE.format("sleeptime_ytd")} AS bed,
@@ -85,7 +86,8 @@ def test_the_stream_of_requests_is_scored(spark, awkward_tables):
 def test_attributions_are_weights_times_distances_from_the_mean(spark, small_tables, written):
     values, weights = scaled_values(small_tables, ANSWERS)
     values = values.drop(columns="intercept")
-    found = saved_model.explain_final_model(spark, small_tables).toPandas().pivot(index="response_id", columns="feature")
+    explained = saved_model.explain_final_model(spark, small_tables).toArrow().to_pandas()
+    found = explained.pivot(index="response_id", columns="feature")
     expected = (values - values.mean()) * weights.w_3[values.columns]
     np.testing.assert_allclose(found.feature_value[values.columns], values, atol=1e-9)
     np.testing.assert_allclose(found.phi_3[values.columns], expected, atol=1e-9)
