@@ -18,8 +18,6 @@ from tallywell.sources.files import write_bytes
 RUNTIME_OPTIONS = {
     # The JVM never compiles longer methods, and the wide projections here would exceed the limit.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Inferring constraints takes time that grows steeply with the number of aliased columns.
-    "spark.sql.constraintPropagation.enabled": "false",
     # A JSON object that repeats a key is still well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own lower-casing suffices for keyword search; loading ICU takes seconds per executor.
