@@ -62,13 +62,13 @@ def repeated_runs(
     if min_lines < 1:
         raise ValueError("A run has at least one line.")
     sequences = checkpointed(_repeatable_sequences(docs, id_column, text_column, min_lines))
-    suffixes = with_lcp_intervals(checkpointed(suffix_array(sequences)), min_lines)
+    suffixes = checkpointed(with_lcp_intervals(checkpointed(suffix_array(sequences)), min_lines))
     repeats = suffixes.groupBy("interval").agg(
         F.min(F.struct("sequence", "offset")).alias("first"),
         F.min(F.when(F.col("place") > F.col("interval"), F.col("lcp"))).alias("length"),
     )
     copies = (
-        suffixes.join(repeats.where("length IS NOT NULL"), "interval")
+        suffixes.join(checkpointed(repeats.where("length IS NOT NULL")), "interval")
         .where("struct(sequence, offset) > first")
         .selectExpr("sequence.doc", "sequence.start + offset AS start", "length", "first.sequence.doc.id AS source_id")
         .withColumn("end", F.col("start") + F.col("length"))
@@ -79,7 +79,7 @@ def repeated_runs(
         copies.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("run", F.count_if("opens").over(in_doc))
         .groupBy("doc", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("source_id", "start").alias("source_id"))
+        .agg(*map(F.expr, ["min(start) AS start", "max(end) AS end", "min_by(source_id, start) AS source_id"]))
         .drop("run")
     )
 
@@ -99,7 +99,8 @@ def _repeatable_sequences(docs: DataFrame, id_column: str, text_column: str, min
         _document_key(id_column, text_column).alias("doc"), line_ids.alias("symbols")
     )
     lines = checkpointed(per_doc).selectExpr("doc", "posexplode(symbols) AS (line, symbol)")
-    repeated = lines.groupBy("symbol").count().where("count > 1")
+    # Spark can split a frequent line in the join only if the other side isn't a fresh aggregate.
+    repeated = checkpointed(lines.groupBy("symbol").count().where("count > 1").drop("count"))
     stretch = F.col("line") - F.dense_rank().over(Window.partitionBy("doc").orderBy("line"))
     return (
         lines.join(repeated, "symbol", "semi")
