@@ -1,13 +1,13 @@
 """Canonical turns as training text with a loss mask, and back again, in SQL functions only."""
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.sql import quote
+from tallywell.llm.frames import computed_once
 
 ESCAPE = "\\"
 
@@ -47,7 +47,7 @@ class ChatTemplate:
             spans = F.array_compact(F.zip_with(parts, starts, _loss_span))
             return F.struct(F.concat_ws("", whole).alias("formatted"), spans.alias("loss_spans"))
 
-        return F.when(F.isnotnull(turns), _with(F.transform(turns, written), assemble))
+        return F.when(F.isnotnull(turns), computed_once(F.transform(turns, written), assemble))
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted text."""
@@ -55,7 +55,7 @@ class ChatTemplate:
         def restore(turn: Column) -> Column:
             halves = F.split(F.substr(turn, F.lit(len(self.turn_start) + 1)), _verbatim(self.role_end), 2)
             restored = F.transform(halves, lambda half: self._unescape(half))
-            return _with(restored, lambda both: F.struct(both[0].alias("role"), both[1].alias("text")))
+            return computed_once(restored, lambda both: F.struct(both[0].alias("role"), both[1].alias("text")))
 
         pieces = F.split(formatted, _verbatim(self.turn_end + "\n"))
         return F.transform(F.filter(pieces, lambda turn: turn != ""), restore)
@@ -67,7 +67,7 @@ class ChatTemplate:
             pieces = F.transform(loss_spans, lambda span: F.substr(content, span["start"] + 1, span["length"]))
             return F.transform(pieces, lambda piece: self._unescape(piece.cast("string")))
 
-        return _with(formatted.cast("binary"), cut)
+        return computed_once(formatted.cast("binary"), cut)
 
     @property
     def _markers(self) -> tuple[str, str, str]:
@@ -109,10 +109,5 @@ def _loss_span(part: Column, start: Column) -> Column:
     return F.when(part["loss"], F.struct(begin.alias("start"), length.alias("length")))
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _verbatim(text: str) -> str:
     return rf"\Q{text}\E"

@@ -1,6 +1,6 @@
 """DataFrame helpers for operators that must work beside any columns of the caller's."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with one evaluation per row. A named column wouldn't do: Spark may inline it into a loop."""
+    return F.transform(F.array(value), use)[0]
+
+
 def one_row_per(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The first row of each key."""
     place = unused_name(df, "place")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.sql import quote
-from tallywell.llm.frames import unused_name
+from tallywell.llm.frames import computed_once, unused_name
 from tallywell.llm.suffix_array import suffix_array, with_lcp_intervals
 from tallywell.llm.words import WORD_PATTERN
 from tallywell.operators.partitioning import checkpointed
@@ -29,26 +29,18 @@ def remove_repeated_lines(
     Rows without an id take no part and stay unchanged. Rows equal in id and text are one document and get
     the same result; different texts under one id are different documents, ordered by their hash.
     """
-    doc, runs, lines, filled = (unused_name(docs, name) for name in ("doc", "runs", "lines", "filled"))
+    doc, runs = unused_name(docs, "doc"), unused_name(docs, "runs")
     text = F.col(quote(text_column))
     copies = repeated_runs(docs, id_column, text_column, min_lines)
     per_doc = copies.groupBy("doc").agg(F.collect_list(F.struct("start", "end"))).toDF(doc, runs)
-
-    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    joined = (
-        docs.join(per_doc, _document_key(id_column, text_column) == F.col(doc), "left")
-        .withColumn(lines, F.when(F.isnotnull(runs), F.split(text, "\n")))
-        .withColumn(filled, F.when(F.isnotnull(runs), F.filter(numbers, lambda at: _is_filled(F.col(lines)[at]))))
-    )
-    spans = F.transform(runs, lambda run: F.sequence(F.col(filled)[run["start"]], F.col(filled)[run["end"] - 1]))
-    kept = F.transform(F.array_except(numbers, F.flatten(spans)), lambda at: F.col(lines)[at])
+    joined = docs.join(per_doc, _document_key(id_column, text_column) == F.col(doc), "left")
     removed = F.aggregate(runs, F.lit(0).cast("bigint"), lambda total, run: total + run["end"] - run["start"])
     results = {
-        text_column: F.when(F.isnotnull(filled), F.concat_ws("\n", kept)).otherwise(text),
+        text_column: F.when(F.isnotnull(runs), _without(text, F.col(runs))).otherwise(text),
         "removed_lines": F.coalesce(removed, F.lit(0)),
         "removed_runs": F.coalesce(F.array_size(runs), F.lit(0)).cast("bigint"),
     }
-    return joined.withColumns(results).drop(doc, runs, lines, filled)
+    return joined.withColumns(results).drop(doc, runs)
 
 
 def repeated_runs(
@@ -92,6 +84,20 @@ def _is_filled(line: Column) -> Column:
     return line.rlike(WORD_PATTERN)
 
 
+def _without(text: Column, runs: Column) -> Column:
+    """The text without the lines from the first to the last of each run, which counts only non-blank lines."""
+
+    def rebuild(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+        spans = computed_once(
+            F.filter(numbers, lambda at: _is_filled(lines[at])),
+            lambda filled: F.transform(runs, lambda run: F.sequence(filled[run["start"]], filled[run["end"] - 1])),
+        )
+        return F.concat_ws("\n", F.transform(F.array_except(numbers, F.flatten(spans)), lambda at: lines[at]))
+
+    return computed_once(F.split(text, "\n"), rebuild)
+
+
 def _repeatable_sequences(docs: DataFrame, id_column: str, text_column: str, min_lines: int) -> DataFrame:
     """The line ids of each longest stretch of at least ``min_lines`` lines that all occur more than once."""
     line_ids = F.transform(F.filter(F.split(quote(text_column), "\n"), _is_filled), lambda line: F.xxhash64(line))
