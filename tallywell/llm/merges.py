@@ -8,13 +8,15 @@ checked pair by pair, and only the words in which it fails have to be merged ste
 import heapq
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 
 from tallywell.llm.arrays import offsets_of, owners_of
 
+# Longer words are merged one at a time, because merging many in step takes time quadratic in their length.
+LONG_WORD_SYMBOLS = 48
+
 
 class MergeTable:
     """Merges ``(left, right, result)`` of token ids, in the order of their priority."""
@@ -38,12 +40,10 @@ class MergeTable:
         holds = self.compatible(tokens[inner], tokens[inner + 1], np.full(len(inner), len(self.result)))
         fails = np.bincount(word[inner[~holds]], minlength=len(lengths)) > 0
 
-        bounds, listed = offsets_of(lengths).tolist(), symbols.tolist()
-        merged = [self.merge_exactly(listed[bounds[at] : bounds[at + 1]]) for at in np.flatnonzero(fails).tolist()]
         counts = np.bincount(word, minlength=len(lengths))
-        counts[fails] = [len(word_tokens) for word_tokens in merged]
+        merged, counts[fails] = self.merge_exactly(symbols[np.repeat(fails, lengths)], lengths[fails])
         result, is_merged = np.empty(counts.sum(), np.int64), np.repeat(fails, counts)
-        result[is_merged], result[~is_merged] = list(chain.from_iterable(merged)), tokens[~fails[word]]
+        result[is_merged], result[~is_merged] = merged, tokens[~fails[word]]
         return result, counts
 
     def propose(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,8 +82,42 @@ class MergeTable:
             before, pair = np.where(undo_left, left_rank, right_rank + 1)[going], pair[going]
         return holds
 
-    def merge_exactly(self, symbols: list[int]) -> list[int]:
-        """Apply the best merge, leftmost first, until none is left. Takes O(n log n) for a word of any length."""
+    def merge_exactly(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``encode``, by applying each word's best merge, leftmost first, until none is left.
+
+        Every step shortens the words in progress by one, and those of the next length join them.
+        """
+        result, starts = np.full(len(symbols), -1), offsets_of(lengths)[:-1]
+        for start, length in np.c_[starts, lengths][lengths > LONG_WORD_SYMBOLS]:
+            merged = self._merge_long_word(symbols[start : start + length].tolist())
+            result[start : start + len(merged)] = merged
+
+        start, (tokens, ranks) = starts[:0], np.empty((2, 0, LONG_WORD_SYMBOLS), np.int64)
+        for length in range(LONG_WORD_SYMBOLS, 0, -1):
+            places, joining = np.arange(length), starts[lengths == length]
+            unmerged = symbols[joining[:, None] + places]
+            start, tokens = np.r_[start, joining], np.vstack([tokens, unmerged])
+            ranks = np.vstack([ranks, self._ranks(unmerged, np.broadcast_to(places, unmerged.shape))])
+            going = ranks.min(axis=1) < len(self.result)
+            result[start[~going, None] + places] = tokens[~going]
+
+            start, tokens, ranks = start[going], tokens[going], ranks[going]
+            best = ranks.argmin(axis=1, keepdims=True)
+            np.put_along_axis(tokens, best, self.result[np.take_along_axis(ranks, best, 1)], 1)
+            tokens, ranks = (kept[places != best + 1].reshape(len(start), length - 1) for kept in (tokens, ranks))
+            changed = np.maximum(best - [1, 0], 0)
+            np.put_along_axis(ranks, changed, self._ranks(tokens, changed), 1)
+        return result[result >= 0], np.bincount(owners_of(lengths)[result >= 0], minlength=len(lengths))
+
+    def _ranks(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Per word, the ranks of merging the tokens at some places with their successors; past the last if none."""
+        following = np.minimum(places + 1, tokens.shape[1] - 1)
+        pairs = np.take_along_axis(tokens, places, 1) * self.size + np.take_along_axis(tokens, following, 1)
+        ranks = self.pairs.get_indexer(pairs.ravel()).reshape(places.shape)
+        return np.where((ranks >= 0) & (following > places), ranks, len(self.result))
+
+    def _merge_long_word(self, symbols: list[int]) -> list[int]:
+        """One word in O(n log n), with a heap of its possible merges."""
         merges, size, end = self._merge_of_pair, self.size, len(symbols)
         tokens, following, preceding = [*symbols, -1], list(range(1, end + 2)), list(range(-1, end + 1))
         heap = [

@@ -45,14 +45,16 @@ def test_speculation_equals_plain_merging_for_any_merges_and_spares_right_guesse
         return word
 
     words = [word for length in range(1, 10) for word in product(range(2), repeat=length)]
+    words += [tuple(rng.choices(range(2), k=length)) for length in range(10, 120)]
     symbols, lengths = np.array(list(chain(*words))), np.array(list(map(len, words)))
     table = MergeTable([(*pair, token) for pair, token in merges.items()], 27)
     exactly, repaired = table.merge_exactly, []
-    monkeypatch.setattr(table, "merge_exactly", lambda word: repaired.append(tuple(word)) or exactly(word))
+    monkeypatch.setattr(table, "merge_exactly", lambda *failing: repaired.extend(failing[0]) or exactly(*failing))
     tokens, counts = table.encode(symbols, lengths)
     assert [part.tolist() for part in np.split(tokens, np.cumsum(counts)[:-1])] == list(map(merged, words))
     proposed, owner = table.propose(symbols, lengths)
-    assert repaired == [word for at, word in enumerate(words) if proposed[owner == at].tolist() != merged(word)]
+    wrong = (word for at, word in enumerate(words) if proposed[owner == at].tolist() != merged(word))
+    assert repaired == list(chain(*wrong))
 
 
 def test_odd_texts_equal_the_tokenizers_library(spark, tokenizer, vocabulary):
