@@ -7,7 +7,7 @@ splitting rule prepare those pieces, because they depend on particular versions
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import chain
 
@@ -96,7 +96,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", i
     their ids, and none is added. A null or blank text gives no ids, and invalid UTF-8 reads as U+FFFD.
     Every row stays, repeated or not, with its other columns; one named like the result is replaced.
     """
-    return _convert(docs, _Encoder(vocabulary), text_column, StructField(into, BinaryType()), keep=False)
+    return _convert(docs, text_column, {StructField(into, BinaryType()): _Encoder(vocabulary)}, keep=False)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -105,7 +105,16 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     Unknown ids are skipped, and a null or empty value gives an empty text. Every row and column stays;
     one named like the result is replaced.
     """
-    return _convert(rows, partial(_decode, vocabulary.tokens), ids_column, StructField(into, StringType()), keep=True)
+    return _convert(rows, ids_column, {StructField(into, StringType()): partial(_decode, vocabulary.tokens)}, keep=True)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, with one Python worker per task instead of two."""
+    steps = {
+        StructField("token_ids", BinaryType()): _Encoder(vocabulary),
+        StructField("decoded", StringType()): partial(_decode, vocabulary.tokens),
+    }
+    return _convert(docs, text_column, steps, keep=False)
 
 
 class _Encoder:
@@ -141,19 +150,21 @@ def _decode(entries: pa.Array, encoded: pa.Array) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(known[offsets_of(counts)], tokens.drop_null()), " ")
 
 
-def _convert(df: DataFrame, convert: Callable, column: str, result: StructField, keep: bool) -> DataFrame:
-    """Derive a column in slices of bounded size. A worker keeps its copy of ``convert`` from task to task."""
-    shared = configure(df.sparkSession).sparkContext.broadcast(convert)
-    dropped = {result.name.lower()} if keep else {result.name.lower(), column.lower()}
+def _convert(df: DataFrame, column: str, steps: Mapping[StructField, Callable], keep: bool) -> DataFrame:
+    """Derive columns, each from the one before, in slices of bounded size. A worker keeps the steps between tasks."""
+    shared = configure(df.sparkSession).sparkContext.broadcast(list(steps.values()))
+    dropped = {field.name.lower() for field in steps} | (set() if keep else {column.lower()})
     kept = [field for field in df.schema if field.name.lower() not in dropped]
-    names = [*(field.name for field in kept), result.name]
+    names = [field.name for field in (*kept, *steps)]
 
     def run(batches):
         for batch in batches:
             for part in slices_by_weight(byte_lengths(batch.columns[-1]), SLICE_BYTES):
-                *others, source = batch[part].columns
-                yield pa.record_batch([*others, shared.value(source)], names)
+                *columns, current = batch[part].columns
+                for step in shared.value:
+                    columns.append(current := step(current))
+                yield pa.record_batch(columns, names)
 
     # Columns go by position, because Arrow functions can't take names that hold a dot.
-    inputs = df.select(*map(quote, [*names[:-1], column])).toDF(*(f"column_{at}" for at in range(len(names))))
-    return inputs.mapInArrow(run, StructType([*kept, result]))
+    inputs = df.select(*map(quote, [*names[: len(kept)], column]))
+    return inputs.toDF(*(f"column_{at}" for at in range(len(kept) + 1))).mapInArrow(run, StructType([*kept, *steps]))

@@ -98,8 +98,7 @@ def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and digest both results."""
     vocabulary = word_vocabulary(spark, tokenizer_dir)
-    encoded = bpe.encode(_documents(spark, sf_dir).select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    return bpe.round_trip(_documents(spark, sf_dir).select("doc_id", "text"), vocabulary).selectExpr(
         "doc_id",
         "length(token_ids) div 4 AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
