@@ -53,9 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with the digest of their decoding. A null text has no tokens."""
-    vocabulary = queries.word_vocabulary(spark)
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    return bpe.round_trip(docs.select("doc_id", "lang", "source", "text"), queries.word_vocabulary(spark)).selectExpr(
         "* EXCEPT (decoded)", "length(token_ids) div 4 AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )
 
