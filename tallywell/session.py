@@ -18,6 +18,8 @@ from tallywell.sources.files import write_bytes
 RUNTIME_OPTIONS = {
     # The JVM never compiles longer methods, and the wide projections here would exceed the limit.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Ten thousand long texts in one Arrow batch would take hundreds of megabytes on their way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # A JSON object that repeats a key is still well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own lower-casing suffices for keyword search; loading ICU takes seconds per executor.
@@ -27,7 +29,7 @@ RUNTIME_OPTIONS = {
 # memory instead of returning it to the system and faulting it in again.
 WORKER_ENVIRONMENT = {
     "MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),
-    "MALLOC_TRIM_THRESHOLD_": str(256 * 2**20),
+    "MALLOC_TRIM_THRESHOLD_": str(64 * 2**20),
     "NUMPY_MADVISE_HUGEPAGE": "0",
 }
 MAX_CONCURRENT_JOBS = 16
