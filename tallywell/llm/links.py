@@ -38,7 +38,8 @@ def link_summary(members: DataFrame, forests: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("links").alias("links"), F.min("component").alias("component"))
     )
-    return members.join(per_node, "node", "left").select(
+    # Spark can split a large group of copies in this join only if the other side isn't a fresh aggregate.
+    return members.join(checkpointed(per_node), "node", "left").select(
         *(name for name in members.columns if name not in ("node", "copies")),
         F.expr("copies - 1 + coalesce(links, 0)").alias("n_links"),
         F.coalesce("component", "node").alias("component_id"),
@@ -73,7 +74,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         own = F.struct(F.lit(number).alias("round"), F.col("target").alias("component"))
         followed = moves.join(labels.toDF("target", "label"), "target", "left")
         labels = checkpointed(followed.select("node", F.coalesce("label", own).alias("label")))
-    return labels.join(labels.groupBy("label").agg(F.min("node").alias("component")), "label").drop("label")
+    smallest = checkpointed(labels.groupBy("label").agg(F.min("node").alias("component")))
+    return labels.join(smallest, "label").drop("label")
 
 
 def _finish(batches):
