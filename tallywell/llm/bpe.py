@@ -8,7 +8,8 @@ splitting rule prepare those pieces, because they depend on particular versions
 import json
 import re
 from collections.abc import Callable, Mapping
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -31,9 +32,24 @@ REMEMBERED_BYTES = 12 * 2**20
 ID_TYPE = np.dtype("<u4")
 
 
+@dataclass(frozen=True)
 class Vocabulary:
-    """The content of a ``tokenizer.json`` whose model is byte-level BPE with word ends and which drops white space."""
+    """The text of a ``tokenizer.json`` whose model is byte-level BPE with word ends and which drops white space."""
 
+    definition: str
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
+        """Read the file from any file system that Spark reaches. Executors don't need it."""
+        return cls(files.read_bytes(spark, path).decode())
+
+    @cached_property
+    def tables(self) -> "_Tables":
+        """Built on first use, so only by the workers; a vocabulary of another kind is refused then."""
+        return _Tables(self.definition)
+
+
+class _Tables:
     def __init__(self, definition: str):
         described, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
         model, added = described["model"], described["added_tokens"]
@@ -59,11 +75,6 @@ class Vocabulary:
         self.symbols[:, list(map(ord, alphabet))] = [[ids[char + end] for char in alphabet] for end in ("", suffix)]
         self.symbols[:, first_free:] = [token["id"] for token in added]
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
-        """Read the file from any file system that Spark reaches. Executors don't need it."""
-        return cls(files.read_bytes(spark, path).decode())
-
     def encode_pieces(self, pieces: list[str]) -> pa.Array:
         """The encoded ids of each piece of text."""
         per_piece = [self._words_and_specials(piece) for piece in pieces]
@@ -105,14 +116,14 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     Unknown ids are skipped, and a null or empty value gives an empty text. Every row and column stays;
     one named like the result is replaced.
     """
-    return _convert(rows, ids_column, {StructField(into, StringType()): partial(_decode, vocabulary.tokens)}, keep=True)
+    return _convert(rows, ids_column, {StructField(into, StringType()): partial(_decode, vocabulary)}, keep=True)
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
     """:func:`encode` followed by :func:`decode`, with one Python worker per task instead of two."""
     steps = {
         StructField("token_ids", BinaryType()): _Encoder(vocabulary),
-        StructField("decoded", StringType()): partial(_decode, vocabulary.tokens),
+        StructField("decoded", StringType()): partial(_decode, vocabulary),
     }
     return _convert(docs, text_column, steps, keep=False)
 
@@ -131,7 +142,7 @@ class _Encoder:
         remembered = np.flatnonzero(met >= 0)
         new = np.flatnonzero(np.bincount(met[remembered], minlength=len(coded.dictionary)) == 0)
         pieces = coded.dictionary.take(new)
-        ids = self.vocabulary.encode_pieces([piece.decode(errors="replace") for piece in pieces.to_pylist()])
+        ids = self.vocabulary.tables.encode_pieces([piece.decode(errors="replace") for piece in pieces.to_pylist()])
 
         distinct = pa.concat_arrays([self.ids.take(remembered), ids])
         per_piece = distinct.take(np.argsort(np.concatenate([met[remembered], new]))[coded.indices.to_numpy()])
@@ -140,7 +151,8 @@ class _Encoder:
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, per_piece), b"")
 
 
-def _decode(entries: pa.Array, encoded: pa.Array) -> pa.Array:
+def _decode(vocabulary: Vocabulary, encoded: pa.Array) -> pa.Array:
+    entries = vocabulary.tables.tokens
     counts, stray_bytes = np.divmod(byte_lengths(encoded), ID_TYPE.itemsize)
     if stray_bytes.any():
         raise ValueError("Encoded ids take four bytes each.")

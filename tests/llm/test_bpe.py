@@ -88,8 +88,9 @@ def test_invalid_text_and_unknown_ids_do_no_harm(spark, tokenizer, vocabulary):
 
 
 def test_a_vocabulary_that_keeps_white_space_is_refused():
+    other = bpe.Vocabulary(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text())
     with pytest.raises(ValueError, match="word ends"):
-        bpe.Vocabulary(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text())
+        other.tables.encode_pieces(["word"])
 
 
 def test_an_empty_table_gives_no_rows(spark, vocabulary):
