@@ -14,15 +14,21 @@ from tallywell.llm.suffix_array import suffix_array, with_lcp_intervals
 from tallywell.llm.words import WORD_PATTERN
 from tallywell.operators.partitioning import checkpointed
 
+# The lowest bit of a line's id says whether the line is long enough to be a run by itself.
+_STANDS_ALONE = "symbol & 1 = 1"
+
 
 def remove_repeated_lines(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2, min_words: int = 3
 ) -> DataFrame:
-    """Delete every run of at least ``min_lines`` lines that occurs earlier, in this or another document.
+    """Delete every run of lines that occurs earlier, in this or another document.
+
+    A run is at least ``min_lines`` lines, or a single line of at least ``min_words`` words, such as a
+    footer or a paragraph. Shorter lines, like a closing brace or "Chapter 1", recur by chance.
 
     Returns all rows and columns with the shortened text, and ``removed_lines`` and ``removed_runs``, which
     replace columns of those names. Earlier means a smaller id, then a smaller line number, so the first
-    occurrence of every line stays. Lines end at line feeds and are compared exactly, by 64-bit hashes.
+    occurrence of every line stays. Lines end at line feeds and are compared exactly, by 63-bit hashes.
     Blank lines neither count nor interrupt a run; those inside a deleted run go with it.
 
     Null and empty texts stay as they are, and a document that loses all lines keeps at most white space.
@@ -31,7 +37,7 @@ def remove_repeated_lines(
     """
     doc, runs = unused_name(docs, "doc"), unused_name(docs, "runs")
     text = F.col(quote(text_column))
-    copies = repeated_runs(docs, id_column, text_column, min_lines)
+    copies = repeated_runs(docs, id_column, text_column, min_lines, min_words)
     per_doc = copies.groupBy("doc").agg(F.collect_list(F.struct("start", "end"))).toDF(doc, runs)
     joined = docs.join(per_doc, _document_key(id_column, text_column) == F.col(doc), "left")
     removed = F.aggregate(runs, F.lit(0).cast("bigint"), lambda total, run: total + run["end"] - run["start"])
@@ -44,38 +50,48 @@ def remove_repeated_lines(
 
 
 def repeated_runs(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2, min_words: int = 3
 ) -> DataFrame:
     """The maximal runs that :func:`remove_repeated_lines` deletes.
 
     Returns ``doc`` (its ``id`` and ``text_hash``), ``start`` and ``end`` (exclusive) among its non-blank
     lines, and ``source_id``: the document in which the run's opening lines first occur.
     """
-    if min_lines < 1:
-        raise ValueError("A run has at least one line.")
-    sequences = checkpointed(_repeatable_sequences(docs, id_column, text_column, min_lines))
+    if min(min_lines, min_words) < 1:
+        raise ValueError("A run has at least one line and one word.")
+    sequences = checkpointed(_repeatable_sequences(docs, id_column, text_column, min_lines, min_words))
     suffixes = checkpointed(with_lcp_intervals(checkpointed(suffix_array(sequences)), min_lines))
-    repeats = suffixes.groupBy("interval").agg(
-        F.min(F.struct("sequence", "offset")).alias("first"),
-        F.min(F.when(F.col("place") > F.col("interval"), F.col("lcp"))).alias("length"),
-    )
-    copies = (
-        suffixes.join(checkpointed(repeats.where("length IS NOT NULL")), "interval")
-        .where("struct(sequence, offset) > first")
-        .selectExpr("sequence.doc", "sequence.start + offset AS start", "length", "first.sequence.doc.id AS source_id")
-        .withColumn("end", F.col("start") + F.col("length"))
-    )
+    # The suffixes that open with the same line form an interval too, of depth one.
+    lone_lines = _later_copies(suffixes.where(_STANDS_ALONE), "symbol", "if(lcp > 0, 1, NULL)")
+    copies = _later_copies(suffixes, "interval", "if(place > interval, lcp, NULL)").union(lone_lines)
     in_doc = Window.partitionBy("doc").orderBy("start")
     reached = F.max("end").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
+    source = F.min_by("source_id", F.struct("start", -F.col("end")))
     return (
         copies.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("run", F.count_if("opens").over(in_doc))
         .groupBy("doc", "run")
-        .agg(*map(F.expr, ["min(start) AS start", "max(end) AS end", "min_by(source_id, start) AS source_id"]))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), source.alias("source_id"))
         .drop("run")
     )
 
 
+def _later_copies(suffixes: DataFrame, interval: str, shared: str) -> DataFrame:
+    """The lines that all members of an interval open with, in each member but the earliest.
+
+    ``shared`` gives the lines that a suffix has in common with the member before it, and null for the first.
+    """
+    repeats = suffixes.groupBy(interval).agg(
+        F.min(F.struct("sequence", "offset")).alias("first"), F.min(F.expr(shared)).alias("length")
+    )
+    return (
+        suffixes.join(checkpointed(repeats.where("length IS NOT NULL")), interval)
+        .where("struct(sequence, offset) > first")
+        .selectExpr("sequence.doc", "sequence.start + offset AS start", "length", "first.sequence.doc.id AS source_id")
+        .withColumn("end", F.col("start") + F.col("length"))
+    )
+
+
 def _document_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(quote(id_column)).alias("id"), F.xxhash64(quote(text_column)).alias("text_hash"))
 
@@ -84,6 +100,11 @@ def _is_filled(line: Column) -> Column:
     return line.rlike(WORD_PATTERN)
 
 
+def _line_id(line: Column, min_words: int) -> Column:
+    is_long = line.rlike(rf"\A\s*+(?:\S++\s++){{{min_words - 1}}}\S")
+    return F.shiftleft(F.xxhash64(line), 1).bitwiseOR(is_long.cast("bigint"))
+
+
 def _without(text: Column, runs: Column) -> Column:
     """The text without the lines from the first to the last of each run, which counts only non-blank lines."""
 
@@ -98,9 +119,12 @@ def _without(text: Column, runs: Column) -> Column:
     return computed_once(F.split(text, "\n"), rebuild)
 
 
-def _repeatable_sequences(docs: DataFrame, id_column: str, text_column: str, min_lines: int) -> DataFrame:
-    """The line ids of each longest stretch of at least ``min_lines`` lines that all occur more than once."""
-    line_ids = F.transform(F.filter(F.split(quote(text_column), "\n"), _is_filled), lambda line: F.xxhash64(line))
+def _repeatable_sequences(
+    docs: DataFrame, id_column: str, text_column: str, min_lines: int, min_words: int
+) -> DataFrame:
+    """The line ids of each longest stretch of lines that all occur more than once, if it can hold a run."""
+    filled = F.filter(F.split(quote(text_column), "\n"), _is_filled)
+    line_ids = F.transform(filled, lambda line: _line_id(line, min_words))
     per_doc = docs.where(F.isnotnull(quote(id_column))).select(
         _document_key(id_column, text_column).alias("doc"), line_ids.alias("symbols")
     )
@@ -108,11 +132,12 @@ def _repeatable_sequences(docs: DataFrame, id_column: str, text_column: str, min
     # Spark can split a frequent line in the join only if the other side isn't a fresh aggregate.
     repeated = checkpointed(lines.groupBy("symbol").count().where("count > 1").drop("count"))
     stretch = F.col("line") - F.dense_rank().over(Window.partitionBy("doc").orderBy("line"))
+    has_long_line = F.expr(f"bool_or({_STANDS_ALONE}) AS has_long_line")
     return (
         lines.join(repeated, "symbol", "semi")
         .withColumn("stretch", stretch)
         .groupBy("doc", "stretch")
-        .agg(F.sort_array(F.collect_set(F.struct("line", "symbol"))).alias("lines"))
-        .where(F.size("lines") >= min_lines)
+        .agg(F.sort_array(F.collect_set(F.struct("line", "symbol"))).alias("lines"), has_long_line)
+        .where(f"size(lines) >= {min_lines} OR has_long_line")
         .selectExpr("struct(doc, lines[0].line AS start) AS sequence", "lines.symbol AS symbols")
     )

@@ -80,7 +80,7 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the later copies of runs of two or more lines."""
+    """Every document without the later copies of runs of lines, and of single lines of three or more words."""
     return line_runs.remove_repeated_lines(read_input(spark, sf_dir, "documents").select("doc_id", "text"))
 
 

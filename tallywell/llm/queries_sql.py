@@ -22,10 +22,13 @@ WITH lines AS (
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ), copies AS (
     SELECT doc_id, number,
-        next_line IS NOT NULL AND row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, number) > 1 AS later
+        next_line IS NOT NULL AND row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, number) > 1 AS later,
+        len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) >= 3
+            AND row_number() OVER (PARTITION BY line ORDER BY doc_id, number) > 1 AS alone
     FROM pairs
 ), marked AS (
-    SELECT doc_id, number, later OR lag(later, 1, false) OVER (PARTITION BY doc_id ORDER BY number) AS gone FROM copies
+    SELECT doc_id, number, alone OR later OR lag(later, 1, false) OVER (PARTITION BY doc_id ORDER BY number) AS gone
+    FROM copies
 ), runs AS (
     SELECT doc_id, min(number) AS low, max(number) AS high, count(*) AS size
     FROM (SELECT *, sum((NOT gone)::INT) OVER (PARTITION BY doc_id ORDER BY number) AS run FROM marked)

@@ -8,13 +8,15 @@ from tallywell.operators.partitioning import checkpointed, cumulate, with_place
 # A round doubles the compared prefix twice, by naming four ranks at once. That halves the shuffles.
 GROWTH = 4
 
+_SUFFIX = ("place", "sequence", "offset", "symbol")
+
 
 def suffix_array(sequences: DataFrame) -> DataFrame:
     """Sort all suffixes of the rows ``(sequence, symbols)``; ``sequence`` is a unique key of any orderable type.
 
-    Returns ``place`` (from 1), ``sequence``, ``offset`` (from 0) and ``lcp``: how many symbols the suffix
-    shares with the one before it. A suffix sorts before its extensions, and equal ones by sequence.
-    The input is read several times, so it should be checkpointed.
+    Returns ``place`` (from 1), ``sequence``, ``offset`` (from 0), the suffix's first ``symbol`` and ``lcp``:
+    how many symbols it shares with the one before it. A suffix sorts before its extensions, and equal ones
+    by sequence. The input is read several times, so it should be checkpointed.
     """
     ranked = _ranked_suffixes(sequences).withColumn("rank", F.element_at("ranks", -1))
     placed = with_place(ranked, [], ["rank", "sequence", "offset"])
@@ -57,7 +59,8 @@ def _with_common_prefixes(placed: DataFrame, sequences: DataFrame) -> DataFrame:
     """
     before = placed.selectExpr("place + 1 AS place", "sequence AS other", "offset AS other_offset", "ranks AS others")
     equal_rounds = "coalesce(array_size(filter(zip_with(ranks, others, (a, b) -> a = b), same -> same)), 0)"
-    pairs = placed.join(before, "place", "left").withColumn("rounds", F.expr(equal_rounds)).drop("ranks", "others")
+    from_ranks = {"rounds": F.expr(equal_rounds), "symbol": F.col("ranks")[0]}
+    pairs = placed.join(before, "place", "left").withColumns(from_ranks).drop("ranks", "others")
     one_earlier = F.lag(F.when(F.col("rounds") > 0, F.struct("other", F.col("other_offset") + 1))).over(_in_sequence())
     continues = one_earlier.eqNullSafe(F.struct("other", F.col("other_offset") + 0))
     pairs = checkpointed(pairs.withColumn("continues", continues))
@@ -69,16 +72,14 @@ def _with_common_prefixes(placed: DataFrame, sequences: DataFrame) -> DataFrame:
     compared = (
         pairs.where("rounds > 0 AND NOT continues")
         .join(sequences, "sequence")
-        .selectExpr("place", "sequence", "offset", "other", "other_offset", "rounds", f"{prefix('offset')} AS own")
+        .selectExpr(*_SUFFIX, "other", "other_offset", "rounds", f"{prefix('offset')} AS own")
         .join(sequences.withColumnRenamed("sequence", "other"), "other")
-        .selectExpr("place", "sequence", "offset", f"offset + {mismatch} - 1 AS shared_until")
-    )
-    rest = pairs.where("rounds = 0 OR continues").selectExpr(
-        "place", "sequence", "offset", "if(rounds = 0, offset, NULL) AS shared_until"
+        .selectExpr(*_SUFFIX, f"offset + {mismatch} - 1 AS shared_until")
     )
+    rest = pairs.where("rounds = 0 OR continues").selectExpr(*_SUFFIX, "if(rounds = 0, offset, NULL) AS shared_until")
     so_far = _in_sequence().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shared_until = F.last("shared_until", ignorenulls=True).over(so_far)
-    return compared.union(rest).select("place", "sequence", "offset", (shared_until - F.col("offset")).alias("lcp"))
+    return compared.union(rest).select(*_SUFFIX, (shared_until - F.col("offset")).alias("lcp"))
 
 
 def _in_sequence() -> WindowSpec:

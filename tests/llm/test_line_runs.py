@@ -9,7 +9,7 @@ from tallywell.sources.inputs import small_frame
 from tests.llm.corpora import documents, runs_python, with_columns_named, words_of
 
 
-def brute_force(texts: list[str], min_lines: int) -> list[tuple[str, int]]:
+def brute_force(texts: list[str], min_lines: int, min_words: int) -> list[tuple[str, int]]:
     seen, results = set(), []
     for text in texts:
         lines = text.split("\n")
@@ -18,6 +18,9 @@ def brute_force(texts: list[str], min_lines: int) -> list[tuple[str, int]]:
             run = tuple(lines[at] for at in filled[start : start + min_lines])
             gone |= set(range(start, start + min_lines)) if run in seen else set()
             seen.add(run)
+        for number, line in enumerate(lines[at] for at in filled):
+            gone |= {number} if line in seen and len(words_of(line)) >= min_words else set()
+            seen.add(line)
         cut = {at for n in gone for at in range(filled[n], filled[n + 1] if n + 1 in gone else filled[n] + 1)}
         results.append(("\n".join(line for at, line in enumerate(lines) if at not in cut), len(gone)))
     return results
@@ -29,7 +32,7 @@ def test_the_suffix_array_and_its_common_prefixes_equal_plain_sorting(spark, man
     sequences += [sequences[0], sequences[1][3:], [0] * 70, [0] * 64, [0, -7] * 20]
     ordered = sorted((symbols[at:], key, at) for key, symbols in enumerate(sequences) for at in range(len(symbols)))
     expected = [
-        (place, key, at, len(commonprefix([suffix, before[0]])))
+        (place, key, at, suffix[0], len(commonprefix([suffix, before[0]])))
         for place, ((suffix, key, at), before) in enumerate(zip(ordered, [([],), *ordered]), 1)
     ]
     table = small_frame(spark, enumerate(sequences), "sequence int, symbols array<bigint>")
@@ -41,13 +44,14 @@ def test_deletions_equal_brute_force(spark, many_partitions, min_lines):
     rng = random.Random(min_lines)
 
     def line():
-        return rng.choice(["", " \t", f"once {rng.random()}", "hot", "hot", *(f"line {n}" for n in range(9))])
+        longer = [f" a\tlonger {rng.randrange(6)} ", "a longer line\nits follower", "two\xa0words only "]
+        return rng.choice(["", " \t", f"once {rng.random()}", "hot", "hot", *longer, *(f"line {n}" for n in range(9))])
 
     texts = ["\n".join(line() for _ in range(rng.randrange(1, 16))) for _ in range(80)]
     texts += [texts[7]] * 40
     cleaned = remove_repeated_lines(documents(spark, enumerate(texts)), min_lines=min_lines)
     assert not runs_python(cleaned)
-    assert [row[1:3] for row in sorted(cleaned.collect())] == brute_force(texts, min_lines)
+    assert [row[1:3] for row in sorted(cleaned.collect())] == brute_force(texts, min_lines, min_words=3)
 
 
 def test_runs_are_maximal_and_name_their_source(spark):
@@ -56,6 +60,12 @@ def test_runs_are_maximal_and_name_their_source(spark):
     assert sorted(found.collect()) == [(3, 1, 4, 1), (3, 5, 7, 2)]
 
 
+def test_a_footer_goes_by_itself_but_a_short_line_only_within_a_run(spark):
+    texts = ["one\n}\nall rights reserved", "two\nall rights reserved\n}", "}\nall rights reserved\nthree"]
+    cleaned = remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert [row.text for row in sorted(cleaned.collect())] == [texts[0], "two\n}", "three"]
+
+
 def test_odd_rows_have_defined_results(spark):
     long = "\n".join(f"line {number}" for number in range(15_000))
     rows = [(1, "a\nb"), (1, "a\nb"), (2, "a\nb\nc"), (2, "a\nb\nc"), (3, None), (4, ""), (5, "\n\n\n"), (None, "a\nb")]
