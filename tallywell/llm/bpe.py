@@ -1,16 +1,14 @@
 """Encoding a corpus with a byte-level BPE vocabulary that marks word ends, and decoding it again.
 
 Both directions map rows where they lie, without a shuffle. A task splits its texts at white space and
-encodes each distinct piece once (:mod:`tallywell.llm.merges`). The vocabulary file's own normaliser and
-splitting rule prepare those pieces, because they depend on particular versions of the Unicode tables.
+encodes each distinct piece once: :mod:`tallywell.llm.spelling` turns it into words, and
+:mod:`tallywell.llm.merges` turns those into tokens.
 """
 
 import json
-import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tallywell.functions.sql import quote
 from tallywell.llm.arrays import byte_lengths, offsets_of, slices_by_weight
 from tallywell.llm.merges import MergeTable
+from tallywell.llm.spelling import Speller
 from tallywell.llm.words import WHITE_SPACE
 from tallywell.session import configure
 from tallywell.sources import files
@@ -53,11 +51,11 @@ class _Tables:
     def __init__(self, definition: str):
         described, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
         model, added = described["model"], described["added_tokens"]
-        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self.speller = speller = Speller(tokenizer, described)
         ids, suffix = model["vocab"], model.get("end_of_word_suffix")
         options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
         options += [token[name] for token in added for name in ("single_word", "normalized")]
-        if any(options) or described["decoder"] or not (suffix and self.splitter) or self._words(WHITE_SPACE):
+        if any(options) or described["decoder"] or not (suffix and speller.splitter) or speller.words(WHITE_SPACE):
             raise ValueError("Only plain BPE vocabularies with word ends, which drop white space, are supported.")
 
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
@@ -65,39 +63,22 @@ class _Tables:
         self.merges = MergeTable([(ids[left], ids[right], ids[left + right]) for left, right in pairs], size)
         self.tokens = pa.array([tokenizer.id_to_token(token) for token in range(size)])
 
-        # A word is spelled in one character per byte. Each special token gets a character beyond those.
-        alphabet = ByteLevel.alphabet()
-        first_free = 1 + max(map(ord, alphabet))
-        self.specials = {token["content"]: chr(first_free + place) for place, token in enumerate(added)}
-        longest_first = "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True)))
-        self.special_pattern = re.compile(f"({longest_first or '(?!)'})")
-        self.symbols = np.zeros((2, first_free + len(added)), np.int64)
-        self.symbols[:, list(map(ord, alphabet))] = [[ids[char + end] for char in alphabet] for end in ("", suffix)]
-        self.symbols[:, first_free:] = [token["id"] for token in added]
+        # The id of each character that words are spelled in: inside a word, and at its end.
+        alphabet, specials = speller.alphabet.tolist(), list(map(ord, speller.specials.values()))
+        self.symbols = np.zeros((2, 1 + max(alphabet + specials)), np.int64)
+        self.symbols[:, alphabet] = [[ids[chr(code) + end] for code in alphabet] for end in ("", suffix)]
+        self.symbols[:, specials] = [token["id"] for token in added]
 
     def encode_pieces(self, pieces: list[str]) -> pa.Array:
         """The encoded ids of each piece of text."""
-        per_piece = [self._words_and_specials(piece) for piece in pieces]
-        words = list(chain.from_iterable(per_piece))
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        is_last = np.zeros(len(characters), np.int64)
-        is_last[offsets_of(lengths)[1:] - 1] = 1
-        tokens, counts = self.merges.encode(self.symbols[is_last, characters], lengths)
-        bounds = offsets_of(counts)[offsets_of(np.fromiter(map(len, per_piece), np.int64, len(pieces)))]
+        words, order = self.speller.spell(pieces)
+        is_last = np.zeros(len(words.characters), np.int64)
+        is_last[offsets_of(words.lengths)[1:] - 1] = 1
+        tokens, counts = self.merges.encode(self.symbols[is_last, words.characters], words.lengths)
+        bounds = offsets_of(counts)[offsets_of(words.counts)]
         buffers = (bounds * ID_TYPE.itemsize).astype(np.int32), tokens.astype(ID_TYPE)
-        return pa.Array.from_buffers(pa.binary(), len(pieces), [None, *map(pa.py_buffer, buffers)])
-
-    def _words(self, text: str) -> list[str]:
-        normalized = self.normalizer.normalize_str(text) if self.normalizer else text
-        return [word for word, _ in self.splitter.pre_tokenize_str(normalized)]
-
-    def _words_and_specials(self, piece: str) -> list[str]:
-        parts = self.special_pattern.split(piece)
-        words = self._words(parts[0])
-        for place in range(1, len(parts), 2):
-            words += [self.specials[parts[place]], *self._words(parts[place + 1])]
-        return words
+        encoded = pa.Array.from_buffers(pa.binary(), len(pieces), [None, *map(pa.py_buffer, buffers)])
+        return encoded.take(np.argsort(order, kind="stable"))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", into: str = "token_ids") -> DataFrame:

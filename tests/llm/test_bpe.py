@@ -1,6 +1,8 @@
 import hashlib
+import json
 import os
 import random
+import unicodedata
 from itertools import chain, product
 from pathlib import Path
 
@@ -70,6 +72,34 @@ def test_odd_texts_equal_the_tokenizers_library(spark, tokenizer, vocabulary):
         assert (row.token_ids, row.decoded) == expected_of(tokenizer, text), ascii(text[:50])
 
 
+def encoded_pieces(definition: str, pieces: list[str]) -> list[list[int]]:
+    encoded = bpe.Vocabulary(definition).tables.encode_pieces(pieces)
+    return [np.frombuffer(ids, "<u4").tolist() for ids in encoded.to_pylist()]
+
+
+def test_every_character_of_the_basic_plane_splits_as_in_the_tokenizers_library(tokenizer):
+    characters = [chr(code) for code in chain(range(0xD800), range(0xE000, 0x10010))]
+    pieces = [f"{char}A{char}{char}7{char}!{char}s" for char in characters] + [""]
+    pieces += [parts for char in characters if (parts := unicodedata.normalize("NFD", char)) != char]
+    expected = tokenizer.encode_batch(pieces, add_special_tokens=False)
+    found = encoded_pieces(tokenizer.to_str(), pieces)
+    assert [ascii(piece) for piece, ids, own in zip(pieces, found, expected, strict=True) if ids != own.ids] == []
+
+
+def test_plain_pieces_are_split_in_bulk_and_the_others_one_by_one(tokenizer):
+    speller = bpe.Vocabulary(tokenizer.to_str()).tables.speller
+    words, order = speller.spell(["it's", "Größe,", "e\u0301", "Мир42", "<|endoftext|>"])
+    assert order.tolist() == [1, 3, 0, 2, 4] and words.counts.tolist() == [2, 3, 2, 1, 1]
+
+
+def test_another_splitting_rule_is_followed(tokenizer):
+    described = json.loads(tokenizer.to_str())
+    described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = r"\p{L}+|\p{N}{1,3}|[^\s\p{L}\p{N}]"
+    definition, pieces = json.dumps(described), ["12345", "what?!", "it's"]
+    expected = Tokenizer.from_str(definition).encode_batch(pieces, add_special_tokens=False)
+    assert encoded_pieces(definition, pieces) == [own.ids for own in expected]
+
+
 def test_the_query_digests_what_the_tokenizers_library_gives(spark, medium_tables, tokenizer):
     expected = []
     for row in pq.read_table(f"{medium_tables}/documents.parquet").to_pylist():
