@@ -7,18 +7,19 @@ A *stretch* is any ``min_words`` consecutive words, and its tokens are its word
 2. Each interval of stretches is joined to the earliest document with the same signature, so a passage
    in ``n`` documents makes ``n - 1`` candidates per band, not ``n^2``.
 3. Candidates are verified against the shingles of that source. Only the ranges in question travel.
-4. A signature's earliest holder may hold just part of a stretch and so hide the real source. Stretches
-   that this can have happened to in every band are compared with each other by content, which makes
-   sure that no verbatim copy is missed.
+4. A signature's earliest holder may hold a fragment or another variant and so hide the real source. An
+   interval that isn't wholly cut by then is *open*, and meets all other earlier holders of its signature,
+   one per distinct content (:mod:`tallywell.llm.stretches`). Frequent signatures are split into tiles.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.llm import blocks
@@ -29,17 +30,25 @@ from tallywell.llm.arrays import (
     owners_of,
     pack,
     ranges,
+    scramble,
     slices_by_weight,
     unpack,
 )
 from tallywell.llm.compact_windows import signature_intervals
+from tallywell.llm.stretches import Excerpts, copied, further_copies
 from tallywell.llm.words import Words, shingle_hashes
+from tallywell.operators.partitioning import on_all_cores
 
 TREE_BATCH_TOKENS = 2**17
+TILE_ROWS = 4096
+REGION_HOLDERS = 1024
 
 # A block's notes to itself have no source; its requests for excerpts, and the excerpts, name one.
 _NOTE_SCHEMA = "home bigint, kind string, source_id bigint, payload binary"
-_MATCH_SCHEMA = "doc_id bigint, start bigint, end bigint, source_id bigint, content bigint"
+_OWN_NOTE_SCHEMA = "block bigint, kind string, payload binary"
+_TILE_SCHEMA = "bucket bigint, left_tile bigint, right_tile bigint, ranges binary, shingles binary"
+_MATCH_SCHEMA = "doc_id bigint, start bigint, end bigint, source_id bigint"
+_MATCH_COLUMNS = ["doc_id", "start", "end", "source_id"]
 _RESULT_SCHEMA = """doc_id bigint, text binary, n_words bigint, removed_words bigint,
     passages array<struct<start_word: bigint, end_word: bigint, source_doc_id: bigint>>"""
 
@@ -79,6 +88,7 @@ def remove_repeated_passages(
     text_column: str = "text",
     rule: PassageRule = PassageRule(),
     block_bytes: int = blocks.BLOCK_BYTES,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Cut from each document the passages that a document with a smaller id already holds.
 
@@ -89,7 +99,8 @@ def remove_repeated_passages(
 
     A null text counts as empty, and a text shorter than a stretch is never touched. Rows that share an
     id are one document with the greatest of their texts, rows without an id are left out, and other
-    columns are ignored. ``block_bytes`` sizes the tasks and never the result.
+    columns are ignored. ``block_bytes`` sizes the tasks and never the result. A signature's holders meet
+    in tiles of about ``tile_rows``, each of which names its own sources.
     """
     texts, blocking = blocks.text_blocks(docs, id_column, text_column, block_bytes)
     by_block = texts.groupBy("block")
@@ -99,31 +110,44 @@ def remove_repeated_passages(
         return grouped.applyInArrow(lambda block, others: step(_Block(block, rule, blocking), others), schema)
 
     entries = by_block.applyInArrow(lambda block: _Block(block, rule, blocking).first_holders(), blocks.ENTRY_SCHEMA)
-    notes = beside_texts(blocks.corrections(entries, 3, _earliest), _Block.candidates, _NOTE_SCHEMA)
+    notes = beside_texts(blocks.corrections(entries, 4, _earliest), _Block.candidates, _NOTE_SCHEMA)
     addressee = F.when(F.isnull("source_id"), F.col("home")).otherwise(blocking.block_of("source_id"))
     answered = beside_texts(notes.withColumn("block", addressee), _Block.excerpts, _NOTE_SCHEMA)
-    matches = beside_texts(answered.withColumnRenamed("home", "block"), _Block.verified, _MATCH_SCHEMA)
-    copies = _with_sources(matches.withColumn("block", blocking.block_of("doc_id")))
+    # The three readers below share this shuffle as long as none of them filters it.
+    checked = beside_texts(answered.withColumnRenamed("home", "block"), _Block.verified, _OWN_NOTE_SCHEMA)
+    checked = checked.repartition("block")
+
+    demand = checked.groupBy("block").applyInArrow(
+        lambda own: blocking.entries(own["block"][0].as_py(), *_demand(_note(own, "crowded", 7))), blocks.ENTRY_SCHEMA
+    )
+    demanded = checked.unionByName(blocks.corrections(demand, 2, _total_demand).withColumn("kind", F.lit("demand")))
+    tiles = beside_texts(demanded, lambda block, own: block.tiles(own, tile_rows), _TILE_SCHEMA)
+    tile = ["bucket", "left_tile", "right_tile"]
+    further = on_all_cores(tiles, tile).groupBy(*tile).applyInArrow(lambda rows: _compared(rows, rule), _MATCH_SCHEMA)
+    copies = checked.unionByName(further.withColumn("block", blocking.block_of("doc_id")), allowMissingColumns=True)
     return beside_texts(copies, _Block.without, _RESULT_SCHEMA).withColumn("text", F.col("text").cast("string"))
 
 
 def _earliest(holders: np.ndarray, starts: np.ndarray) -> np.ndarray:
     least = np.repeat(np.minimum.reduceat(holders[0], starts), np.diff(starts, append=holders.shape[1]))
-    return holders[:, holders[0] == least]
+    return np.vstack([holders[:3, holders[0] == least], np.add.reduceat(holders[3], starts)])
 
 
-def _with_sources(matches: DataFrame) -> DataFrame:
-    """Give each undecided stretch the first document with the same content; a content has one row per block."""
-    grouped = matches.groupBy("block", "content").agg(
-        F.min("doc_id").alias("first_id"), F.collect_list(F.struct("doc_id", "start", "end", "source_id")).alias("rows")
-    )
-    same_content = Window.partitionBy("content", F.when(F.isnull("content"), F.col("block")))
-    return (
-        grouped.withColumn("first_id", F.min("first_id").over(same_content))
-        .selectExpr("block", "first_id", "inline(rows)")
-        .selectExpr("block", "doc_id", "start", "end", "coalesce(source_id, first_id) AS source_id")
-        .where("source_id < doc_id")
-    )
+def _demand(crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct keys, each with its number of open intervals and the greatest id among those."""
+    keys, doc_id, *_, is_open = crowded
+    starts = group_starts(keys)
+    return keys[starts], _total_demand(np.stack([is_open, np.where(is_open, doc_id, np.iinfo(np.int64).min)]), starts)
+
+
+def _total_demand(demand: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.stack([np.add.reduceat(demand[0], starts), np.maximum.reduceat(demand[1], starts)])
+
+
+def _compared(tile: pa.Table, rule: PassageRule) -> pa.Table:
+    (marked,) = unpack(tile["shingles"].to_pylist(), 1)
+    excerpts = Excerpts(*unpack(tile["ranges"].to_pylist(), 6), marked & 0xFFFFFFFF, marked > 0xFFFFFFFF)
+    return pa.table(list(further_copies(excerpts, rule.width, rule.least_shared)), _MATCH_COLUMNS)
 
 
 class _Block:
@@ -134,7 +158,7 @@ class _Block:
         self.ids, self.texts = blocks.documents_of(block)
 
     def first_holders(self) -> pa.Table:
-        """Per signature, the block's first document that has it and where."""
+        """Per signature, the block's first document that has it and where, and how many intervals have it."""
         doc, first, last, keys = self._intervals()
         starts = group_starts(keys)
         return self.blocking.entries(self.number, keys[starts], self._holders(doc, first, last, starts))
@@ -146,19 +170,22 @@ class _Block:
         holders = blocks.corrected(keys[starts], self._holders(doc, first, last, starts), changes)
         holder = owners_of(np.diff(starts, append=len(keys)))
         later = holders[0, holder] < self.ids[doc]
-        doc, first, last = doc[later], first[later], last[later]
-        source_id, source_first, source_extent = holders[:, holder[later]]
+        doc, first, last, keys = doc[later], first[later], last[later], keys[later]
+        source_id, source_first, source_extent, crowd = holders[:, holder[later]]
 
         # Both ranges get a stretch of margin, so that verification finds where the passage really ends.
         width = self.rule.width
         source_ids, source = np.unique(source_id, return_inverse=True)
         pairs, pair = np.unique(doc << 32 | source, return_inverse=True)
         theirs = np.maximum(source_first - width, 0), source_first + source_extent + 2 * width
+        # Neighbouring signatures have overlapping ranges, which pack small in one bucket. Frequent ones are spread.
+        region = scramble(source_id.view(np.uint64)).view(np.int64) + source_first // (2 * width)
+        bucket = np.where(crowd > REGION_HOLDERS, keys, region) % self.blocking.count
         notes = {
             "pairs": pack(pairs >> 32, pairs & 0xFFFFFFFF),
             "own ranges": pack(*merge_ranges(pair, np.maximum(first - width, 0), last + 2 * width)),
             "source ranges": pack(*merge_ranges(pair, *theirs)),
-            "preceded in all bands": pack(*_covered(doc, first, last + 1, self.rule.bands)),
+            "crowded": pack(*(column[crowd > 2] for column in (keys, doc, first, last, crowd, bucket))),
         }
         _, requests = blocks.packed_by(*merge_ranges(source, *theirs))
         return _notes(
@@ -184,39 +211,69 @@ class _Block:
         return pa.concat_tables([answers, own.cast(answers.schema)])
 
     def verified(self, notes: pa.Table) -> pa.Table:
-        """Verified passages with their source, and the stretches left to be compared by content."""
-
-        def note(kind: str, columns: int) -> np.ndarray:
-            return unpack(notes.filter(pc.field("kind") == kind)["payload"].to_pylist(), columns)
-
+        """Verified passages with their source, and which intervals that have further holders are still open."""
         width = self.rule.width
         excerpts = notes.filter(pc.field("kind") == "excerpt").sort_by("source_id")
-        pair_doc, pair_source = note("pairs", 2)
+        pair_doc, pair_source = _note(notes, "pairs", 2)
         tokens, bounds = self._tokens(pair_doc)
-        pair, low, high = note("own ranges", 3)
+        pair, low, high = _note(notes, "own ranges", 3)
         doc = pair_doc[pair]
         lengths = np.minimum(high, np.diff(bounds)[doc]) - low
         position, piece = ranges(bounds[doc] + low, lengths), owners_of(lengths)
-        known = _source_shingles(excerpts["payload"].to_pylist(), pair_source, *note("source ranges", 3))
+        known = _source_shingles(excerpts["payload"].to_pylist(), pair_source, *_note(notes, "source ranges", 3))
         matched = np.isin(pair[piece] << 32 | _short(tokens[position]), known)
-        begin, end, verbatim = _copied(matched, lengths, self.rule)
+        begin, end = copied(matched, lengths, width, self.rule.least_shared)
         found = piece[begin]
         start = position[begin] - bounds[doc[found]]
         source_id = excerpts["source_id"].to_numpy()[pair_source[pair[found]]]
-        passages = self._matches(doc[found], start, end - begin, source_id=source_id)
-
-        doc, low, high = note("preceded in all bands", 3)
-        doc, start = np.repeat(doc, high - low), ranges(low, high - low)
-        undecided = ~np.isin(bounds[doc] + start, position[verbatim])
-        doc, start = doc[undecided], start[undecided]
-        sums = offsets_of(tokens.view(np.int64))
-        content = sums[bounds[doc] + start + width] - sums[bounds[doc] + start]
-        return pa.concat_tables([passages, self._matches(doc, start, width, content=content)])
+        cuts = doc[found], start, start + end - begin
+
+        keys, doc, first, last, crowd, bucket = _note(notes, "crowded", 6)
+        uncut = offsets_of(~_inside(bounds, *cuts))
+        is_open = uncut[bounds[doc] + last + width] > uncut[bounds[doc] + first]
+        payloads = [pack(*cuts, source_id), pack(keys, self.ids[doc], first, last, crowd, bucket, is_open)]
+        return pa.table({"block": [self.number] * 2, "kind": ["passages", "crowded"], "payload": payloads})
+
+    def tiles(self, notes: pa.Table, tile_rows: int) -> pa.Table:
+        """The open intervals and those that precede one with their key, for each pair of tiles they belong to."""
+        keys, doc_id, first, last, crowd, buckets, is_open = crowded = _note(notes, "crowded", 7)
+        distinct, own = _demand(crowded)
+        demand = blocks.corrected(distinct, own, notes.filter(pc.field("kind") == "demand"))
+        lefts, rights = (-(-count // tile_rows) for count in (demand[0], crowd[group_starts(keys)]))
+        is_open, is_source = is_open > 0, doc_id < demand[1, np.searchsorted(distinct, keys)]
+
+        doc, width = np.searchsorted(self.ids, doc_id), self.rule.width
+        tokens, bounds = self._tokens(doc[is_open | is_source])
+        cuts = _note(notes, "passages", 4)[:3]
+        is_cut = _inside(bounds, *cuts[:, np.diff(bounds)[cuts[0]] > 0])
+        low = np.maximum(first - width, 0)
+        length = np.minimum(last + 2 * width, np.diff(bounds)[doc]) - low
+
+        def excerpts(chosen: np.ndarray, seeks: bool) -> Excerpts:
+            places = ranges(bounds[doc[chosen]] + low[chosen], length[chosen])
+            where = (column[chosen] for column in (keys, doc_id, low, length))
+            sought = first[chosen] - low[chosen], (last[chosen] - first[chosen] + 1) * seeks
+            return Excerpts(*where, *sought, _short(tokens[places]), is_cut[places] & seeks)
+
+        rows, takes_part = [], np.flatnonzero(is_open | is_source)
+        for bucket, chosen in _groups(takes_part, buckets[takes_part]):
+            sides = excerpts(chosen[is_open[chosen]], True), excerpts(chosen[is_source[chosen]], False).distinct()
+            both = Excerpts(*map(np.concatenate, zip(*sides)))
+            both = both.take(np.lexsort((both.start, both.doc_id)))
+            key = np.searchsorted(distinct, both.key)
+            for tile, members in _groups(*_dealt(both, lefts[key], rights[key])):
+                rows.append((*bucket, *tile, *_packed(both.take(members))))
+        numbers = dict.fromkeys(["bucket", "left_tile", "right_tile"], pa.int64())
+        types = numbers | dict.fromkeys(["ranges", "shingles"], pa.binary())
+        return pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
 
     def without(self, copies: pa.Table) -> pa.Table:
-        """Every document of the block without the given word ranges."""
-        doc_id, start, end, source_id = (copies[name].to_numpy() for name in ("doc_id", "start", "end", "source_id"))
-        doc = np.searchsorted(self.ids, doc_id)
+        """Every document of the block without the passages in its own note and those that the tiles found."""
+        further = copies.filter(pc.field("kind").is_null())
+        doc_id, *rest = (further[name].to_numpy() for name in _MATCH_COLUMNS)
+        found = [_note(copies, "passages", 4), np.stack([np.searchsorted(self.ids, doc_id), *rest])]
+        doc, start, end, source_id = np.concatenate(found, axis=1)
+        end = end + self.rule.shingle_words - 1
         source_ids, source = np.unique(source_id, return_inverse=True)
         pairs, pair = np.unique(doc << 32 | source, return_inverse=True)
         pair, low, high = merge_ranges(pair, start, end)
@@ -262,22 +319,10 @@ class _Block:
         return intervals.take(np.argsort(intervals[3]), axis=1)
 
     def _holders(self, doc: np.ndarray, first: np.ndarray, last: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Per key, the smallest id, its first start with that key, and the distance to its last."""
+        """Per key, the smallest id, its first start with that key, the distance to its last, and the key's count."""
         earliest = np.minimum.reduceat(doc << 32 | first, starts)
         extent = earliest - np.minimum.reduceat((doc << 32) - last, starts) - 2 * (earliest & 0xFFFFFFFF)
-        return np.stack([self.ids[earliest >> 32], earliest & 0xFFFFFFFF, extent])
-
-    def _matches(self, doc: np.ndarray, start: np.ndarray, shingles, source_id=None, content=None) -> pa.Table:
-        absent = pa.nulls(len(doc), pa.int64())
-        return pa.table(
-            {
-                "doc_id": self.ids[doc],
-                "start": start,
-                "end": start + shingles + self.rule.shingle_words - 1,
-                "source_id": absent if source_id is None else source_id,
-                "content": absent if content is None else content,
-            }
-        )
+        return np.stack([self.ids[earliest >> 32], earliest & 0xFFFFFFFF, extent, np.diff(starts, append=len(doc))])
 
 
 def _notes(homes: list, kinds: list, sources: list, payloads: list) -> pa.Table:
@@ -285,16 +330,42 @@ def _notes(homes: list, kinds: list, sources: list, payloads: list) -> pa.Table:
     return pa.table([homes, kinds, sources, payloads], schema=pa.schema(types))
 
 
+def _note(notes: pa.Table, kind: str, columns: int) -> np.ndarray:
+    return unpack(notes.filter(pc.field("kind") == kind)["payload"].to_pylist(), columns)
+
+
 def _short(tokens: np.ndarray) -> np.ndarray:
     """32 bits of each shingle hash, which is plenty to compare two passages."""
     return (tokens >> 32).view(np.int64)
 
 
-def _covered(group: np.ndarray, starts: np.ndarray, ends: np.ndarray, times: int) -> tuple[np.ndarray, ...]:
-    """The parts of each group that ``times`` of the half-open ranges cover; none is covered more often."""
-    starts, ends = np.sort(group << 32 | starts)[times - 1 :], np.sort(group << 32 | ends)
-    inside = np.flatnonzero(starts < ends[: len(starts)])
-    return merge_ranges(starts[inside] >> 32, starts[inside] & 0xFFFFFFFF, ends[inside] & 0xFFFFFFFF)
+def _inside(bounds: np.ndarray, doc: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which shingles of the documents that start at ``bounds`` lie in one of the half-open ranges."""
+    doc, starts, ends = merge_ranges(doc, starts, ends)
+    inside = np.zeros(bounds[-1], bool)
+    inside[ranges(bounds[doc] + starts, ends - starts)] = True
+    return inside
+
+
+def _dealt(excerpts: Excerpts, lefts: np.ndarray, rights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, left and right tile. An open range draws a left tile and goes to every right one; a source the reverse."""
+    seeks = excerpts.stretches > 0
+    draw = excerpts.contents() + scramble(excerpts.doc_id.view(np.uint64)).view(np.int64) * seeks
+    own, other = np.where(seeks, [lefts, rights], [rights, lefts])
+    row = owners_of(other)
+    tiles = np.stack([(draw % own)[row], ranges(np.zeros_like(other), other)])
+    return row, *np.where(seeks[row], tiles, tiles[::-1])
+
+
+def _groups(rows: np.ndarray, *labels: np.ndarray) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Each distinct combination of the labels, and its rows."""
+    order = np.lexsort(labels)
+    for members in np.split(order, group_starts(*(label[order] for label in labels)))[1:]:
+        yield [int(label[members[0]]) for label in labels], rows[members]
+
+
+def _packed(excerpts: Excerpts) -> tuple[bytes, bytes]:
+    return pack(*excerpts[:-2]), pack(excerpts.cut.astype(np.int64) << 32 | excerpts.shingles)
 
 
 def _source_shingles(
@@ -307,18 +378,6 @@ def _source_shingles(
     return np.repeat(pair, end - begin) << 32 | shingles[ranges(begin, end - begin)]
 
 
-def _copied(matched: np.ndarray, lengths: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where passages begin and end in consecutive ranges of ``lengths`` shingles, and where whole stretches match."""
-    stretches = np.maximum(lengths - rule.width + 1, 0)
-    starts, before = ranges(offsets_of(lengths)[:-1], stretches), offsets_of(matched)
-    shared = before[starts + rule.width] - before[starts]
-    enough, hits = shared >= rule.least_shared, np.flatnonzero(matched)
-    first_hit, last_hit = hits[before[starts[enough]]], hits[before[starts[enough] + rule.width] - 1]
-    _, begin, end = merge_ranges(owners_of(stretches)[enough], first_hit, last_hit + 1)
-    long = end - begin >= rule.width
-    return begin[long], end[long], starts[shared == rule.width]
-
-
 def _cut(texts: pa.Array, words: Words, doc: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.Array:
     """Remove sorted, disjoint word ranges from the texts, each with the white space that follows it."""
     first_word = offsets_of(words.counts)[doc]

@@ -22,6 +22,32 @@ def verbatim_copies(corpus: list[list[str]], length: int = 50) -> list[set[int]]
     return copied
 
 
+def near_copies(words: list[str], sources: list[list[str]]) -> set[int]:
+    """The words of the passages that one of the sources holds by the default rule, trying every stretch."""
+    copied = set()
+    for source in sources:
+        known = {tuple(source[at : at + 5]) for at in range(len(source) - 4)}
+        shared = [at for at in range(len(words) - 4) if tuple(words[at : at + 5]) in known]
+        stretches = ([at for at in shared if start <= at < start + 46] for start in range(len(words) - 49))
+        spanned = {at for hits in stretches if len(hits) >= 41 for at in range(hits[0], hits[-1] + 1)}
+        copied.update(*(range(at, at + 50) for at in spanned if spanned.issuperset(range(at, at + 46))))
+    return copied
+
+
+def hidden_sources(rng: random.Random) -> list[list[str]]:
+    """Made-up variants and fragments of a passage, then the passage, then a copy with its middle word changed."""
+    passage = random_words(rng, rng.randrange(50, 96))
+    middle = len(passage) // 2
+
+    def changed(*places: int) -> list[str]:
+        return [random_words(rng, 1)[0] if at in places else word for at, word in enumerate(passage)]
+
+    variants = [changed(middle - rng.randrange(6, 20), middle + rng.randrange(6, 20)) for _ in range(8)]
+    pieces = [passage[at : at + 44] for at in range(0, len(passage) - 43, 6)]
+    fragments = [random_words(rng, 10) + piece + random_words(rng, 10) for piece in pieces]
+    return [*variants, *fragments, passage, changed(middle)]
+
+
 def run(spark, corpus: list[list[str]], **options) -> list:
     return sorted(remove_repeated_passages(documents(spark, enumerate(map(" ".join, corpus))), **options).collect())
 
@@ -87,6 +113,21 @@ def test_near_copies_go_while_short_and_loose_matches_stay(spark):
     assert not any(row.removed_words for row in rows[:90] + rows[120:])
 
 
+@pytest.mark.parametrize("options", [{}, {"tile_rows": 4}], ids=["one tile", "many tiles"])
+def test_earlier_variants_and_fragments_do_not_hide_the_source_of_a_near_copy(spark, options):
+    rng = random.Random(6)
+    families = [hidden_sources(rng) for _ in range(60)]
+    rows = run(spark, sum(families, []), **options)
+    unhidden = run(spark, [words for family in families for words in family[-2:]])[1::2]
+    found = expected = 0
+    for family, end, alone in zip(families, np.cumsum(list(map(len, families))), unhidden, strict=True):
+        gone, copied = removed_places(rows[end - 1]), near_copies(family[-1], family[:-1])
+        assert removed_places(alone) <= gone <= copied
+        found, expected = found + len(gone), expected + len(copied)
+    assert found >= 0.94 * expected > 0
+    assert run(spark, sum(families, []), block_bytes=4000, **options) == rows
+
+
 def test_odd_rows_have_defined_results(spark):
     rng = random.Random(5)
     passage, own, long = (" ".join(random_words(rng, count)) for count in (60, 60, 150_000))
