@@ -124,6 +124,13 @@ def test_the_cluster_feature_gives_a_tiny_cluster_its_centre(spark):
     assert len(feature.centres) == 6 and feature.centres.max() >= 300 and len(bounded.centres) <= 3
 
 
+def test_the_cluster_feature_keeps_every_centre_that_is_worth_its_price(spark):
+    grid = spark.range(1200).selectExpr("id", "0 AS label", "double(id % 40) AS a", "double(id div 40) AS b")
+    with Matrices.from_frame(grid, ["a", "b"], "id", 1, copies="10000", block_rows=400).cached() as stored:
+        feature = fit_cluster_features(stored, {0: 0.5})[0]
+    assert len(feature.centres) == 1200 and feature.high == 0
+
+
 def test_exemplars_cover_the_children_cheaply(spark, medium_tables):
     x = finite_rows(medium_tables, list(SCALE_COLUMNS)).iloc[:, 1:]
     clusters = sampling.exemplar_clusters(spark, medium_tables).toPandas().set_index("row_id").loc[x.index]
