@@ -1,6 +1,8 @@
 """Comparison of Spark results with DuckDB's."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert not different, f"{different} in {list(wanted.items())[:3]}"
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(getattr(field.type, "value_type", field.type))) for field in table.schema]
 

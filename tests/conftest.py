@@ -2,10 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallywell.session import local_session
 from tallywell.sources.outputs import Workspace
 from tests.awkward import write_awkward_tables
+from tests.comparing import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +54,13 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The physical plans of all that is checkpointed or written as Parquet during the test."""
+    seen, frame = [], type(spark.range(0))
+    checkpoint, parquet = frame.checkpoint, DataFrameWriter.parquet
+    monkeypatch.setattr(frame, "checkpoint", lambda df: seen.append(plan_of(df)) or checkpoint(df))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: seen.append(plan_of(to._df)) or parquet(to, path))
+    return seen

@@ -55,3 +55,11 @@ def test_merging_never_changes_stored_rows_and_can_be_repeated(spark, out):
 def test_a_missing_input_table_is_refused(spark, tmp_path):
     with pytest.raises(MissingInputError, match="responses"):
         read_input(spark, str(tmp_path), "responses")
+
+
+def test_merging_sends_no_ids_through_the_driver(spark, out, plans):
+    ingest.ingest(deliveries(spark, {5: [{"ID": 1}]}), out)
+    for day in (6, 7):
+        store = ingest.merge(deliveries(spark, {day: [{"ID": 1}, {"ID": day}]}), out)
+    assert stored(store) == [(1, None, 5), (6, None, 6), (7, None, 7)]
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
