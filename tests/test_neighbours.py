@@ -1,15 +1,17 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tallywell.learning.centres import fit_cluster_features
 from tallywell.learning.matrices import Matrices
-from tallywell.operators import clustering
+from tallywell.operators import clustering, neighbours, oversampling
 from tallywell.operators.neighbours import Minkowski, nearest_neighbours
 from tallywell.queries import classifiers, sampling
 from tallywell.questionnaire import SCALE_COLUMNS
 from tallywell.sources.inputs import small_frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 
 def points(spark, x: np.ndarray):
@@ -142,3 +144,30 @@ def test_exemplars_cover_the_children_cheaply(spark, medium_tables):
     assert np.square(
         clusters.distance
     ).sum() + price * len(exemplars) <= 0.27 * np.square(x - x.mean()).to_numpy().sum()
+
+
+@pytest.mark.parametrize("slack", [1.05, 1.5])
+def test_slack_on_average_holds_with_fewer_visits(spark, monkeypatch, slack):
+    monkeypatch.setattr(neighbours, "PILOT_FROM", 500)
+    monkeypatch.setattr(neighbours, "PILOT_QUERIES", 100)
+    known, queries = np.split(np.random.default_rng(0).random((5000, 12)), [3000])
+    crowds, count = [], neighbours.cells.cell_sizes
+    monkeypatch.setattr(neighbours.cells, "cell_sizes", lambda visits: crowds.append(count(visits)) or crowds[-1])
+    visits = []
+    for on_average in (False, True):
+        crowds.clear()
+        both = points(spark, known), points(spark, queries)
+        found = nearest_neighbours(*both, 5, slack=slack, cell_rows=60, on_average=on_average)
+        visits.append(sum(sum(sizes.values()) for sizes in crowds))
+    assert visits[1] < 0.6 * visits[0]
+    for group, own in found.toPandas().groupby("group"):
+        true = np.sqrt(np.sort(neighbours.pair_costs(queries[group::2], known[group::2]))[:, :5])
+        assert len(own) == true.size and own.distance.mean() <= slack * true.mean()
+
+
+def test_oversampling_broadcasts_neither_values_nor_rows(spark, plans):
+    rows = spark.range(900).selectExpr("id AS key", "int(id % 3 = 0) AS label", "id % 101 AS a", "hash(id) % 17 AS b")
+    made = oversampling.synthetic_rows(rows, ["a", "b"], "label", 2, "key", seed=1, cell_rows=40)
+    joins = re.findall(r"(\w+Join) \[(?:group#\d+, )?(?:value|_id|id)#", "".join([*plans, plan_of(made)]))
+    assert set(joins) == {"SortMergeJoin"}
+    assert made.groupBy().sum("copies").first()[0] == 300
