@@ -50,3 +50,9 @@ def test_nested_training_subsets_are_never_held_whole(watched):
     subsets = watched.derive({(step,): (0, partial(validation._up_to, step)) for step in (1, 3)})
     scores = score_models(subsets, FAMILIES["naive_bayes"].fit(subsets, dict.fromkeys(subsets.views, {})), ["step"])
     assert scores.where("step = 3").select("row_count", "macro_f1").collect() == [(2 * BLOCKS_PER_TASK * ROWS, 1)]
+
+
+def test_folds_are_never_held_whole(watched):
+    folds = watched.split({(fold,): (0, partial(validation._side_of_fold, fold)) for fold in (1, 2, 3)})
+    scores = score_models(folds, FAMILIES["naive_bayes"].fit(folds, dict.fromkeys(folds.views, {})), ["fold"])
+    assert sum(row.row_count for row in scores.where("split = 'validation'").collect()) == 2 * BLOCKS_PER_TASK * ROWS
