@@ -56,3 +56,12 @@ def test_folds_are_never_held_whole(watched):
     folds = watched.split({(fold,): (0, partial(validation._side_of_fold, fold)) for fold in (1, 2, 3)})
     scores = score_models(folds, FAMILIES["naive_bayes"].fit(folds, dict.fromkeys(folds.views, {})), ["fold"])
     assert sum(row.row_count for row in scores.where("split = 'validation'").collect()) == 2 * BLOCKS_PER_TASK * ROWS
+
+
+def assert_learns(matrices: Matrices, family: str, **settings) -> None:
+    model = FAMILIES[family].fit(matrices, {0: settings})[0]
+    assert model.probabilities(np.array([[1.0] * 8, [3.0] * 8])).argmax(axis=1).tolist() == [0, 2]
+
+
+def test_a_decision_tree_grows_block_by_block(watched):
+    assert_learns(watched, "decision_tree", depth=2)
