@@ -65,3 +65,7 @@ def assert_learns(matrices: Matrices, family: str, **settings) -> None:
 
 def test_a_decision_tree_grows_block_by_block(watched):
     assert_learns(watched, "decision_tree", depth=2)
+
+
+def test_extra_trees_grow_block_by_block(watched):
+    assert_learns(watched, "extra_trees", trees=3, depth=2, subset_features=False)
