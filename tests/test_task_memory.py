@@ -69,3 +69,7 @@ def test_a_decision_tree_grows_block_by_block(watched):
 
 def test_extra_trees_grow_block_by_block(watched):
     assert_learns(watched, "extra_trees", trees=3, depth=2, subset_features=False)
+
+
+def test_leafwise_boosting_goes_block_by_block(watched):
+    assert_learns(watched, "leafwise_boosting", iterations=2, depth=1)
