@@ -73,3 +73,7 @@ def test_extra_trees_grow_block_by_block(watched):
 
 def test_leafwise_boosting_goes_block_by_block(watched):
     assert_learns(watched, "leafwise_boosting", iterations=2, depth=1)
+
+
+def test_regularised_boosting_goes_block_by_block(watched):
+    assert_learns(watched, "regularised_boosting", iterations=2, depth=1)
