@@ -6,8 +6,9 @@ from functools import partial
 import numpy as np
 import pytest
 
-from tallywell.learning import validation
+from tallywell.learning import selectors, validation
 from tallywell.learning.families import FAMILIES
+from tallywell.learning.gradient_boosting import BoostSettings
 from tallywell.learning.matrices import Block, Matrices
 from tallywell.learning.scoring import score_models
 
@@ -77,3 +78,8 @@ def test_leafwise_boosting_goes_block_by_block(watched):
 
 def test_regularised_boosting_goes_block_by_block(watched):
     assert_learns(watched, "regularised_boosting", iterations=2, depth=1)
+
+
+def test_boosted_feature_subsets_are_never_held_whole(watched):
+    settings = selectors.SelectorSettings(booster=BoostSettings(iterations=1, depth=1, min_gain=100))
+    assert selectors.select_features(watched, [0], "recursive_boosted", settings)[0].tolist() == [7]
