@@ -83,3 +83,7 @@ def test_regularised_boosting_goes_block_by_block(watched):
 def test_boosted_feature_subsets_are_never_held_whole(watched):
     settings = selectors.SelectorSettings(booster=BoostSettings(iterations=1, depth=1, min_gain=100))
     assert selectors.select_features(watched, [0], "recursive_boosted", settings)[0].tolist() == [7]
+
+
+def test_a_linear_svm_is_fitted_block_by_block(watched):
+    assert_learns(watched, "linear_svm", c=1e-4)
