@@ -61,3 +61,11 @@ def test_parts_appended_at_the_same_time_all_count(spark, out):
     for name in ("one", "other"):
         spark.range(1).write.parquet(f"{table.path}/00000001-part-{name}")
     assert table.read().count() == 2
+
+
+def test_a_large_partition_is_exported_as_files_that_tasks_can_share(spark, out):
+    export = out.csv("export")
+    export.replace(spark.range(120_000, numPartitions=1).selectExpr("id", "'two\\nlines' AS note"))
+    rows = export.read("id bigint, note string").where("note = 'two\\nlines'")
+    per_task = [row[1] for row in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(per_task) == 120_000 and max(per_task) <= 50_000
