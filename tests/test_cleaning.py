@@ -4,6 +4,7 @@ import pytest
 
 from tallywell.operators import cleaning
 from tallywell.sources.inputs import small_frame
+from tests.comparing import assert_same_rows
 
 
 def test_removing_a_missing_column_fails(spark):
@@ -33,3 +34,21 @@ def test_an_empty_selection_keeps_every_feature(spark):
     table = spark.range(1).selectExpr("id", "1 AS a", "2 AS b")
     assert cleaning.keep_selected(table, ["a", "b"], ["b"]).columns == ["id", "b"]
     assert cleaning.keep_selected(table, ["a", "b"], []).columns == ["id", "a", "b"]
+
+
+def test_duplicates_are_removed_in_tasks_of_bounded_size(spark, monkeypatch):
+    answers = ["if(id < 1000, NULL, id div 2) AS a", "if(id % 2 = 0, 0D, -0D) AS b"]
+    table = spark.range(9000, numPartitions=1).selectExpr("id", *answers)
+    expected = table.groupBy("a", "b").agg({"id": "min"}).toDF("a", "b", "id")
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 300)
+    kept = cleaning.distinct_rows(table, "id")
+    assert_same_rows(kept, expected.selectExpr("id", "a", "b", "if(id = 0, 1000L, 2L) AS group_size"))
+    assert max(kept.rdd.glom().map(len).collect()) <= 300
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_removed_rows_are_the_same_with_and_without_a_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(cleaning, "BROADCAST_KEYS", limit)
+    table = spark.range(40).selectExpr("nullif(id div 2, 7) AS key", "id")
+    kept = table.where("id >= 10")
+    assert_same_rows(cleaning.removed_rows(table, kept, "key"), table.join(kept, "key", "left_anti"))
