@@ -8,6 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from tallywell.explain.ensemble import TreeEnsemble
 from tallywell.learning import bins, boosting, growth, mllib, selectors
 from tallywell.learning.families import FAMILIES, fit_classifier, predict
 from tallywell.learning.forests import ForestSettings, fit_forests
@@ -317,3 +318,17 @@ def test_a_regression_tree_equals_exhaustive_search(matrices):
     estimates = fit_forests(numeric, {0: settings})[0].trees.output(X)
     for rows in leaves(np.arange(len(X)), 3):
         np.testing.assert_allclose(estimates[rows], target(X[rows]).mean())
+
+
+def test_shallow_trees_place_many_rows_without_walking_them(spark, monkeypatch):
+    trees = fit_classifier(table(spark), NAMES, "key", 3, "symmetric_boosting", iterations=3).trees
+    tenths, codes = replace(trees, threshold=10 * trees.threshold), np.rint(10 * X).astype(np.uint8)
+    cases = [
+        (own, x, own.output(x), np.hstack([path[-1] for _, path in own.walk(x)]))
+        for own, x in [(trees, X), (tenths, codes)]
+    ]
+    monkeypatch.delattr(TreeEnsemble, "walk")
+    for own, x, outputs, leaves in cases:
+        many = np.tile(x, (10, 1))
+        np.testing.assert_array_equal(own.output(many), np.tile(outputs, (10, 1)))
+        np.testing.assert_array_equal(own.leaf_entries(many, np.arange(len(own.left))), np.tile(leaves, 10))
