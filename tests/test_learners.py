@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tallywell.explain.ensemble import TreeEnsemble
-from tallywell.learning import bins, boosting, growth, mllib, selectors
+from tallywell.learning import bins, boosting, forests, growth, mllib, selectors
 from tallywell.learning.families import FAMILIES, fit_classifier, predict
 from tallywell.learning.forests import ForestSettings, fit_forests
 from tallywell.learning.matrices import Block, Matrices
@@ -332,3 +332,15 @@ def test_shallow_trees_place_many_rows_without_walking_them(spark, monkeypatch):
         many = np.tile(x, (10, 1))
         np.testing.assert_array_equal(own.output(many), np.tile(outputs, (10, 1)))
         np.testing.assert_array_equal(own.leaf_entries(many, np.arange(len(own.left))), np.tile(leaves, 10))
+
+
+def test_a_target_with_few_values_is_counted_to_the_sums_of_histograms(monkeypatch):
+    codes = np.asfortranarray(np.rint(10 * X), np.uint8)
+    block = Block(np.arange(600), 1.5 * codes[:, 0] - 3 * Y, 1 + np.arange(600) % 3, codes)
+    forest = forests._RegressionForest(ForestSettings(trees=5, depth=3), np.full(4, 10), 0)
+    histograms = growth.Growth.passing_sums
+    monkeypatch.delattr(growth.Growth, "passing_sums")
+    while not forest.finished:
+        statistics = (np.stack([copies, copies * block.label]) for copies in bootstrap_counts(block, 5, 120))
+        np.testing.assert_array_equal(sums := forest.measure(block), histograms(forest.growth, codes, statistics))
+        forest.advance(sums)
