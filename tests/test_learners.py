@@ -1,9 +1,12 @@
 """The learners against brute force, MLlib and their own definitions, on small made-up matrices."""
 
+import time
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -344,3 +347,18 @@ def test_a_target_with_few_values_is_counted_to_the_sums_of_histograms(monkeypat
         statistics = (np.stack([copies, copies * block.label]) for copies in bootstrap_counts(block, 5, 120))
         np.testing.assert_array_equal(sums := forest.measure(block), histograms(forest.growth, codes, statistics))
         forest.advance(sums)
+
+
+def test_passes_over_many_matrices_leave_nothing_on_disk(spark, matrices):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(SparkFiles.getRootDirectory()).parent, *map(Path, manager.localDirsString())]
+
+    def used() -> int:
+        return sum(file.stat().st_size for folder in folders for file in folder.rglob("*") if file.is_file())
+
+    noise = np.random.default_rng(0).random(2**18)
+    twice, before = matrices.renamed({1: 0, 2: 0}), used()
+    totals = replace(twice, lanes=1).aggregate({1: noise, 2: -noise}, lambda state, block: state * len(block.key))
+    np.testing.assert_allclose([totals[1], totals[2]], [600 * noise, -600 * noise])
+    time.sleep(1)
+    assert used() - before < noise.nbytes
