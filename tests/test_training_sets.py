@@ -1,6 +1,11 @@
 import math
+from types import SimpleNamespace
 
-from tallywell.plans import training_sets
+import numpy as np
+
+from tallywell.learning.centres import ClusterFeature
+from tallywell.learning.matrices import Block, Matrices
+from tallywell.plans import search, training_sets
 from tallywell.plans.prepare import prepared_rows
 from tallywell.plans.search import SearchSettings
 from tallywell.sources.inputs import read_input
@@ -14,3 +19,19 @@ def test_a_search_spreads_its_rows_over_all_cores(spark, small_tables, monkeypat
         partitions = sets.matrices({}, scaled=True).stored.getNumPartitions()
         blocks = math.ceil(sets.rows.count() / 100)
     assert blocks > 1 and partitions == min(blocks, spark.sparkContext.defaultParallelism)
+
+
+def test_cluster_distances_are_sought_once_for_all_passes(spark, monkeypatch):
+    x, sought = np.random.default_rng(0).random((40, 2)), spark.sparkContext.accumulator(0)
+    feature = ClusterFeature(x[:3], 0.1, 0.7)
+    counting = SimpleNamespace(distance=lambda rows: sought.add(len(rows)) or feature.distance(rows))
+    monkeypatch.setattr(search, "fit_cluster_features", lambda matrices, dampings: dict.fromkeys(dampings, counting))
+    stored = spark.sparkContext.parallelize([Block(np.arange(40), np.zeros(40, int), np.ones(40, int), x)] * 2, 2)
+    picks = dict.fromkeys("ab", lambda held_out, block: block.rows(np.arange(int(held_out), 40, 2)))
+    with training_sets.TrainingSets(spark.range(0), []) as sets:
+        matrices, _ = search.with_cluster_features(sets, Matrices.over(spark, stored, picks, 1), {"a": 0.5})
+        for held_out, rows in [(False, x[::2]), (True, x), (True, x)]:
+            sums = matrices.aggregate(dict.fromkeys("ab"), lambda _, block: block.x.sum(axis=0), held_out=held_out)
+            np.testing.assert_allclose(sums["a"], 2 * np.c_[rows, feature.distance(rows)].sum(axis=0))
+            np.testing.assert_allclose(sums["b"], 2 * rows.sum(axis=0))
+    assert sought.value == 80 and not matrices.stored.is_cached
