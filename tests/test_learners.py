@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tallywell.explain.ensemble import TreeEnsemble
-from tallywell.learning import bins, boosting, forests, growth, mllib, selectors
+from tallywell.learning import bins, boosting, forests, growth, histograms, mllib, selectors
 from tallywell.learning.families import FAMILIES, fit_classifier, predict
 from tallywell.learning.forests import ForestSettings, fit_forests
 from tallywell.learning.matrices import Block, Matrices
@@ -341,11 +341,11 @@ def test_a_target_with_few_values_is_counted_to_the_sums_of_histograms(monkeypat
     codes = np.asfortranarray(np.rint(10 * X), np.uint8)
     block = Block(np.arange(600), 1.5 * codes[:, 0] - 3 * Y, 1 + np.arange(600) % 3, codes)
     forest = forests._RegressionForest(ForestSettings(trees=5, depth=3), np.full(4, 10), 0)
-    histograms = growth.Growth.passing_sums
+    by_bins = growth.Growth.passing_sums
     monkeypatch.delattr(growth.Growth, "passing_sums")
     while not forest.finished:
         statistics = (np.stack([copies, copies * block.label]) for copies in bootstrap_counts(block, 5, 120))
-        np.testing.assert_array_equal(sums := forest.measure(block), histograms(forest.growth, codes, statistics))
+        np.testing.assert_array_equal(sums := forest.measure(block), by_bins(forest.growth, codes, statistics))
         forest.advance(sums)
 
 
@@ -362,3 +362,10 @@ def test_passes_over_many_matrices_leave_nothing_on_disk(spark, matrices):
     np.testing.assert_allclose([totals[1], totals[2]], [600 * noise, -600 * noise])
     time.sleep(1)
     assert used() - before < noise.nbytes
+
+
+def test_the_many_matrices_of_a_search_plan_their_histograms_once():
+    shapes = [(1,) * flags + (31, 4) for flags in range(20, 120)]
+    planned = list(map(histograms._bundles, shapes))
+    assert all(histograms._bundles(shape) is plan for shape, plan in zip(shapes, planned))
+    assert planned[0][0].passes is planned[-1][0].passes
