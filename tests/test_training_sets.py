@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
@@ -35,3 +36,13 @@ def test_cluster_distances_are_sought_once_for_all_passes(spark, monkeypatch):
             np.testing.assert_allclose(sums["a"], 2 * np.c_[rows, feature.distance(rows)].sum(axis=0))
             np.testing.assert_allclose(sums["b"], 2 * rows.sum(axis=0))
     assert sought.value == 80 and not matrices.stored.is_cached
+
+
+def test_fits_with_stored_columns_still_share_the_rows_of_their_training_set(spark):
+    picked = spark.sparkContext.accumulator(0)
+    block = Block(np.arange(4), np.zeros(4, int), np.ones(4, int), np.ones((4, 1)))
+    picks = dict.fromkeys(range(2), lambda held_out, rows: picked.add(1) or rows)
+    sets = replace(Matrices.over(spark, spark.sparkContext.parallelize([block], 1), picks, 1), lanes=1)
+    fits = sets.derive({fit: (fit % 2, lambda rows: rows) for fit in range(6)}).with_stored_columns({})
+    assert fits.aggregate(dict.fromkeys(range(6)), lambda _, rows: len(rows.key)) == dict.fromkeys(range(6), 4)
+    assert picked.value == 2
