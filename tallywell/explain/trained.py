@@ -20,14 +20,24 @@ FEATURE_IMPORTANCE = "feature_importance"
 TREE_NODES = "tree_nodes"
 # Trained trees and their attributions are both in double precision, so they must agree closely.
 ADDITIVITY_TOLERANCE = 1e-5
+# Every page of a table with a row per key and feature mixes all features. Dictionaries and value ranges then cost
+# much time for each value, where Zstandard packs the repeats as well and no range could rule a page out.
+_LONG_TABLE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 def explain_linear(
     df: DataFrame, key: str, model: LinearTerms, classes: Sequence[str], out: Workspace, names: Sequence[str]
 ) -> DataFrame:
     """One row per key and ``feature``, with its ``feature_value`` and its share ``phi_k`` of each class's margin."""
-    attributions = out.table(ATTRIBUTIONS).replace(model.attributions(df, key, names))
-    out.table(FEATURE_IMPORTANCE).replace(top_features(attributions, classes))
+    means, options = model.means(df), _LONG_TABLE_OPTIONS | {f"parquet.column.statistics.enabled#{key}": "true"}
+    attributions = out.table(ATTRIBUTIONS).replace(model.attributions(df, key, names, means), options)
+    out.table(FEATURE_IMPORTANCE).replace(top_features(model.mean_absolute_attributions(df, names, means), classes))
     return attributions
 
 

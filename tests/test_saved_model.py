@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallywell.explain import trained
+from tallywell.explain.linear import LinearTerms
 from tallywell.plans import serving
 from tallywell.queries import preparation_sql, saved_model
 from tallywell.queries.tables_sql import ANSWERS, REQUESTS
@@ -95,6 +97,17 @@ def test_attributions_are_weights_times_distances_from_the_mean(spark, small_tab
     np.testing.assert_allclose(top.toPandas().importance, expected.abs().mean().nlargest(40), atol=1e-9)
 
 
+def test_features_are_ranked_without_reading_all_attributions_again(spark, out, plans):
+    model = LinearTerms([0.0, 0.0], {"a": [2.0, 0.0], "b": [-1.0, 3.0]}, {"a": [0.0, 4.0], "b": [0.0, 0.5]})
+    rows = spark.range(5).selectExpr("id", "if(id < 4, double(id), NULL) AS a", "double(id % 2) AS b")
+    assert trained.explain_linear(rows, "id", model, ["x", "y"], out, ["A", "B"]).count() == 8
+    ranked = sorted(out.table(trained.FEATURE_IMPORTANCE).read().collect())
+    assert ranked == [("x", "A", 0.5, 2), ("x", "B", 1.0, 1), ("y", "A", 0.0, 2), ("y", "B", 3.0, 1)]
+    assert len(plans) == 2 and not any("parquet" in plan.lower() for plan in plans)
+    assert trained.explain_linear(rows.where("id = 4"), "id", model, ["x", "y"], out, ["A", "B"]).isEmpty()
+    assert out.table(trained.FEATURE_IMPORTANCE).read().isEmpty()
+
+
 def test_a_table_without_a_model_is_refused(spark, small_tables):
     with pytest.raises(MissingInputError, match="no saved final model"):
         serving.FinalModel.from_terms(read_input(spark, small_tables, "final_model_terms").limit(0))
