@@ -1,5 +1,8 @@
 import math
+import time
 from collections import Counter
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -69,6 +72,34 @@ def test_every_neighbour_stays_within_the_bound_when_a_class_spans_many_cells(sp
         assert (distances[source][row.neighbour_ids] <= 1.5 * nearest + 1e-6).all()
 
 
+def test_waves_give_the_same_rows_and_leave_only_their_results_on_disk(spark, monkeypatch):
+    columns = ["id % 2 AS part", "int(id % 7 < 3) + int(id % 7 = 0) AS label", "id % 11 AS a", "hash(id) % 9 AS b"]
+    table = spark.range(600).selectExpr("id AS key", *columns)
+    balance = partial(oversampling.synthetic_rows, table, ["a", "b"], "label", 3, "key", 1, ["part"])
+    release, search, on_disk = oversampling.release_scratch, oversampling.nearest_neighbours, []
+
+    def checkpoints() -> set[Path]:
+        return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
+
+    def unhurried_release(session):
+        """Letting go of JVM objects and removing their files both happen in other threads."""
+        time.sleep(2)
+        release(session)
+        time.sleep(2)
+
+    def watched_search(*arguments, **options):
+        before, found = checkpoints(), search(*arguments, **options)
+        on_disk.append((before, checkpoints() - before))
+        return found
+
+    at_once = sorted(balance().collect())
+    monkeypatch.setattr(oversampling, "release_scratch", unhurried_release)
+    monkeypatch.setattr(oversampling, "nearest_neighbours", watched_search)
+    assert sorted(balance(wave_rows=1).collect()) == at_once
+    (_, of_first_search), (before_second_search, _) = on_disk
+    assert of_first_search and not of_first_search & before_second_search
+
+
 def test_tiny_classes_use_the_rows_they_have(spark):
     table = spark.range(3004).selectExpr(
         "id", "CASE WHEN id = 0 THEN 2 WHEN id < 4 THEN 1 ELSE 0 END AS label", "id % 7 AS x"

@@ -46,3 +46,16 @@ def test_fits_with_stored_columns_still_share_the_rows_of_their_training_set(spa
     fits = sets.derive({fit: (fit % 2, lambda rows: rows) for fit in range(6)}).with_stored_columns({})
     assert fits.aggregate(dict.fromkeys(range(6)), lambda _, rows: len(rows.key)) == dict.fromkeys(range(6), 4)
     assert picked.value == 2
+
+
+def test_scored_trials_give_up_their_copy_of_the_blocks(spark, out, monkeypatch):
+    block = Block(np.arange(4), np.arange(4) % 2, np.ones(4, int), np.ones((4, 1)))
+    source = Matrices.over(spark, spark.sparkContext.parallelize([block], 1), {(0, 0): lambda _, rows: rows}, 2)
+    copy, model = source.with_stored_columns({}), SimpleNamespace(probabilities=lambda x: np.c_[x, 1 - x])
+    fits = {(0, 0): SimpleNamespace(model=model)}
+    monkeypatch.setattr(training_sets.TrainingSets, "_source_matrices", lambda sets, scaled: source)
+    monkeypatch.setattr(search, "fitted_pipelines", lambda sets, *_: (fits, sets.kept(copy)))
+    with training_sets.TrainingSets(spark.range(4), []) as sets:
+        sets.release(sets.matrices({}, scaled=True))
+        search.run_studies(sets, {0: [0]}, "linear_svm", SearchSettings(trials=1), out.table("trials"))
+        assert source.stored.is_cached and not copy.stored.is_cached
