@@ -369,3 +369,18 @@ def test_the_many_matrices_of_a_search_plan_their_histograms_once():
     planned = list(map(histograms._bundles, shapes))
     assert all(histograms._bundles(shape) is plan for shape, plan in zip(shapes, planned))
     assert planned[0][0].passes is planned[-1][0].passes
+
+
+def test_common_flags_grow_the_same_forest_without_being_categories(spark, monkeypatch):
+    flags = {"even": "id % 2 = 0", "mostly": "id % 101 > 0", "seldom": "id % 97 = 0", "always": "true"}
+    rows = spark.range(30_000).selectExpr(*(f"double({test}) AS {name}" for name, test in flags.items()))
+    rows = rows.selectExpr("*", "int(even + mostly + seldom) AS label")
+    settings = ForestSettings(trees=6, depth=3, class_weight="none")
+    as_numbers = mllib.fit_forest(rows, list(flags), 4, settings)
+    monkeypatch.setattr(mllib, "COMMON_SHARE", 1)
+    as_categories = mllib.fit_forest(rows, list(flags), 4, settings)
+    assert " in {" in as_categories.toDebugString and " in {" not in as_numbers.toDebugString
+    reworded = as_categories.toDebugString.replace("not in {0.0}", "> 0.5").replace("in {0.0}", "<= 0.5")
+    assert as_numbers.toDebugString.splitlines()[1:] == reworded.splitlines()[1:]
+    assert as_numbers.featureImportances == as_categories.featureImportances
+    assert as_numbers.featureImportances.indices.tolist() == [0, 1, 2]
