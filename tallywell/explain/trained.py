@@ -32,13 +32,26 @@ _LONG_TABLE_OPTIONS = {
 
 
 def explain_linear(
-    df: DataFrame, key: str, model: LinearTerms, classes: Sequence[str], out: Workspace, names: Sequence[str]
+    df: DataFrame,
+    key: str,
+    model: LinearTerms,
+    classes: Sequence[str],
+    out: Workspace,
+    names: Sequence[str],
+    stored: bool = False,
 ) -> DataFrame:
-    """One row per key and ``feature``, with its ``feature_value`` and its share ``phi_k`` of each class's margin."""
-    means, options = model.means(df), _LONG_TABLE_OPTIONS | {f"parquet.column.statistics.enabled#{key}": "true"}
-    attributions = out.table(ATTRIBUTIONS).replace(model.attributions(df, key, names, means), options)
-    out.table(FEATURE_IMPORTANCE).replace(top_features(model.mean_absolute_attributions(df, names, means), classes))
-    return attributions
+    """One row per key and ``feature``, with its ``feature_value`` and its share ``phi_k`` of each class's margin.
+
+    Features that are costly to compute can be ``stored``, as one array per key. Spark unfolds a stored array in a short
+    loop, which costs less than unfolding many columns, and less than reading the written table back.
+    """
+    vectors = model.vectors(df, key, stored)
+    means, options = model.means(vectors), _LONG_TABLE_OPTIONS | {f"parquet.column.statistics.enabled#{key}": "true"}
+    attributions = model.vector_attributions(vectors, key, names, means)
+    written = out.table(ATTRIBUTIONS).replace(attributions, options)
+    sizes = model.mean_absolute_attributions(vectors, names, means)
+    out.table(FEATURE_IMPORTANCE).replace(top_features(sizes, classes))
+    return attributions if stored else written
 
 
 def explain_trees(

@@ -3,16 +3,18 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 
 from tallywell.explain import trained
 from tallywell.explain.linear import LinearTerms
-from tallywell.plans import serving
+from tallywell.operators.vectors import map_features
+from tallywell.plans import serving, term_table
 from tallywell.queries import preparation_sql, saved_model
 from tallywell.queries.tables_sql import ANSWERS, REQUESTS
 from tallywell.questionnaire import CLASSES
 from tallywell.sources.inputs import read_input
 from tallywell.sources.outputs import MissingInputError
-from tests.comparing import duckdb_result
+from tests.comparing import duckdb_result, plan_of
 
 SHARES, WEIGHTS = ([f"{prefix}_{k}" for k in range(4)] for prefix in "pw")
 DERIVED = ", ".join(
@@ -108,6 +110,37 @@ def test_features_are_ranked_without_reading_all_attributions_again(spark, out,
     assert out.table(trained.FEATURE_IMPORTANCE).read().isEmpty()
 
 
+def test_attributions_are_unfolded_from_stored_arrays_and_never_read_back(spark, out, plans):
+    model = LinearTerms([0.0], {"a": [2.0], "b": [-1.0]}, {"a": [0.0, 4.0], "b": [0.0, 1.0]})
+    values = [1.0, 3.0, None, np.nan, np.inf, -np.inf]
+    rows = spark.createDataFrame([(at, a, float(at)) for at, a in enumerate(values)], "id long, a double, b double")
+    explained = trained.explain_linear(rows, "id", model, ["x"], out, ["A", "B"], stored=True)
+    expected = [(0, "A", 1.0, -0.5), (0, "B", 0.0, 0.5), (1, "A", 3.0, 0.5), (1, "B", 1.0, -0.5)]
+    assert sorted(explained.collect()) == sorted(out.table(trained.ATTRIBUTIONS).read().collect()) == expected
+    assert "parquet" not in plan_of(explained).lower()
+    assert "Filter" not in plans[0] and not any("posexplode(array(" in plan for plan in plans)
+
+
+@pytest.mark.parametrize(
+    ("levels", "values", "expected"),
+    [(["0", "1", "02", "3"], [1.0, 2.0, 3.0, None], [1, 2, 7, 7, 9]), ([], [], [7, 7, 7, 7, 9])],
+)
+def test_a_lookup_turns_its_source_into_text_once(spark, levels, values, expected):
+    saved = {"other_value": 7.0, "null_value": 9.0, "scale_min": 0.0, "scale_max": 1.0}
+    term = Row(source="code", encoding="lookup", levels=levels, level_values=values, **saved)
+    rows = spark.createDataFrame([(0,), (1,), (2,), (3,), (None,)], "code int")
+    found = rows.selectExpr(f"{term_table._scaled_value(term)} AS value")
+    assert [row.value for row in found.collect()] == expected
+    assert plan_of(found).count("as string)") == 1
+
+
+def test_kept_features_travel_to_python_once(spark):
+    rows = spark.createDataFrame([(1.5, 2, 4.0)], "a double, b int, c double")
+    mapped = map_features(rows, ["c", "a", "b"], lambda x: [x @ [1, 10, 100]], "total double", ["b", "a"])
+    assert mapped.collect() == [(2, 1.5, 219.0)]
+    assert plan_of(mapped).partition("MapInArrow run(")[2].partition(")")[0].count("#") == 4
+
+
 def test_a_table_without_a_model_is_refused(spark, small_tables):
     with pytest.raises(MissingInputError, match="no saved final model"):
         serving.FinalModel.from_terms(read_input(spark, small_tables, "final_model_terms").limit(0))
